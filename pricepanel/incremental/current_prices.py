@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.runtime import checkpoint, run_together
+from pricepanel.runtime import run_together
 from pricepanel.sources.catalog import SCHEMAS
 from pricepanel.sources.tables import Table
 
@@ -24,13 +24,12 @@ class CurrentPrices:
         self.versions = Table(spark, f"{folder}/versions", SCHEMAS["raw_prices"], "year(price_date)")
         self.undated = Table(spark, f"{folder}/undated", SCHEMAS["raw_prices"])
 
-    def merge(self, deliveries: DataFrame) -> None:
+    def merge(self, quotes: DataFrame) -> None:
         """Take in a load. The quote received last wins, even if it clears the price.
 
         The keys of the load are worked out afresh from all their versions, so neither the order
         of loads nor a redelivery in a later one matters.
         """
-        quotes = checkpoint(deliveries.distinct())
         run_together(
             quotes.sparkSession,
             lambda: self._merge_dated(quotes.where("price_date IS NOT NULL")),
@@ -38,9 +37,8 @@ class CurrentPrices:
         )
 
     def _merge_dated(self, quotes: DataFrame) -> None:
-        self.versions.add_new(quotes, ["quote_id"])
         changed = (
-            self.versions.matching(quotes, _KEY)
+            self.versions.add_new(quotes, ["quote_id"], _KEY)
             .groupBy(*_KEY)
             .agg(
                 F.max(F.struct("received_at", "quote_id", "price")).alias("last"),

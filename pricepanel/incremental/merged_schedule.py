@@ -43,9 +43,8 @@ class MergedSchedule:
         )
 
     def _merge_statements(self, statements: DataFrame) -> None:
-        self.statements.add_new(statements, _STATEMENT)
         steps = (
-            self.statements.matching(statements, _STEP)
+            self.statements.add_new(statements, _STATEMENT, _STEP)
             .groupBy(*_STEP)
             .agg(
                 F.max(F.struct(*RECENCY, "tax")).alias("newest"),

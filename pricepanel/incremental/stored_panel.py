@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.conventions import CELL, WHOLESALE
-from pricepanel.operators.imputation import Neighbourhood, gap_fills, is_gap, wholesale_cells
+from pricepanel.operators.imputation import Neighbourhood, is_gap
 from pricepanel.operators.lookup import Lookup
-from pricepanel.plans.combined import combine
+from pricepanel.plans.combined import combine, imputed_prices
 from pricepanel.plans.outputs import STAGE_SCHEMAS
 from pricepanel.plans.taxes import TaxSchedule
-from pricepanel.runtime import checkpoint, run_together
+from pricepanel.runtime import run_together
 from pricepanel.sources.tables import Table
 
 _DAY = ("price_date", "grade")
@@ -39,19 +39,22 @@ class StoredPanel:
         if self.table.has_load(load_id):
             return
         if not self.table.exists():
-            rows = self._combined(panel, self._fills(panel), "kept")
-            return self.table.replace_partitions(rows, [], load_id)
+            rows = self._combined(panel, imputed_prices(panel, self._neighbourhood), "kept")
+            self.table.replace_partitions(rows, [], load_id)
+            return
 
         # A price is only ever lent within its date and grade, so no other stored row can change.
         is_wholesale = F.col("market") == WHOLESALE
         days = Lookup.of(panel.where(is_wholesale).select(*_DAY).distinct())
         affected = days.join(self.table.read().where(is_wholesale), _DAY, "left_semi")
-        fills = self._fills(affected.unionByName(panel, allowMissingColumns=True))
+        imputed = imputed_prices(
+            affected.unionByName(panel, allowMissingColumns=True), self._neighbourhood
+        )
         revised = Lookup.of(
             affected.where(is_gap())
             .select("yr", *CELL, "market", "price_imputed")
             .distinct()
-            .join(fills.withColumnRenamed("price_imputed", "revision"), list(CELL))
+            .join(imputed.table.withColumnRenamed("price_imputed", "revision"), list(CELL))
             .where("NOT revision <=> price_imputed")
             .drop("price_imputed")
         )
@@ -62,12 +65,8 @@ class StoredPanel:
             .withColumn("price_imputed", F.coalesce("revision", "price_imputed"))
             .drop("revision")
         )
-        rows = earlier.unionByName(self._combined(panel, fills, "inserted"))
+        rows = earlier.unionByName(self._combined(panel, imputed, "inserted"))
         self.table.replace_partitions(rows, years, load_id)
 
-    def _fills(self, panel: DataFrame) -> DataFrame:
-        fills = gap_fills(checkpoint(wholesale_cells(panel)), self._neighbourhood)
-        return checkpoint(fills.select(*CELL, "price_imputed"))
-
-    def _combined(self, panel: DataFrame, fills: DataFrame, outcome: str) -> DataFrame:
-        return combine(panel, fills, self._schedule).withColumn("outcome", F.lit(outcome))
+    def _combined(self, panel: DataFrame, imputed: Lookup, outcome: str) -> DataFrame:
+        return combine(panel, imputed, self._schedule).withColumn("outcome", F.lit(outcome))

@@ -12,64 +12,60 @@ pigeonhole scheme of Arasu, Ganti and Kaushik (VLDB 2006).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricepanel.functions.similarity import PREFIX_WEIGHT
 
-# The numbers of groups in use. Few, so that a name needs few keys for partners of all lengths.
+# The numbers of groups in use. Few, so that a name needs few keys for labels of all lengths.
 _GROUP_COUNTS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32)
 
 # Covers the rounding of scores and of the arithmetic below.
 _MARGIN = 1e-6
 
 
-def length_ratio(score: Column | float) -> Column:
-    """The least ratio of shorter to longer name at which ``score`` is possible.
+def probe_keys(label: str, score: float) -> Column:
+    """Keys of which one is among the ``index_keys`` of every name that reaches ``score``."""
+    return _keys(label, score, shortest=f"length({label})", longest=f"length({label})")
 
-    Holds for names that share no prefix key. Near zero, any length will do.
-    """
-    unmatched_share = 3 * (1 - F.lit(score)) / (1 - PREFIX_WEIGHT)
-    return F.greatest(1 - unmatched_share - _MARGIN, F.lit(_MARGIN**2))
 
+def index_keys(name: str, score: float) -> Column:
+    """The keys under which a name is looked for by labels of all lengths that can reach it."""
+    ratio = _length_ratio(score)
+    return _keys(name, score, f"length({name}) * {ratio}", f"length({name}) / {ratio}")
 
-def probe_keys(label: Column, score: float) -> Column:
-    """Keys of which one is among the ``index_keys`` of every name that reaches ``score``."""
-    length = F.length(label)
-    return _keys(label, length, length, length_ratio(score))
+
+def feasible_lengths(label: str, score: str, lengths: Iterable[int]) -> Column:
+    """Those ``lengths`` at which a name with another prefix key can reach the column ``score``."""
+    own, ratio = f"length({label})", _length_ratio(score)
+    return F.expr(
+        f"""filter(array({", ".join(map(str, lengths))}),
+                   other -> least({own}, other) >= {ratio} * greatest({own}, other) - {_MARGIN})"""
+    )
 
 
-def index_keys(name: Column, score: float) -> Column:
-    """The keys under which labels of any length that can reach ``score`` look for a name."""
-    length, ratio = F.length(name), length_ratio(score)
-    return _keys(name, length * ratio, length / ratio, ratio)
+def _length_ratio(score: float | str) -> str:
+    """The least ratio of shorter to longer name that allows ``score``; all but 0 if any does."""
+    unmatched_share = f"3 * (1D - {score}) / {1 - PREFIX_WEIGHT}"
+    return f"greatest(1 - {unmatched_share} - {_MARGIN}, 1e-18)"
 
 
-def _keys(text: Column, shortest: Column, longest: Column, ratio: Column) -> Column:
+def _keys(text: str, score: float, shortest: str, longest: str) -> Column:
     """The prefix key of ``text``, and its letter keys for labels in a range of lengths."""
-    differences_per_character = (1 - ratio) / ratio
-    fewest, most = shortest * differences_per_character, longest * differences_per_character
+    per_character = f"(1 / {_length_ratio(score)} - 1)"
+    fewest, most = f"{shortest} * {per_character}", f"{longest} * {per_character}"
 
-    # Each number of groups serves from the number before it up to one difference below its own.
+    # A number of groups serves the differences from the number before it up to below its own.
     steps = ", ".join(
         f"struct({lower} AS lower, {groups} AS groups)"
         for lower, groups in zip((0, *_GROUP_COUNTS), _GROUP_COUNTS)
     )
-    needed = F.filter(
-        F.expr(f"array({steps})"), lambda step: (step["lower"] <= most) & (fewest < step["groups"])
-    )
-
-    def letter_keys(groups: Column) -> Column:
-        def add_character(keys: Column, character: Column) -> Column:
-            own_group = F.ascii(character) % groups
-            return F.transform(
-                keys, lambda key, at: F.when(at == own_group, F.xxhash64(key, character)).otherwise(key)
-            )
-
-        seeds = F.transform(F.sequence(F.lit(1), groups), lambda group: F.xxhash64(groups, group))
-        return F.aggregate(F.sort_array(F.split(text, "")), seeds, add_character)
-
+    letter_keys = f"""flatten(transform(
+        filter(array({steps}), step -> step.lower <= {most} AND {fewest} < step.groups).groups,
+        groups -> transform(sequence(0, groups - 1), nth -> xxhash64(groups, nth, sort_array(
+            filter(split({text}, ''), letter -> ascii(letter) % groups = nth))))))"""
     # Texts that may differ more than the last number of groups allows all share one key.
-    catch_all = F.array_repeat(F.lit(0), (most >= _GROUP_COUNTS[-1]).cast("int"))
-    prefix_key = F.array(F.xxhash64(F.substring(text, 1, 2)))
-    return F.concat(prefix_key, F.flatten(F.transform(needed["groups"], letter_keys)), catch_all)
+    catch_all = f"if({most} >= {_GROUP_COUNTS[-1]}, array(0L), array())"
+    return F.expr(f"array(xxhash64(left({text}, 2))) || {letter_keys} || {catch_all}")

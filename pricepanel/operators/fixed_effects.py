@@ -17,7 +17,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.runtime import checkpoint
+from pricepanel.runtime import checkpoint, local_table
 
 # Up to this many dates, their overlap matrix (32 MB) is summed in one pass and then reused.
 # With more, each step of the solver is a pass of its own.
@@ -78,7 +78,7 @@ def two_way_slopes(
         fits.append((value, *counts, _slope(dates, attendance, dense_dates)))
     kind = dict(rows.dtypes)[group]
     schema = f"{group} {kind}, n_obs bigint, n_units bigint, n_dates bigint, slope double"
-    return rows.sparkSession.createDataFrame(fits, schema)
+    return local_table(rows.sparkSession, fits, schema)
 
 
 def _slope(dates: dict[str, np.ndarray], attendance: DataFrame, dense_dates: int) -> float | None:

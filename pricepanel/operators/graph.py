@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.operators.lookup import Lookup
-from pricepanel.runtime import checkpoint, checkpoint_measured
+from pricepanel.runtime import checkpoint, measured
 
 LINKS_AT_ONCE = 1 << 20
 
@@ -27,7 +27,8 @@ def connected_components(
     logarithmically many levels, and a node's links never have to meet in one task.
     """
     stars = _contract(links, links_at_once, seed=level)
-    memberships, counts = checkpoint_measured(
+    memberships, counts = measured(
+        checkpoint,
         stars.groupBy("node").agg(
             F.min_by("centre", F.xxhash64("centre", F.lit(level))).alias("component"),
             F.collect_set("centre").alias("centres"),

@@ -1,9 +1,9 @@
 """Borrowing prices from the nearest cities.
 
 A *cell* is a city, date and grade. The plain way to find its donor, joining every cell to ten
-neighbours and then to their prices, shuffles each cell ten times. Here a city's cells travel
-packed into one row per grade and year, which holds at most 366 dates, and are unpacked only once
-their donors' prices lie beside them.
+neighbours and then to their prices, shuffles each cell ten times. Here a city's cells travel in
+*packs*, one row per grade and year and so of at most 366 dates, and are unpacked only once their
+donors' prices lie beside them.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.conventions import CELL, CITY, DESTINATION, NEIGHBOUR_COUNT, ORIGIN, WHOLESALE
+from pricepanel.operators.lookup import Lookup
 from pricepanel.operators.neighbours import as_city, city_columns, nearest_cities
-from pricepanel.runtime import checkpoint, checkpoint_measured
+from pricepanel.runtime import checkpoint, measured, store
 
-_PERIOD = ("grade", "_year")
+_PACK = (*CITY, "grade", "year")
 _SOURCE = ("city_name_source", "state_source")
 
 
@@ -39,141 +40,128 @@ def wholesale_cells(panel: DataFrame) -> DataFrame:
 
 
 class Neighbourhood:
-    """Each city's ``k`` nearest cities. They are chosen before looking at any price."""
+    """Each city's ``k`` nearest cities, chosen before looking at any price, and what they lend.
+
+    All methods take ``wholesale_cells``. No city lends to itself.
+    """
 
     def __init__(self, distances: DataFrame, k: int = NEIGHBOUR_COUNT):
-        self.k = k
+        self._k = k
         nearest = nearest_cities(distances, k).drop("road_distance")
-        self.neighbours = checkpoint(nearest.withColumnsRenamed(dict(zip(ORIGIN, CITY))))
-
-    def offers(self, wanted: DataFrame, known: DataFrame, value: Column | str) -> DataFrame:
-        """One row per wanted cell and neighbour, with the ``value`` that it has as ``offered``.
-
-        A cell of a city without neighbours keeps one row, with nulls.
-        """
-        return (
-            self._packed_offers(wanted, known, value)
-            .select("*", F.inline("_wanted"))
-            .withColumn("offered", F.try_element_at("_known", "price_date"))
-            .select(*wanted.columns, *DESTINATION, "neighbour_rank", "offered")
-        )
+        self._neighbours = Lookup.of(nearest.withColumnsRenamed(dict(zip(ORIGIN, CITY))))
 
-    def nearest_offers(self, wanted: DataFrame, known: DataFrame, value: Column | str) -> DataFrame:
-        """Like ``offers``, but one row per wanted cell: its nearest neighbour that has a value."""
-        donor = F.struct("neighbour_rank", *DESTINATION, "_known")
-        by_rank = F.array_sort(
-            F.collect_list(F.when(F.col("_known").isNotNull(), donor)),
-            lambda a, b: a["neighbour_rank"] - b["neighbour_rank"],
-        )
-        # Spelled out per rank, the search is compiled and stops at the first hit.
-        tests = " ".join(
-            f"WHEN try_element_at(get(_donors, {at})._known, price_date) IS NOT NULL THEN {at}"
-            for at in range(self.k)
-        )
+    def candidates(self, cells: DataFrame) -> DataFrame:
+        """What each neighbour reported for each gap. Rank 0 marks a city without neighbours."""
         return (
-            self._packed_offers(wanted, known, value)
-            .groupBy(*CITY, *_PERIOD)
-            .agg(F.first("_wanted").alias("_wanted"), by_rank.alias("_donors"))
-            .select(*CITY, "grade", "_donors", F.inline("_wanted"))
-            .withColumn("_donor", F.expr(f"get(_donors, CASE {tests} END)"))
-            .select(
-                *wanted.columns,
-                *[f"_donor.{name}" for name in (*DESTINATION, "neighbour_rank")],
-                F.try_element_at("_donor._known", "price_date").alias("offered"),
+            self._beside_neighbours(checkpoint(_pack(cells, "has_gap", F.col("price"))))
+            .withColumn("price_date", F.explode("wanted"))
+            .selectExpr(
+                *CELL,
+                "ifnull(neighbour_rank, 0) AS neighbour_rank",
+                *DESTINATION,
+                "stock[price_date] AS price_destination",
             )
         )
 
-    def _packed_offers(self, wanted: DataFrame, known: DataFrame, value: Column | str) -> DataFrame:
-        def packed(cells: DataFrame, entry: Column, name: str) -> DataFrame:
-            year = F.year("price_date").alias("_year")
-            return cells.groupBy(*CITY, "grade", year).agg(F.collect_list(entry).alias(name))
-
-        requests = packed(wanted, F.struct(*wanted.drop(*CITY, "grade").columns), "_wanted")
-        stocks = (
-            packed(known, F.struct("price_date", value), "_known")
-            .withColumn("_known", F.map_from_entries("_known"))
-            .withColumnsRenamed(dict(zip(CITY, DESTINATION)))
-        )
-        return requests.join(self.neighbours, list(CITY), "left").join(
-            stocks, [*DESTINATION, *_PERIOD], "left"
+    def fills(self, cells: DataFrame) -> DataFrame:
+        """Every gap with the nearest neighbour that observed a price; nulls if none did."""
+        nearest = self._nearest(checkpoint(_pack(cells, "has_gap", F.col("price"))))
+        return nearest.selectExpr(
+            *CELL, *DESTINATION, "neighbour_rank AS rank_imputed", "offered AS price_imputed"
         )
 
-
-def candidate_donors(cells: DataFrame, neighbourhood: Neighbourhood) -> DataFrame:
-    """What each neighbour reported for each gap. Rank 0 marks a city without neighbours."""
-    offers = neighbourhood.offers(_gaps(cells), _priced(cells), "price")
-    return offers.selectExpr(
-        *CELL,
-        "ifnull(neighbour_rank, 0) AS neighbour_rank",
-        *DESTINATION,
-        "offered AS price_destination",
-    )
-
-
-def gap_fills(cells: DataFrame, neighbourhood: Neighbourhood) -> DataFrame:
-    """Every gap with its nearest donor, ``rank_imputed`` and ``price_imputed``; null without one.
-
-    Only observed prices are lent, and no city lends to itself.
-    """
-    nearest = neighbourhood.nearest_offers(_gaps(cells), _priced(cells), "price")
-    return nearest.withColumnsRenamed(
-        {"neighbour_rank": "rank_imputed", "offered": "price_imputed"}
-    )
-
-
-def backtest(cells: DataFrame, neighbourhood: Neighbourhood) -> DataFrame:
-    """The error of imputing prices that are in fact known, by state, grade and donor's rank."""
-    cases = _priced(cells)
-    error = F.abs(F.col("offered") - F.col("price"))
-    return (
-        neighbourhood.nearest_offers(cases, cases, "price")
-        .where("offered IS NOT NULL")
-        .groupBy("state", "grade", "neighbour_rank")
-        .agg(
-            F.count("*").alias("n_cases"),
-            F.avg(error).alias("mean_abs_error"),
-            F.max(error).alias("max_abs_error"),
+    def backtest(self, cells: DataFrame) -> DataFrame:
+        """The error of imputing prices that are in fact known, by state, grade and donor's rank."""
+        error = F.abs(F.col("offered") - F.col("own"))
+        return (
+            self._nearest(checkpoint(_pack(cells, "price IS NOT NULL", F.col("price"))))
+            .groupBy("state", "grade", "neighbour_rank")
+            .agg(
+                F.count("offered").alias("n_cases"),
+                F.avg(error).alias("mean_abs_error"),
+                F.max(error).alias("max_abs_error"),
+            )
+            .where("n_cases > 0")
         )
-    )
-
 
-def relay_fills(cells: DataFrame, neighbourhood: Neighbourhood) -> DataFrame:
-    """Hand prices on from neighbour to neighbour until no further cell can be reached.
+    def relay(self, cells: DataFrame) -> DataFrame:
+        """Hand prices on from neighbour to neighbour until no further cell can be reached.
 
-    Returns the cells without a price of their own, with ``hops``, ``price_imputed`` and the city
-    that observed it, all null if nothing reached them. A cell that is still empty has no filled
-    neighbour but those of the latest hop, so each hop looks at only these two shrinking sets.
-    """
-    observed = F.struct("price", as_city().alias("source")).alias("offered")
-    frontier = _priced(cells).select(*CELL, observed)
-    empty = cells.where("price IS NULL").select(*CELL)
-    reached: list[DataFrame] = []
-    while True:
-        hop, counts = checkpoint_measured(
-            neighbourhood.nearest_offers(empty, frontier, "offered").select(*CELL, "offered"),
-            n_cells=F.count("*"),
-            n_filled=F.count("offered"),
+        Returns the cells without a price of their own, with ``hops``, ``price_imputed`` and the
+        city that observed it, all null if nothing reached them. A cell that is still empty has no
+        filled neighbours but those of the latest hop, so a hop looks at just these two sets.
+        """
+        observed = F.when(F.col("price").isNotNull(), F.struct("price", as_city().alias("source")))
+        packs = store(_pack(cells, "price IS NULL", observed))
+        hops: list[DataFrame] = []
+        while True:
+            packs, counts = measured(
+                store,
+                _pack(self._nearest(packs), "offered IS NULL", F.col("offered")),
+                n_filled=F.sum(F.size("known")),
+                n_empty=F.sum(F.size("wanted")),
+            )
+            hops.append(packs.withColumn("hops", F.lit(len(hops) + 1)))
+            if not (counts["n_filled"] and counts["n_empty"]):
+                break
+        filled = reduce(DataFrame.unionByName, hops).select(
+            *CITY, "grade", "hops", F.explode("known").alias("price_date", "offered")
         )
-        frontier = hop.where("offered IS NOT NULL")
-        empty = hop.where("offered IS NULL").select(*CELL)
-        reached.append(frontier.withColumn("hops", F.lit(len(reached) + 1)))
-        if counts["n_filled"] in (0, counts["n_cells"]):
-            break
-    return (
-        reduce(DataFrame.unionByName, reached)
-        .unionByName(empty, allowMissingColumns=True)
-        .select(
+        empty = packs.select(*CITY, "grade", F.explode("wanted").alias("price_date"))
+        return filled.unionByName(empty, allowMissingColumns=True).select(
             *CELL,
             "hops",
             F.col("offered.price").alias("price_imputed"),
             *city_columns("offered.source", _SOURCE),
         )
-    )
 
+    def _beside_neighbours(self, packs: DataFrame) -> DataFrame:
+        """A row per pack that wants anything and neighbour, whose known values are ``stock``."""
+        stocks = (
+            packs.where("size(known) > 0")
+            .selectExpr(*_PACK, "known AS stock")
+            .withColumnsRenamed(dict(zip(CITY, DESTINATION)))
+        )
+        return (
+            self._neighbours.join(packs.where("size(wanted) > 0"), CITY)
+            .withColumn("known", F.expr("if(neighbour_rank = 1, known, NULL)"))
+            .join(stocks, [*DESTINATION, "grade", "year"], "left")
+        )
 
-def _gaps(cells: DataFrame) -> DataFrame:
-    return cells.where("has_gap").select(*CELL)
+    def _nearest(self, packs: DataFrame) -> DataFrame:
+        """A row per wanted cell, with its ``own`` value and that ``offered`` by its donor."""
+        useful = F.arrays_overlap("wanted", F.map_keys("stock"))
+        donors = F.collect_list(F.when(useful, F.struct("neighbour_rank", *DESTINATION, "stock")))
+        # Spelled out per rank, the search is compiled and stops at the first hit.
+        tests = " ".join(
+            f"WHEN get(donors, {at}).stock[price_date] IS NOT NULL THEN {at}" for at in range(self._k)
+        )
+        return (
+            self._beside_neighbours(packs)
+            .groupBy(*_PACK)
+            .agg(
+                F.first("wanted").alias("wanted"),
+                F.first("known", ignorenulls=True).alias("known"),
+                F.array_sort(donors, lambda a, b: a.neighbour_rank - b.neighbour_rank).alias("donors"),
+            )
+            .withColumn("price_date", F.explode("wanted"))
+            .withColumn("donor", F.expr(f"get(donors, CASE {tests} END)"))
+            .selectExpr(
+                *CELL,
+                "year",
+                *[f"donor.{name}" for name in (*DESTINATION, "neighbour_rank")],
+                "donor.stock[price_date] AS offered",
+                "known[price_date] AS own",
+            )
+        )
 
 
-def _priced(cells: DataFrame) -> DataFrame:
-    return cells.where("price IS NOT NULL").select(*CELL, "price")
+def _pack(cells: DataFrame, is_wanted: str, value: Column) -> DataFrame:
+    """Packs with the dates ``wanted`` and the map ``known`` from date to non-null ``value``."""
+    if "year" not in cells.columns:
+        cells = cells.withColumn("year", F.year("price_date"))
+    entry = F.when(value.isNotNull(), F.struct("price_date", value))
+    return cells.groupBy(*_PACK).agg(
+        F.expr(f"collect_list(if({is_wanted}, price_date, NULL)) AS wanted"),
+        F.map_from_entries(F.collect_list(entry)).alias("known"),
+    )

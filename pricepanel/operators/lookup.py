@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.runtime import checkpoint, checkpoint_measured, task_count
+from pricepanel.runtime import checkpoint, measured, task_count
 
 BROADCAST_BYTES = 64 << 20
 
@@ -39,9 +39,9 @@ class Lookup:
             for name, kind in table.dtypes
         ]
         total = F.expr(f"ifnull(sum(16 + {' + '.join(sizes)}), 0)")
-        stored, measured = checkpoint_measured(table, n_bytes=total)
+        stored, size = measured(checkpoint, table, n_bytes=total)
         setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        return cls(stored, measured["n_bytes"] <= BROADCAST_BYTES and not setting.startswith("-"))
+        return cls(stored, size["n_bytes"] <= BROADCAST_BYTES and not setting.startswith("-"))
 
     def join(
         self,

@@ -17,18 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.conventions import CITY
-from pricepanel.functions.similarity import comparable
-from pricepanel.operators.blocking import index_keys, length_ratio, probe_keys
-from pricepanel.operators.ranking import top_per_group
+from pricepanel.functions.similarity import SCORE_PLACES, comparable
+from pricepanel.operators.blocking import feasible_lengths, index_keys, probe_keys
 from pricepanel.operators.tile_search import search_tiles
 from pricepanel.operators.tiles import TILE_ROWS, cogroup_tiles
-from pricepanel.runtime import checkpoint, checkpoint_measured
+from pricepanel.runtime import checkpoint, measured
 
 NEAR = 0.95
 
-_MATCHES = "array<struct<order: double, city_name: string, state: string, jw: double>>"
-
 
 def best_matches(
     labels: DataFrame,
@@ -52,44 +48,49 @@ def best_matches(
         exhaustive: whether to run the third join. Without it, a label that no place comes
             ``NEAR`` may get a second-best place or none.
     """
-    identity = [*within, "city"]
-    places, measured = checkpoint_measured(
-        top_per_group(
-            places.select(*within, *CITY).distinct(), [*within, "city_name"], ["state"], k, "_rank"
-        ).drop("_rank"),
-        lengths=F.collect_set(F.length("city_name")),
+    texts, sizes = measured(
+        checkpoint,
+        _meet_on_text(labels, places, within, k, F.lit(at_least)),
+        n_labels=F.count_if(F.expr(f"label IS NOT NULL AND size(states) < {k}")),
+        n_places=F.expr("ifnull(sum(size(states)), 0)"),
+        lengths=F.expr("collect_set(if(size(states) > 0, length(city), NULL))"),
     )
-    floor = F.greatest(comparable(F.lit(at_least)), -F.get("_best", k - 1)["order"], F.lit(0.0))
-
-    def improve(progress: DataFrame, is_open: Column, probe: Column, index: Column) -> DataFrame:
-        """Search for the open labels under the given keys and merge the finds into ``_best``."""
-        probes = progress.where(is_open).select(*identity, floor.alias("floor"))
-        found = (
-            _scored_pairs(probes, probe, places, index, within, k, tile_rows)
-            .withColumn("order", -comparable("jw"))
-            .transform(_best_per_label, identity, k)
+    places = texts.selectExpr(*within, "city AS city_name", "explode(states) AS state")
+    equal_names = f"transform(states, state -> {_match('city', '1D')}) AS best"
+    progress = texts.where("label IS NOT NULL").selectExpr(*within, "city", "label", equal_names)
+    floor = F.expr(f"greatest(label._at_least, -get(best, {k - 1}).order, 0)")
+
+    def improve(is_open: Column, n_open: int, probe: Column, index: Column) -> DataFrame:
+        """``progress``, with what the open labels find under the given keys merged into it."""
+        probes = progress.where(is_open).select(*within, "city", floor.alias("floor"))
+        tiles = cogroup_tiles(
+            probes.withColumn("key", F.explode(probe)),
+            places.withColumn("key", F.explode(index)),
+            [*within, "key"],
+            tile_rows,
+            most_rows=max(n_open, sizes["n_places"]),
+        )
+        finds = search_tiles(tiles, "city", "city_name", k).selectExpr(
+            *within, "city", f"array({_match('city_name', 'jw')}) AS best"
         )
-        merged = F.slice(F.sort_array(F.array_union("_best", "_found")), 1, k)
+        merged = f"slice(sort_array(array_distinct(flatten(collect_list(best)))), 1, {k}) AS best"
         return (
-            progress.join(found, identity, "left")
-            .withColumn("_best", F.coalesce(merged, "_best"))
-            .drop("_found")
+            progress.unionByName(finds, allowMissingColumns=True)
+            .groupBy(*within, "city")
+            .agg(F.first("label", ignorenulls=True).alias("label"), F.expr(merged))
         )
 
-    progress = improve(
-        checkpoint(_equal_names(labels, places, identity, k)),
-        F.size("_best") < k,
-        probe_keys(F.col("city"), NEAR),
-        index_keys(F.col("city_name"), NEAR),
-    )
-    if exhaustive:
-        is_open = floor < NEAR
-        progress, counts = checkpoint_measured(progress, n_open=F.count_if(is_open))
-        if counts["n_open"] and measured["lengths"]:
-            feasible = _feasible_lengths(sorted(measured["lengths"]))
-            progress = improve(progress, is_open, feasible, F.array(F.length("city_name")))
-    return progress.select(*labels.columns, F.posexplode_outer("_best")).select(
-        *labels.columns, "col.city_name", "col.state", "col.jw", F.expr("pos + 1 AS match_rank")
+    if sizes["n_labels"] and sizes["n_places"]:
+        keys = probe_keys("city", NEAR), index_keys("city_name", NEAR)
+        progress = improve(F.size("best") < k, sizes["n_labels"], *keys)
+        if exhaustive:
+            progress, left = measured(checkpoint, progress, n_open=F.count_if(floor < NEAR))
+            if left["n_open"]:
+                probe = feasible_lengths("city", "floor", sizes["lengths"])
+                progress = improve(floor < NEAR, left["n_open"], probe, F.array(F.length("city_name")))
+    return progress.selectExpr("label", "posexplode_outer(best)").selectExpr(
+        *[f"label.`{column}`" for column in labels.columns],
+        *("col.city_name", "col.state", "col.jw", "pos + 1 AS match_rank"),
     )
 
 
@@ -98,54 +99,35 @@ def similar_names(names: DataFrame, threshold: float, tile_rows: int = TILE_ROWS
 
     No pair is missed, but one that shares several keys comes once for each.
     """
-    names = checkpoint(names.toDF("city_name").distinct())
-    probes = names.select(F.col("city_name").alias("city"), F.lit(float(threshold)).alias("floor"))
-    probe, index = probe_keys(F.col("city"), threshold), index_keys(F.col("city_name"), threshold)
-    return (
-        _scored_pairs(probes, probe, names, index, (), None, tile_rows)
-        .where("city <= city_name")
-        .selectExpr("city AS a", "city_name AS b", "jw")
+    names, size = measured(checkpoint, names.toDF("b").dropna().distinct(), n_names=F.count("*"))
+    probes = names.select(F.col("b").alias("a"), F.lit(float(threshold)).alias("floor"))
+    tiles = cogroup_tiles(
+        probes.withColumn("key", F.explode(probe_keys("a", threshold))),
+        names.withColumn("key", F.explode(index_keys("b", threshold))),
+        ["key"],
+        tile_rows,
+        most_rows=size["n_names"],
     )
+    return search_tiles(tiles, "a", "b", k=None).where("a <= b").select("a", "b", "jw")
 
 
-def _equal_names(labels: DataFrame, places: DataFrame, identity: list[str], k: int) -> DataFrame:
-    """Start each label's ``_best`` with the places that bear its very name."""
-    hits = places.where("city_name != ''").selectExpr(
-        "*", "city_name AS city", "-1D AS order", "1D AS jw"
-    )
+def _meet_on_text(
+    labels: DataFrame, places: DataFrame, within: Sequence[str], k: int, at_least: Column
+) -> DataFrame:
+    """Each text as ``city``, with the ``label`` row and the first ``k`` ``states`` that have it."""
+    label = F.struct(*labels.columns, comparable(at_least).alias("_at_least"))
+    names = places.where("city_name != ''").selectExpr(*within, "city_name AS city", "state")
     return (
-        labels.join(_best_per_label(hits, identity, k), identity, "left")
-        .withColumn("_best", F.coalesce("_found", F.array().cast(_MATCHES)))
-        .drop("_found")
-    )
-
-
-def _best_per_label(pairs: DataFrame, identity: list[str], k: int) -> DataFrame:
-    """Each label's ``k`` best distinct pairs as ``_found``. It has at most ``k`` per tile."""
-    distinct = F.collect_set(F.struct("order", *CITY, "jw"))
-    return pairs.groupBy(*identity).agg(F.slice(F.sort_array(distinct), 1, k).alias("_found"))
-
-
-def _feasible_lengths(lengths: list[int]) -> Column:
-    own, ratio = F.length("city"), length_ratio(F.col("floor"))
-    return F.filter(
-        F.lit(lengths), lambda other: F.least(own, other) >= F.floor(ratio * F.greatest(own, other))
+        labels.select(*within, "city", label.alias("label"))
+        .unionByName(names, allowMissingColumns=True)
+        .groupBy(*within, "city")
+        .agg(
+            F.first("label", ignorenulls=True).alias("label"),
+            F.slice(F.sort_array(F.collect_set("state")), 1, k).alias("states"),
+        )
     )
 
 
-def _scored_pairs(
-    probes: DataFrame,
-    probe: Column,
-    places: DataFrame,
-    index: Column,
-    within: Sequence[str],
-    k: int | None,
-    tile_rows: int,
-) -> DataFrame:
-    tiles = cogroup_tiles(
-        probes.withColumn("_key", F.explode(probe)),
-        places.withColumn("_key", F.explode(index)),
-        [*within, "_key"],
-        tile_rows,
-    )
-    return search_tiles(tiles, "city", "city_name", k)
+def _match(name: str, jw: str) -> str:
+    """A place and its score as a value that sorts the best first."""
+    return f"struct(-round({jw}, {SCORE_PLACES}) AS order, {name} AS city_name, state, {jw} AS jw)"

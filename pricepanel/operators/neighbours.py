@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricepanel.conventions import CITY, DESTINATION, NEIGHBOUR_COUNT, ORIGIN, PAIR
 from pricepanel.operators.ranking import top_per_group
 from pricepanel.operators.tiles import cogroup_tiles
-from pricepanel.runtime import checkpoint
+from pricepanel.runtime import checkpoint, measured
 
 
 def as_city(columns: Sequence[str] = CITY) -> Column:
@@ -23,15 +23,16 @@ def city_columns(city: str, names: Sequence[str] = CITY) -> list[Column]:
     return [F.col(f"{city}.{part}").alias(name) for part, name in zip(CITY, names)]
 
 
-def pairs_within(rows: DataFrame, group: str, tile_rows: int = 512) -> DataFrame:
+def pairs_within(rows: DataFrame, group: str, tile_rows: int = 1024) -> DataFrame:
     """Each pair of different cities that share a ``group``, once, the lesser as the origin.
 
     The pairs are the result here, so their number cannot be cut. The rows are first reduced to
     distinct cities, and a large group is paired tile by tile across the cluster.
     """
-    members = checkpoint(rows.select(group, *CITY).dropna().distinct())
+    members = rows.select(group, *CITY).dropna().distinct()
+    members, size = measured(checkpoint, members, n_members=F.count("*"))
     return (
-        cogroup_tiles(members, members, [group], tile_rows)
+        cogroup_tiles(members, members, [group], tile_rows, size["n_members"])
         .selectExpr("explode(lefts) AS origin", "rights")
         .selectExpr("origin", "explode(rights) AS destination")
         .where("origin < destination")

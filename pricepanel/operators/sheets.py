@@ -10,8 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.conventions import AVERAGE_MARK, DATE_MARK, NATIONAL_LABEL, PAGE_NOISE, TITLE_ROWS
-from pricepanel.functions.dates import date_from_parts
+from pricepanel.conventions import (
+    AVERAGE_MARK,
+    DATE_MARK,
+    LEVY_MARK,
+    NATIONAL_LABEL,
+    PAGE_NOISE,
+    TAX_HEADER_ROW,
+    TITLE_ROWS,
+)
+from pricepanel.functions.dates import date_from_header, date_from_parts
 from pricepanel.functions.numbers import first_number, strict_number
 from pricepanel.functions.text import blank_to_null, contains_any
 from pricepanel.operators.lookup import Lookup
@@ -102,7 +110,8 @@ def dated_cells(rows: DataFrame) -> DataFrame:
         Lookup.of(columns)
         .join(body, SHEET, "inner")
         .select("*", F.inline("_columns"))
-        .selectExpr(*ROW, "col_idx", "row_label", "price_date", "get(cells, col_idx - 1) AS cell")
+        .withColumn("cell", F.expr("get(cells, col_idx - 1)"))
+        .select(*rows.drop("cells", "row_label").columns, "col_idx", "row_label", "price_date", "cell")
     )
 
 
@@ -156,6 +165,56 @@ def mark_repeats(rows: DataFrame) -> DataFrame:
     return Lookup.of(firsts).join(rows, [*SHEET, "row_label"])
 
 
+def differing_repeats(rows: DataFrame) -> DataFrame:
+    """The repeats of a label, which cleaning drops, whose cells aren't those of its first row."""
+    repeated = mark_repeats(labelled(rows)).where("row_idx >= first_row_idx")
+    kept = repeated.where("row_idx = first_row_idx").selectExpr(*SHEET, "row_label", "cells _kept")
+    differing = "size(array_remove(zip_with(cells, _kept, (a, b) -> a <=> b), true))"
+    return (
+        Lookup.of(kept)
+        .join(repeated, [*SHEET, "row_label"], "inner")
+        .selectExpr(*ROW, "row_label", "first_row_idx", f"{differing} AS n_differing")
+        .where("n_differing > 0")
+    )
+
+
+def page_prices(rows: DataFrame) -> DataFrame:
+    """Clean price pages by the rules of ``grids.page_prices``; other columns are carried along."""
+    label = F.col("row_label")
+    wanted = labelled(rows).where(
+        (F.col("row_idx") > TITLE_ROWS) & (label != "") & ~contains_any(label, PAGE_NOISE)
+    )
+    return (
+        dated_cells(mark_repeats(wanted).where("ifnull(first_row_idx, row_idx) = row_idx"))
+        .where("price_date IS NOT NULL AND NOT cell <=> row_label")
+        .where(label != NATIONAL_LABEL)
+        .select(
+            *rows.drop("row_idx", "cells").columns,
+            "price_date",
+            label.alias("city"),
+            first_number("cell").alias("price"),
+        )
+    )
+
+
+def levy_rates(rows: DataFrame, levy: str = LEVY_MARK) -> DataFrame:
+    """Each tax sheet's rates, by the rules of ``grids.levy_rates``."""
+    is_levy = F.col("row_label").contains(levy)
+    blocks = head_blocks(number_blocks(rows.where(F.col("row_idx") > TAX_HEADER_ROW)))
+    return (
+        unpivot(rows, TAX_HEADER_ROW)
+        .where(is_levy & (F.col("cell") != ""))
+        .join(blocks.where(is_levy).select(*ROW, "heading"), list(ROW))
+        .select(
+            *SHEET,
+            F.col("heading").alias("state_name"),
+            date_from_header("column_head").alias("tax_date"),
+            strict_number("cell").alias("tax"),
+        )
+        .where("tax_date IS NOT NULL")
+    )
+
+
 def row_outcomes(rows: DataFrame) -> DataFrame:
     """What cleaning makes of each row of a price page: ``data``, or the reason to drop it."""
     label = F.col("row_label")

@@ -10,23 +10,41 @@ from pyspark.sql import functions as F
 from pricepanel.operators.lookup import Lookup
 from pricepanel.runtime import task_count
 
-TILE_ROWS = 4096
+TILE_ROWS = 2048
 
 
 def cogroup_tiles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int, most_rows: int
 ) -> DataFrame:
     """One row per tile, with the arrays ``lefts`` and ``rights`` of both sides' other columns.
 
     A left and a right row with equal keys meet in exactly one tile. A side of a key with more
     than ``tile_rows`` rows is hashed into slices of about that size, and each slice meets each
-    of the other side's, so a busy key becomes many small units of work. Rows must be distinct.
+    of the other side's, so a busy key becomes many small units of work.
+
+    The rows of a side must be distinct. ``most_rows`` is a known limit on a key's rows on either
+    side; if a tile can hold that many, the keys needn't be counted.
     """
 
     def tagged(side: DataFrame, name: str) -> DataFrame:
-        return side.select(*keys, F.struct(*side.drop(*keys).columns).alias(name))
+        others = [column for column in side.columns if column not in keys]
+        return side.select(*keys, F.struct(*others).alias(name))
 
     both = tagged(left, "l").unionByName(tagged(right, "r"), allowMissingColumns=True)
+    tile = list(keys)
+    if most_rows > tile_rows:
+        tile += ["l_slice", "r_slice"]
+        both = _slice(both, keys, tile_rows).repartition(task_count(left.sparkSession), *tile)
+    return (
+        both.groupBy(*tile)
+        .agg(F.collect_list("l").alias("lefts"), F.collect_list("r").alias("rights"))
+        .where("size(lefts) > 0 AND size(rights) > 0")
+        .select(*keys, "lefts", "rights")
+    )
+
+
+def _slice(both: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
+    """Put each row in one slice of its own side, with a copy for every slice of the other."""
     busy = (
         both.groupBy(*keys)
         .agg(
@@ -35,7 +53,6 @@ def cogroup_tiles(
         )
         .where("l_slices > 1 OR r_slices > 1")
     )
-    tile = [*keys, "l_slice", "r_slice"]
     return (
         Lookup.of(busy)
         .join(both, keys)
@@ -49,9 +66,4 @@ def cogroup_tiles(
             "l",
             "r",
         )
-        .repartition(task_count(left.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(F.collect_list("l").alias("lefts"), F.collect_list("r").alias("rights"))
-        .where("size(lefts) > 0 AND size(rights) > 0")
-        .drop("l_slice", "r_slice")
     )

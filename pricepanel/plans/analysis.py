@@ -15,7 +15,7 @@ from pricepanel.conventions import (
     RETAIL_INC_TAX,
 )
 from pricepanel.operators.fixed_effects import two_way_slopes
-from pricepanel.operators.imputation import Neighbourhood, gap_fills, is_gap, wholesale_cells
+from pricepanel.operators.imputation import Neighbourhood, is_gap, wholesale_cells
 from pricepanel.operators.lookup import Lookup
 from pricepanel.operators.neighbours import nearest_cities
 from pricepanel.plans.taxes import TaxSchedule, usable_rates
@@ -40,7 +40,7 @@ def pump_prices(panel: DataFrame) -> DataFrame:
 
 def margins(panel: DataFrame, distances: DataFrame, rates: DataFrame) -> DataFrame:
     """Each pump price split into wholesale cost, imputed if need be, retail margin and taxes."""
-    fills = gap_fills(checkpoint(wholesale_cells(panel)), Neighbourhood(distances))
+    fills = Neighbourhood(distances).fills(wholesale_cells(panel))
     cells = market_prices(panel).join(fills.select(*CELL, "price_imputed"), list(CELL), "left")
     return TaxSchedule(rates).attach(cells, expires=True).selectExpr(
         *CELL,

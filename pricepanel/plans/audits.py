@@ -43,6 +43,24 @@ def still_missing(combined: DataFrame) -> DataFrame:
     )
 
 
+def slipped_prices(panel: DataFrame) -> DataFrame:
+    """Rows whose price isn't positive, or is off the day's usual one by some powers of ten.
+
+    ``usual_price`` is the geometric mean of the date, grade and market, which a few slips hardly
+    move. ``places`` is how far the decimal point seems to have moved to the right.
+    """
+    day = ["price_date", "grade", "market"]
+    priced = panel.where("price IS NOT NULL AND price_date IS NOT NULL")
+    usual = priced.groupBy(*day).agg(F.exp(F.avg(F.ln("price"))).alias("usual_price"))
+    return (
+        Lookup.of(usual)
+        .join(priced, day)
+        .withColumn("places", F.expr("int(rint(log10(price) - log10(usual_price)))"))
+        .where("price <= 0 OR places != 0")
+        .select(*CITY, "city", *day, "price", "usual_price", "places")
+    )
+
+
 def rows_per_city(panel: DataFrame) -> DataFrame:
     """``n_rows`` of each state, state name and city; repeats and nulls count."""
     return panel.groupBy("state", "state_name", "city_name").agg(F.count("*").alias("n_rows"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.conventions import HIGHLIGHTED_STATE, WESTERN_STATES
+from pricepanel.conventions import HIGHLIGHTED_STATE, SERIES, WESTERN_STATES
 from pricepanel.operators.ranking import number_rows
 from pricepanel.plans.taxes import usable_rates
 
@@ -29,6 +29,23 @@ def price_lines(panel: DataFrame) -> DataFrame:
     )
 
 
+def city_lines(combined: DataFrame, states: Sequence[str] = WESTERN_STATES) -> DataFrame:
+    """A line per city of some states, with one point per date: its lowest or its imputed price."""
+    return (
+        combined.where(F.col("state").isin(*states) & F.col("price_date").isNotNull())
+        .groupBy(*SERIES, "price_date")
+        .agg(*[F.min(name).alias(name) for name in ("price", "price_imputed", "tax")])
+        .select(
+            *SERIES,
+            F.row_number().over(Window.partitionBy(*SERIES).orderBy("price_date")).alias("point_no"),
+            "price_date",
+            F.coalesce("price", "price_imputed").alias("price"),
+            F.expr("price IS NULL AND price_imputed IS NOT NULL AS is_imputed"),
+            "tax",
+        )
+    )
+
+
 def price_bands(panel: DataFrame) -> DataFrame:
     """Estimated 5th, 50th and 95th percentiles of the prices per state, year, grade and market."""
     quantiles = F.percentile_approx("price", [0.05, 0.5, 0.95], _QUANTILE_ACCURACY)

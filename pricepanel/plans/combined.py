@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pricepanel.conventions import CELL
-from pricepanel.operators.imputation import Neighbourhood, gap_fills, is_gap, wholesale_cells
+from pricepanel.operators.imputation import Neighbourhood, is_gap, wholesale_cells
 from pricepanel.operators.lookup import Lookup
 from pricepanel.plans import audits
 from pricepanel.plans.outputs import Outputs
@@ -18,45 +18,43 @@ COLUMNS = (
 )
 
 
-def attach_fills(panel: DataFrame, fills: DataFrame) -> DataFrame:
+def imputed_prices(panel: DataFrame, neighbourhood: Neighbourhood) -> Lookup:
+    """The ``price_imputed`` of every cell with a gap; null where it has no donor."""
+    return Lookup.of(neighbourhood.fills(wholesale_cells(panel)).select(*CELL, "price_imputed"))
+
+
+def attach_imputed(panel: DataFrame, imputed: Lookup) -> DataFrame:
     """Add ``price_imputed`` to every panel row; ``price`` is never overwritten.
 
-    Only the gaps go through the join. The other rows, most of the panel, are never shuffled.
+    If the join takes a shuffle, only the gaps go through it. The other rows, most of the panel,
+    stay where they are.
     """
-    found = fills.where("price_imputed IS NOT NULL").select(*CELL, "price_imputed")
-    gaps = Lookup.of(found).join(panel.where(is_gap()), CELL)
+    if imputed.fits_broadcast:
+        return imputed.join(panel, CELL, where=is_gap())
+    gaps = imputed.join(panel.where(is_gap()), CELL)
     return gaps.unionByName(panel.where(~is_gap()), allowMissingColumns=True)
 
 
-def combine(panel: DataFrame, fills: DataFrame, schedule: TaxSchedule) -> DataFrame:
+def combine(panel: DataFrame, imputed: Lookup, schedule: TaxSchedule) -> DataFrame:
     """One combined row per panel row. Prices after the schedule's last date get no tax."""
-    return schedule.attach(attach_fills(panel, fills), expires=True).select(*COLUMNS)
+    return schedule.attach(attach_imputed(panel, imputed), expires=True).select(*COLUMNS)
 
 
 def run_merge_job(
     panel: DataFrame, distances: DataFrame, rates: DataFrame, outputs: Outputs
 ) -> DataFrame:
     """Return the combined panel, after reporting on conflicting rates and missing prices."""
-
-    def impute() -> DataFrame:
-        cells, neighbourhood = run_together(
-            outputs.spark,
-            lambda: checkpoint(wholesale_cells(panel)),
-            lambda: Neighbourhood(distances),
-        )
-        return checkpoint(gap_fills(cells, neighbourhood).select(*CELL, "price_imputed"))
-
-    fills, schedule, *_ = run_together(
+    imputed, schedule, *_ = run_together(
         outputs.spark,
-        impute,
+        lambda: imputed_prices(panel, Neighbourhood(distances)),
         lambda: TaxSchedule(rates),
         outputs.reporting("conflicting_rates", conflicting_rates, rates),
         outputs.reporting("missing_by_year", audits.missing_wholesale, panel),
     )
-    combined = combine(panel, fills, schedule)
+    combined = combine(panel, imputed, schedule)
     run_together(
         outputs.spark,
-        outputs.reporting("no_donor", audits.unfilled_gaps, fills),
+        outputs.reporting("no_donor", audits.unfilled_gaps, imputed.table),
         outputs.reporting("residual_missing", audits.still_missing, combined),
     )
     return combined

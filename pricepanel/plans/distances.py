@@ -15,6 +15,7 @@ from pricepanel.sources.fetch_log import attempt_counts, first_successes
 from pricepanel.sources.manifest import route_link
 
 _DISTANCE = "$.rows[0].elements[0].distance"
+_METRES_PER_MILE = 1609.344
 
 
 def route_fields(responses: DataFrame) -> DataFrame:
@@ -43,6 +44,18 @@ def route_fields(responses: DataFrame) -> DataFrame:
     )
 
 
+def misread_units(responses: DataFrame) -> DataFrame:
+    """The deciding responses whose ``road_distance`` isn't in miles, with their true ``miles``.
+
+    Such a distance ranks a neighbour wrongly: 450 feet count as 450 miles.
+    """
+    return (
+        route_fields(first_successes(responses, PAIR, "response_id"))
+        .where("road_distance IS NOT NULL AND NOT unit <=> 'mi'")
+        .select(*PAIR, "road_distance", "unit", (F.col("metres") / _METRES_PER_MILE).alias("miles"))
+    )
+
+
 def run_distance_job(panel: DataFrame, responses: DataFrame, outputs: Outputs) -> DataFrame:
     """Write the ``distances`` stage, a row per pair of cities that share an area, and return it.
 
@@ -51,9 +64,8 @@ def run_distance_job(panel: DataFrame, responses: DataFrame, outputs: Outputs) -
     """
     chosen = first_successes(responses, PAIR, "response_id")
     answered = pairs_within(panel, "area").join(chosen, list(PAIR), "left")
-    snapshot = outputs.snapshot("routes")
-    snapshot.replace(route_fields(answered).select(*answered.columns, "road_distance"))
-    distances = snapshot.read().select(*PAIR, "road_distance")
+    routes = route_fields(answered).select(*answered.columns, "road_distance")
+    distances = outputs.snapshot("routes").replace(routes).select(*PAIR, "road_distance")
     outputs.stage("distances").replace(distances)
     return distances
 

@@ -42,8 +42,7 @@ def proper_names(matches: DataFrame, states: DataFrame) -> DataFrame:
 
     Labels are matched as they were typed, and title-cased only here.
     """
-    named = Lookup.of(states.select("state", "state_name")).join(matches, ["state"])
-    return named.select(
+    return matches.join(states, "state", "left").select(
         "city",
         title_case("city").alias("label"),
         title_case("city_name").alias("city_name"),

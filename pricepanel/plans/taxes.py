@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pricepanel.conventions import TAX_HEADING_FILE
 from pricepanel.operators.asof import StepSchedule
 from pricepanel.operators.grids import levy_rates
-from pricepanel.operators.lookup import Lookup
 from pricepanel.operators.timeseries import date_span, fill_forward, fill_gaps, lowest_per_date
 from pricepanel.plans.outputs import Outputs
 from pricepanel.runtime import checkpoint, run_together, spread
@@ -25,8 +24,8 @@ RECENCY = ("edition", "landed_at", "report_id")
 def code_headings(rates: DataFrame, region_files: DataFrame) -> DataFrame:
     """Add ``state``: the code of the heading ``state_name``, or that heading if it has none."""
     entries = dictionary_entries(region_files.where(F.col("file_name") == TAX_HEADING_FILE))
-    codes = Lookup.of(entries.selectExpr("key AS state_name", "value AS state"))
-    return codes.join(rates, ["state_name"]).withColumn("state", F.coalesce("state", "state_name"))
+    coded = rates.join(entries.selectExpr("key AS state_name", "value"), "state_name", "left")
+    return coded.withColumn("state", F.coalesce("value", "state_name")).drop("value")
 
 
 def report_rates(reports: DataFrame, region_files: DataFrame) -> DataFrame:

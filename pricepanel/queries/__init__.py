@@ -1,6 +1,32 @@
 """Ready-made queries. Each takes a session and the folder of input tables, and returns rows.
 
 Those that store anything also take an ``output`` folder, by default a new one inside
-``spark.checkpoint.dir``. Beside each module, its ``_sql`` twin states the same results in plain
+``spark.checkpoint.dir``. Beside a module, its ``_sql`` twin states the same results in plain
 DuckDB SQL, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = (
+    *("landing", "prices", "sheets", "names", "taxes"),
+    *("roads", "panel", "series", "economics", "updates"),
+)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries of all topics."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }

@@ -25,6 +25,11 @@ def canonical_panel(spark: SparkSession, folder: str) -> DataFrame:
     return names.resolve_names(load(spark, folder, "raw_prices"), matches, states)
 
 
+def label_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each label of the feed with the proper names that it stands for, to resolve other data by."""
+    return names.proper_names(fuzzy_best_match(spark, folder), region_dimension(spark, folder))
+
+
 def score_name_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The Jaro-Winkler similarity of every pair of names that was put up for a verdict."""
     pairs = load(spark, folder, "name_reviews")

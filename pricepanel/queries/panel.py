@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.operators import imputation
-from pricepanel.plans import audits, combined, handover
+from pricepanel.operators.imputation import Neighbourhood, wholesale_cells
+from pricepanel.plans import audits, charts, combined, handover
 from pricepanel.plans.outputs import Outputs
+from pricepanel.plans.taxes import TaxSchedule
 from pricepanel.sources.catalog import load, load_all
 
 _STAGE_INPUTS = {"prices": "panel_prices", "distances": "city_distances", "tax_rates": "tax_rates"}
@@ -27,25 +28,39 @@ def stage_csv_roundtrip(spark: SparkSession, folder: str, output: str | None = N
     return handover.hand_over(stages, Outputs.at(spark, output))["prices"]
 
 
+def combined_from_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The merge job as a job of its own, which gets the three stage tables as CSV files."""
+    outputs = Outputs.at(spark, output)
+    stage_csv_roundtrip(spark, folder, outputs.folder)
+    return combined.merge_stage_tables(outputs)
+
+
+def chart_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The western cities' price lines with their taxes, gaps bridged by imputed prices."""
+    panel, rates = load_all(spark, folder, "panel_prices", "tax_rates")
+    imputed = combined.imputed_prices(panel, _neighbourhood(spark, folder))
+    return charts.city_lines(combined.combine(panel, imputed, TaxSchedule(rates)))
+
+
 def neighbour_impute(spark: SparkSession, folder: str) -> DataFrame:
     """Each missing wholesale price that one of the 10 nearest cities can fill, with its donor."""
-    fills = imputation.gap_fills(*_cells_and_neighbours(spark, folder))
+    fills = _neighbourhood(spark, folder).fills(_cells(spark, folder))
     return fills.where("price_imputed IS NOT NULL")
 
 
 def donor_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """What each of the 10 nearest cities reported on the day of each missing wholesale price."""
-    return imputation.candidate_donors(*_cells_and_neighbours(spark, folder))
+    return _neighbourhood(spark, folder).candidates(_cells(spark, folder))
 
 
 def imputation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How wrong the nearest city's price is, measured on the wholesale prices that are known."""
-    return imputation.backtest(*_cells_and_neighbours(spark, folder))
+    return _neighbourhood(spark, folder).backtest(_cells(spark, folder))
 
 
 def multi_hop_impute(spark: SparkSession, folder: str) -> DataFrame:
     """Wholesale prices handed from neighbour to neighbour, for cities that one step can't reach."""
-    return imputation.relay_fills(*_cells_and_neighbours(spark, folder))
+    return _neighbourhood(spark, folder).relay(_cells(spark, folder))
 
 
 def missing_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,17 +70,19 @@ def missing_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def no_donor_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The number of missing wholesale prices that none of the 10 nearest cities can fill."""
-    return audits.unfilled_gaps(imputation.gap_fills(*_cells_and_neighbours(spark, folder)))
+    return audits.unfilled_gaps(_neighbourhood(spark, folder).fills(_cells(spark, folder)))
 
 
 def residual_missing(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows, of any market, that are left with neither kind of price."""
-    fills = imputation.gap_fills(*_cells_and_neighbours(spark, folder))
-    return audits.still_missing(combined.attach_fills(load(spark, folder, "panel_prices"), fills))
+    panel = load(spark, folder, "panel_prices")
+    imputed = combined.imputed_prices(panel, _neighbourhood(spark, folder))
+    return audits.still_missing(combined.attach_imputed(panel, imputed))
+
+
+def _neighbourhood(spark: SparkSession, folder: str) -> Neighbourhood:
+    return Neighbourhood(load(spark, folder, "city_distances"))
 
 
-def _cells_and_neighbours(
-    spark: SparkSession, folder: str
-) -> tuple[DataFrame, imputation.Neighbourhood]:
-    panel, distances = load_all(spark, folder, "panel_prices", "city_distances")
-    return imputation.wholesale_cells(panel), imputation.Neighbourhood(distances)
+def _cells(spark: SparkSession, folder: str) -> DataFrame:
+    return wholesale_cells(load(spark, folder, "panel_prices"))

@@ -29,6 +29,11 @@ def tidy_workbook_prices(spark: SparkSession, folder: str, output: str | None =
     return prices.tidy_workbooks(grids)
 
 
+def union_sources(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The weekly prices of pages and workbooks in one table, their labels still as typed."""
+    return tidy_html_prices(spark, folder).unionByName(tidy_workbook_prices(spark, folder, output))
+
+
 def daily_weekly_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each week's mean of a label's daily prices beside the weekly report's price."""
     daily, weekly = tidy_daily_prices(spark, folder), tidy_html_prices(spark, folder)

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.operators.neighbours import edge_problems, nearest_cities
+from pricepanel.operators.neighbours import (
+    both_directions,
+    edge_problems,
+    nearest_cities,
+    pairs_within,
+)
 from pricepanel.plans import distances, network
 from pricepanel.plans.outputs import Outputs
 from pricepanel.sources.catalog import load, load_all
@@ -17,6 +22,16 @@ def json_field_extract(spark: SparkSession, folder: str) -> DataFrame:
     return distances.route_fields(responses.select("response_id", "body")).drop("body")
 
 
+def route_unit_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The distances that were given in another unit than miles, beside their true miles."""
+    return distances.misread_units(load(spark, folder, "route_responses"))
+
+
+def unordered_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pair of cities that share an area, once: what the distance table has to cover."""
+    return pairs_within(load(spark, folder, "panel_prices"), "area")
+
+
 def distance_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Pair the cities of each area, read their distances from the responses, and write them."""
     panel, responses = load_all(spark, folder, "panel_prices", "route_responses")
@@ -29,6 +44,11 @@ def pending_route_requests(spark: SparkSession, folder: str) -> DataFrame:
     return distances.unanswered_pairs(panel, responses).drop("last_attempt")
 
 
+def symmetrize_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean road table: every pair in both directions, with its least distance."""
+    return both_directions(load(spark, folder, "city_distances"))
+
+
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's 10 nearest cities by road, ranked."""
     return nearest_cities(load(spark, folder, "city_distances"))

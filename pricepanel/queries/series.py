@@ -17,6 +17,16 @@ def western_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return audits.coverage_by_city(load(spark, folder, "panel_prices"))
 
 
+def entities_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of cities in the panel for every state."""
+    return audits.cities_per_state(audits.rows_per_city(load(spark, folder, "panel_prices")))
+
+
+def price_slip_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The prices that are zero or have a slipped decimal point, before neighbours borrow them."""
+    return audits.slipped_prices(load(spark, folder, "panel_prices"))
+
+
 def coverage_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated cities, labels and priced city-dates per state and year, and over all years."""
     return audits.estimated_coverage(load(spark, folder, "panel_prices"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.conventions import PRICE_HEADER_ROW, TAX_HEADER_ROW, TITLE_ROWS
 from pricepanel.operators import sheets
+from pricepanel.plans.taxes import code_headings
 from pricepanel.sources.catalog import load
 
 _TAIL_ROWS = 15
@@ -20,7 +21,14 @@ def unpivot_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_broadcast(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the price pages with the date that its sheet's ``DATE`` row gives it."""
-    return sheets.dated_cells(_rows_after(TITLE_ROWS, _layout(spark, folder, "page")))
+    body = _rows_after(TITLE_ROWS, _layout(spark, folder, "page"))
+    return sheets.dated_cells(body.select(*sheets.ROW, "cells"))
+
+
+def header_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """How each header of the price pages reads, which shows the columns that cleaning drops."""
+    columns = sheets.date_columns(_rows_after(TITLE_ROWS, _layout(spark, folder, "page")))
+    return columns.select("sheet_id", F.inline("columns"))
 
 
 def block_heading(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +62,23 @@ def published_average_check(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.compare_averages(_rows_after(TITLE_ROWS, _layout(spark, folder, "page")))
 
 
+def repeated_label_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that are dropped for repeating a label although their figures differ."""
+    return sheets.differing_repeats(_layout(spark, folder, "page"))
+
+
+def tidy_saved_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Long prices from the saved price pages, to clean again without the landed files."""
+    return sheets.page_prices(_layout(spark, folder, "page").drop("layout"))
+
+
+def rate_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated gasoline rates per state from the saved tax grids."""
+    rates = sheets.levy_rates(_layout(spark, folder, "tax"))
+    coded = code_headings(rates, load(spark, folder, "region_files"))
+    return coded.select("sheet_id", "state", "state_name", "tax_date", "tax")
+
+
 def _layout(spark: SparkSession, folder: str, layout: str) -> DataFrame:
     return load(spark, folder, "sheet_rows").where(F.col("layout") == layout)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.runtime import checkpoint_measured
+from pricepanel.runtime import checkpoint, measured
 from pricepanel.sources.fetch_log import attempt_counts
 from pricepanel.sources.tables import Table
 
@@ -100,7 +100,8 @@ class Downloader:
         logged = attempt_counts(log.read(), ["link"]).selectExpr(
             "link", "last_attempt AS _logged", "answered"
         )
-        pending, counts = checkpoint_measured(
+        pending, counts = measured(
+            checkpoint,
             requests.join(logged, "link", "left")
             .where("answered IS NOT TRUE")
             .withColumn("last_attempt", F.expr("greatest(last_attempt, _logged, 0)"))

@@ -16,6 +16,7 @@ from pricepanel.conventions import (
     Years,
 )
 from pricepanel.functions.text import map_labels
+from pricepanel.runtime import local_table
 
 
 def known_areas(pages: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def expected_tax_reports(spark: SparkSession, site: str = REPORT_SITE) -> DataFr
         (file_type, "TAX", year, f"{site}/taxes/history_{year}.{file_type}")
         for year, file_type in TAX_EDITIONS.items()
     ]
-    return spark.createDataFrame(editions, "file_type string, frequency string, yr int, locator string")
+    return local_table(spark, editions, "file_type string, frequency string, yr int, locator string")
 
 
 def market_code(label: Column | str) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import uuid
 from contextlib import closing
-from typing import Any
+from copy import copy
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -14,24 +15,28 @@ class Location:
     """A path, resolved through Hadoop so that any scheme Spark can read will do."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._text = path
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self._text}/{name}")
+        child = copy(self)
+        child._text, child._path = f"{self._text}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def uri(self) -> str:
         """The absolute path with its scheme, as Spark reports the files that it reads."""
         return self._system.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
     def names(self) -> list[str]:
         """What this folder holds, sorted; nothing if it doesn't exist."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
@@ -54,6 +59,11 @@ class Location:
             raise FileExistsError(f"another writer has already added {self._text}/{name}")
 
 
+class Entry(NamedTuple):
+    number: int
+    content: dict[str, Any]
+
+
 class Journal:
     """Numbered JSON entries in a folder, of which the highest is the current one.
 
@@ -62,13 +72,20 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Location(spark, path)
+        entries = [name for name in self._folder.names() if name.endswith(".json")]
+        self._seen = int(entries[-1].removesuffix(".json")) if entries else 0
+
+    def latest(self) -> Entry:
+        """The current entry; before the first, an empty one with the number 0."""
+        while (self._folder / _entry_name(self._seen + 1)).exists():
+            self._seen += 1
+        content = (self._folder / _entry_name(self._seen)).read_json() if self._seen else {}
+        return Entry(self._seen, content)
+
+    def add(self, number: int, content: dict[str, Any]) -> None:
+        """Add the entry after the latest. Its ``number`` makes a second writer fail."""
+        self._folder.add_json(_entry_name(number), content)
 
-    def latest(self) -> tuple[int, dict[str, Any]]:
-        """The current entry with its number, or 0 and an empty entry."""
-        names = [name for name in self._folder.names() if name.endswith(".json")]
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), (self._folder / names[-1]).read_json()
 
-    def add(self, number: int, entry: dict[str, Any]) -> None:
-        self._folder.add_json(f"{number:010d}.json", entry)
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"

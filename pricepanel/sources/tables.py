@@ -11,17 +11,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricepanel.operators.lookup import Lookup
-from pricepanel.runtime import checkpoint
+from pricepanel.runtime import checkpoint, local_table
 from pricepanel.sources.csv_tables import read_csv, write_csv
 from pricepanel.sources.storage import Journal, Location
 
-_WHOLE = "all"
+# The one partition of a table that has no ``partition``.
+_WHOLE = 0
 
 
 @dataclass(frozen=True)
@@ -30,8 +32,9 @@ class Table:
 
     Attributes:
         schema: the declared columns. Without it the table has those that were written last.
-        partition: an SQL expression that gives each row a whole number, such as ``yr``. Merges
-            read and rewrite only the partitions that they touch.
+        partition: an SQL expression that gives each row a whole number, such as ``yr``. Methods
+            that take ``keys`` read and rewrite only the partitions that they touch, so rows with
+            equal keys must get the same number.
     """
 
     spark: SparkSession
@@ -41,116 +44,116 @@ class Table:
     csv: bool = False
 
     def exists(self) -> bool:
-        return self._journal.latest()[0] > 0
+        """Whether any write has been finished."""
+        return self._journal.latest().number > 0
 
     def has_load(self, load_id: str) -> bool:
         """Whether a finished write was made under this ``load_id``."""
-        return load_id in self._journal.latest()[1].get("loads", ())
+        return load_id in self._journal.latest().content.get("loads", ())
 
     def folders(self, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold the current rows. Any others under ``path`` are superseded."""
-        parts = self._journal.latest()[1].get("parts", {})
+        parts = self._journal.latest().content.get("parts", {})
         wanted = parts if partitions is None else map(str, partitions)
         return [f"{self.path}/{folder}" for part in wanted for folder in parts.get(part, ())]
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those of some partitions; none before the first write."""
-        schema = self.schema or self._journal.latest()[1].get("schema")
+        schema = self.schema or self._journal.latest().content.get("schema")
         if schema is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        folders = self.folders(partitions)
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        if self.csv:
-            return read_csv(self.spark, folders, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._read_folders(self.folders(partitions), schema)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, keep=lambda part: False)
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that ``rows`` belong to."""
+        if self.partition is None:
+            return [_WHOLE]
+        return rows.selectExpr(f"collect_set({self.partition})").first()[0]
+
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows whose ``keys`` occur in ``rows``."""
+        if not self.exists():
+            return self.read()
+        stored = self.read(self.partitions_of(rows))
+        return Lookup.of(rows.select(*keys).distinct()).join(stored, keys, "left_semi")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to those that are there."""
-        self._write(rows, keep=lambda part: True)
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        return self._write(rows, keep=lambda part: False)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to those that are there, and return them as stored."""
+        return self._write(rows, keep=lambda part: True)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[int] | None, load_id: str | None = None
+        self, rows: DataFrame, partitions: Collection[int], load_id: str | None = None
     ) -> None:
         """Make ``rows`` the content of the given partitions, and leave the others untouched."""
-        replaced = {_WHOLE} if partitions is None else set(map(str, partitions))
-        self._write(rows, keep=lambda part: part not in replaced, load_id=load_id)
-
-    def partitions_of(self, rows: DataFrame) -> list[int] | None:
-        """The partitions that ``rows`` belong to; None if the table has none."""
-        if self.partition is None:
-            return None
-        return rows.selectExpr(f"collect_set({self.partition})").first()[0]
+        self._write(rows, keep=lambda part: int(part) not in partitions, load_id=load_id)
 
-    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows whose ``keys`` occur in ``rows``.
+    def add_new(
+        self, rows: DataFrame, identity: Sequence[str], keys: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Append each of ``rows`` once, unless it is stored. Rows of equal ``identity`` are copies.
 
-        Here and in the two merges below, rows with equal keys must belong to the same partition,
-        and ``rows`` is read more than once, so it should be cheap to produce.
+        Returns all rows, old and new, that share their ``keys`` with one of ``rows``. That is
+        what has to be worked out again, and it is the same when the call is repeated.
         """
-        stored = self.read(self.partitions_of(rows) if self.exists() else ())
-        return self._filter_by_keys(stored, rows, keys, "left_semi")
-
-    def add_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append those of ``rows`` whose keys aren't stored yet. Doing it twice adds nothing."""
-        known = self.matching(rows, keys).select(*keys)
-        self.append(rows.join(known, list(keys), "left_anti").select(*rows.columns))
+        rows = rows.distinct()
+        if not self.exists():
+            return self.append(rows)
+        rows = checkpoint(rows)
+        earlier = self.matching(rows, keys or identity)
+        return earlier.unionByName(self.append(rows.join(earlier, list(identity), "left_anti")))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows``, each in place of any stored row with its keys."""
+        """Insert ``rows`` in place of the stored rows that have their keys."""
         if not self.exists():
-            return self.replace(rows)
+            self.replace(rows)
+            return
         rows = checkpoint(rows)
         partitions = self.partitions_of(rows)
-        untouched = self._filter_by_keys(self.read(partitions), rows, keys, "left_anti")
+        changed = Lookup.of(rows.select(*keys).distinct())
+        untouched = changed.join(self.read(partitions), keys, "left_anti")
         self.replace_partitions(untouched.unionByName(rows), partitions)
 
-    def _filter_by_keys(
-        self, stored: DataFrame, rows: DataFrame, keys: Sequence[str], how: str
-    ) -> DataFrame:
-        if not stored.inputFiles():
-            return stored
-        return Lookup.of(rows.select(*keys).distinct()).join(stored, keys, how)
-
-    @property
+    @cached_property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.path}/_journal")
 
+    def _read_folders(self, folders: list[str], schema: str) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, [], schema)
+        if self.csv:
+            return read_csv(self.spark, folders, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def _write(
         self, rows: DataFrame, keep: Callable[[str], bool], load_id: str | None = None
-    ) -> None:
+    ) -> DataFrame:
         """Write ``rows`` and enter them, together with the earlier partitions to ``keep``."""
-        number, entry = self._journal.latest()
+        number, earlier = self._journal.latest()
+        schema = self.schema or rows.schema.toNullable().toDDL()
         version = f"v{number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        if self.schema:
-            rows = rows.select(*StructType.fromDDL(self.schema).names)
+        written = self._save(rows.select(*StructType.fromDDL(schema).names), version)
+
+        parts = {part: folders for part, folders in earlier.get("parts", {}).items() if keep(part)}
+        for part, folder in written.items():
+            parts.setdefault(part, []).append(folder)
+        loads = earlier.get("loads", []) + ([load_id] if load_id else [])
+        self._journal.add(number + 1, {"schema": schema, "parts": parts, "loads": loads})
+        return self._read_folders([f"{self.path}/{folder}" for folder in written.values()], schema)
+
+    def _save(self, rows: DataFrame, version: str) -> dict[str, str]:
+        """Write the files of a new version, and return its folder for each partition."""
+        path, writer = f"{self.path}/{version}", rows.write
         if self.partition:
             writer = rows.withColumn("part", F.expr(self.partition)).write.partitionBy("part")
-        else:
-            writer = rows.write
         if self.csv:
-            write_csv(writer, f"{self.path}/{version}")
+            write_csv(writer, path)
         else:
-            writer.parquet(f"{self.path}/{version}")
-
-        parts = {part: folders for part, folders in entry.get("parts", {}).items() if keep(part)}
-        for part, folder in self._written_parts(version).items():
-            parts.setdefault(part, []).append(folder)
-        loads = entry.get("loads", []) + ([load_id] if load_id else [])
-        self._journal.add(
-            number + 1, {"schema": rows.schema.toNullable().toDDL(), "parts": parts, "loads": loads}
-        )
-
-    def _written_parts(self, version: str) -> dict[str, str]:
+            writer.parquet(path)
         if not self.partition:
-            return {_WHOLE: version}
-        names = Location(self.spark, f"{self.path}/{version}").names()
-        return {
-            name.removeprefix("part="): f"{version}/{name}"
-            for name in names
-            if name.startswith("part=")
-        }
+            return {str(_WHOLE): version}
+        names = [name for name in Location(self.spark, path).names() if name.startswith("part=")]
+        return {name.removeprefix("part="): f"{version}/{name}" for name in names}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.conventions import CELL, NEIGHBOUR_COUNT, ORIGIN, PAIR, WHOLESALE
-from pricepanel.operators.imputation import Neighbourhood, gap_fills, wholesale_cells
+from pricepanel.operators.imputation import Neighbourhood, wholesale_cells
 from pricepanel.operators.neighbours import both_directions, rank_neighbours
 from pricepanel.plans.distances import route_fields
 from pricepanel.runtime import checkpoint
@@ -64,13 +64,13 @@ def keep_fills(
 
     def refill(batch: DataFrame, _: int) -> None:
         arrived = checkpoint(wholesale_cells(batch))
-        known = checkpoint(
+        known = (
             cells.matching(arrived, ["price_date", "grade"])
             .unionByName(arrived)
             .groupBy(*CELL)
             .agg(F.min("price").alias("price"), F.max("has_gap").alias("has_gap"))
         )
-        fills.upsert(gap_fills(known, neighbourhood).where("price_imputed IS NOT NULL"), CELL)
+        fills.upsert(neighbourhood.fills(known).where("price_imputed IS NOT NULL"), CELL)
         cells.append(arrived)
 
     wholesale = panel.where(F.col("market") == WHOLESALE).select(*CELL, "market", "price")

@@ -10,7 +10,7 @@ from pricepanel.functions.dates import week_start
 from pricepanel.operators.lookup import Lookup
 from pricepanel.operators.matching import best_matches
 from pricepanel.plans.taxes import TaxSchedule
-from pricepanel.runtime import checkpoint, checkpoint_measured
+from pricepanel.runtime import checkpoint, measured
 from pricepanel.sources.catalog import SCHEMAS
 from pricepanel.sources.tables import Table
 from pricepanel.streaming.trigger import run
@@ -65,10 +65,8 @@ def watch_coverage(
     coverage = Table(quotes.sparkSession, f"{folder}/coverage", _COVERAGE, "year(week_start)")
 
     def recount(batch: DataFrame, _: int) -> None:
-        arrived = checkpoint(batch.distinct())
-        seen.add_new(arrived, ["quote_id"])
         counts = (
-            seen.matching(arrived, _WEEK)
+            seen.add_new(batch, ["quote_id"], _WEEK)
             .groupBy(*_WEEK)
             .agg(
                 F.count("*").alias("n_quotes"),
@@ -103,14 +101,14 @@ def enrich_quotes(
     schedule = TaxSchedule(rates)
 
     def enrich(batch: DataFrame, _: int) -> None:
-        arrived = checkpoint(batch.distinct())
-        unseen, counts = checkpoint_measured(
-            arrived.select("city").distinct().join(matches.read(), "city", "left_anti"),
+        unseen, counts = measured(
+            checkpoint,
+            batch.select("city").distinct().join(matches.read(), "city", "left_anti"),
             n_labels=F.count("*"),
         )
         if counts["n_labels"]:
             matches.append(best_matches(unseen, places))
-        placed = Lookup.of(matches.read()).join(arrived, ["city"])
+        placed = Lookup.of(matches.read()).join(batch, ["city"])
         enriched.add_new(schedule.attach(placed), ["quote_id"])
 
     narrow = quotes.select("quote_id", "city", "price_date", "grade", "market", "price")
@@ -131,9 +129,7 @@ def pair_pump_prices(
     wedges = Table(spark, f"{folder}/wedges", _WEDGES, "year(price_date)")
 
     def pair(batch: DataFrame, _: int) -> None:
-        arrived = checkpoint(batch.distinct())
-        seen.add_new(arrived, ["quote_id"])
-        related = seen.matching(arrived, _PUMP)
+        related = seen.add_new(batch, ["quote_id"], _PUMP)
         inc, exc = (
             related.where(F.col("market") == market).select(
                 *_PUMP, F.struct("quote_id", "price", "received_at").alias(side)
