@@ -68,4 +68,6 @@ class Years:
     weekly_pages: tuple[int, int] = (2000, 2016)
     workbooks: tuple[int, int] = (2017, 2018)
     # Weekly pages of earlier years are archived and audited, but stay out of the panel.
-    panel_from: int = 2010
+    clean_pages_from: int = 2010
+    # If set, only the pages and workbooks of these years go into the panel.
+    panel: tuple[int, int] | None = None

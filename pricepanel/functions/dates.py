@@ -9,17 +9,21 @@ _MONTH_DAY = r"\A[0-9]{1,2}/[0-9]{1,2}"
 _YEAR_MONTH_DAY = r"\A[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}\z"
 
 
-def date_from_header(text: Column | str) -> Column:
+def date_from_header(text: Column) -> Column:
     """Year, month and day separated by ``-`` or ``/``, with or without leading zeros."""
-    return F.translate(F.regexp_substr(text, F.lit(_YEAR_MONTH_DAY)), "/", "-").try_cast("date")
+    return _to_date(F.when(text.rlike(_YEAR_MONTH_DAY), text))
 
 
-def date_from_parts(year: Column, month_day: Column | str) -> Column:
+def date_from_parts(year: Column, month_day: Column) -> Column:
     """A numeric year with the month/day that starts a text: ``1/5``, ``01/05`` or ``1/5*``."""
-    whole_year = F.when(year.between(1, 9999) & (year % 1 == 0), year).cast("int")
-    year_text = F.lpad(whole_year.cast("string"), 4, "0")
-    leading = F.regexp_substr(month_day, F.lit(_MONTH_DAY))
-    return date_from_header(F.concat(year_text, F.lit("/"), leading))
+    is_plausible = year.between(1, 9999) & (year % 1 == 0) & month_day.rlike(_MONTH_DAY)
+    year_text = F.lpad(year.cast("int").cast("string"), 4, "0")
+    text = F.concat(year_text, F.lit("/"), F.regexp_extract(month_day, _MONTH_DAY, 0))
+    return _to_date(F.when(is_plausible, text))
+
+
+def _to_date(text: Column) -> Column:
+    return F.replace(text, F.lit("/"), F.lit("-")).try_cast("date")
 
 
 def week_start(date: Column | str) -> Column:

@@ -34,12 +34,15 @@ def string_map(text: Column) -> Column:
 
 
 def json_object(text: Column) -> Column:
-    """Any one well-formed JSON object, as a variant.
+    """Any one well-formed JSON object, parsed for ``json_field``.
 
     The text is parsed as the value of a field of its own, where anything that trails it is an
     error instead of being ignored.
     """
-    bare = F.btrim(text, F.lit(" \t\r\n"))
-    braced = F.when(bare.startswith("{") & bare.endswith("}"), text)
-    wrapper = F.try_parse_json(F.concat(F.lit('[{"value":'), braced, F.lit("}]")))
-    return F.try_variant_get(wrapper, "$[0].value", "variant")
+    braced = F.when(text.rlike(r"(?s)\A\s*\{.*\}\s*\z"), text)
+    return F.try_parse_json(F.concat(F.lit('[{"value":'), braced, F.lit("}]")))
+
+
+def json_field(parsed: Column | str, path: str, kind: str) -> Column:
+    """What a ``json_object`` has at a path such as ``rows[0].status``; null unless of ``kind``."""
+    return F.try_variant_get(parsed, f"$[0].value.{path}", kind)

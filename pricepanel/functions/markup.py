@@ -42,7 +42,9 @@ _PARAGRAPH = rf"p{_NAME_ENDS}{ATTRIBUTES}>{_up_to('/?p|/?div|/?table')}"
 # Hidden parts and tags with attributes match too, so that a "<p>" inside them is passed over.
 _PARAGRAPH_SCAN = rf"(?is)<(?:{HIDDEN}|({_PARAGRAPH})|[a-z][^\s>]*+\s{ATTRIBUTES})"
 
-_ENTITY_OR_TEXT = r"&#?\w++;?|&|[^&]++"
+_ENTITY_OR_TEXT = r"[^&]++|&#?\w*+;?"
+_DECIMAL = r"(?<=\A#)[0-9]{1,7}\z"
+_HEXADECIMAL = r"(?i)(?<=\A#x)[0-9a-f]{1,6}\z"
 _NAMED_CODE_POINTS = {"amp": 38, "nbsp": 160, "apos": 39} | name2codepoint
 
 
@@ -58,10 +60,8 @@ def decode_entities(text: Column | str) -> Column:
     def decode(piece: Column) -> Column:
         name = F.btrim(piece, F.lit("&;"))
         code_point = F.coalesce(
-            F.regexp_substr(name, F.lit(r"(?<=\A#)[0-9]{1,7}\z")).cast("int"),
-            F.conv(F.regexp_substr(name, F.lit(r"(?i)(?<=\A#x)[0-9a-f]{1,6}\z")), 16, 10).cast(
-                "int"
-            ),
+            F.regexp_substr(name, F.lit(_DECIMAL)).cast("int"),
+            F.conv(F.regexp_substr(name, F.lit(_HEXADECIMAL)), 16, 10).cast("int"),
             F.try_element_at(named, name),
         )
         is_character = code_point.between(1, 0xD7FF) | code_point.between(0xE000, 0x10FFFF)

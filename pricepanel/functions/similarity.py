@@ -41,7 +41,9 @@ class Texts:
         return matrix
 
 
-def pair_scores(left: Texts, left_index: np.ndarray, right: Texts, right_index: np.ndarray):
+def pair_scores(
+    left: Texts, left_index: np.ndarray, right: Texts, right_index: np.ndarray
+) -> np.ndarray:
     """The similarity of text ``left_index[i]`` of ``left`` and ``right_index[i]`` of ``right``."""
     scores = np.zeros(len(left_index))
     halves = np.maximum(left.lengths[left_index], right.lengths[right_index]) // 2

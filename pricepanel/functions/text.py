@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 _WORD = r"[\p{L}\p{N}](?:[\p{L}\p{M}\p{N}]|(?<=[\p{L}\p{M}])['’.](?=\p{L}))*+"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]++"
-_SPACE = r"[\s\p{Z}\x1c-\x1f\x85]"
+
+# What Python's str.strip removes, so that text is trimmed alike in and outside the JVM.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def title_case(text: Column | str) -> Column:
@@ -30,7 +32,7 @@ def title_case(text: Column | str) -> Column:
 
 def trim_space(text: Column | str) -> Column:
     """Remove white space of every kind, no-break spaces included, from both ends."""
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def blank_to_null(text: Column | str) -> Column:

@@ -10,6 +10,7 @@ from pricepanel.sources.catalog import SCHEMAS
 from pricepanel.sources.tables import Table
 
 _KEY = ("area", "city", "grade", "market", "price_date")
+_QUOTES = SCHEMAS["raw_prices"]
 _CURRENT = (
     "area string, city string, grade string, market string, price_date date, "
     "quote_id bigint, price double, n_versions bigint"
@@ -21,8 +22,8 @@ class CurrentPrices:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.current = Table(spark, f"{folder}/current", _CURRENT, "year(price_date)")
-        self.versions = Table(spark, f"{folder}/versions", SCHEMAS["raw_prices"], "year(price_date)")
-        self.undated = Table(spark, f"{folder}/undated", SCHEMAS["raw_prices"])
+        self.versions = Table(spark, f"{folder}/versions", _QUOTES, "year(price_date)")
+        self.undated = Table(spark, f"{folder}/undated", _QUOTES)
 
     def merge(self, quotes: DataFrame) -> None:
         """Take in a load. The quote received last wins, even if it clears the price.

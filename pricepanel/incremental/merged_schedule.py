@@ -15,7 +15,9 @@ _STATEMENT = ("report_id", *_STEP)
 _STEP_SCHEMA = "state string, tax_date date"
 _SCHEMAS = {
     "schedule": f"{_STEP_SCHEMA}, tax double, report_id bigint, n_reports bigint, n_rates bigint",
-    "statements": f"edition int, landed_at timestamp_ntz, report_id bigint, {_STEP_SCHEMA}, tax double",
+    "statements": (
+        f"edition int, landed_at timestamp_ntz, report_id bigint, {_STEP_SCHEMA}, tax double"
+    ),
     "conflicts": f"report_id bigint, {_STEP_SCHEMA}, min_tax double, max_tax double",
 }
 

@@ -44,7 +44,8 @@ def cluster_cities(margins: DataFrame, k: int = 4) -> DataFrame:
     vectors = cities.withColumn("features", array_to_vector(F.array(*QUARTERS)))
     # An unlucky start can leave a cluster empty; another seed then starts elsewhere.
     for seed in _SEEDS:
-        model = KMeans(k=k, predictionCol="cluster_no", maxIter=300, tol=1e-6, seed=seed).fit(vectors)
+        learner = KMeans(k=k, predictionCol="cluster_no", maxIter=300, tol=1e-6, seed=seed)
+        model = learner.fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             break
     return model.transform(vectors).drop("features")

@@ -10,6 +10,7 @@ import math
 import unicodedata
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,9 @@ _MANY_EDITS = 5
 # Keeps the weights finite when the verdicts can be separated perfectly.
 _RIDGE = 1e-4
 
+# The weights' last digits depend on which task finished first. Without them, scores repeat exactly.
+_PLACES = 6
+
 
 def with_features(pairs: DataFrame) -> DataFrame:
     """Add the array ``features``, which depends on the two names alone; null if one is null."""
@@ -53,7 +57,8 @@ def _simplified(text: str) -> Column:
 
 
 def _longest_word(text: Column) -> Column:
-    sized = F.transform(F.split(text, " "), lambda word: F.struct(F.length(word), word.alias("word")))
+    words = F.split(text, " ")
+    sized = F.transform(words, lambda word: F.struct(F.length(word), word.alias("word")))
     return F.array_max(sized)["word"]
 
 
@@ -81,11 +86,12 @@ class NameMatchModel:
             labelCol="is_match", family="binomial", regParam=_RIDGE, tol=1e-3
         )
         fitted = learner.fit(examples.withColumn("features", array_to_vector("features")))
-        return cls(fitted.intercept, tuple(map(float, fitted.coefficients)))
+        intercept, *weights = np.round([fitted.intercept, *fitted.coefficients], _PLACES).tolist()
+        return cls(intercept, tuple(weights))
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Replace ``features`` by ``match_probability`` and the verdict ``predicted``."""
-        terms = "".join(f" + {weight!r}D * features[{at}]" for at, weight in enumerate(self.weights))
+        terms = "".join(f" + {w!r}D * features[{at}]" for at, w in enumerate(self.weights))
         probability = f"if(features IS NULL, NULL, 1 / (1 + exp(-({self.intercept!r}D{terms}))))"
         return (
             pairs.withColumn("match_probability", F.expr(probability))

@@ -62,10 +62,13 @@ def _keys(text: str, score: float, shortest: str, longest: str) -> Column:
         f"struct({lower} AS lower, {groups} AS groups)"
         for lower, groups in zip((0, *_GROUP_COUNTS), _GROUP_COUNTS)
     )
-    letter_keys = f"""flatten(transform(
-        filter(array({steps}), step -> step.lower <= {most} AND {fewest} < step.groups).groups,
-        groups -> transform(sequence(0, groups - 1), nth -> xxhash64(groups, nth, sort_array(
-            filter(split({text}, ''), letter -> ascii(letter) % groups = nth))))))"""
+    group_counts = f"filter(array({steps}), s -> s.lower <= {most} AND {fewest} < s.groups).groups"
+    # The outermost transform only gives the sorted code points a name, so they are made once.
+    letter_keys = f"""transform(
+        array(sort_array(transform(split({text}, ''), letter -> ascii(letter)))),
+        codes -> flatten(transform({group_counts}, groups -> transform(
+            sequence(0, groups - 1),
+            nth -> xxhash64(groups, nth, filter(codes, code -> code % groups = nth))))))[0]"""
     # Texts that may differ more than the last number of groups allows all share one key.
     catch_all = f"if({most} >= {_GROUP_COUNTS[-1]}, array(0L), array())"
     return F.expr(f"array(xxhash64(left({text}, 2))) || {letter_keys} || {catch_all}")

@@ -17,7 +17,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.runtime import checkpoint, local_table
+from pricepanel.runtime import checkpoint, in_slices, local_table
 
 # Up to this many dates, their overlap matrix (32 MB) is summed in one pass and then reused.
 # With more, each step of the solver is a pass of its own.
@@ -100,19 +100,19 @@ def _slope(dates: dict[str, np.ndarray], attendance: DataFrame, dense_dates: int
     return float((dates["xy"].sum() - effects @ dates["y"]) / unexplained)
 
 
-def _overlap(attendance: DataFrame, days: np.ndarray, factor: np.ndarray | None = None):
+def _overlap(
+    attendance: DataFrame, days: np.ndarray, factor: np.ndarray | None = None
+) -> np.ndarray:
     """The sum over units of ``p p' / sum(p)``, times ``factor``; ``p`` marks a unit's days."""
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(days), len(days)) if factor is None else factor.shape)
-        step = _CELLS_AT_ONCE // len(days) + 1
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                lists = batch["day"].slice(start, step)
-                sizes = np.asarray(lists.value_lengths())
-                present = np.zeros((len(lists), len(days)))
-                present[np.repeat(np.arange(len(lists)), sizes), days.searchsorted(lists.flatten())] = 1
-                total += (present.T / sizes) @ (present if factor is None else present @ factor)
+        for batch in in_slices(batches, _CELLS_AT_ONCE // len(days) + 1):
+            sizes = np.asarray(batch["day"].value_lengths())
+            owners = np.repeat(np.arange(len(batch)), sizes)
+            present = np.zeros((len(batch), len(days)))
+            present[owners, days.searchsorted(batch["day"].flatten())] = 1
+            total += (present.T / sizes) @ (present if factor is None else present @ factor)
         yield pa.record_batch([np.arange(len(days)), pa.array(list(total))], ["at", "row"])
 
     rows = (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.operators.lookup import Lookup
-from pricepanel.runtime import checkpoint, measured
+from pricepanel.runtime import checkpoint, in_slices, measured
 
 LINKS_AT_ONCE = 1 << 20
 
@@ -50,12 +49,11 @@ def connected_components(
 def _contract(links: DataFrame, links_at_once: int, seed: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lot: list[pa.RecordBatch] = []
-        for batch in batches:
-            for start in range(0, len(batch), links_at_once):
-                lot.append(batch.slice(start, links_at_once))
-                if sum(map(len, lot)) >= links_at_once:
-                    yield _stars(pa.concat_batches(lot))
-                    lot = []
+        for batch in in_slices(batches, links_at_once):
+            lot.append(batch)
+            if sum(map(len, lot)) >= links_at_once:
+                yield _stars(pa.concat_batches(lot))
+                lot = []
         if lot:
             yield _stars(pa.concat_batches(lot))
 
@@ -88,16 +86,16 @@ def nearest_sources(roads: DataFrame, sources: DataFrame) -> DataFrame:
     ``roads`` lead from ``a`` to ``b`` and have a ``length`` that isn't negative; ``sources`` has
     one row per ``node``. Each pass follows only the roads of nodes that have just come closer.
     """
-    roads = checkpoint(
-        Lookup.of(sources.selectExpr("node AS b")).join(roads, ["b"], "left_anti")
-    )
-    best = Lookup.of(sources.selectExpr("node AS a", "0D distance", "true closer", "node source"))
-    while not (frontier := replace(best, table=best.table.where("closer"))).table.isEmpty():
+    best = _routes(sources.selectExpr("node AS a", "0D distance", "true closer", "node source"))
+    starts = best.narrowed(lambda table: table.selectExpr("a AS b"))
+    roads = checkpoint(starts.join(roads, ["b"], "left_anti"))
+    while best.measures["n_closer"]:
+        frontier = best.narrowed(lambda table: table.where("closer"))
         arrivals = frontier.join(roads, ["a"], "inner").selectExpr(
             "b AS a", "distance + length AS distance", "closer", "source"
         )
         # At an equal distance the known route sorts first and stays, so the passes end.
-        best = Lookup.of(
+        best = _routes(
             best.table.withColumn("closer", F.lit(False))
             .unionByName(arrivals)
             .groupBy("a")
@@ -105,3 +103,7 @@ def nearest_sources(roads: DataFrame, sources: DataFrame) -> DataFrame:
             .select("a", "route.*")
         )
     return best.table.selectExpr("a AS node", "distance", "source")
+
+
+def _routes(table: DataFrame) -> Lookup:
+    return Lookup.of(table, n_closer=F.count_if("closer"))

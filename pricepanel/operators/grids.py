@@ -104,13 +104,15 @@ def levy_rates(reports: DataFrame, levy: str = LEVY_MARK) -> DataFrame:
     A row is made for each filled, dated cell of the rows whose label holds ``levy``.
     """
     carried = _carried(reports)
+    header = F.get("grid", TAX_HEADER_ROW - 1)
     starts = f"""filter(
         transform(grid, (row, at) -> at),
-        at -> at = {TAX_HEADER_ROW} OR at > {TAX_HEADER_ROW} AND ifnull(get(grid[at], 0), '') = '')"""
+        at -> at = {TAX_HEADER_ROW}
+              OR (at > {TAX_HEADER_ROW} AND ifnull(get(grid[at], 0), '') = ''))"""
     blocks = """transform(_starts, (start, nth) -> transform(
         sequence(start, ifnull(get(_starts, nth + 1), size(grid)) - 1), at -> grid[at]))"""
     return (
-        reports.withColumn("_dates", F.transform(F.get("grid", TAX_HEADER_ROW - 1), date_from_header))
+        reports.withColumn("_dates", F.transform(header, date_from_header))
         .withColumn("_starts", F.expr(starts))
         .selectExpr(*carried, "_dates", f"explode({blocks}) AS _block")
         .withColumn("state_name", F.expr("get(get(_block, 1), 0)"))

@@ -8,7 +8,7 @@ donors' prices lie beside them.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pricepanel.conventions import CELL, CITY, DESTINATION, NEIGHBOUR_COUNT, ORIGIN, WHOLESALE
 from pricepanel.operators.lookup import Lookup
 from pricepanel.operators.neighbours import as_city, city_columns, nearest_cities
-from pricepanel.runtime import checkpoint, measured, store
+from pricepanel.runtime import run_together, store
 
 _PACK = (*CITY, "grade", "year")
 _SOURCE = ("city_name_source", "state_source")
@@ -46,14 +46,12 @@ class Neighbourhood:
     """
 
     def __init__(self, distances: DataFrame, k: int = NEIGHBOUR_COUNT):
-        self._k = k
-        nearest = nearest_cities(distances, k).drop("road_distance")
-        self._neighbours = Lookup.of(nearest.withColumnsRenamed(dict(zip(ORIGIN, CITY))))
+        self._distances, self._k = distances, k
 
     def candidates(self, cells: DataFrame) -> DataFrame:
         """What each neighbour reported for each gap. Rank 0 marks a city without neighbours."""
         return (
-            self._beside_neighbours(checkpoint(_pack(cells, "has_gap", F.col("price"))))
+            self._beside_neighbours(self._prepare(cells, "has_gap"))
             .withColumn("price_date", F.explode("wanted"))
             .selectExpr(
                 *CELL,
@@ -65,7 +63,7 @@ class Neighbourhood:
 
     def fills(self, cells: DataFrame) -> DataFrame:
         """Every gap with the nearest neighbour that observed a price; nulls if none did."""
-        nearest = self._nearest(checkpoint(_pack(cells, "has_gap", F.col("price"))))
+        nearest = self._nearest(self._prepare(cells, "has_gap"))
         return nearest.selectExpr(
             *CELL, *DESTINATION, "neighbour_rank AS rank_imputed", "offered AS price_imputed"
         )
@@ -74,7 +72,7 @@ class Neighbourhood:
         """The error of imputing prices that are in fact known, by state, grade and donor's rank."""
         error = F.abs(F.col("offered") - F.col("own"))
         return (
-            self._nearest(checkpoint(_pack(cells, "price IS NOT NULL", F.col("price"))))
+            self._nearest(self._prepare(cells, "price IS NOT NULL"))
             .groupBy("state", "grade", "neighbour_rank")
             .agg(
                 F.count("offered").alias("n_cases"),
@@ -92,22 +90,20 @@ class Neighbourhood:
         filled neighbours but those of the latest hop, so a hop looks at just these two sets.
         """
         observed = F.when(F.col("price").isNotNull(), F.struct("price", as_city().alias("source")))
-        packs = store(_pack(cells, "price IS NULL", observed))
+        packs = self._prepare(cells.withColumn("price", observed), "price IS NULL")
         hops: list[DataFrame] = []
-        while True:
-            packs, counts = measured(
+        while not hops or (packs.measures["n_filled"] and packs.measures["n_empty"]):
+            packs = Lookup.of(
+                _pack(self._nearest(packs), "offered IS NULL", "offered"),
                 store,
-                _pack(self._nearest(packs), "offered IS NULL", F.col("offered")),
                 n_filled=F.sum(F.size("known")),
                 n_empty=F.sum(F.size("wanted")),
             )
-            hops.append(packs.withColumn("hops", F.lit(len(hops) + 1)))
-            if not (counts["n_filled"] and counts["n_empty"]):
-                break
+            hops.append(packs.table.withColumn("hops", F.lit(len(hops) + 1)))
         filled = reduce(DataFrame.unionByName, hops).select(
             *CITY, "grade", "hops", F.explode("known").alias("price_date", "offered")
         )
-        empty = packs.select(*CITY, "grade", F.explode("wanted").alias("price_date"))
+        empty = packs.table.select(*CITY, "grade", F.explode("wanted").alias("price_date"))
         return filled.unionByName(empty, allowMissingColumns=True).select(
             *CELL,
             "hops",
@@ -115,26 +111,41 @@ class Neighbourhood:
             *city_columns("offered.source", _SOURCE),
         )
 
-    def _beside_neighbours(self, packs: DataFrame) -> DataFrame:
+    @cached_property
+    def _neighbours(self) -> Lookup:
+        nearest = nearest_cities(self._distances, self._k).drop("road_distance")
+        return Lookup.of(nearest.withColumnsRenamed(dict(zip(ORIGIN, CITY))))
+
+    def _prepare(self, cells: DataFrame, is_wanted: str) -> Lookup:
+        """The packs of ``cells``; on first use, the neighbours are ranked meanwhile."""
+        packs, _ = run_together(
+            cells.sparkSession,
+            lambda: Lookup.of(_pack(cells, is_wanted, "price")),
+            lambda: self._neighbours,
+        )
+        return packs
+
+    def _beside_neighbours(self, packs: Lookup) -> DataFrame:
         """A row per pack that wants anything and neighbour, whose known values are ``stock``."""
-        stocks = (
-            packs.where("size(known) > 0")
+        stocks = packs.narrowed(
+            lambda table: table.where("size(known) > 0")
             .selectExpr(*_PACK, "known AS stock")
             .withColumnsRenamed(dict(zip(CITY, DESTINATION)))
         )
-        return (
-            self._neighbours.join(packs.where("size(wanted) > 0"), CITY)
-            .withColumn("known", F.expr("if(neighbour_rank = 1, known, NULL)"))
-            .join(stocks, [*DESTINATION, "grade", "year"], "left")
-        )
+        requests = self._neighbours.join(packs.table.where("size(wanted) > 0"), CITY)
+        # One copy of a pack's own values is enough.
+        requests = requests.withColumn("known", F.expr("if(neighbour_rank = 1, known, NULL)"))
+        return stocks.join(requests, [*DESTINATION, "grade", "year"])
 
-    def _nearest(self, packs: DataFrame) -> DataFrame:
+    def _nearest(self, packs: Lookup) -> DataFrame:
         """A row per wanted cell, with its ``own`` value and that ``offered`` by its donor."""
         useful = F.arrays_overlap("wanted", F.map_keys("stock"))
         donors = F.collect_list(F.when(useful, F.struct("neighbour_rank", *DESTINATION, "stock")))
+        by_rank = F.array_sort(donors, lambda a, b: a.neighbour_rank - b.neighbour_rank)
         # Spelled out per rank, the search is compiled and stops at the first hit.
         tests = " ".join(
-            f"WHEN get(donors, {at}).stock[price_date] IS NOT NULL THEN {at}" for at in range(self._k)
+            f"WHEN get(donors, {at}).stock[price_date] IS NOT NULL THEN {at}"
+            for at in range(self._k)
         )
         return (
             self._beside_neighbours(packs)
@@ -142,7 +153,7 @@ class Neighbourhood:
             .agg(
                 F.first("wanted").alias("wanted"),
                 F.first("known", ignorenulls=True).alias("known"),
-                F.array_sort(donors, lambda a, b: a.neighbour_rank - b.neighbour_rank).alias("donors"),
+                by_rank.alias("donors"),
             )
             .withColumn("price_date", F.explode("wanted"))
             .withColumn("donor", F.expr(f"get(donors, CASE {tests} END)"))
@@ -156,11 +167,11 @@ class Neighbourhood:
         )
 
 
-def _pack(cells: DataFrame, is_wanted: str, value: Column) -> DataFrame:
+def _pack(cells: DataFrame, is_wanted: str, value: str) -> DataFrame:
     """Packs with the dates ``wanted`` and the map ``known`` from date to non-null ``value``."""
     if "year" not in cells.columns:
         cells = cells.withColumn("year", F.year("price_date"))
-    entry = F.when(value.isNotNull(), F.struct("price_date", value))
+    entry = F.when(F.col(value).isNotNull(), F.struct("price_date", value))
     return cells.groupBy(*_PACK).agg(
         F.expr(f"collect_list(if({is_wanted}, price_date, NULL)) AS wanted"),
         F.map_from_entries(F.collect_list(entry)).alias("known"),

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ BROADCAST_BYTES = 64 << 20
 # A key that is not among this many busiest holds under a thousandth of the rows.
 _SALTED_KEYS = 1000
 
+# Salts are hashed to tasks, which only comes out even if there are several for each.
+_SALTS_PER_TASK = 8
+
 _FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
 
 
@@ -29,19 +33,31 @@ class Lookup:
 
     table: DataFrame
     fits_broadcast: bool
+    measures: dict[str, Any]
 
     @classmethod
-    def of(cls, table: DataFrame) -> Lookup:
-        sizes = [
+    def of(
+        cls,
+        table: DataFrame,
+        keep: Callable[[DataFrame], DataFrame] = checkpoint,
+        **measures: Column,
+    ) -> Lookup:
+        """Compute ``table``, and in the same pass its size and any further ``measures``."""
+        widths = [
             "8"
             if kind in _FIXED_WIDTH_TYPES
             else f"16 + ifnull(octet_length(CAST(`{name}` AS string)), 0)"
             for name, kind in table.dtypes
         ]
-        total = F.expr(f"ifnull(sum(16 + {' + '.join(sizes)}), 0)")
-        stored, size = measured(checkpoint, table, n_bytes=total)
+        n_bytes = F.expr(f"ifnull(sum(16L + {' + '.join(widths)}), 0)")
+        table, found = measured(keep, table, n_bytes=n_bytes, **measures)
         setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        return cls(stored, size["n_bytes"] <= BROADCAST_BYTES and not setting.startswith("-"))
+        fits_broadcast = found["n_bytes"] <= BROADCAST_BYTES and not setting.startswith("-")
+        return cls(table, fits_broadcast, found)
+
+    def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> Lookup:
+        """The lookup after a filter or projection that cannot make it larger."""
+        return replace(self, table=change(self.table))
 
     def join(
         self,
@@ -69,17 +85,20 @@ class Lookup:
 def _salt_busy_keys(
     rows: DataFrame, table: DataFrame, keys: list[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Give a busy key's rows many values of ``_salt``, and its table rows a copy for each.
+    """Give a key values of ``_salt`` by its share of the rows, and its table rows a copy for each.
 
     The salt is the partition that a row comes from. That parts even exact copies, and unlike a
     random number it is the same when a lost task is run again.
     """
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows"))
-    busy = F.broadcast(checkpoint(counts.orderBy(F.desc("_n_rows")).limit(_SALTED_KEYS)))
-    n_salts = F.when(F.col("_n_rows").isNotNull(), task_count(rows.sparkSession)).otherwise(1)
+    busy, sizes = measured(
+        checkpoint, counts.orderBy(F.desc("_n_rows")).limit(_SALTED_KEYS), n_rows=F.sum("_n_rows")
+    )
+    rows_per_salt = (sizes["n_rows"] or 1) / (_SALTS_PER_TASK * task_count(rows.sparkSession))
+    n_salts = F.ifnull(F.ceil(F.col("_n_rows") / rows_per_salt), F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(busy, keys, "left").select(*side.columns, salt.alias("_salt"))
+        return side.join(F.broadcast(busy), keys, "left").select(*side.columns, salt.alias("_salt"))
 
     return (
         salted(rows, F.spark_partition_id() % n_salts),

@@ -87,7 +87,8 @@ def best_matches(
             progress, left = measured(checkpoint, progress, n_open=F.count_if(floor < NEAR))
             if left["n_open"]:
                 probe = feasible_lengths("city", "floor", sizes["lengths"])
-                progress = improve(floor < NEAR, left["n_open"], probe, F.array(F.length("city_name")))
+                index = F.array(F.length("city_name"))
+                progress = improve(floor < NEAR, left["n_open"], probe, index)
     return progress.selectExpr("label", "posexplode_outer(best)").selectExpr(
         *[f"label.`{column}`" for column in labels.columns],
         *("col.city_name", "col.state", "col.jw", "pos + 1 AS match_rank"),

@@ -37,10 +37,12 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order, number: str
     even size, which split a busy group and even a run of equal rows. Each range numbers its own
     rows, and only the ranges' counts meet to give their offsets.
     """
+    # Groups need only lie together, and a hash settles most comparisons faster than their texts.
+    sort_key = ["_hash", *group, *order]
     ranges = checkpoint(
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*group, *order, "_source")
-        .sortWithinPartitions(*group, *order)
+        rows.withColumns({"_hash": F.xxhash64(*group), "_source": F.spark_partition_id()})
+        .repartitionByRange(*sort_key, "_source")
+        .sortWithinPartitions(*sort_key)
         .select(
             *rows.columns,
             F.spark_partition_id().alias("_range"),
@@ -54,5 +56,5 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order, number: str
         .agg(F.count("*").alias("_n_rows"), F.max("_position").alias("_last"))
         .select(*piece, (rows_so_far - F.col("_last")).alias("_offset"))
     )
-    numbered = Lookup.of(offsets).join(ranges, piece, "inner")
+    numbered = Lookup.of(offsets).join(ranges, piece, "inner", nulls_match=True)
     return numbered.select(*rows.columns, F.expr("_position + _offset").alias(number))

@@ -105,13 +105,14 @@ def dated_cells(rows: DataFrame) -> DataFrame:
         """transform(filter(columns, c -> NOT c.is_average),
                      c -> struct(c.col_idx AS col_idx, c.price_date AS price_date)) AS _columns""",
     )
+    carried = rows.drop("cells", "row_label").columns
     body = labelled(rows).where(~F.col("row_label").contains(DATE_MARK).eqNullSafe(True))
     return (
         Lookup.of(columns)
         .join(body, SHEET, "inner")
         .select("*", F.inline("_columns"))
         .withColumn("cell", F.expr("get(cells, col_idx - 1)"))
-        .select(*rows.drop("cells", "row_label").columns, "col_idx", "row_label", "price_date", "cell")
+        .select(*carried, "col_idx", "row_label", "price_date", "cell")
     )
 
 
@@ -208,7 +209,7 @@ def levy_rates(rows: DataFrame, levy: str = LEVY_MARK) -> DataFrame:
         .select(
             *SHEET,
             F.col("heading").alias("state_name"),
-            date_from_header("column_head").alias("tax_date"),
+            date_from_header(F.col("column_head")).alias("tax_date"),
             strict_number("cell").alias("tax"),
         )
         .where("tax_date IS NOT NULL")
@@ -302,6 +303,6 @@ def compare_averages(rows: DataFrame) -> DataFrame:
             "row_label",
             "published",
             "bigint(size(_prices)) AS n_prices",
-            "try_divide(reduce(_prices, 0D, (sum, price) -> sum + price), size(_prices)) mean_price",
+            "try_divide(reduce(_prices, 0D, (a, b) -> a + b), size(_prices)) AS mean_price",
         )
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.similarity import (
+    BONUS_ABOVE,
     PREFIX_LENGTH,
     PREFIX_WEIGHT,
     SCORE_PLACES,
@@ -42,7 +43,7 @@ def search_tiles(tiles: DataFrame, label: str, name: str, k: int | None) -> Data
         for batch in batches:
             labels, names = _Side(batch["lefts"], label), _Side(batch["rights"], name)
             floors = np.array(labels.rows.field("floor"))
-            for candidates in _promising_pairs(labels, names, floors):
+            for candidates in _promising_pairs(labels, names, floors, k):
                 left, right, scores = _best_pairs(labels, names, floors, *candidates, k)
                 found = batch.select(keys).take(labels.tile[left])
                 columns = [labels.rows.take(left), names.rows.take(right), pa.array(scores)]
@@ -78,14 +79,17 @@ def _score_bounds(a: _Side, rows: slice, b: _Side, columns: slice) -> np.ndarray
     shared_bits = np.bitwise_count(a.masks[:, rows, None] & b.masks[:, None, columns])
     common = np.minimum(a.unmasked[rows, None], b.unmasked[columns])
     common += shared_bits[0] + shared_bits[1]
-    jaro = common * (a.weights[rows, None] + b.weights[columns]) + np.float32(1 / 3)
+    jaro = common * (a.weights[rows, None] + b.weights[columns]) + np.minimum(common, 1 / 3)
     prefix = np.zeros(jaro.shape, np.uint8)
     for same in (a.heads[:, rows, None] == b.heads[:, None, columns])[::-1]:
         prefix = (prefix + 1) * same
+    prefix *= jaro > BONUS_ABOVE - _BOUND_ERROR
     return jaro + np.float32(PREFIX_WEIGHT) * prefix * (1 - jaro)
 
 
-def _promising_pairs(labels: _Side, names: _Side, floors: np.ndarray) -> Iterator[list[np.ndarray]]:
+def _promising_pairs(
+    labels: _Side, names: _Side, floors: np.ndarray, k: int | None
+) -> Iterator[list[np.ndarray]]:
     """Left index, right index and bound of the pairs worth a look, in lots of whole labels."""
     lot, size = [], 0
     for (first, last), (low, high) in zip(labels.ranges, names.ranges):
@@ -93,7 +97,11 @@ def _promising_pairs(labels: _Side, names: _Side, floors: np.ndarray) -> Iterato
         for start in range(first, last, step):
             rows = slice(start, min(start + step, last))
             bounds = _score_bounds(labels, rows, names, slice(low, high))
-            at = np.flatnonzero(bounds >= (floors[rows, None] - _BOUND_ERROR).astype(np.float32))
+            promising = bounds >= (floors[rows, None] - _BOUND_ERROR).astype(np.float32)
+            if k:
+                # A name with nothing in common scores 0 and loses that tie to the first k.
+                promising[:, k:] &= bounds[:, k:] > 0
+            at = np.flatnonzero(promising)
             left, right = np.divmod(at, high - low)
             lot.append((left + start, right + low, bounds.ravel()[at]))
             size += len(at)

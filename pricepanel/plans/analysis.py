@@ -19,7 +19,7 @@ from pricepanel.operators.imputation import Neighbourhood, is_gap, wholesale_cel
 from pricepanel.operators.lookup import Lookup
 from pricepanel.operators.neighbours import nearest_cities
 from pricepanel.plans.taxes import TaxSchedule, usable_rates
-from pricepanel.runtime import checkpoint
+from pricepanel.runtime import checkpoint, run_together
 
 
 def market_prices(panel: DataFrame) -> DataFrame:
@@ -110,20 +110,37 @@ def taxed_pump_prices(panel: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def border_gaps(panel: DataFrame, distances: DataFrame, rates: DataFrame) -> DataFrame:
-    """Mean prices and taxes of neighbours in different states, over the dates that they share."""
-    observed = checkpoint(taxed_pump_prices(panel, rates))
-    origins = observed.toDF(*ORIGIN, "price_date", "grade", "price_origin", "tax_origin")
-    destinations = observed.toDF(
-        *DESTINATION, "price_date", "grade", "price_destination", "tax_destination"
+    """Mean prices and taxes of neighbours in different states, over the dates that they share.
+
+    A city's observations are joined as one map per grade and year, not date by date.
+    """
+    period = ["grade", "yr"]
+    observation = F.struct("price_date", F.struct("price", "tax"))
+    years, crossings = run_together(
+        panel.sparkSession,
+        lambda: Lookup.of(
+            taxed_pump_prices(panel, rates)
+            .groupBy(*CITY, "grade", F.year("price_date").alias("yr"))
+            .agg(F.map_from_entries(F.collect_list(observation)).alias("there"))
+            .withColumnsRenamed(dict(zip(CITY, DESTINATION)))
+        ),
+        lambda: Lookup.of(
+            nearest_cities(distances).where("state_origin != state_destination").select(*PAIR)
+        ),
     )
-    crossings = nearest_cities(distances).where("state_origin != state_destination").select(*PAIR)
-    means = ("price_origin", "price_destination", "tax_origin", "tax_destination")
+    origins = crossings.join(years.table.toDF(*ORIGIN, *period, "here"), ORIGIN, "inner")
+    means = [
+        F.avg(f"{side}.{value}").alias(f"{value}_{side}")
+        for value in ("price", "tax")
+        for side in ("origin", "destination")
+    ]
     return (
-        Lookup.of(crossings)
-        .join(origins, ORIGIN, "inner")
-        .join(destinations, [*DESTINATION, "price_date", "grade"])
-        .groupBy(*PAIR, "grade", F.year("price_date").alias("yr"))
-        .agg(F.count("*").alias("n_dates"), *[F.avg(name).alias(name) for name in means])
+        years.join(origins, [*DESTINATION, *period], "inner")
+        .select("*", F.explode("here").alias("price_date", "origin"))
+        .withColumn("destination", F.expr("there[price_date]"))
+        .where("destination IS NOT NULL")
+        .groupBy(*PAIR, *period)
+        .agg(F.count("*").alias("n_dates"), *means)
     )
 
 

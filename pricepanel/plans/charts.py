@@ -37,7 +37,7 @@ def city_lines(combined: DataFrame, states: Sequence[str] = WESTERN_STATES) -> D
         .agg(*[F.min(name).alias(name) for name in ("price", "price_imputed", "tax")])
         .select(
             *SERIES,
-            F.row_number().over(Window.partitionBy(*SERIES).orderBy("price_date")).alias("point_no"),
+            F.row_number().over(in_order).alias("point_no"),
             "price_date",
             F.coalesce("price", "price_imputed").alias("price"),
             F.expr("price IS NULL AND price_imputed IS NOT NULL AS is_imputed"),

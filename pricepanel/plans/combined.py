@@ -9,7 +9,7 @@ from pricepanel.operators.imputation import Neighbourhood, is_gap, wholesale_cel
 from pricepanel.operators.lookup import Lookup
 from pricepanel.plans import audits
 from pricepanel.plans.outputs import Outputs
-from pricepanel.plans.taxes import TaxSchedule, conflicting_rates
+from pricepanel.plans.taxes import TaxSchedule, reporting_conflicts
 from pricepanel.runtime import checkpoint, run_together
 
 COLUMNS = (
@@ -48,7 +48,7 @@ def run_merge_job(
         outputs.spark,
         lambda: imputed_prices(panel, Neighbourhood(distances)),
         lambda: TaxSchedule(rates),
-        outputs.reporting("conflicting_rates", conflicting_rates, rates),
+        reporting_conflicts(rates, outputs),
         outputs.reporting("missing_by_year", audits.missing_wholesale, panel),
     )
     combined = combine(panel, imputed, schedule)
@@ -62,6 +62,7 @@ def run_merge_job(
 
 def merge_stage_tables(outputs: Outputs) -> DataFrame:
     """The merge job on the CSV stage tables of an output folder."""
-    panel, distances, rates = (outputs.stage(n).read() for n in ("prices", "distances", "tax_rates"))
+    stages = ("prices", "distances", "tax_rates")
+    panel, distances, rates = (outputs.stage(name).read() for name in stages)
     # The panel is read several times, and CSV can skip neither columns nor rows.
     return run_merge_job(checkpoint(panel), distances, rates, outputs)

@@ -27,7 +27,9 @@ def page_payloads(manifest: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def empty_sources(manifest: DataFrame, pages: DataFrame, workbook_grids: DataFrame | None = None):
+def empty_sources(
+    manifest: DataFrame, pages: DataFrame, workbook_grids: DataFrame | None = None
+) -> DataFrame:
     """The expected reports that gave no table, and the ``reason``.
 
     That is ``not_landed``, ``failed`` (no success, or no readable workbook) or ``no_table``.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.conventions import PAIR, ROUTE_SERVICE
-from pricepanel.functions.json_text import json_object
+from pricepanel.functions.json_text import json_field, json_object
 from pricepanel.functions.markup import paragraphs
 from pricepanel.functions.numbers import first_number
 from pricepanel.operators.neighbours import pairs_within
@@ -14,7 +14,7 @@ from pricepanel.plans.outputs import Outputs
 from pricepanel.sources.fetch_log import attempt_counts, first_successes
 from pricepanel.sources.manifest import route_link
 
-_DISTANCE = "$.rows[0].elements[0].distance"
+_DISTANCE = "rows[0].elements[0].distance"
 _METRES_PER_MILE = 1609.344
 
 
@@ -26,21 +26,19 @@ def route_fields(responses: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     text = F.when(body.rlike(r"\A\s*\{"), body).otherwise(F.get(paragraphs(body), 0))
+    shown = F.col("distance_text")
     return (
         responses.withColumn("_text", text)
         .withColumn("_answer", json_object(F.col("_text")))
-        .selectExpr(
+        .select(
             *responses.columns,
-            "_answer IS NOT NULL AS parsed",
-            "try_variant_get(_answer, '$.status', 'string') AS service_status",
-            f"try_variant_get(_answer, '{_DISTANCE}.text', 'string') AS distance_text",
-            f"try_variant_get(_answer, '{_DISTANCE}.value', 'bigint') AS metres",
-        )
-        .withColumn("road_distance", first_number("distance_text"))
-        .withColumn(
-            "unit",
-            F.when(F.col("distance_text").contains(" "), F.substring_index("distance_text", " ", -1)),
+            F.col("_answer").isNotNull().alias("parsed"),
+            json_field("_answer", "status", "string").alias("service_status"),
+            json_field("_answer", f"{_DISTANCE}.text", "string").alias("distance_text"),
+            json_field("_answer", f"{_DISTANCE}.value", "bigint").alias("metres"),
         )
+        .withColumn("road_distance", first_number(shown))
+        .withColumn("unit", F.when(shown.contains(" "), F.substring_index(shown, " ", -1)))
     )
 
 

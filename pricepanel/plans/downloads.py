@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.conventions import REPORT_SITE, ROUTE_SERVICE, Years
 from pricepanel.plans.distances import unanswered_pairs
+from pricepanel.runtime import local_table
 from pricepanel.sources.download import Downloader
 from pricepanel.sources.fetch_log import attempt_counts, succeeded
 from pricepanel.sources.manifest import expected_reports, expected_tax_reports, known_areas
@@ -30,7 +31,7 @@ def download_reports(
     spark = pages.sparkSession
     areas = known_areas(pages, workbooks)
     if new_areas:
-        areas = areas.union(spark.createDataFrame(zip(new_areas), "area string")).distinct()
+        areas = areas.union(local_table(spark, zip(new_areas), "area string")).distinct()
     requests = (
         expected_reports(areas, years, site)
         .where("file_type = 'html'")

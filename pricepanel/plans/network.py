@@ -38,11 +38,12 @@ def lending_groups(panel: DataFrame, distances: DataFrame) -> DataFrame:
         F.count_if("is_market").alias("n_priced"),
     )
     name = city_columns("least", ("group_city_name", "group_state"))
-    return Lookup.of(groups).join(members, ["component"]).select(*CITY, *name, "n_cities", "n_priced")
+    grouped = Lookup.of(groups).join(members, ["component"])
+    return grouped.select(*CITY, *name, "n_cities", "n_priced")
 
 
 def market_routes(panel: DataFrame, distances: DataFrame) -> DataFrame:
-    """Every panel city with the nearest one that has wholesale prices; null if none is reachable."""
+    """Every panel city with the nearest that has wholesale prices; null if none is reachable."""
     cities = _cities(panel).withColumn("node", as_city())
     roads = both_directions(distances.where("road_distance >= 0")).select(
         as_city(ORIGIN).alias("a"),

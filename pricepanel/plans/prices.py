@@ -18,9 +18,15 @@ from pricepanel.sources.pages import page_grids
 from pricepanel.sources.workbooks import unreadable_workbooks, workbook_grids
 
 
+def is_panel_year(years: Years) -> Column:
+    """Whether a report's ``yr`` is one that the panel is wanted for."""
+    return F.col("yr").between(*years.panel) if years.panel else F.lit(True)
+
+
 def is_panel_page(years: Years = Years()) -> Column:
-    """Whether a fetch is of a weekly page that is recent enough for the panel."""
-    return (F.col("frequency") == "WEEKLY") & (F.col("yr") >= years.panel_from)
+    """Whether a fetch is of a weekly page that goes into the panel."""
+    is_recent = F.col("yr") >= years.clean_pages_from
+    return (F.col("frequency") == "WEEKLY") & is_recent & is_panel_year(years)
 
 
 def report_columns() -> list[Column | str]:
@@ -60,7 +66,8 @@ def run_weekly_job(
     def tidy() -> DataFrame:
         grids = checkpoint(workbook_grids(spread(workbooks)))
         from_pages = tidy_pages(pages.where(is_panel_page(years)))
-        long_prices.replace(from_pages.unionByName(tidy_workbooks(grids)))
+        from_workbooks = tidy_workbooks(grids.where(is_panel_year(years)))
+        long_prices.replace(from_pages.unionByName(from_workbooks))
         return grids
 
     grids, *_ = run_together(

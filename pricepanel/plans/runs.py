@@ -1,4 +1,4 @@
-"""Whole runs, from a folder of landed tables to an output folder, that can be stopped and resumed."""
+"""Whole runs from a folder of landed tables to an output folder, which can be resumed."""
 
 from __future__ import annotations
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +68,11 @@ def conflicting_rates(rates: DataFrame, keys: Sequence[str] = ("state",)) -> Dat
     return _rate_ranges(rates, keys).where("min_tax != max_tax")
 
 
+def reporting_conflicts(rates: DataFrame, outputs: Outputs) -> Callable[[], None]:
+    """The action that reports the rates which a schedule has to ignore."""
+    return outputs.reporting("conflicting_rates", conflicting_rates, rates)
+
+
 def _rate_ranges(rates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         rates.where("tax_date IS NOT NULL AND tax IS NOT NULL")

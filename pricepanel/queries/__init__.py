@@ -11,7 +11,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TOPICS = (
     *("landing", "prices", "sheets", "names", "taxes"),
@@ -30,3 +30,10 @@ def by_name() -> dict[str, Callable[..., DataFrame]]:
         and function.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def run(name: str, spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run a query by name, passing ``output`` on if it is one that stores anything."""
+    query = by_name()[name]
+    stores = "output" in inspect.signature(query).parameters
+    return query(spark, folder, output) if stores else query(spark, folder)

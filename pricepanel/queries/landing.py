@@ -24,7 +24,8 @@ def source_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Every expected page with its first successful response; null where there was none."""
-    return coverage.page_payloads(source_manifest(spark, folder), load(spark, folder, "price_pages"))
+    pages = load(spark, folder, "price_pages")
+    return coverage.page_payloads(source_manifest(spark, folder), pages)
 
 
 def empty_source_audit(spark: SparkSession, folder: str) -> DataFrame:

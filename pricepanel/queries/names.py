@@ -9,7 +9,7 @@ from pricepanel.functions.similarity import jaro_winkler
 from pricepanel.models import name_match
 from pricepanel.plans import names
 from pricepanel.plans.outputs import Outputs
-from pricepanel.runtime import checkpoint
+from pricepanel.runtime import checkpoint, spread
 from pricepanel.sources.catalog import load
 from pricepanel.sources.json_files import gazetteer_entries
 
@@ -82,8 +82,8 @@ def name_match_model(spark: SparkSession, folder: str, output: str | None = None
 
     Every fifth verdict is held out of the learning, and the accuracy on those is reported.
     """
-    pairs = load(spark, folder, "name_reviews").withColumn("held_out", F.expr("review_id % 5 = 0"))
-    pairs = checkpoint(name_match.with_features(pairs))
+    pairs = checkpoint(name_match.with_features(spread(load(spark, folder, "name_reviews"))))
+    pairs = pairs.withColumn("held_out", F.expr("review_id % 5 = 0"))
     scored = name_match.NameMatchModel.fit(pairs.where("NOT held_out")).score(pairs)
     report = Outputs.at(spark, output).report("name_match_accuracy")
     report.replace(name_match.accuracy(scored.where("held_out")))

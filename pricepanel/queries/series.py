@@ -34,7 +34,8 @@ def coverage_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' repeated dates and time step, and whether it has any price at all."""
-    return timeseries.audit_series(load(spark, folder, "panel_prices"), SERIES, "price_date", "price")
+    panel = load(spark, folder, "panel_prices")
+    return timeseries.audit_series(panel, SERIES, "price_date", "price")
 
 
 def fill_time_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +51,9 @@ def fill_time_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' dates with its last known price and the date that it is from."""
     points = _points(spark, folder)
-    return timeseries.fill_forward(points, SERIES, "price_date", "price", "price_filled", "filled_from")
+    return timeseries.fill_forward(
+        points, SERIES, "price_date", "price", filled="price_filled", since="filled_from"
+    )
 
 
 def missing_spells(spark: SparkSession, folder: str) -> DataFrame:

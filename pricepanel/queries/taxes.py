@@ -26,7 +26,7 @@ def tax_step_series(spark: SparkSession, folder: str) -> DataFrame:
 def daily_tax_calendar(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The rate in force for every state and day. Conflicting rates are reported and ignored."""
     rates = load(spark, folder, "tax_rates")
-    report = Outputs.at(spark, output).reporting("conflicting_rates", taxes.conflicting_rates, rates)
+    report = taxes.reporting_conflicts(rates, Outputs.at(spark, output))
     calendar, _ = run_together(spark, lambda: taxes.daily_calendar(rates), report)
     return calendar
 
@@ -37,7 +37,7 @@ def asof_rate_join(spark: SparkSession, folder: str, output: str | None = None)
     Conflicting rates are reported and ignored.
     """
     panel, rates = load_all(spark, folder, "panel_prices", "tax_rates")
-    report = Outputs.at(spark, output).reporting("conflicting_rates", taxes.conflicting_rates, rates)
+    report = taxes.reporting_conflicts(rates, Outputs.at(spark, output))
     schedule, _ = run_together(spark, lambda: taxes.TaxSchedule(rates), report)
     past_schedule = schedule.is_outrun().alias("past_schedule")
     return schedule.attach(panel).select(*CELL, "market", "price", "tax", "tax_date", past_schedule)

@@ -74,7 +74,9 @@ def stream_latest_price(spark: SparkSession, folder: str, output: str | None = N
     return quotes.keep_latest_prices(feed, _home(spark, output, "latest_price"))
 
 
-def stream_weekly_coverage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_weekly_coverage(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The feed's quotes, missing prices and late deliveries per area, market and week."""
     feed = load_stream(spark, folder, "raw_prices")
     return quotes.watch_coverage(feed, _home(spark, output, "weekly_coverage"))
@@ -102,9 +104,12 @@ def stream_nearest_neighbours(
     return neighbours.keep_nearest_cities(responses, _home(spark, output, "nearest_neighbours"))
 
 
-def stream_neighbour_impute(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_neighbour_impute(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Missing wholesale prices, filled as rows arrive and revised when a nearer city reports."""
-    panel, distances = load_stream(spark, folder, "panel_prices"), load(spark, folder, "city_distances")
+    panel = load_stream(spark, folder, "panel_prices")
+    distances = load(spark, folder, "city_distances")
     return neighbours.keep_fills(panel, distances, _home(spark, output, "neighbour_impute"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -81,11 +81,19 @@ def spread(payloads: DataFrame) -> DataFrame:
     Parsing costs far more than moving a payload. A table of many files is left where it is.
     """
     cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.isStreaming or 0 < len(payloads.inputFiles()) < cores:
+    # Counted in the JVM: ``inputFiles`` would fetch the names of a huge table one by one.
+    if payloads.isStreaming or 0 < len(payloads._jdf.inputFiles()) < cores:
         return payloads.repartition(cores)
     return payloads
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut a task's Arrow batches to at most ``n_rows``, where each row unfolds into much more."""
+    for batch in batches:
+        for start in range(0, len(batch), n_rows):
+            yield batch.slice(start, n_rows)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so small ones fill the cores a large one leaves.
 

@@ -13,6 +13,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when that costs one more shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Collected lists and sketches are small here, so many groups fit before a task has to sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # A run has several hundred generated classes, and loops and streams use theirs again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes building a plan several times slower.

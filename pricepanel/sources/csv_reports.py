@@ -16,8 +16,8 @@ _BLANKS = ("", "NA")
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``grid`` of every ``.csv`` file under a folder."""
-    return csv_grids(read_text_files(spark, folder, "*.csv"))
+    """Every ``.csv`` file under a folder with its ``body``, for ``csv_grids``."""
+    return read_text_files(spark, folder, "*.csv")
 
 
 def csv_grids(reports: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.runtime import checkpoint, measured
+from pricepanel.runtime import checkpoint, in_slices, measured
 from pricepanel.sources.fetch_log import attempt_counts
 from pricepanel.sources.tables import Table
 
@@ -108,34 +109,34 @@ class Downloader:
             .select(*requests.columns),
             n_links=F.count("*"),
         )
+        fetch = partial(_fetch, partial(_attempts, self.transport, self.tries, self.pause))
         n_waves = math.ceil(counts["n_links"] / self.wave_links)
         for wave in range(n_waves):
             due = pending.where(F.pmod(F.xxhash64("link"), F.lit(n_waves)) == wave)
-            log.append(due.repartition(self.connections, "link").mapInArrow(self._fetch, log.schema))
+            log.append(due.repartition(self.connections, "link").mapInArrow(fetch, log.schema))
         return log.read()
 
-    def _fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _LINKS_AT_ONCE):
-                part = batch.slice(start, _LINKS_AT_ONCE)
-                calls = zip(part["link"].to_pylist(), part["last_attempt"].to_pylist())
-                at, *facts = zip(
-                    *(
-                        (position, *attempt)
-                        for position, call in enumerate(calls)
-                        for attempt in self._attempts(*call)
-                    )
-                )
-                rows = part.drop_columns("last_attempt").take(list(at))
-                for (name, kind), values in zip(_ATTEMPT_TYPES.items(), facts):
-                    rows = rows.append_column(name, pa.array(values, kind))
-                yield rows
-
-    def _attempts(self, link: str, last_attempt: int) -> Iterator[tuple]:
-        for retry in range(self.tries):
-            if retry:
-                time.sleep(self.pause * 2 ** (retry - 1))
-            status, body = self.transport(link)
-            yield last_attempt + retry + 1, status, datetime.now(UTC).replace(tzinfo=None), body
-            if body is not None and status not in _TRANSIENT:
-                return
+
+def _attempts(
+    transport: Transport, tries: int, pause: float, link: str, last_attempt: int
+) -> Iterator[tuple]:
+    for retry in range(tries):
+        if retry:
+            time.sleep(pause * 2 ** (retry - 1))
+        status, body = transport(link)
+        yield last_attempt + retry + 1, status, datetime.now(UTC).replace(tzinfo=None), body
+        if body is not None and status not in _TRANSIENT:
+            return
+
+
+def _fetch(
+    attempts: Callable[[str, int], Iterator[tuple]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for requests in in_slices(batches, _LINKS_AT_ONCE):
+        calls = zip(requests["link"].to_pylist(), requests["last_attempt"].to_pylist())
+        made = [(at, *attempt) for at, call in enumerate(calls) for attempt in attempts(*call)]
+        positions, *facts = zip(*made)
+        rows = requests.drop_columns("last_attempt").take(list(positions))
+        for (name, kind), values in zip(_ATTEMPT_TYPES.items(), facts):
+            rows = rows.append_column(name, pa.array(values, kind))
+        yield rows

@@ -10,7 +10,7 @@ from pricepanel.sources.payloads import read_text_files
 
 
 def read_json_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``body`` of every ``.json`` file under a folder, for the readers below."""
+    """Every ``.json`` file under a folder with its ``body``, for the readers below."""
     return read_text_files(spark, folder, "*.json")
 
 

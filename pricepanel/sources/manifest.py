@@ -66,7 +66,8 @@ def expected_tax_reports(spark: SparkSession, site: str = REPORT_SITE) -> DataFr
         (file_type, "TAX", year, f"{site}/taxes/history_{year}.{file_type}")
         for year, file_type in TAX_EDITIONS.items()
     ]
-    return local_table(spark, editions, "file_type string, frequency string, yr int, locator string")
+    schema = "file_type string, frequency string, yr int, locator string"
+    return local_table(spark, editions, schema)
 
 
 def market_code(label: Column | str) -> Column:

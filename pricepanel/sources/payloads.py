@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from pricepanel.runtime import in_slices
 from pricepanel.sources.storage import Location
 
 Grid = list[list[str | None]]
@@ -21,19 +22,25 @@ _PAYLOADS_AT_ONCE = 64
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files under ``folder`` whose names match ``pattern``, as ``file_name`` and ``payload``.
+    """``file_id``, ``file_name``, ``landed_at`` and ``payload`` of files that match ``pattern``.
 
-    ``file_name`` is relative to the folder. Spark passes over files of no bytes.
+    The name is relative to ``folder``, and the id is a hash of it. Spark passes over files of no
+    bytes.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     relative = F.substr("path", F.lit(len(Location(spark, folder).uri()) + 2))
-    return files.select(relative.alias("file_name"), F.col("content").alias("payload"))
+    return files.select(
+        F.shiftrightunsigned(F.xxhash64(relative), 1).alias("file_id"),
+        relative.alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.col("content").alias("payload"),
+    )
 
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Like ``read_files``, with each file's UTF-8 text as ``body``."""
+    """Like ``read_files``, with each file's UTF-8 text as ``body`` in place of its payload."""
     text = F.make_valid_utf8(F.col("payload").cast("string"))
-    return read_files(spark, folder, pattern).select("file_name", text.alias("body"))
+    return read_files(spark, folder, pattern).withColumn("body", text).drop("payload")
 
 
 def pad_rows(rows: Grid, filler: str | None) -> Grid:
@@ -50,12 +57,10 @@ def parse_grids(files: DataFrame, payload: str, parser: Callable[[Any], Grid | N
     carried = files.drop(payload).schema
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _PAYLOADS_AT_ONCE):
-                part = batch.slice(start, _PAYLOADS_AT_ONCE)
-                contents = part.column(payload).to_pylist()
-                grids = [None if content is None else parser(content) for content in contents]
-                column = pa.array(grids, pa.list_(pa.list_(pa.string())))
-                yield part.drop_columns(payload).append_column("grid", column)
+        for batch in in_slices(batches, _PAYLOADS_AT_ONCE):
+            contents = batch[payload].to_pylist()
+            grids = [None if content is None else parser(content) for content in contents]
+            column = pa.array(grids, pa.list_(pa.list_(pa.string())))
+            yield batch.drop_columns(payload).append_column("grid", column)
 
     return files.mapInArrow(parse, StructType([*carried, _GRID_FIELD]))

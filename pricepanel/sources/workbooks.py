@@ -9,10 +9,14 @@ import zlib
 from xml.etree.ElementTree import Element, ParseError, fromstring
 from zipfile import BadZipFile, ZipFile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricepanel.functions.text import blank_to_null
 from pricepanel.sources.payloads import Grid, parse_grids, read_files
 
+_FILE_NAME = r"^(.+)/([^/_]+)_([^/_]+)_WEEKLY_([0-9]{4})\.xlsx$"
+
 # What damaged archives, missing members and malformed XML raise.
 _DAMAGE = (
     BadZipFile,
@@ -31,8 +35,25 @@ _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``grid`` of every ``.xlsx`` file under a folder."""
-    return workbook_grids(read_files(spark, folder, "*.xlsx"))
+    """Every ``.xlsx`` file under a folder, as a row of ``price_workbooks``.
+
+    Area, grade, market and year come from a path like ``north/Premium_Wholesale_WEEKLY_2017.xlsx``
+    and are null for a file that is named otherwise.
+    """
+
+    def part(nth: int) -> Column:
+        return blank_to_null(F.regexp_extract("file_name", _FILE_NAME, nth))
+
+    return read_files(spark, folder, "*.xlsx").select(
+        "file_id",
+        part(1).alias("area"),
+        part(4).cast("int").alias("yr"),
+        part(2).alias("grade"),
+        part(3).alias("market"),
+        "file_name",
+        "landed_at",
+        "payload",
+    )
 
 
 def workbook_grids(workbooks: DataFrame) -> DataFrame:

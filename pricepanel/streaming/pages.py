@@ -28,14 +28,15 @@ def ingest_pages(
         succeeded().alias("succeeded"),
         F.when(succeeded(), F.col("body")).alias("body"),
     )
-    outcome = "CASE WHEN NOT succeeded THEN 'failed' WHEN city IS NULL THEN 'no_rows' ELSE 'price' END"
+    outcome = "if(succeeded, if(city IS NULL, 'no_rows', 'price'), 'failed')"
     rows = (
         page_prices(page_grids(spread(pages)), keep_empty=True)
         .withColumn("outcome", F.expr(outcome))
         .drop("succeeded")
     )
     path = f"{folder}/rows"
-    run(rows.writeStream.format("parquet").partitionBy("outcome").option("path", path), folder, every)
+    writer = rows.writeStream.format("parquet").partitionBy("outcome").option("path", path)
+    run(writer, folder, every)
     stored = fetches.sparkSession.read.schema(rows.schema).parquet(path)
     return (
         stored.where("outcome = 'price'").drop("outcome"),

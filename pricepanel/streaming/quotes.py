@@ -60,7 +60,7 @@ def keep_latest_prices(
 def watch_coverage(
     quotes: DataFrame, folder: str, late_after_days: int = 7, every: str | None = None
 ) -> DataFrame:
-    """Distinct, missing and late quotes per area, market and week. Late ones count in their week."""
+    """Distinct, missing and late quotes per area, market and the week that their prices are for."""
     seen = Table(quotes.sparkSession, f"{folder}/seen", _SEEN, "year(week_start)")
     coverage = Table(quotes.sparkSession, f"{folder}/coverage", _COVERAGE, "year(week_start)")
 
@@ -130,25 +130,35 @@ def pair_pump_prices(
 
     def pair(batch: DataFrame, _: int) -> None:
         related = seen.add_new(batch, ["quote_id"], _PUMP)
-        inc, exc = (
-            related.where(F.col("market") == market).select(
-                *_PUMP, F.struct("quote_id", "price", "received_at").alias(side)
-            )
-            for side, market in (("inc", RETAIL_INC_TAX), ("exc", RETAIL_EXC_TAX))
-        )
-        pairs = (
-            inc.join(exc, list(_PUMP))
-            .where(f"abs(inc.received_at - exc.received_at) <= INTERVAL {within_hours:d} HOURS")
-            .selectExpr(
-                "inc.quote_id AS quote_id_inc",
-                "exc.quote_id AS quote_id_exc",
-                *_PUMP,
-                "inc.price - exc.price AS tax_wedge",
-            )
-        )
-        wedges.add_new(pairs, ["quote_id_inc", "quote_id_exc"])
+        wedges.add_new(_wedges(related, within_hours), ["quote_id_inc", "quote_id_exc"])
 
     retail = quotes.where(F.col("market").isin(RETAIL_INC_TAX, RETAIL_EXC_TAX))
     priced = retail.where("price IS NOT NULL AND price_date IS NOT NULL")
     run(priced.writeStream.foreachBatch(pair), folder, every)
     return wedges.read()
+
+
+def _wedges(quotes: DataFrame, within_hours: int) -> DataFrame:
+    """Quotes meet by period of arrival too, so a much-corrected price isn't paired in full."""
+    hour = "timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', received_at)"
+    earliest, own, latest = (
+        f"floor(({hour} + {shift:d}) / {4 * within_hours + 4:d})"
+        for shift in (-within_hours - 1, 0, within_hours + 1)
+    )
+    quote = "struct(quote_id, price, received_at)"
+    inc = quotes.where(F.col("market") == RETAIL_INC_TAX).selectExpr(
+        *_PUMP, f"{quote} AS inc", f"explode(sequence({earliest}, {latest})) AS period"
+    )
+    exc = quotes.where(F.col("market") == RETAIL_EXC_TAX).selectExpr(
+        *_PUMP, f"{quote} AS exc", f"{own} AS period"
+    )
+    return (
+        inc.join(exc, [*_PUMP, "period"])
+        .where(f"abs(inc.received_at - exc.received_at) <= INTERVAL {within_hours:d} HOURS")
+        .selectExpr(
+            "inc.quote_id AS quote_id_inc",
+            "exc.quote_id AS quote_id_exc",
+            *_PUMP,
+            "inc.price - exc.price AS tax_wedge",
+        )
+    )

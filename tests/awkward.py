@@ -249,7 +249,7 @@ def _gazetteers(rng):
         rng.shuffle(entries)
         landed_at = datetime(2017 + file_id % 2, 1, 1)
         yield file_id, AREAS[file_id // 3], landed_at, json.dumps(entries, indent=file_id or None)
-    bad = [None, "", '[["CUT", "VK"], ["OF', '[["NUMBER", 7]]', '[["TRAIL", "VK"]] x', "{}", '["A"]']
+    bad = [None, "", "{}", '["A"]', '[["CUT", "VK"], ["OF', '[["SEVEN", 7]]', '[["TAIL", "VK"]] x']
     for file_id, body in enumerate(bad, start=10):
         yield file_id, AREAS[2], _moment(rng), body
 

@@ -1,10 +1,12 @@
 """The session and the folders of input tables that the tests share."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from pricepanel.session import build_session
+from pricepanel.sources.storage import Location
 from tests import awkward
 
 # On inputs this small, full compilation costs the JVM more time than it saves.
@@ -17,7 +19,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
@@ -57,3 +58,23 @@ def shuffling_spark(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     return session
+
+
+@pytest.fixture
+def stopped_before_commit():
+    """A context in which the job dies once the files of a given table are written, not entered."""
+
+    @contextmanager
+    def stopping(table):
+        add_json = Location.add_json
+
+        def add_or_die(folder, name, value):
+            if folder.uri().endswith(f"/{table}/_journal"):
+                raise InterruptedError("stopped on purpose")
+            add_json(folder, name, value)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+            patch.setattr(Location, "add_json", add_or_die)
+            yield
+
+    return stopping

@@ -121,7 +121,7 @@ def _wholesale_predictions(rows, db):
     tested = [(grade, price, guess) for grade, price, held_out, guess in priced if held_out]
     if len(tested) >= 500:
         means = {
-            grade: fmean(price for own, price, held_out, _ in priced if own == grade and not held_out)
+            grade: fmean(price for own, price, hidden, _ in priced if own == grade and not hidden)
             for grade in {row[0] for row in priced}
         }
         naive = median(abs(means[grade] - price) for grade, price, _ in tested)

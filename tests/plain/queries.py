@@ -100,7 +100,8 @@ def empty_source_audit(db):
     grids |= {name: formats.xlsx_grid(f.payload) for name, f in _chosen_workbooks(db).items()}
     for s in _table(db, f"({landing_sql.SOURCE_MANIFEST_SQL})"):
         if not grids.get(s.locator):
-            reason = ["not_landed", "failed", "no_table"][(s.locator in landed) + (s.locator in grids)]
+            reason = "failed" if s.locator in landed else "not_landed"
+            reason = "no_table" if s.locator in grids else reason
             yield s.locator, s.area, s.file_type, s.frequency, s.yr, reason
 
 
@@ -436,7 +437,8 @@ def _neighbours(db):
 
 
 def _cities(db, where="true"):
-    return set(db.sql(f"SELECT DISTINCT city_name, state FROM panel_prices WHERE {where}").fetchall())
+    cities = db.sql(f"SELECT DISTINCT city_name, state FROM panel_prices WHERE {where}")
+    return set(cities.fetchall())
 
 
 def multi_hop_impute(db):
@@ -499,7 +501,10 @@ def dummy_slope(units, dates, x, y):
 
 def tax_pass_through(db):
     rows = _table(db, f"({economics_sql.PUMP_PRICES_SQL})", "tax IS NOT NULL")
-    by_grade = _grouped((r.grade, ((r.city_name, r.state), r.price_date, r.tax, r.price)) for r in rows)
+    by_grade = _grouped(
+        (r.grade, ((r.city_name, r.state), r.price_date, r.tax, r.price)) for r in rows
+    )
     for grade, observations in by_grade.items():
         cities, dates, *values = zip(*observations)
-        yield grade, len(dates), len(set(cities)), len(set(dates)), dummy_slope(cities, dates, *values)
+        slope = dummy_slope(cities, dates, *values)
+        yield grade, len(dates), len(set(cities)), len(set(dates)), slope

@@ -1,9 +1,29 @@
-"""Comparing results regardless of row order and floating-point noise."""
+"""Building small inputs, and comparing results regardless of row order and rounding noise."""
 
 import math
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
+
+from pricepanel.runtime import local_table
+from pricepanel.sources.catalog import SCHEMAS
+
+
+def frame(spark, schema, rows):
+    """A DataFrame of ``rows``. ``schema`` is a list of columns or the name of an input table."""
+    return local_table(spark, rows, SCHEMAS.get(schema, schema))
+
+
+def evaluate(spark, function, texts):
+    """What a column function gives for each text."""
+    rows = frame(spark, "text string", zip(texts)).repartition(1)
+    return dict(rows_of(rows.select("text", function(F.col("text")).alias("result"))))
+
+
+def partition_sizes(rows):
+    """The number of rows in each partition that has any."""
+    return [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
 
 
 def database(folder):
@@ -15,9 +35,9 @@ def database(folder):
     return connection
 
 
-def rows_of(frame):
+def rows_of(rows):
     """A small DataFrame's rows as tuples."""
-    return tuples(frame.toArrow())
+    return tuples(rows.toArrow())
 
 
 def tuples(table):

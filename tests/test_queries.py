@@ -15,7 +15,7 @@ SESSIONS = {"sample": "spark", "awkward": "shuffling_spark", "empty": "spark"}
 
 @pytest.fixture(scope="module")
 def results(request):
-    """The selected tests' results. Small queries mostly wait on planning, so several run at once."""
+    """The selected tests' results. Small queries mostly wait on planning, so they run together."""
 
     def run(name, session, folder):
         return QUERIES[name](session, folder).toArrow()
