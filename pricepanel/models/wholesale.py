@@ -76,5 +76,5 @@ def _daily_levels(cells: DataFrame) -> DataFrame:
 
 
 def _median(expression: str) -> Column:
-    """A median from a sketch, whose size doesn't grow with the group."""
-    return F.percentile_approx(F.expr(expression), 0.5, 1000)
+    """A median from a sketch of bounded size, which is exact for a few thousand values."""
+    return F.percentile_approx(F.expr(expression), 0.5)

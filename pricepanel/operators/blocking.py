@@ -8,67 +8,103 @@ go unmatched, then ``jaro <= 1 - (x/a + y/b) / 3``, which limits ``x + y`` to so
 Deal the alphabet into more than ``d`` groups, and in at least one of them the two names have
 exactly the same characters. So each group's characters make a *letter key*. This is the
 pigeonhole scheme of Arasu, Ganti and Kaushik (VLDB 2006).
+
+A *suffix key* isn't needed for that guarantee. It finds a good place for labels such as
+``SAINT ORMVIK``, which differ from theirs too much at the start to score high.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricepanel.functions.similarity import PREFIX_WEIGHT
 
-# The numbers of groups in use. Few, so that a name needs few keys for labels of all lengths.
-_GROUP_COUNTS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32)
+# The numbers of groups in use. Few, so that a name needs few keys for labels of all lengths, and
+# at least three, so that even the shortest name is found after one wrong letter.
+_GROUP_COUNTS = (3, 4, 6, 8, 12, 16, 24, 32)
+
+_SUFFIX_LENGTH = 7
 
 # Covers the rounding of scores and of the arithmetic below.
 _MARGIN = 1e-6
 
+# What a pair without a prefix key loses of its score, at least, for each unit of x/a + y/b.
+_LOSS = (1 - PREFIX_WEIGHT) / 3
+
+
+class _Band(NamedTuple):
+    """The labels, by length, that use one number of groups."""
+
+    shortest: int
+    longest: int
+    groups: int
+
 
-def probe_keys(label: str, score: float) -> Column:
-    """Keys of which one is among the ``index_keys`` of every name that reaches ``score``."""
-    return _keys(label, score, shortest=f"length({label})", longest=f"length({label})")
+class Blocking:
+    """Keys that a label shares with every name that reaches ``score``, and with few others."""
 
+    def __init__(self, score: float):
+        self._score = score
+        # The least ratio of the shorter name to the longer; all but 0 if any will do.
+        self._ratio = max(1 - (1 - score) / _LOSS - _MARGIN, 1e-18)
+        differences_per_character = 1 / self._ratio - 1
+        limits = [math.ceil(groups / differences_per_character) for groups in _GROUP_COUNTS]
+        self._bands = [
+            _Band(shortest, limit - 1, groups)
+            for shortest, limit, groups in zip([0, *limits], limits, _GROUP_COUNTS)
+            if shortest < limit
+        ]
+        # Labels of this length may differ in more ways than there are groups. They share one key.
+        self._too_long = limits[-1]
 
-def index_keys(name: str, score: float) -> Column:
-    """The keys under which a name is looked for by labels of all lengths that can reach it."""
-    ratio = _length_ratio(score)
-    return _keys(name, score, f"length({name}) * {ratio}", f"length({name}) / {ratio}")
+    def probe_keys(self, label: str) -> Column:
+        """The keys under which a label looks for names."""
+        return _keys(label, self._bands, self._too_long)
+
+    def index_keys(self, name: str) -> Column:
+        """The keys under which a name is found, by labels of all lengths that come close to it."""
+        bands = [_Band(low - (n - 1), high + (n - 1), n) for low, high, n in self._bands]
+        return _keys(name, bands, math.floor(self._too_long * self._ratio))
+
+    def proven_from(self, label: str) -> Column:
+        """The score from which on a label's keys miss no name. It is ``score`` or a little less.
+
+        A name that shares no key differs in a character of every group, and loses least if it has
+        all of those in addition.
+        """
+        cases = " ".join(
+            f"WHEN length({label}) <= {longest} "
+            f"THEN 1 - {_LOSS * groups} / (length({label}) + {groups}D) + {_MARGIN}"
+            for _, longest, groups in self._bands
+        )
+        return F.least(F.expr(f"CASE {cases} END"), F.lit(self._score))
 
 
 def feasible_lengths(label: str, score: str, lengths: Iterable[int]) -> Column:
     """Those ``lengths`` at which a name with another prefix key can reach the column ``score``."""
-    own, ratio = f"length({label})", _length_ratio(score)
+    own = f"length({label})"
     return F.expr(
-        f"""filter(array({", ".join(map(str, lengths))}),
-                   other -> least({own}, other) >= {ratio} * greatest({own}, other) - {_MARGIN})"""
+        f"""filter(array({", ".join(map(str, lengths))}), other ->
+            {_LOSS}D * abs({own} - other) <= (1 - {score} + {_MARGIN}) * greatest({own}, other))"""
     )
 
 
-def _length_ratio(score: float | str) -> str:
-    """The least ratio of shorter to longer name that allows ``score``; all but 0 if any does."""
-    unmatched_share = f"3 * (1D - {score}) / {1 - PREFIX_WEIGHT}"
-    return f"greatest(1 - {unmatched_share} - {_MARGIN}, 1e-18)"
-
-
-def _keys(text: str, score: float, shortest: str, longest: str) -> Column:
-    """The prefix key of ``text``, and its letter keys for labels in a range of lengths."""
-    per_character = f"(1 / {_length_ratio(score)} - 1)"
-    fewest, most = f"{shortest} * {per_character}", f"{longest} * {per_character}"
-
-    # A number of groups serves the differences from the number before it up to below its own.
-    steps = ", ".join(
-        f"struct({lower} AS lower, {groups} AS groups)"
-        for lower, groups in zip((0, *_GROUP_COUNTS), _GROUP_COUNTS)
+def _keys(text: str, bands: list[_Band], too_long: int) -> Column:
+    group_counts = ", ".join(
+        f"if(length({text}) BETWEEN {shortest} AND {longest}, {groups}, NULL)"
+        for shortest, longest, groups in bands
     )
-    group_counts = f"filter(array({steps}), s -> s.lower <= {most} AND {fewest} < s.groups).groups"
     # The outermost transform only gives the sorted code points a name, so they are made once.
     letter_keys = f"""transform(
         array(sort_array(transform(split({text}, ''), letter -> ascii(letter)))),
-        codes -> flatten(transform({group_counts}, groups -> transform(
+        codes -> flatten(transform(array_compact(array({group_counts})), groups -> transform(
             sequence(0, groups - 1),
             nth -> xxhash64(groups, nth, filter(codes, code -> code % groups = nth))))))[0]"""
-    # Texts that may differ more than the last number of groups allows all share one key.
-    catch_all = f"if({most} >= {_GROUP_COUNTS[-1]}, array(0L), array())"
-    return F.expr(f"array(xxhash64(left({text}, 2))) || {letter_keys} || {catch_all}")
+    ends = f"array(xxhash64(left({text}, 2)), xxhash64('suffix', right({text}, {_SUFFIX_LENGTH})))"
+    catch_all = f"if(length({text}) >= {too_long}, array(0L), array())"
+    return F.expr(f"{ends} || {letter_keys} || {catch_all}")

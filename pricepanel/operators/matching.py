@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.similarity import SCORE_PLACES, comparable
-from pricepanel.operators.blocking import feasible_lengths, index_keys, probe_keys
+from pricepanel.operators.blocking import Blocking, feasible_lengths
 from pricepanel.operators.tile_search import search_tiles
 from pricepanel.operators.tiles import TILE_ROWS, cogroup_tiles
 from pricepanel.runtime import checkpoint, measured
@@ -60,7 +60,9 @@ def best_matches(
     progress = texts.where("label IS NOT NULL").selectExpr(*within, "city", "label", equal_names)
     floor = F.expr(f"greatest(label._at_least, -get(best, {k - 1}).order, 0)")
 
-    def improve(is_open: Column, n_open: int, probe: Column, index: Column) -> DataFrame:
+    def improve(
+        progress: DataFrame, is_open: Column, n_open: int, probe: Column, index: Column
+    ) -> DataFrame:
         """``progress``, with what the open labels find under the given keys merged into it."""
         probes = progress.where(is_open).select(*within, "city", floor.alias("floor"))
         tiles = cogroup_tiles(
@@ -80,15 +82,18 @@ def best_matches(
             .agg(F.first("label", ignorenulls=True).alias("label"), F.expr(merged))
         )
 
-    if sizes["n_labels"] and sizes["n_places"]:
-        keys = probe_keys("city", NEAR), index_keys("city_name", NEAR)
-        progress = improve(F.size("best") < k, sizes["n_labels"], *keys)
-        if exhaustive:
-            progress, left = measured(checkpoint, progress, n_open=F.count_if(floor < NEAR))
-            if left["n_open"]:
-                probe = feasible_lengths("city", "floor", sizes["lengths"])
-                index = F.array(F.length("city_name"))
-                progress = improve(floor < NEAR, left["n_open"], probe, index)
+    n_open = sizes["n_labels"] if sizes["n_places"] else 0
+    blocking = Blocking(NEAR)
+    if n_open:
+        keys = blocking.probe_keys("city"), blocking.index_keys("city_name")
+        progress = improve(progress, F.size("best") < k, n_open, *keys)
+    if n_open and exhaustive:
+        is_unproven = floor < blocking.proven_from("city")
+        progress, left = measured(checkpoint, progress, n_open=F.count_if(is_unproven))
+        if left["n_open"]:
+            probe = feasible_lengths("city", "floor", sizes["lengths"])
+            index = F.array(F.length("city_name"))
+            progress = improve(progress, is_unproven, left["n_open"], probe, index)
     return progress.selectExpr("label", "posexplode_outer(best)").selectExpr(
         *[f"label.`{column}`" for column in labels.columns],
         *("col.city_name", "col.state", "col.jw", "pos + 1 AS match_rank"),
@@ -102,9 +107,10 @@ def similar_names(names: DataFrame, threshold: float, tile_rows: int = TILE_ROWS
     """
     names, size = measured(checkpoint, names.toDF("b").dropna().distinct(), n_names=F.count("*"))
     probes = names.select(F.col("b").alias("a"), F.lit(float(threshold)).alias("floor"))
+    blocking = Blocking(threshold)
     tiles = cogroup_tiles(
-        probes.withColumn("key", F.explode(probe_keys("a", threshold))),
-        names.withColumn("key", F.explode(index_keys("b", threshold))),
+        probes.withColumn("key", F.explode(blocking.probe_keys("a"))),
+        names.withColumn("key", F.explode(blocking.index_keys("b"))),
         ["key"],
         tile_rows,
         most_rows=size["n_names"],

@@ -31,6 +31,7 @@ def price_lines(panel: DataFrame) -> DataFrame:
 
 def city_lines(combined: DataFrame, states: Sequence[str] = WESTERN_STATES) -> DataFrame:
     """A line per city of some states, with one point per date: its lowest or its imputed price."""
+    in_order = Window.partitionBy(*SERIES).orderBy("price_date")
     return (
         combined.where(F.col("state").isin(*states) & F.col("price_date").isNotNull())
         .groupBy(*SERIES, "price_date")

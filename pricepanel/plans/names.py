@@ -12,8 +12,8 @@ from pricepanel.operators.graph import connected_components
 from pricepanel.operators.lookup import Lookup
 from pricepanel.operators.matching import NEAR, best_matches, similar_names
 from pricepanel.operators.ranking import first_per_group
-from pricepanel.runtime import checkpoint
-from pricepanel.sources.json_files import dictionary_entries
+from pricepanel.runtime import checkpoint, run_together
+from pricepanel.sources.json_files import dictionary_entries, gazetteer_entries
 
 
 def state_names(region_files: DataFrame) -> DataFrame:
@@ -31,6 +31,17 @@ def match_labels(prices: DataFrame, places: DataFrame, exhaustive: bool = True)
     return best_matches(labels, places, exhaustive=exhaustive).drop("match_rank")
 
 
+def matches_and_states(
+    prices: DataFrame, gazetteer_files: DataFrame, region_files: DataFrame
+) -> list[DataFrame]:
+    """``match_labels`` and ``state_names``, each computed once, as ``resolve_names`` takes them."""
+    return run_together(
+        prices.sparkSession,
+        lambda: checkpoint(match_labels(prices, gazetteer_entries(gazetteer_files))),
+        lambda: checkpoint(state_names(region_files)),
+    )
+
+
 def match_labels_by_area(prices: DataFrame, places: DataFrame) -> DataFrame:
     """Each distinct area and label with the most similar of that area's own places."""
     labels = prices.select("area", "city").distinct()

@@ -12,7 +12,6 @@ from pricepanel.plans.coverage import empty_sources, latest_readable
 from pricepanel.plans.outputs import Outputs
 from pricepanel.runtime import checkpoint, run_together, spread
 from pricepanel.sources.fetch_log import first_successes
-from pricepanel.sources.json_files import gazetteer_entries
 from pricepanel.sources.manifest import expected_reports, known_areas, market_code
 from pricepanel.sources.pages import page_grids
 from pricepanel.sources.workbooks import unreadable_workbooks, workbook_grids
@@ -77,13 +76,13 @@ def run_weekly_job(
         lambda: outputs.snapshot("workbooks", "yr").replace(workbooks),
     )
     prices = long_prices.read()
-    matches, *_ = run_together(
+    (matches, states), *_ = run_together(
         spark,
-        lambda: checkpoint(names.match_labels(prices, gazetteer_entries(gazetteer_files))),
+        lambda: names.matches_and_states(prices, gazetteer_files, region_files),
         outputs.reporting("empty_weekly_sources", empty_sources, manifest, pages, grids),
         outputs.reporting("unreadable_workbooks", unreadable_workbooks, grids),
     )
-    panel = names.resolve_names(prices, matches, names.state_names(region_files))
+    panel = names.resolve_names(prices, matches, states)
     run_together(
         spark,
         lambda: outputs.stage("prices").replace(panel),

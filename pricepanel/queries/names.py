@@ -10,7 +10,7 @@ from pricepanel.models import name_match
 from pricepanel.plans import names
 from pricepanel.plans.outputs import Outputs
 from pricepanel.runtime import checkpoint, spread
-from pricepanel.sources.catalog import load
+from pricepanel.sources.catalog import load, load_all
 from pricepanel.sources.json_files import gazetteer_entries
 
 
@@ -21,8 +21,8 @@ def region_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def canonical_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of the feed with its proper city name, state and state name."""
-    matches, states = fuzzy_best_match(spark, folder), region_dimension(spark, folder)
-    return names.resolve_names(load(spark, folder, "raw_prices"), matches, states)
+    quotes, *files = load_all(spark, folder, "raw_prices", "gazetteer_files", "region_files")
+    return names.resolve_names(quotes, *names.matches_and_states(quotes, *files))
 
 
 def label_dictionary(spark: SparkSession, folder: str) -> DataFrame:

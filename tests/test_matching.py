@@ -5,7 +5,7 @@ from itertools import combinations_with_replacement
 
 import pytest
 
-from pricepanel.operators.blocking import index_keys, probe_keys
+from pricepanel.operators.blocking import Blocking
 from pricepanel.operators.matching import best_matches, similar_names
 from tests.plain.formats import jaro_winkler, ranked_places
 from tests.support import assert_same_rows, frame, rows_of
@@ -57,15 +57,38 @@ def test_no_similar_pair_is_missed(spark, threshold):
     assert_same_rows(rows_of(found.distinct()), expected)
 
 
+def meetings(spark, names):
+    """For each label and name, whether they share a key, and the label's proven score."""
+    blocking = Blocking(0.95)
+    facts = blocking.probe_keys("name"), blocking.index_keys("name"), blocking.proven_from("name")
+    keyed = frame(spark, "name string", zip(names)).select("name", *facts)
+    rows = rows_of(keyed.toDF("name", "probe", "index", "proven"))
+    return [
+        (label, name, not set(probe).isdisjoint(index), proven)
+        for label, probe, _, proven in rows
+        for name, _, index, _ in rows
+    ]
+
+
+def test_names_without_a_common_key_stay_below_the_proven_score(spark):
+    stem = "KESSAVANE UPPER TOWNSHIP AND DISTRICT OF ORM"
+    names = {
+        stem[:1] + extra[:1] + stem[1:length] + extra[1:]
+        for length in range(2, len(stem))
+        for extra in ("ABCDEFGHIJKL"[:n] for n in range(13))
+    }
+    gaps = [
+        proven - jaro_winkler(label, name)
+        for label, name, met, proven in meetings(spark, names)
+        if not met
+    ]
+    assert 0 < min(gaps) < 0.001
+
+
 def test_unrelated_names_seldom_share_a_key(spark):
     rng = random.Random(6)
     names = ["".join(rng.choices(LETTERS, k=rng.randint(8, 24))) for _ in range(400)]
-    keyed = frame(spark, "name string", zip(names)).select(
-        probe_keys("name", 0.95).alias("probe"), index_keys("name", 0.95).alias("index")
-    )
-    probes, indexes = zip(*rows_of(keyed))
-    meetings = sum(not set(probe).isdisjoint(index) for probe in probes for index in indexes)
-    assert meetings < 0.06 * len(names) ** 2
+    assert sum(met for _, _, met, _ in meetings(spark, names)) < 0.06 * len(names) ** 2
 
 
 def test_scopes_and_floors_limit_the_places(spark):
