@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel import queries
 from pricepanel.conventions import REPORT_SITE, ROUTE_SERVICE, Years
-from pricepanel.plans import combined, distances, downloads
+from pricepanel.plans import combined, distances, downloads, intake
 from pricepanel.plans.outputs import STAGE_SCHEMAS, Outputs
 from pricepanel.plans.runs import Run
 from pricepanel.session import build_session
@@ -27,6 +27,13 @@ _YEAR_RANGES = {
     "panel": "years to put in the panel, if not all",
 }
 
+_LOOSE_FILES = {
+    "workbooks": "price workbooks, named AREA/GRADE_MARKET_WEEKLY_YEAR.xlsx",
+    "taxes": "tax reports, named ..._EDITION.csv",
+    "gazetteer": "JSON lists of places, named AREA.json or AREA/....json",
+    "regions": "the JSON dictionaries of states and tax headings",
+}
+
 _PATHS = {
     "inputs": "folder of input tables",
     "output": "folder for the results",
@@ -69,19 +76,37 @@ def _merge(args: argparse.Namespace) -> None:
     outputs.stage("combined").replace(combined.run_merge_job(*stages, outputs))
 
 
+def _land(args: argparse.Namespace) -> None:
+    """Add folders of loose files to the input tables, and start those that are absent."""
+    folders = {kind: getattr(args, kind) for kind in _LOOSE_FILES}
+    intake.land_files(build_session(), args.inputs, **folders)
+
+
 def _fetch_pages(args: argparse.Namespace) -> None:
     """Download the price and tax reports that haven't been had yet."""
     landed = load_all(build_session(), args.inputs, "price_pages", "price_workbooks")
     downloader = Downloader(http_get, args.tries, args.pause, args.connections)
-    downloads.download_reports(*landed, args.log, downloader, _years(args), args.url, args.area)
+    log = downloads.download_reports(
+        *landed, args.log, downloader, _years(args), args.url, args.area
+    )
+    if args.land:
+        intake.land(downloads.landed_pages(log), args.inputs, "price_pages")
+        intake.land(downloads.landed_tax_reports(log), args.inputs, "tax_reports")
 
 
 def _fetch_routes(args: argparse.Namespace) -> None:
     """Ask the distance service about the pairs of cities that have no answer yet."""
-    known = load_all(build_session(), args.inputs, "panel_prices", "route_responses")
+    spark = build_session()
+    responses = load(spark, args.inputs, "route_responses")
+    if args.cleaned:
+        panel = Outputs(spark, args.cleaned).stage("prices").read()
+    else:
+        panel = load(spark, args.inputs, "panel_prices")
     transport = WithAccessKey(os.environ[args.key_variable]) if args.key_variable else http_get
     downloader = Downloader(transport, args.tries, args.pause, args.connections)
-    downloads.download_routes(*known, args.log, downloader, args.url)
+    log = downloads.download_routes(panel, responses, args.log, downloader, args.url)
+    if args.land:
+        intake.land(log, args.inputs, "route_responses")
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -121,7 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     fetching = argparse.ArgumentParser(add_help=False)
     fetching.add_argument("--tries", type=int, default=Downloader.tries, help="attempts per link")
     fetching.add_argument("--pause", type=float, default=Downloader.pause, help="seconds to wait")
-    fetching.add_argument("--connections", type=int, default=Downloader.connections)
+    fetching.add_argument("--connections", type=int, default=Downloader.connections, help="at once")
+    fetching.add_argument("--land", action="store_true", help="add the log to the input tables")
 
     parser = argparse.ArgumentParser(prog="pricepanel", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -139,12 +165,16 @@ def _parser() -> argparse.ArgumentParser:
     add("build", _build, ["inputs", "output"], years, resuming)
     add("distances", _distances, ["inputs", "prices", "output"])
     add("merge", _merge, ["prices", "distances", "tax_rates", "output"])
+    loose = add("land", _land, ["inputs"])
+    for kind, meaning in _LOOSE_FILES.items():
+        loose.add_argument(f"--{kind}", metavar="FOLDER", help=meaning)
     pages = add("fetch-pages", _fetch_pages, ["inputs", "log"], years, fetching)
     pages.add_argument("--url", default=REPORT_SITE, help="where the reports are published")
     pages.add_argument("--area", action="append", default=[], help="an area not fetched before")
     routes = add("fetch-routes", _fetch_routes, ["inputs", "log"], fetching)
     routes.add_argument("--url", default=ROUTE_SERVICE, help="the distance service")
     routes.add_argument("--key-variable", help="environment variable that holds the access key")
+    routes.add_argument("--cleaned", help="output folder of a run, to take the cities from")
     query = add("query", _query, ["inputs", "output"])
     query.add_argument("name", choices=queries.by_name(), metavar="NAME")
     add("list", _list, [])

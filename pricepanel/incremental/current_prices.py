@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.runtime import run_together
 from pricepanel.sources.catalog import SCHEMAS
-from pricepanel.sources.tables import Table
+from pricepanel.sources.tables import Table, by_period
 
 _KEY = ("area", "city", "grade", "market", "price_date")
 _QUOTES = SCHEMAS["raw_prices"]
@@ -18,11 +18,15 @@ _CURRENT = (
 
 
 class CurrentPrices:
-    """The tables ``current``, ``versions`` (every dated quote once) and ``undated`` of a folder."""
+    """The tables ``current``, ``versions`` (every dated quote once) and ``undated`` of a folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.current = Table(spark, f"{folder}/current", _CURRENT, "year(price_date)")
-        self.versions = Table(spark, f"{folder}/versions", _QUOTES, "year(price_date)")
+    A load rewrites the partitions that it has dates in. Each is ``months`` long.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, months: int = 12):
+        period = by_period("price_date", months)
+        self.current = Table(spark, f"{folder}/current", _CURRENT, period)
+        self.versions = Table(spark, f"{folder}/versions", _QUOTES, period)
         self.undated = Table(spark, f"{folder}/undated", _QUOTES)
 
     def merge(self, quotes: DataFrame) -> None:

@@ -58,7 +58,9 @@ def _contract(links: DataFrame, links_at_once: int, seed: int) -> DataFrame:
             yield _stars(pa.concat_batches(lot))
 
     drawn = links.selectExpr("a", "b", f"xxhash64(a, {seed}) a_draw", f"xxhash64(b, {seed}) b_draw")
-    return drawn.mapInArrow(contract, "node string, centre string")
+    # Sorted, a lost task cuts the same lots when it is run again. Stars from two different cuts
+    # would not connect the same nodes.
+    return drawn.sortWithinPartitions("a", "b").mapInArrow(contract, "node string, centre string")
 
 
 def _stars(links: pa.RecordBatch) -> pa.RecordBatch:

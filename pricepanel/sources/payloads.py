@@ -24,13 +24,13 @@ _PAYLOADS_AT_ONCE = 64
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """``file_id``, ``file_name``, ``landed_at`` and ``payload`` of files that match ``pattern``.
 
-    The name is relative to ``folder``, and the id is a hash of it. Spark passes over files of no
-    bytes.
+    The name is relative to ``folder``, and a file that is replaced gets a new id. Spark passes
+    over files of no bytes.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     relative = F.substr("path", F.lit(len(Location(spark, folder).uri()) + 2))
     return files.select(
-        F.shiftrightunsigned(F.xxhash64(relative), 1).alias("file_id"),
+        F.shiftrightunsigned(F.xxhash64(relative, "modificationTime"), 1).alias("file_id"),
         relative.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.col("content").alias("payload"),

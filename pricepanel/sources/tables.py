@@ -26,6 +26,11 @@ from pricepanel.sources.storage import Journal, Location
 _WHOLE = 0
 
 
+def by_period(date: str, months: int) -> str:
+    """A ``partition`` for every so many months of a date, which with 12 is its year; 0 if null."""
+    return f"ifnull((year({date}) * 12 + month({date}) - 1) div {months:d}, 0)"
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet or CSV table at ``path``.
@@ -133,15 +138,18 @@ class Table:
     ) -> DataFrame:
         """Write ``rows`` and enter them, together with the earlier partitions to ``keep``."""
         number, earlier = self._journal.latest()
+        parts = {part: folders for part, folders in earlier.get("parts", {}).items() if keep(part)}
+        if parts and earlier["partition"] != self.partition:
+            raise ValueError(f"{self.path} is partitioned by {earlier['partition']}")
         schema = self.schema or rows.schema.toNullable().toDDL()
         version = f"v{number + 1:06d}-{uuid.uuid4().hex[:8]}"
         written = self._save(rows.select(*StructType.fromDDL(schema).names), version)
 
-        parts = {part: folders for part, folders in earlier.get("parts", {}).items() if keep(part)}
         for part, folder in written.items():
             parts.setdefault(part, []).append(folder)
         loads = earlier.get("loads", []) + ([load_id] if load_id else [])
-        self._journal.add(number + 1, {"schema": schema, "parts": parts, "loads": loads})
+        entry = {"schema": schema, "partition": self.partition, "parts": parts, "loads": loads}
+        self._journal.add(number + 1, entry)
         return self._read_folders([f"{self.path}/{folder}" for folder in written.values()], schema)
 
     def _save(self, rows: DataFrame, version: str) -> dict[str, str]:

@@ -12,7 +12,6 @@ from zipfile import BadZipFile, ZipFile
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.functions.text import blank_to_null
 from pricepanel.sources.payloads import Grid, parse_grids, read_files
 
 _FILE_NAME = r"^(.+)/([^/_]+)_([^/_]+)_WEEKLY_([0-9]{4})\.xlsx$"
@@ -38,11 +37,14 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``.xlsx`` file under a folder, as a row of ``price_workbooks``.
 
     Area, grade, market and year come from a path like ``north/Premium_Wholesale_WEEKLY_2017.xlsx``
-    and are null for a file that is named otherwise.
+    and a file that is named otherwise is an error, since its prices could not be placed.
     """
+    name = F.col("file_name")
+    misnamed = F.raise_error(F.concat(F.lit("not named AREA/GRADE_MARKET_WEEKLY_YEAR: "), name))
 
     def part(nth: int) -> Column:
-        return blank_to_null(F.regexp_extract("file_name", _FILE_NAME, nth))
+        found = F.regexp_extract(name, _FILE_NAME, nth)
+        return F.when(name.rlike(_FILE_NAME), found).otherwise(misnamed)
 
     return read_files(spark, folder, "*.xlsx").select(
         "file_id",

@@ -11,7 +11,7 @@ from pricepanel.operators.neighbours import both_directions, rank_neighbours
 from pricepanel.plans.distances import route_fields
 from pricepanel.runtime import checkpoint
 from pricepanel.sources.fetch_log import succeeded
-from pricepanel.sources.tables import Table
+from pricepanel.sources.tables import Table, by_period
 from pricepanel.streaming.trigger import run
 
 _DESTINATION_SCHEMA = "city_name_destination string, state_destination string"
@@ -51,15 +51,15 @@ def keep_nearest_cities(
 
 
 def keep_fills(
-    panel: DataFrame, distances: DataFrame, folder: str, every: str | None = None
+    panel: DataFrame, distances: DataFrame, folder: str, months: int = 12, every: str | None = None
 ) -> DataFrame:
     """Each missing wholesale price's nearest donor, revised as nearer or lower prices arrive.
 
     A price is only ever lent within its date and grade, so a batch redoes just those it has rows
     for. A cell may be stored several times; its lowest price and its gap don't change by that.
     """
-    cells = Table(panel.sparkSession, f"{folder}/cells", _CELLS, "year(price_date)")
-    fills = Table(panel.sparkSession, f"{folder}/fills", _FILLS, "year(price_date)")
+    cells = Table(panel.sparkSession, f"{folder}/cells", _CELLS, by_period("price_date", months))
+    fills = Table(panel.sparkSession, f"{folder}/fills", _FILLS, by_period("price_date", months))
     neighbourhood = Neighbourhood(distances)
 
     def refill(batch: DataFrame, _: int) -> None:

@@ -12,7 +12,7 @@ from pricepanel.operators.matching import best_matches
 from pricepanel.plans.taxes import TaxSchedule
 from pricepanel.runtime import checkpoint, measured
 from pricepanel.sources.catalog import SCHEMAS
-from pricepanel.sources.tables import Table
+from pricepanel.sources.tables import Table, by_period
 from pricepanel.streaming.trigger import run
 
 _LABEL = ("area", "city", "grade", "market")
@@ -58,11 +58,16 @@ def keep_latest_prices(
 
 
 def watch_coverage(
-    quotes: DataFrame, folder: str, late_after_days: int = 7, every: str | None = None
+    quotes: DataFrame,
+    folder: str,
+    late_after_days: int = 7,
+    months: int = 12,
+    every: str | None = None,
 ) -> DataFrame:
     """Distinct, missing and late quotes per area, market and the week that their prices are for."""
-    seen = Table(quotes.sparkSession, f"{folder}/seen", _SEEN, "year(week_start)")
-    coverage = Table(quotes.sparkSession, f"{folder}/coverage", _COVERAGE, "year(week_start)")
+    period = by_period("week_start", months)
+    seen = Table(quotes.sparkSession, f"{folder}/seen", _SEEN, period)
+    coverage = Table(quotes.sparkSession, f"{folder}/coverage", _COVERAGE, period)
 
     def recount(batch: DataFrame, _: int) -> None:
         counts = (
@@ -89,7 +94,12 @@ def watch_coverage(
 
 
 def enrich_quotes(
-    quotes: DataFrame, places: DataFrame, rates: DataFrame, folder: str, every: str | None = None
+    quotes: DataFrame,
+    places: DataFrame,
+    rates: DataFrame,
+    folder: str,
+    months: int = 12,
+    every: str | None = None,
 ) -> DataFrame:
     """Each quote once, with its label's best place and the tax in force there.
 
@@ -97,7 +107,7 @@ def enrich_quotes(
     """
     spark = quotes.sparkSession
     matches = Table(spark, f"{folder}/matches", "city string, city_name string, state string")
-    enriched = Table(spark, f"{folder}/enriched", _ENRICHED, "ifnull(year(price_date), 0)")
+    enriched = Table(spark, f"{folder}/enriched", _ENRICHED, by_period("price_date", months))
     schedule = TaxSchedule(rates)
 
     def enrich(batch: DataFrame, _: int) -> None:
@@ -117,7 +127,11 @@ def enrich_quotes(
 
 
 def pair_pump_prices(
-    quotes: DataFrame, folder: str, within_hours: int = 168, every: str | None = None
+    quotes: DataFrame,
+    folder: str,
+    within_hours: int = 168,
+    months: int = 12,
+    every: str | None = None,
 ) -> DataFrame:
     """The ``tax_wedge`` of each pair of a label's prices with and without tax for one date.
 
@@ -125,8 +139,8 @@ def pair_pump_prices(
     they arrive. Corrections form pairs of their own.
     """
     spark = quotes.sparkSession
-    seen = Table(spark, f"{folder}/seen", SCHEMAS["raw_prices"], "year(price_date)")
-    wedges = Table(spark, f"{folder}/wedges", _WEDGES, "year(price_date)")
+    seen = Table(spark, f"{folder}/seen", SCHEMAS["raw_prices"], by_period("price_date", months))
+    wedges = Table(spark, f"{folder}/wedges", _WEDGES, by_period("price_date", months))
 
     def pair(batch: DataFrame, _: int) -> None:
         related = seen.add_new(batch, ["quote_id"], _PUMP)

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, frame, rows_of
 def test_current_prices(spark, awkward_folder, tmp_path, stopped_before_commit):
     quotes = load(spark, awkward_folder, "raw_prices")
     newer, older = quotes.where("quote_id >= 300"), quotes.where("quote_id < 500")
-    store = CurrentPrices(spark, str(tmp_path))
+    store = CurrentPrices(spark, str(tmp_path), months=1)
     store.merge(newer)
     before = rows_of(store.current.read())
     with stopped_before_commit("current"):

@@ -1,6 +1,8 @@
 """What the jobs write, and stopping and resuming whole runs."""
 
+import random
 import shutil
+from datetime import date
 
 import pytest
 
@@ -112,6 +114,49 @@ def test_the_merge_and_distance_jobs_take_plain_csv(spark, awkward_folder, tmp_p
     assert not outputs.report("conflicting_rates").read().isEmpty()
 
 
+def test_from_loose_files_and_downloads_to_the_panel(spark, tmp_path, monkeypatch):
+    # The files and the answers of the two services are made up for the test.
+    def service(link):
+        if "origins=Aldervik,VK&destinations=Orm,VK" in link:
+            return 200, '{"rows": [{"elements": [{"distance": {"text": "12 mi"}}]}]}'
+        if link.endswith("Premium_Wholesale_WEEKLY_2016.htm"):
+            return 200, "<table><tr><tr><tr><td>2016 DATE<td>1/5<tr><td>ORM*<td>60.4"
+        return 404, "No such report."
+
+    grid = [["Title"], ["Unit"], ["", "1/3"], ["ALDERVK", "70.5"], ["ORM"]]
+    workbook = awkward.workbook(grid, random.Random(1))
+    files = {
+        "workbooks/north/Premium_Wholesale_WEEKLY_2017.xlsx": workbook,
+        "taxes/levies_2019.csv": b"a\nb\nc\n,2016-01-01,2017-01-03\n,\nVeskara\nGasoline,13,17\n",
+        "gazetteer/north.json": b'[["ALDERVIK", "VK"], ["ORM", "VK"]]',
+        "regions/provinces.json": b'{"VK": "VESKARA"}',
+        "regions/tax_headings.json": b'{"Veskara": "VK"}',
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    folders = {f"--{kind}={tmp_path}/{kind}" for kind in (name.split("/")[0] for name in files)}
+    inputs, output = f"--inputs={tmp_path}/inputs", f"{tmp_path}/output"
+    monkeypatch.setattr(cli, "http_get", service)
+
+    for _ in range(2):
+        cli.main(["land", inputs, *folders])
+        cli.main(["fetch-pages", inputs, f"--log={tmp_path}/pages", "--land"])
+    cli.main(["clean", inputs, "--output", output])
+    cli.main(["fetch-routes", inputs, f"--log={tmp_path}/routes", "--cleaned", output, "--land"])
+    cli.main(["build", inputs, "--output", output])
+
+    combined = Outputs(spark, output).stage("combined").read()
+    assert_same_rows(
+        rows_of(combined.select("price_date", "city_name", "tax", "price", "price_imputed")),
+        [
+            (date(2016, 1, 5), "Orm", 13.0, 60.4, None),
+            (date(2017, 1, 3), "Aldervik", 17.0, 70.5, None),
+            (date(2017, 1, 3), "Orm", 17.0, None, 70.5),
+        ],
+    )
+
+
 def test_one_year_of_the_archive_is_read_without_the_others(spark, awkward_folder, tmp_path):
     for _ in range(2):
         measured = landing.stage_snapshot(spark, awkward_folder, str(tmp_path))

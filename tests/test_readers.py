@@ -10,6 +10,7 @@ from pricepanel.plans.prices import tidy_workbooks
 from pricepanel.sources.csv_reports import csv_grids, csv_records, read_csv_folder
 from pricepanel.sources.json_files import gazetteer_entries, malformed_gazetteers, read_json_folder
 from pricepanel.sources.pages import first_table
+from pricepanel.sources.payloads import read_files
 from pricepanel.sources.workbooks import (
     first_sheet,
     read_workbook_folder,
@@ -81,13 +82,18 @@ def test_workbooks_from_a_folder(spark, tmp_path):
     grid = [["Title"], ["Unit"], ["", "1/3"], ["ALDERVIK", "110.5"]]
     name = "Premium_Retail (Incl. Tax)_WEEKLY_2017.xlsx"
     (area / name).write_bytes(awkward.workbook(grid, random.Random(5)))
-    (tmp_path / "broken.xlsx").write_bytes(b"not a workbook")
+    (area / "Premium_Wholesale_WEEKLY_2018.xlsx").write_bytes(b"not a workbook")
     (tmp_path / "notes.txt").write_text("passed over")
 
     grids = workbook_grids(read_workbook_folder(spark, str(tmp_path)))
     prices = tidy_workbooks(grids).drop("price_date")
     assert rows_of(prices) == [("lake side", 2017, "Premium", "retail_inc_tax", "ALDERVIK", 110.5)]
-    assert rows_of(unreadable_workbooks(grids).select("file_name")) == [("broken.xlsx",)]
+    assert rows_of(unreadable_workbooks(grids).select("market", "yr")) == [("Wholesale", 2018)]
+
+    (tmp_path / "stray.xlsx").write_bytes(awkward.workbook(grid, random.Random(5)))
+    assert workbook_grids(read_files(spark, str(tmp_path), "*.xlsx")).dropna().count() == 2
+    with pytest.raises(Exception, match="not named .* stray.xlsx"):
+        read_workbook_folder(spark, str(tmp_path)).collect()
 
 
 def test_csv_and_json_files_from_a_folder(spark, tmp_path):
