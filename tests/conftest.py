@@ -1,7 +1,9 @@
-"""The session and the folders of input tables that the tests share."""
+"""The session and the input tables that the tests share, and how slow tests overlap."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from inspect import signature
 
 import pytest
 
@@ -12,6 +14,8 @@ from tests import awkward
 # On inputs this small, full compilation costs the JVM more time than it saves.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+_STARTED = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -60,21 +64,56 @@ def shuffling_spark(spark):
     return session
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def stopped_before_commit():
-    """A context in which the job dies once the files of a given table are written, not entered."""
-
-    @contextmanager
-    def stopping(table):
-        add_json = Location.add_json
+    """A context in which the job dies once the table at a path is written, but not yet entered."""
+    doomed = set()
+    add_json = Location.add_json
 
-        def add_or_die(folder, name, value):
-            if folder.uri().endswith(f"/{table}/_journal"):
-                raise InterruptedError("stopped on purpose")
-            add_json(folder, name, value)
+    def add_or_die(folder, name, value):
+        if folder.uri() in doomed:
+            raise InterruptedError("stopped on purpose")
+        add_json(folder, name, value)
 
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
-            patch.setattr(Location, "add_json", add_or_die)
+    @contextmanager
+    def stopping(path):
+        doomed.add(journal := f"file:{path}/_journal")
+        with pytest.raises(Exception, match="stopped on purpose"):
             yield
-
-    return stopping
+        doomed.remove(journal)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "add_json", add_or_die)
+        yield stopping
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_together(request, tmp_path_factory):
+    """Start the tests marked ``together`` ahead of their turn, several at a time.
+
+    A small Spark job mostly waits on planning and scheduling, so they overlap well. Such a test
+    may take parameters, ``tmp_path`` and session fixtures.
+    """
+
+    def argument(item, name):
+        if hasattr(item, "callspec") and name in item.callspec.params:
+            return item.callspec.params[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("together")
+        return request.getfixturevalue(name)
+
+    marked = [item for item in request.session.items if item.get_closest_marker("together")]
+    arguments = [{n: argument(item, n) for n in signature(item.obj).parameters} for item in marked]
+    pool = ThreadPoolExecutor(min(6, os.cpu_count()))
+    for item, given in zip(marked, arguments):
+        item.stash[_STARTED] = pool.submit(item.obj, **given)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """When the turn of a test that is already started comes, only wait for its outcome."""
+    if _STARTED not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_STARTED].result()
+    return True

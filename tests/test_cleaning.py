@@ -2,9 +2,13 @@
 
 from datetime import date
 
+import pytest
+
 from pricepanel.operators import grids, sheets
 from tests.support import assert_same_rows, frame, rows_of
 
+pytestmark = pytest.mark.together
+
 PRICE_PAGE = [
     ["Weekly prices", "", "", ""],
     ["Cents per litre", "", "", ""],

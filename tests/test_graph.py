@@ -8,6 +8,8 @@ from pricepanel.operators.graph import connected_components, nearest_sources
 from tests.plain.queries import groups_of
 from tests.support import assert_same_rows, frame, rows_of
 
+pytestmark = pytest.mark.together
+
 
 def random_links(rng):
     return [(rng.randrange(600), rng.randrange(600)) for _ in range(450)]

@@ -56,6 +56,7 @@ def test_only_observed_prices_of_the_nearest_cities_are_lent(cells, two_nearest)
     assert_same_rows(rows_of(fills), expected)
 
 
+@pytest.mark.together
 def test_prices_are_handed_down_a_long_chain(spark):
     names = [f"Stop {at:02}" for at in range(27)]
     roads = [(a, "VK", b, "VK", 1.0) for a, b in zip(names, names[1:])]

@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from pricepanel.incremental.current_prices import CurrentPrices
 from pricepanel.incremental.match_table import MatchTable
 from pricepanel.incremental.merged_schedule import MergedSchedule
@@ -10,6 +12,8 @@ from pricepanel.sources.catalog import load, load_all
 from tests.expected import check
 from tests.support import assert_same_rows, frame, rows_of
 
+pytestmark = pytest.mark.together
+
 
 def test_current_prices(spark, awkward_folder, tmp_path, stopped_before_commit):
     quotes = load(spark, awkward_folder, "raw_prices")
@@ -17,7 +21,7 @@ def test_current_prices(spark, awkward_folder, tmp_path, stopped_before_commit):
     store = CurrentPrices(spark, str(tmp_path), months=1)
     store.merge(newer)
     before = rows_of(store.current.read())
-    with stopped_before_commit("current"):
+    with stopped_before_commit(store.current.path):
         store.merge(older)
     assert_same_rows(rows_of(store.current.read()), before)
 
@@ -49,7 +53,7 @@ def test_a_new_place_takes_over_by_score_or_by_tie(spark, tmp_path, stopped_befo
     store = MatchTable(spark, str(tmp_path))
     refresh(["ORM", "ALDERVIK", "DENHM"], [("ORM", "VK"), ("ALDERNEY", "VK"), ("DENHAM", "TL")])
     later = ["DENHAMM", "ORM"], [("ORM", "HX"), ("ALDERVIKK", "RM"), ("DENHAM", "ZO")]
-    with stopped_before_commit("places"):
+    with stopped_before_commit(store.places.path):
         refresh(*later)
     expected = [
         ("ORM", "ORM", "HX", "rematched"),

@@ -3,6 +3,7 @@
 import random
 import shutil
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -66,12 +67,13 @@ def test_a_run_reports_what_gave_nothing(finished, awkward_folder):
         assert not finished.report(name).read().isEmpty()
 
 
+@pytest.mark.together
 def test_a_run_resumes_and_redoes_only_what_is_out_of_date(
     spark, awkward_folder, tmp_path, stopped_before_commit
 ):
     inputs = str(shutil.copytree(awkward_folder, tmp_path / "inputs"))
     outputs = Outputs(spark, f"{tmp_path}/output")
-    with stopped_before_commit("distances"):
+    with stopped_before_commit(outputs.stage("distances").path):
         Run(inputs, outputs).build()
     assert not outputs.stage("distances").exists()
 
@@ -93,6 +95,7 @@ def test_a_run_resumes_and_redoes_only_what_is_out_of_date(
     assert rows_of(outputs.stage("prices").read().select("yr").distinct()) == [(2017,)]
 
 
+@pytest.mark.together
 def test_the_merge_and_distance_jobs_take_plain_csv(spark, awkward_folder, tmp_path):
     given, outputs = Outputs(spark, f"{tmp_path}/given"), Outputs(spark, f"{tmp_path}/output")
     panel.stage_csv_roundtrip(spark, awkward_folder, given.folder)
@@ -114,7 +117,8 @@ def test_the_merge_and_distance_jobs_take_plain_csv(spark, awkward_folder, tmp_p
     assert not outputs.report("conflicting_rates").read().isEmpty()
 
 
-def test_from_loose_files_and_downloads_to_the_panel(spark, tmp_path, monkeypatch):
+@pytest.mark.together
+def test_from_loose_files_and_downloads_to_the_panel(spark, tmp_path):
     # The files and the answers of the two services are made up for the test.
     def service(link):
         if "origins=Aldervik,VK&destinations=Orm,VK" in link:
@@ -137,13 +141,13 @@ def test_from_loose_files_and_downloads_to_the_panel(spark, tmp_path, monkeypatc
         (tmp_path / name).write_bytes(content)
     folders = {f"--{kind}={tmp_path}/{kind}" for kind in (name.split("/")[0] for name in files)}
     inputs, output = f"--inputs={tmp_path}/inputs", f"{tmp_path}/output"
-    monkeypatch.setattr(cli, "http_get", service)
 
-    for _ in range(2):
-        cli.main(["land", inputs, *folders])
-        cli.main(["fetch-pages", inputs, f"--log={tmp_path}/pages", "--land"])
-    cli.main(["clean", inputs, "--output", output])
-    cli.main(["fetch-routes", inputs, f"--log={tmp_path}/routes", "--cleaned", output, "--land"])
+    with patch.object(cli, "http_get", service):
+        for _ in range(2):
+            cli.main(["land", inputs, *folders])
+            cli.main(["fetch-pages", inputs, f"--log={tmp_path}/pages", "--land"])
+        cli.main(["clean", inputs, "--output", output])
+        cli.main(["fetch-routes", inputs, f"--log={tmp_path}/roads", "--cleaned", output, "--land"])
     cli.main(["build", inputs, "--output", output])
 
     combined = Outputs(spark, output).stage("combined").read()
@@ -157,6 +161,7 @@ def test_from_loose_files_and_downloads_to_the_panel(spark, tmp_path, monkeypatc
     )
 
 
+@pytest.mark.together
 def test_one_year_of_the_archive_is_read_without_the_others(spark, awkward_folder, tmp_path):
     for _ in range(2):
         measured = landing.stage_snapshot(spark, awkward_folder, str(tmp_path))

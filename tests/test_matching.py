@@ -10,6 +10,8 @@ from pricepanel.operators.matching import best_matches, similar_names
 from tests.plain.formats import jaro_winkler, ranked_places
 from tests.support import assert_same_rows, frame, rows_of
 
+pytestmark = pytest.mark.together
+
 LETTERS = "ABDEIKLMNORSTUV É"
 
 

@@ -15,6 +15,8 @@ from pricepanel.sources.catalog import load
 from tests.plain.queries import dummy_slope
 from tests.support import assert_same_rows, frame, rows_of
 
+pytestmark = pytest.mark.together
+
 OBSERVATIONS = "kind string, unit int, day date, x double, y double"
 
 

@@ -1,41 +1,20 @@
 """Every query against its expected result, on realistic, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from pricepanel import queries
 from tests.expected import check
 
-QUERIES = queries.by_name()
-
-# The awkward tables also take the paths meant for data that is too large to broadcast.
-SESSIONS = {"sample": "spark", "awkward": "shuffling_spark", "empty": "spark"}
+pytestmark = [pytest.mark.together, pytest.mark.parametrize("name", queries.by_name())]
 
 
-@pytest.fixture(scope="module")
-def results(request):
-    """The selected tests' results. Small queries mostly wait on planning, so they run together."""
+def test_on_the_sample_tables(name, spark, sample_folder):
+    check(name, queries.run(name, spark, sample_folder).toArrow(), sample_folder)
 
-    def run(name, session, folder):
-        return QUERIES[name](session, folder).toArrow()
 
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        (name, tables): pool.submit(
-            run, name, *map(request.getfixturevalue, (SESSIONS[tables], f"{tables}_folder"))
-        )
-        for name, tables in selected
-    }
-    pool.shutdown(cancel_futures=True)
+def test_on_odd_rows_as_if_too_many_to_broadcast(name, shuffling_spark, awkward_folder):
+    check(name, queries.run(name, shuffling_spark, awkward_folder).toArrow(), awkward_folder)
 
 
-@pytest.mark.parametrize("tables", SESSIONS)
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_gives_the_expected_rows(name, tables, results, request):
-    check(name, results.pop((name, tables)).result(), request.getfixturevalue(f"{tables}_folder"))
+def test_on_empty_tables(name, spark, empty_folder):
+    check(name, queries.run(name, spark, empty_folder).toArrow(), empty_folder)

@@ -12,6 +12,8 @@ from tests import awkward
 from tests.expected import check
 from tests.support import database, rows_of
 
+pytestmark = pytest.mark.together
+
 # Each stream's input, and the table before whose commit it is stopped.
 STREAMS = {
     "stream_latest_price": ("raw_prices", "latest"),
@@ -48,17 +50,18 @@ def forget_last_batch(output):
 def test_nothing_is_lost_or_doubled(spark, tmp_path, name, stopped_before_commit):
     source, table = STREAMS[name]
     inputs, output = f"{tmp_path}/inputs", f"{tmp_path}/output"
+    table_path = f"{output}/{name.removeprefix('stream_')}/{table}"
     land = landing(Path(inputs), source)
 
     land(0)
     queries.run(name, spark, inputs, output)
     forget_last_batch(output)
-    with stopped_before_commit(table):
+    with stopped_before_commit(table_path):
         queries.run(name, spark, inputs, output)
     land(1)
     queries.run(name, spark, inputs, output)
     land(2)
-    with stopped_before_commit(table):
+    with stopped_before_commit(table_path):
         queries.run(name, spark, inputs, output)
     check(name, queries.run(name, spark, inputs, output).toArrow(), inputs)
 
