@@ -118,8 +118,8 @@ def _query(args: argparse.Namespace) -> None:
 
 def _list(args: argparse.Namespace) -> None:
     """Name the ready-made queries."""
-    for name, query in queries.by_name().items():
-        print(f"{name:28} {query.__doc__.splitlines()[0]}")
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in queries.by_name().items()}
+    print("\n".join(f"{name:28} {summary}" for name, summary in summaries.items()))
 
 
 def _run(args: argparse.Namespace) -> Run:

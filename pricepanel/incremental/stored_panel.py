@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.conventions import CELL, WHOLESALE
-from pricepanel.operators.imputation import Neighbourhood, is_gap
+from pricepanel.conventions import WHOLESALE
+from pricepanel.operators.imputation import ImputedPrices, Neighbourhood, wholesale_cells
 from pricepanel.operators.lookup import Lookup
-from pricepanel.plans.combined import combine, imputed_prices
+from pricepanel.operators.timeseries import date_span
+from pricepanel.plans.combined import combine
 from pricepanel.plans.outputs import STAGE_SCHEMAS
 from pricepanel.plans.taxes import TaxSchedule
-from pricepanel.runtime import run_together
 from pricepanel.sources.tables import Table
 
 _DAY = ("price_date", "grade")
@@ -26,9 +26,7 @@ class StoredPanel:
 
     def __init__(self, spark: SparkSession, path: str, distances: DataFrame, rates: DataFrame):
         self.table = Table(spark, path, f"{STAGE_SCHEMAS['combined']}, outcome string", "yr")
-        self._neighbourhood, self._schedule = run_together(
-            spark, lambda: Neighbourhood(distances), lambda: TaxSchedule(rates)
-        )
+        self._neighbourhood, self._schedule = Neighbourhood(distances), TaxSchedule(rates)
 
     def add(self, panel: DataFrame, load_id: str) -> None:
         """Add panel rows, rewriting only the years that gain rows or revised prices.
@@ -38,35 +36,38 @@ class StoredPanel:
         """
         if self.table.has_load(load_id):
             return
-        if not self.table.exists():
-            rows = self._combined(panel, imputed_prices(panel, self._neighbourhood), "kept")
-            self.table.replace_partitions(rows, [], load_id)
-            return
+        if self.table.exists():
+            self._revise(panel, load_id)
+        else:
+            imputed = self._neighbourhood.impute(wholesale_cells(panel))
+            self.table.replace_partitions(self._combined(panel, imputed, "kept"), [], load_id)
 
+    def _revise(self, panel: DataFrame, load_id: str) -> None:
         # A price is only ever lent within its date and grade, so no other stored row can change.
+        # Naming the span of those dates as well lets the scan skip the files of other years.
         is_wholesale = F.col("market") == WHOLESALE
         days = Lookup.of(panel.where(is_wholesale).select(*_DAY).distinct())
-        affected = days.join(self.table.read().where(is_wholesale), _DAY, "left_semi")
-        imputed = imputed_prices(
-            affected.unionByName(panel, allowMissingColumns=True), self._neighbourhood
-        )
-        revised = Lookup.of(
-            affected.where(is_gap())
-            .select("yr", *CELL, "market", "price_imputed")
-            .distinct()
-            .join(imputed.table.withColumnRenamed("price_imputed", "revision"), list(CELL))
-            .where("NOT revision <=> price_imputed")
-            .drop("price_imputed")
+        in_span = F.col("price_date").between(*date_span(days.table, "price_date"))
+        affected = days.join(self.table.read().where(is_wholesale & in_span), _DAY, "left_semi")
+        imputed = self._neighbourhood.impute(
+            wholesale_cells(affected.unionByName(panel, allowMissingColumns=True))
         )
-        years = self.table.partitions_of(panel.select("yr").union(revised.table.select("yr")))
-        earlier = (
-            revised.join(self.table.read(years), ["yr", *CELL, "market"], where=F.isnull("price"))
-            .withColumn("outcome", F.expr("nvl2(revision, 'updated', outcome)"))
-            .withColumn("price_imputed", F.coalesce("revision", "price_imputed"))
-            .drop("revision")
+
+        def reimputed(stored: DataFrame) -> DataFrame:
+            return imputed.attach(stored.withColumnRenamed("price_imputed", "before"))
+
+        # More rows never take a donor away, so a null only means that a row wasn't affected.
+        is_revised = F.expr("price_imputed IS NOT NULL AND NOT price_imputed <=> before")
+        changed = reimputed(affected).where(is_revised).select("yr").union(panel.select("yr"))
+        years = self.table.partitions_of(changed)
+        earlier = reimputed(self.table.read(years)).withColumns(
+            {
+                "outcome": F.when(is_revised, "updated").otherwise(F.col("outcome")),
+                "price_imputed": F.coalesce("price_imputed", "before"),
+            }
         )
-        rows = earlier.unionByName(self._combined(panel, imputed, "inserted"))
+        rows = earlier.drop("before").unionByName(self._combined(panel, imputed, "inserted"))
         self.table.replace_partitions(rows, years, load_id)
 
-    def _combined(self, panel: DataFrame, imputed: Lookup, outcome: str) -> DataFrame:
+    def _combined(self, panel: DataFrame, imputed: ImputedPrices, outcome: str) -> DataFrame:
         return combine(panel, imputed, self._schedule).withColumn("outcome", F.lit(outcome))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.conventions import CELL, CITY
+from pricepanel.operators.imputation import is_gap
 from pricepanel.operators.lookup import Lookup
 from pricepanel.plans.analysis import market_prices
 from pricepanel.runtime import checkpoint
@@ -25,7 +26,7 @@ def predict_wholesale(panel: DataFrame, held_out: Column) -> DataFrame:
     Prices of held-out cells are never learned from. A city without wholesale prices takes its
     grade's usual distances; a day without pump prices takes the nearest day's wholesale level.
     """
-    cells = checkpoint(market_prices(panel)).withColumns(
+    cells = checkpoint(market_prices(panel, F.max(is_gap()).alias("has_gap"))).withColumns(
         {"held_out": held_out, "known": F.when(~held_out, F.col("wholesale"))}
     )
     cells = Lookup.of(_daily_levels(cells)).join(

@@ -8,6 +8,8 @@ donors' prices lie beside them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pricepanel.conventions import CELL, CITY, DESTINATION, NEIGHBOUR_COUNT, ORIGIN, WHOLESALE
 from pricepanel.operators.lookup import Lookup
 from pricepanel.operators.neighbours import as_city, city_columns, nearest_cities
-from pricepanel.runtime import run_together, store
+from pricepanel.runtime import checkpoint, run_together, store
 
 _PACK = (*CITY, "grade", "year")
 _SOURCE = ("city_name_source", "state_source")
@@ -39,6 +41,34 @@ def wholesale_cells(panel: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class ImputedPrices:
+    """Packs that know the imputed prices, and still want those that found no donor."""
+
+    packs: Lookup
+
+    def attach(self, panel: DataFrame) -> DataFrame:
+        """Add ``price_imputed`` to every panel row; ``price`` is never overwritten.
+
+        If the join takes a shuffle, only the gaps go through it. The other rows, most of the
+        panel, stay where they are.
+        """
+        if self.packs.fits_broadcast:
+            return self._look_up(panel)
+        gaps = self._look_up(panel.where(is_gap()))
+        return gaps.unionByName(panel.where(~is_gap()), allowMissingColumns=True)
+
+    def unfilled(self) -> DataFrame:
+        """The number of gaps that found no donor, by calendar year, city and grade."""
+        lacking = self.packs.table.where("size(wanted) > 0")
+        return lacking.selectExpr("year AS yr", *CITY, "grade", "bigint(size(wanted)) AS n_gaps")
+
+    def _look_up(self, rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("year", F.when(is_gap(), F.year("price_date")))
+        joined = self.packs.join(keyed, _PACK)
+        return joined.selectExpr(*rows.columns, "known[price_date] AS price_imputed")
+
+
 class Neighbourhood:
     """Each city's ``k`` nearest cities, chosen before looking at any price, and what they lend.
 
@@ -48,6 +78,10 @@ class Neighbourhood:
     def __init__(self, distances: DataFrame, k: int = NEIGHBOUR_COUNT):
         self._distances, self._k = distances, k
 
+    def impute(self, cells: DataFrame) -> ImputedPrices:
+        """The prices of ``fills``, in the compact form in which they are joined to the panel."""
+        return ImputedPrices(self._hop(self._prepare(cells, "has_gap"), checkpoint))
+
     def candidates(self, cells: DataFrame) -> DataFrame:
         """What each neighbour reported for each gap. Rank 0 marks a city without neighbours."""
         return (
@@ -93,12 +127,7 @@ class Neighbourhood:
         packs = self._prepare(cells.withColumn("price", observed), "price IS NULL")
         hops: list[DataFrame] = []
         while not hops or (packs.measures["n_filled"] and packs.measures["n_empty"]):
-            packs = Lookup.of(
-                _pack(self._nearest(packs), "offered IS NULL", "offered"),
-                store,
-                n_filled=F.sum(F.size("known")),
-                n_empty=F.sum(F.size("wanted")),
-            )
+            packs = self._hop(packs, store)
             hops.append(packs.table.withColumn("hops", F.lit(len(hops) + 1)))
         filled = reduce(DataFrame.unionByName, hops).select(
             *CITY, "grade", "hops", F.explode("known").alias("price_date", "offered")
@@ -126,6 +155,15 @@ class Neighbourhood:
         )
         return packs
 
+    def _hop(self, packs: Lookup, keep: Callable[[DataFrame], DataFrame]) -> Lookup:
+        """New packs, which know just what ``packs`` wanted and got, and want the rest."""
+        return Lookup.of(
+            _pack(self._nearest(packs), "offered IS NULL", "offered"),
+            keep,
+            n_filled=F.sum(F.size("known")),
+            n_empty=F.sum(F.size("wanted")),
+        )
+
     def _beside_neighbours(self, packs: Lookup) -> DataFrame:
         """A row per pack that wants anything and neighbour, whose known values are ``stock``."""
         stocks = packs.narrowed(

@@ -15,18 +15,17 @@ from pricepanel.conventions import (
     RETAIL_INC_TAX,
 )
 from pricepanel.operators.fixed_effects import two_way_slopes
-from pricepanel.operators.imputation import Neighbourhood, is_gap, wholesale_cells
+from pricepanel.operators.imputation import Neighbourhood, wholesale_cells
 from pricepanel.operators.lookup import Lookup
 from pricepanel.operators.neighbours import nearest_cities
 from pricepanel.plans.taxes import TaxSchedule, usable_rates
 from pricepanel.runtime import checkpoint, run_together
 
 
-def market_prices(panel: DataFrame) -> DataFrame:
+def market_prices(panel: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per city, date and grade, with each market's lowest price in a column of its own."""
     lowest = [F.expr(f"min(if(market = '{m}', price, NULL)) AS {m}") for m in MARKET_CODES.values()]
-    dated = panel.where("price_date IS NOT NULL")
-    return dated.groupBy(*CELL).agg(*lowest, F.max(is_gap()).alias("has_gap"))
+    return panel.where("price_date IS NOT NULL").groupBy(*CELL).agg(*lowest, *aggregates)
 
 
 def pump_prices(panel: DataFrame) -> DataFrame:
@@ -40,9 +39,13 @@ def pump_prices(panel: DataFrame) -> DataFrame:
 
 def margins(panel: DataFrame, distances: DataFrame, rates: DataFrame) -> DataFrame:
     """Each pump price split into wholesale cost, imputed if need be, retail margin and taxes."""
-    fills = Neighbourhood(distances).fills(wholesale_cells(panel))
-    cells = market_prices(panel).join(fills.select(*CELL, "price_imputed"), list(CELL), "left")
-    return TaxSchedule(rates).attach(cells, expires=True).selectExpr(
+    imputed, schedule = run_together(
+        panel.sparkSession,
+        lambda: Neighbourhood(distances).impute(wholesale_cells(panel)),
+        lambda: TaxSchedule(rates),
+    )
+    cells = market_prices(imputed.attach(panel), F.min("price_imputed").alias("price_imputed"))
+    return schedule.attach(cells, expires=True).selectExpr(
         *CELL,
         "ifnull(wholesale, price_imputed) AS wholesale",
         "wholesale IS NULL AND price_imputed IS NOT NULL AS is_imputed",

@@ -25,15 +25,6 @@ def missing_wholesale(panel: DataFrame) -> DataFrame:
     )
 
 
-def unfilled_gaps(fills: DataFrame) -> DataFrame:
-    """Gaps that found no donor, by calendar year, city and grade."""
-    return (
-        fills.where("price_imputed IS NULL")
-        .groupBy(F.year("price_date").alias("yr"), *CITY, "grade")
-        .agg(F.count("*").alias("n_gaps"))
-    )
-
-
 def still_missing(combined: DataFrame) -> DataFrame:
     """Rows of any market that have neither an observed nor an imputed price."""
     return (

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pricepanel.conventions import CELL
-from pricepanel.operators.imputation import Neighbourhood, is_gap, wholesale_cells
-from pricepanel.operators.lookup import Lookup
+from pricepanel.operators.imputation import ImputedPrices, Neighbourhood, wholesale_cells
 from pricepanel.plans import audits
 from pricepanel.plans.outputs import Outputs
 from pricepanel.plans.taxes import TaxSchedule, reporting_conflicts
@@ -18,26 +16,9 @@ COLUMNS = (
 )
 
 
-def imputed_prices(panel: DataFrame, neighbourhood: Neighbourhood) -> Lookup:
-    """The ``price_imputed`` of every cell with a gap; null where it has no donor."""
-    return Lookup.of(neighbourhood.fills(wholesale_cells(panel)).select(*CELL, "price_imputed"))
-
-
-def attach_imputed(panel: DataFrame, imputed: Lookup) -> DataFrame:
-    """Add ``price_imputed`` to every panel row; ``price`` is never overwritten.
-
-    If the join takes a shuffle, only the gaps go through it. The other rows, most of the panel,
-    stay where they are.
-    """
-    if imputed.fits_broadcast:
-        return imputed.join(panel, CELL, where=is_gap())
-    gaps = imputed.join(panel.where(is_gap()), CELL)
-    return gaps.unionByName(panel.where(~is_gap()), allowMissingColumns=True)
-
-
-def combine(panel: DataFrame, imputed: Lookup, schedule: TaxSchedule) -> DataFrame:
+def combine(panel: DataFrame, imputed: ImputedPrices, schedule: TaxSchedule) -> DataFrame:
     """One combined row per panel row. Prices after the schedule's last date get no tax."""
-    return schedule.attach(attach_imputed(panel, imputed), expires=True).select(*COLUMNS)
+    return schedule.attach(imputed.attach(panel), expires=True).select(*COLUMNS)
 
 
 def run_merge_job(
@@ -46,7 +27,7 @@ def run_merge_job(
     """Return the combined panel, after reporting on conflicting rates and missing prices."""
     imputed, schedule, *_ = run_together(
         outputs.spark,
-        lambda: imputed_prices(panel, Neighbourhood(distances)),
+        lambda: Neighbourhood(distances).impute(wholesale_cells(panel)),
         lambda: TaxSchedule(rates),
         reporting_conflicts(rates, outputs),
         outputs.reporting("missing_by_year", audits.missing_wholesale, panel),
@@ -54,7 +35,7 @@ def run_merge_job(
     combined = combine(panel, imputed, schedule)
     run_together(
         outputs.spark,
-        outputs.reporting("no_donor", audits.unfilled_gaps, imputed.table),
+        outputs.reporting("no_donor", imputed.unfilled),
         outputs.reporting("residual_missing", audits.still_missing, combined),
     )
     return combined

@@ -38,7 +38,7 @@ def combined_from_csv(spark: SparkSession, folder: str, output: str | None = Non
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
     """The western cities' price lines with their taxes, gaps bridged by imputed prices."""
     panel, rates = load_all(spark, folder, "panel_prices", "tax_rates")
-    imputed = combined.imputed_prices(panel, _neighbourhood(spark, folder))
+    imputed = _neighbourhood(spark, folder).impute(wholesale_cells(panel))
     return charts.city_lines(combined.combine(panel, imputed, TaxSchedule(rates)))
 
 
@@ -70,14 +70,14 @@ def missing_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def no_donor_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The number of missing wholesale prices that none of the 10 nearest cities can fill."""
-    return audits.unfilled_gaps(_neighbourhood(spark, folder).fills(_cells(spark, folder)))
+    return _neighbourhood(spark, folder).impute(_cells(spark, folder)).unfilled()
 
 
 def residual_missing(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows, of any market, that are left with neither kind of price."""
     panel = load(spark, folder, "panel_prices")
-    imputed = combined.imputed_prices(panel, _neighbourhood(spark, folder))
-    return audits.still_missing(combined.attach_imputed(panel, imputed))
+    imputed = _neighbourhood(spark, folder).impute(wholesale_cells(panel))
+    return audits.still_missing(imputed.attach(panel))
 
 
 def _neighbourhood(spark: SparkSession, folder: str) -> Neighbourhood:

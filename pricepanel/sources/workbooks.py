@@ -6,6 +6,9 @@ import io
 import posixpath
 import struct
 import zlib
+from collections import defaultdict
+from functools import cache
+from string import digits
 from xml.etree.ElementTree import Element, ParseError, fromstring
 from zipfile import BadZipFile, ZipFile
 
@@ -75,11 +78,11 @@ def first_sheet(payload: bytes) -> Grid | None:
             cells = _filled_cells(*_sheet_and_strings(archive))
     except _DAMAGE:
         return None
-    rows = range(1, max((row for row, _ in cells), default=0) + 1)
-    columns = range(1, max((column for _, column in cells), default=0) + 1)
+    rows = range(1, max(cells, default=0) + 1)
+    columns = range(1, max(map(max, cells.values()), default=0) + 1)
     if len(rows) > _MAX_ROWS or len(columns) > _MAX_COLUMNS:
         return None
-    return [[cells.get((row, column)) for column in columns] for row in rows]
+    return [list(map(cells[row].get, columns)) for row in rows]
 
 
 def _sheet_and_strings(archive: ZipFile) -> tuple[Element, list[str]]:
@@ -100,23 +103,24 @@ def _sheet_and_strings(archive: ZipFile) -> tuple[Element, list[str]]:
     return member(links[link_id]["Target"]), strings
 
 
-def _filled_cells(sheet: Element, strings: list[str]) -> dict[tuple[int, int], str]:
+def _filled_cells(sheet: Element, strings: list[str]) -> defaultdict[int, dict[int, str]]:
+    """The texts that aren't blank or errors, by row and column."""
     namespace = sheet.tag.removesuffix("worksheet")
     row_tag, cell_tag, value_tag, inline_tag = (namespace + t for t in ("row", "c", "v", "is"))
-    cells = {}
+    cells, column_number = defaultdict(dict), cache(_column_number)
     row_number = 0
     for row in sheet.iter(row_tag):
         row_number = int(row.get("r", row_number + 1))
         column = 0
         for cell in row.iter(cell_tag):
-            column = _column_number(cell.get("r", "")) or column + 1
+            column = column_number(cell.get("r", "").rstrip(digits)) or column + 1
             kind, text = cell.get("t"), cell.findtext(value_tag, "")
             if kind == "s" and text:
                 text = strings[int(text)]
             elif kind == "inlineStr":
                 text = "".join(map(_joined_runs, cell.iter(inline_tag)))
             if kind != "e" and (text := text.strip()):
-                cells[row_number, column] = text
+                cells[row_number][column] = text
     return cells
 
 
@@ -125,9 +129,9 @@ def _joined_runs(item: Element) -> str:
     return "".join(part.text or "" for part in item.findall("{*}t") + item.findall("{*}r/{*}t"))
 
 
-def _column_number(address: str) -> int:
-    """1 for ``A7`` and 28 for ``AB7``; 0 for a cell that gives no address."""
+def _column_number(letters: str) -> int:
+    """1 for ``A`` and 28 for ``AB``; 0 for a cell that gives no address."""
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number

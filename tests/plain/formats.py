@@ -86,6 +86,7 @@ class _Events(HTMLParser):
             self.events.append((None, data))
 
 
+@cache
 def html_grid(page):
     events = _Events(page).events
     tags = [tag for tag, _ in events] + ["table", "/table"]
@@ -114,6 +115,7 @@ def html_paragraphs(page):
     return [text.strip() for text in found]
 
 
+@cache
 def csv_grid(text):
     field = r'"(?:[^"]|"")*"|[^,\r\n]*'
     rows = []
@@ -124,6 +126,7 @@ def csv_grid(text):
     return _padded(rows, None)
 
 
+@cache
 def xlsx_grid(payload):
     try:
         archive = zipfile.ZipFile(io.BytesIO(payload))

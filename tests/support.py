@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results regardless of row order and rounding noise."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -27,9 +28,9 @@ def partition_sizes(rows):
 
 
 def database(folder):
-    """A DuckDB connection with a view for each table in ``folder``."""
+    """A DuckDB connection with a view for each input table in ``folder``."""
     connection = duckdb.connect(config={"threads": 2})
-    for path in Path(folder).glob("*.parquet"):
+    for path in (Path(folder, f"{name}.parquet") for name in SCHEMAS):
         files = path / "*.parquet" if path.is_dir() else path
         connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
@@ -46,11 +47,17 @@ def tuples(table):
 
 
 def assert_same_rows(actual, expected):
-    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
-    for got, wanted in zip(actual, expected):
-        same = got == wanted or (len(got) == len(wanted) and all(map(_close, got, wanted)))
-        assert same, f"{got} != {wanted} ({len(actual)} rows, expected {len(expected)})"
-    assert len(actual) == len(expected)
+    """Both hold the same rows equally often. Those without an exact twin must be all but equal."""
+    actual, expected = (Counter(map(_hashable, rows)) for rows in (actual, expected))
+    surplus = sorted((actual - expected).elements(), key=_order)
+    lacking = sorted((expected - actual).elements(), key=_order)
+    assert len(surplus) == len(lacking), f"surplus {surplus[:3]}, lacking {lacking[:3]}"
+    for got, wanted in zip(surplus, lacking):
+        assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
+
+
+def _hashable(row):
+    return tuple([_hashable(value) if isinstance(value, list) else value for value in row])
 
 
 def _order(row):
