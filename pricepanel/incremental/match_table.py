@@ -31,33 +31,31 @@ class MatchTable:
         A new label is compared with all places. A known one is compared only with the new
         places, and only with those that can reach the score it already has.
         """
+        is_first = not self.matches.exists()
         known = self.places.read()
         added = checkpoint(places.select(*CITY).subtract(known))
-        stored = self.matches.read().select(
-            "city", F.struct(*CITY, "jw", "outcome").alias("stored")
-        )
-        labels = prices.select("city").distinct().join(stored, "city", "full")
         rivals = known.union(added).withColumn("is_known", F.lit(False))
-        if self.matches.exists():
+        if not is_first:
             rivals = rivals.union(added.withColumn("is_known", F.lit(True)))
-        found = best_matches(
-            labels.withColumn("is_known", F.col("stored").isNotNull()),
-            rivals,
-            within=["is_known"],
-            at_least=F.col("stored.jw"),
-        )
-
-        def standing(prefix: str):
-            score = F.ifnull(-comparable(f"{prefix}jw"), F.lit(1.0)).alias("score")
-            return F.struct(score, f"{prefix}city_name", f"{prefix}state")
 
-        arrival = "new" if self.matches.exists() else "kept"
-        changed = found.where(~F.col("is_known") | (standing("") < standing("stored."))).select(
-            "city",
-            *CITY,
-            "jw",
-            F.when(F.col("is_known"), "rematched").otherwise(arrival).alias("outcome"),
+        stored = self.matches.read().select("city", _standing().alias("stored"))
+        labels = (
+            prices.select("city")
+            .distinct()
+            .join(stored, "city", "full")
+            .withColumn("is_known", F.col("stored").isNotNull())
+        )
+        outcome = F.when(F.col("is_known"), "rematched").otherwise("kept" if is_first else "new")
+        changed = (
+            best_matches(labels, rivals, within=["is_known"], at_least=-F.col("stored.order"))
+            .where(~F.col("is_known") | (_standing() < F.col("stored")))
+            .select("city", *CITY, "jw", outcome.alias("outcome"))
         )
         # Places are entered last: after a stop they count as new again, and are not missed.
         self.matches.upsert(changed, ["city"])
         self.places.append(added)
+
+
+def _standing() -> Column:
+    """A match as a value that sorts better ones first, and having no place last."""
+    return F.struct(F.ifnull(-comparable("jw"), F.lit(1.0)).alias("order"), *CITY)

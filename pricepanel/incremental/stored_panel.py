@@ -10,7 +10,7 @@ from pricepanel.operators.imputation import ImputedPrices, Neighbourhood, wholes
 from pricepanel.operators.lookup import Lookup
 from pricepanel.operators.timeseries import date_span
 from pricepanel.plans.combined import combine
-from pricepanel.plans.outputs import STAGE_SCHEMAS
+from pricepanel.plans.outputs import COMBINED_SCHEMA
 from pricepanel.plans.taxes import TaxSchedule
 from pricepanel.sources.tables import Table
 
@@ -25,7 +25,7 @@ class StoredPanel:
     """
 
     def __init__(self, spark: SparkSession, path: str, distances: DataFrame, rates: DataFrame):
-        self.table = Table(spark, path, f"{STAGE_SCHEMAS['combined']}, outcome string", "yr")
+        self.table = Table(spark, path, f"{COMBINED_SCHEMA}, outcome string", "yr")
         self._neighbourhood, self._schedule = Neighbourhood(distances), TaxSchedule(rates)
 
     def add(self, panel: DataFrame, load_id: str) -> None:

@@ -71,15 +71,20 @@ def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
     by_draw = np.argsort(draws)
     nodes = ends.dictionary.take(by_draw)
     pairs = np.argsort(by_draw)[ends.indices].reshape(2, -1)
+    centre = merge_stars(np.arange(len(nodes)), pairs)
+    return pa.record_batch([nodes, nodes.take(centre)], ["node", "centre"])
+
 
-    centre = np.arange(len(nodes))
+def merge_stars(centre: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Each node's least connected node, given that so far and two rows of newly linked nodes."""
+    centre = centre.copy()
     while pairs.size:
+        pairs = centre[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
         np.minimum.at(centre, pairs.max(0), pairs.min(0))
         while (centre[centre] != centre).any():
             centre = centre[centre]
-        pairs = centre[pairs]
-        pairs = pairs[:, pairs[0] != pairs[1]]
-    return pa.record_batch([nodes, nodes.take(centre)], ["node", "centre"])
+    return centre
 
 
 def nearest_sources(roads: DataFrame, sources: DataFrame) -> DataFrame:

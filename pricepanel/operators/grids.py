@@ -39,42 +39,60 @@ def page_prices(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     columns and columns without a valid date all go. A cell without a number stays, as a null
     price. With ``keep_empty``, a page that gives nothing keeps one row, with a null ``city``.
     """
-    carried = _carried(pages)
+    unfold = F.inline_outer if keep_empty else F.inline
+    is_city = f"NOT contains(row.label, '{DATE_MARK}') AND row.label != '{NATIONAL_LABEL}'"
+    # A banner's cells only repeat its label.
+    has_cells = "exists(_columns, c -> row.cells[c.at] != row.label)"
+    return (
+        pages.transform(_with_first_rows)
+        .transform(_with_dated_columns)
+        .select("*", unfold(F.expr(f"filter(_rows, row -> {is_city} AND {has_cells})")))
+        .select("*", unfold(F.when(F.col("label").isNotNull(), F.col("_columns"))))
+        .where("label IS NULL OR cells[at] != label")
+        .select(
+            *_carried(pages),
+            F.col("day").alias("price_date"),
+            F.col("label").alias("city"),
+            first_number(F.expr("cells[at]")).alias("price"),
+        )
+    )
+
+
+def _with_first_rows(pages: DataFrame) -> DataFrame:
+    """Add ``_rows``: ``label``, ``line`` and ``cells`` of each label's first row, noise aside."""
 
     def is_wanted(row: Column) -> Column:
         label = F.get(row, 0)
         return (label != "") & ~contains_any(label, PAGE_NOISE)
 
-    def column_date(text: Column, at: Column) -> Column:
-        date = date_from_parts(F.col("_year"), text)
-        return F.when((at > 0) & ~F.array_contains("_averages", at), date)
-
     # Sorted by label and position, a label's first row is the one that follows another label.
-    by_label = "sort_array(transform(_rows, (row, at) -> struct(row[0] label, at at, row cells)))"
-    firsts = "filter(_rows, (row, at) -> NOT row.label <=> get(_rows, at - 1).label)"
+    by_label = "sort_array(transform(_rows, (cells, line) -> struct(cells[0] label, line, cells)))"
+    firsts = "filter(_rows, (row, nth) -> NOT row.label <=> get(_rows, nth - 1).label)"
+    return (
+        pages.withColumn("_rows", F.filter(_rows_after(TITLE_ROWS), is_wanted))
+        .withColumn("_rows", F.expr(by_label))
+        .withColumn("_rows", F.expr(firsts))
+    )
+
+
+def _with_dated_columns(pages: DataFrame) -> DataFrame:
+    """Add ``_columns``: position ``at`` and ``day`` of the columns that hold one date's prices."""
+
+    def dated(at: Column) -> Column:
+        day = date_from_parts(F.col("_year"), F.get("_header", at))
+        return F.struct(at.alias("at"), day.alias("day"))
+
     header = f"""array_min(transform(
         filter(_rows, row -> contains(row.label, '{DATE_MARK}')),
-        row -> struct(row.at AS at, row.cells AS cells))).cells"""
+        row -> struct(row.line AS line, row.cells AS cells))).cells"""
     averages = f"""flatten(transform(
         filter(_rows.cells, cells -> array_contains(cells, '{AVERAGE_MARK}')),
-        cells -> transform(cells, (cell, at) -> if(cell = '{AVERAGE_MARK}', at, 0))))"""
-    dated_cells = f"""flatten(transform(
-        filter(_rows, row -> NOT contains(row.label, '{DATE_MARK}')
-                             AND row.label != '{NATIONAL_LABEL}'),
-        row -> filter(
-            zip_with(_dates, row.cells, (day, cell) -> struct(day day, row.label city, cell cell)),
-            entry -> entry.day IS NOT NULL AND entry.cell != entry.city)))"""
+        cells -> transform(cells, (cell, at) -> if(cell = '{AVERAGE_MARK}', at, NULL))))"""
+    others = F.expr(f"array_except(transform(_header, (cell, at) -> at), array(0) || {averages})")
     return (
-        pages.select(*carried, F.filter(_rows_after(TITLE_ROWS), is_wanted).alias("_rows"))
-        .selectExpr(*carried, f"{by_label} AS _rows")
-        .selectExpr(*carried, f"{firsts} AS _rows")
-        .selectExpr("*", f"{header} AS _header", f"array_distinct({averages}) AS _averages")
+        pages.withColumn("_header", F.expr(header))
         .withColumn("_year", first_number(F.get("_header", 0)))
-        .withColumn("_dates", F.transform("_header", column_date))
-        .selectExpr(*carried, f"{'inline_outer' if keep_empty else 'inline'}({dated_cells})")
-        .select(
-            *carried, F.col("day").alias("price_date"), "city", first_number("cell").alias("price")
-        )
+        .withColumn("_columns", F.filter(F.transform(others, dated), lambda c: c.day.isNotNull()))
     )
 
 

@@ -13,13 +13,15 @@ Busy keys are cut into tiles, and a tile hands back only each label's best few p
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.similarity import SCORE_PLACES, comparable
 from pricepanel.operators.blocking import Blocking, feasible_lengths
-from pricepanel.operators.tile_search import search_tiles
+from pricepanel.operators.graph import connected_components
+from pricepanel.operators.tile_search import link_tiles, search_tiles
 from pricepanel.operators.tiles import TILE_ROWS, cogroup_tiles
 from pricepanel.runtime import checkpoint, measured
 
@@ -51,49 +53,29 @@ def best_matches(
     texts, sizes = measured(
         checkpoint,
         _meet_on_text(labels, places, within, k, F.lit(at_least)),
-        n_labels=F.count_if(F.expr(f"label IS NOT NULL AND size(states) < {k}")),
+        n_open=F.count_if(F.expr(f"label IS NOT NULL AND size(states) < {k}")),
         n_places=F.expr("ifnull(sum(size(states)), 0)"),
         lengths=F.expr("collect_set(if(size(states) > 0, length(city), NULL))"),
     )
     places = texts.selectExpr(*within, "city AS city_name", "explode(states) AS state")
+    search = _Search(places, sizes["n_places"], within, k, tile_rows)
     equal_names = f"transform(states, state -> {_match('city', '1D')}) AS best"
     progress = texts.where("label IS NOT NULL").selectExpr(*within, "city", "label", equal_names)
-    floor = F.expr(f"greatest(label._at_least, -get(best, {k - 1}).order, 0)")
 
-    def improve(
-        progress: DataFrame, is_open: Column, n_open: int, probe: Column, index: Column
-    ) -> DataFrame:
-        """``progress``, with what the open labels find under the given keys merged into it."""
-        probes = progress.where(is_open).select(*within, "city", floor.alias("floor"))
-        tiles = cogroup_tiles(
-            probes.withColumn("key", F.explode(probe)),
-            places.withColumn("key", F.explode(index)),
-            [*within, "key"],
-            tile_rows,
-            most_rows=max(n_open, sizes["n_places"]),
-        )
-        finds = search_tiles(tiles, "city", "city_name", k).selectExpr(
-            *within, "city", f"array({_match('city_name', 'jw')}) AS best"
-        )
-        merged = f"slice(sort_array(array_distinct(flatten(collect_list(best)))), 1, {k}) AS best"
-        return (
-            progress.unionByName(finds, allowMissingColumns=True)
-            .groupBy(*within, "city")
-            .agg(F.first("label", ignorenulls=True).alias("label"), F.expr(merged))
-        )
-
-    n_open = sizes["n_labels"] if sizes["n_places"] else 0
     blocking = Blocking(NEAR)
+    n_open = sizes["n_open"] if sizes["n_places"] else 0
     if n_open:
-        keys = blocking.probe_keys("city"), blocking.index_keys("city_name")
-        progress = improve(progress, F.size("best") < k, n_open, *keys)
+        probe, index = blocking.probe_keys("city"), blocking.index_keys("city_name")
+        progress = search.improve(progress, F.size("best") < k, n_open, probe, index)
+
     if n_open and exhaustive:
-        is_unproven = floor < blocking.proven_from("city")
+        is_unproven = search.floor() < blocking.proven_from("city")
         progress, left = measured(checkpoint, progress, n_open=F.count_if(is_unproven))
         if left["n_open"]:
             probe = feasible_lengths("city", "floor", sizes["lengths"])
             index = F.array(F.length("city_name"))
-            progress = improve(progress, is_unproven, left["n_open"], probe, index)
+            progress = search.improve(progress, is_unproven, left["n_open"], probe, index)
+
     return progress.selectExpr("label", "posexplode_outer(best)").selectExpr(
         *[f"label.`{column}`" for column in labels.columns],
         *("col.city_name", "col.state", "col.jw", "pos + 1 AS match_rank"),
@@ -101,21 +83,71 @@ def best_matches(
 
 
 def similar_names(names: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The pairs ``a <= b`` of a table's one column of names whose ``jw`` reaches ``threshold``.
+    """All pairs ``a <= b`` of a table's one column of names whose ``jw`` reaches ``threshold``."""
+    tiles = _self_tiles(names, threshold, tile_rows)
+    return search_tiles(tiles, "a", "b", k=None).where("a <= b").select("a", "b", "jw").distinct()
 
-    No pair is missed, but one that shares several keys comes once for each.
+
+def name_families(names: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The ``connected_components`` of the names that are similar to another.
+
+    The pairs of a family, whose number grows with the square of its size, are never written out.
     """
+    return connected_components(link_tiles(_self_tiles(names, threshold, tile_rows), "a", "b"))
+
+
+def _self_tiles(names: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     names, size = measured(checkpoint, names.toDF("b").dropna().distinct(), n_names=F.count("*"))
     probes = names.select(F.col("b").alias("a"), F.lit(float(threshold)).alias("floor"))
     blocking = Blocking(threshold)
-    tiles = cogroup_tiles(
+    return cogroup_tiles(
         probes.withColumn("key", F.explode(blocking.probe_keys("a"))),
         names.withColumn("key", F.explode(blocking.index_keys("b"))),
         ["key"],
         tile_rows,
         most_rows=size["n_names"],
     )
-    return search_tiles(tiles, "a", "b", k=None).where("a <= b").select("a", "b", "jw")
+
+
+@dataclass(frozen=True)
+class _Search:
+    """One join of labels with places. It takes and gives a row per label with its ``best`` yet."""
+
+    places: DataFrame
+    n_places: int
+    within: Sequence[str]
+    k: int
+    tile_rows: int
+
+    def floor(self) -> Column:
+        """The score that a place needs to get among a label's best."""
+        return F.expr(f"greatest(label._at_least, -get(best, {self.k - 1}).order, 0)")
+
+    def improve(
+        self, progress: DataFrame, is_open: Column, n_open: int, probe: Column, index: Column
+    ) -> DataFrame:
+        """Merge in what the open labels find where their ``probe`` keys meet ``index`` keys."""
+        identity = [*self.within, "city"]
+        probes = progress.where(is_open).select(*identity, self.floor().alias("floor"))
+        tiles = cogroup_tiles(
+            probes.withColumn("key", F.explode(probe)),
+            self.places.withColumn("key", F.explode(index)),
+            [*self.within, "key"],
+            self.tile_rows,
+            most_rows=max(n_open, self.n_places),
+        )
+        finds = search_tiles(tiles, "city", "city_name", self.k).selectExpr(
+            *identity, f"array({_match('city_name', 'jw')}) AS best"
+        )
+        ranked = F.expr("sort_array(array_distinct(flatten(collect_list(best))))")
+        return (
+            progress.unionByName(finds, allowMissingColumns=True)
+            .groupBy(*identity)
+            .agg(
+                F.first("label", ignorenulls=True).alias("label"),
+                F.slice(ranked, 1, self.k).alias("best"),
+            )
+        )
 
 
 def _meet_on_text(

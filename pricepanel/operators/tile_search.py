@@ -22,9 +22,11 @@ from pricepanel.functions.similarity import (
     Texts,
     pair_scores,
 )
+from pricepanel.operators.graph import merge_stars
 
 _BOUND_BANDS = (0.95, 0.9, 0.85, 0.8, 0.7, 0.6, 0.5, 0.0)
 _BOUND_ERROR = 1e-5
+_STRIDES = (257, 17, 1)
 _BOUNDS_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 20
 
@@ -52,6 +54,30 @@ def search_tiles(tiles: DataFrame, label: str, name: str, k: int | None) -> Data
     return tiles.mapInArrow(search, result.schema).select(*keys, "l.*", "r.*", "jw")
 
 
+def link_tiles(tiles: DataFrame, label: str, name: str) -> DataFrame:
+    """Links ``a``-``b`` that connect the same texts as all pairs of ``search_tiles`` would.
+
+    A tile gives fewer links than it has rows. It doesn't score pairs that are already connected,
+    and starts with a thin spread of pairs, which connects most of a large family.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, names = _Side(batch["lefts"], label), _Side(batch["rights"], name)
+            texts = pa.concat_arrays([labels.rows.field(label), names.rows.field(name)])
+            floors, centre = np.array(labels.rows.field("floor")), np.arange(len(texts))
+            for left, right, _ in _promising_pairs(labels, names, floors, None):
+                ends = np.stack([left, len(labels.rows) + right])
+                for stride in _STRIDES:
+                    due = np.flatnonzero(centre[ends[0]] != centre[ends[1]])[::stride]
+                    scores = pair_scores(labels, left[due], names, right[due]).round(SCORE_PLACES)
+                    centre = merge_stars(centre, ends[:, due[scores >= floors[left[due]]]])
+            yield pa.record_batch([texts, texts.take(centre)], ["a", "b"])
+
+    ordered = tiles.selectExpr("sort_array(lefts) AS lefts", "sort_array(rights) AS rights")
+    return ordered.mapInArrow(link, "a string, b string").where("a != b")
+
+
 class _Side(Texts):
     """One side of a batch of tiles, laid end to end, with what the bound needs of each text."""
 

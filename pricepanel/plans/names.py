@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pricepanel.conventions import CITY, STATE_FILES
 from pricepanel.functions.similarity import comparable
 from pricepanel.functions.text import title_case
-from pricepanel.operators.graph import connected_components
 from pricepanel.operators.lookup import Lookup
-from pricepanel.operators.matching import NEAR, best_matches, similar_names
+from pricepanel.operators.matching import NEAR, best_matches, name_families, similar_names
 from pricepanel.operators.ranking import first_per_group
 from pricepanel.runtime import checkpoint, run_together
 from pricepanel.sources.json_files import dictionary_entries, gazetteer_entries
@@ -120,7 +119,6 @@ def confusable_places(places: DataFrame, threshold: float = NEAR) -> DataFrame:
     places = checkpoint(places.select(*CITY).distinct())
     return (
         similar_names(places.select("city_name"), threshold)
-        .distinct()
         .join(places.toDF("a", "state_a"), "a")
         .join(places.toDF("b", "state_b"), "b")
         .where("a < b OR state_a < state_b")
@@ -131,9 +129,8 @@ def confusable_places(places: DataFrame, threshold: float = NEAR) -> DataFrame:
 def spelling_families(quotes: DataFrame, threshold: float = NEAR) -> DataFrame:
     """Labels joined by chains of similar spellings, each family led by its most quoted label."""
     labels = checkpoint(quotes.groupBy("city").agg(F.count_distinct("quote_id").alias("n_quotes")))
-    links = similar_names(labels.select("city"), threshold).where("a < b")
-    members = labels.join(connected_components(links).toDF("city", "family"), "city", "left")
-    members = members.withColumn("family", F.coalesce("family", "city"))
+    related = name_families(labels.select("city"), threshold).toDF("city", "family")
+    members = labels.join(related, "city", "left").withColumn("family", F.ifnull("family", "city"))
     families = members.groupBy("family").agg(
         F.min(F.struct(-F.col("n_quotes"), "city"))["city"].alias("leader"),
         F.count("*").alias("cluster_size"),

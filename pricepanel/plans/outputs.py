@@ -1,4 +1,4 @@
-"""The layout of an output folder: stage tables as CSV, snapshots and reports as Parquet."""
+"""The layout of an output folder: stage tables as CSV, everything else as Parquet."""
 
 from __future__ import annotations
 
@@ -22,12 +22,13 @@ STAGE_SCHEMAS = {
     "tax_csv": _REPORT_RATES,
     "tax_rates": SCHEMAS["tax_rates"],
     "distances": SCHEMAS["city_distances"],
-    "combined": (
-        "yr int, price_date date, city_name string, state string, state_name string, "
-        "market string, grade string, tax double, price double, price_imputed double"
-    ),
 }
 
+COMBINED_SCHEMA = (
+    "yr int, price_date date, city_name string, state string, state_name string, "
+    "market string, grade string, tax double, price double, price_imputed double"
+)
+
 
 @dataclass(frozen=True)
 class Outputs:
@@ -45,6 +46,10 @@ class Outputs:
         """A table that one job hands to the next, with its declared schema."""
         return Table(self.spark, f"{self.folder}/{name}", STAGE_SCHEMAS[name], csv=True)
 
+    def combined(self) -> Table:
+        """The final panel, a partition per year."""
+        return Table(self.spark, f"{self.folder}/combined", COMBINED_SCHEMA, "yr")
+
     def snapshot(self, name: str, partition: str | None = None) -> Table:
         """A lossless copy, kept so that cleaning can be redone without fetching again."""
         return Table(self.spark, f"{self.folder}/snapshots/{name}", partition=partition)

@@ -67,7 +67,7 @@ class Run:
             lambda: self._stage("distances", self._measure, ["route_responses"], [priced]),
         )
         self._stage("merge", self._merge, ["tax_reports"], [priced, taxed, measured])
-        return self.outputs.stage("combined").read()
+        return self.outputs.combined().read()
 
     def _price_stage(self) -> str:
         tables = ["price_pages", "price_workbooks", "gazetteer_files", "region_files"]
@@ -93,7 +93,7 @@ class Run:
     def _merge(self, reports: DataFrame) -> None:
         rates = taxes.newest_report_rates(self.outputs.stage("tax_csv").read(), reports)
         self.outputs.stage("tax_rates").replace(rates)
-        self.outputs.stage("combined").replace(combined.merge_stage_tables(self.outputs))
+        self.outputs.combined().replace(combined.merge_stage_tables(self.outputs))
 
     def _stage(
         self, name: str, job: Callable[..., None], tables: Sequence[str], after: Sequence[str] = ()

@@ -28,13 +28,6 @@ def stage_csv_roundtrip(spark: SparkSession, folder: str, output: str | None = N
     return handover.hand_over(stages, Outputs.at(spark, output))["prices"]
 
 
-def combined_from_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The merge job as a job of its own, which gets the three stage tables as CSV files."""
-    outputs = Outputs.at(spark, output)
-    stage_csv_roundtrip(spark, folder, outputs.folder)
-    return combined.merge_stage_tables(outputs)
-
-
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
     """The western cities' price lines with their taxes, gaps bridged by imputed prices."""
     panel, rates = load_all(spark, folder, "panel_prices", "tax_rates")

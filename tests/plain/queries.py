@@ -427,10 +427,6 @@ def raw_to_combined(db):
     )
 
 
-def combined_from_csv(db):
-    return db.sql(panel_sql.COMBINED_PANEL_SQL).fetchall()
-
-
 def _neighbours(db):
     rows = db.sql(f"FROM ({roads_sql.NEAREST_NEIGHBOURS_SQL}) ORDER BY neighbour_rank").fetchall()
     return _grouped((row[:2], row[2:4]) for row in rows)

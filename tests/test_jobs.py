@@ -28,7 +28,8 @@ def finished(spark, awkward_folder, tmp_path_factory):
 
 
 def versions(outputs):
-    return {name: outputs.stage(name).folders() for name in STAGE_SCHEMAS}
+    stages = {name: outputs.stage(name).folders() for name in STAGE_SCHEMAS}
+    return stages | {"combined": outputs.combined().folders()}
 
 
 def rewritten(outputs, before):
@@ -39,7 +40,7 @@ def test_a_run_writes_the_stage_tables(finished, awkward_folder):
     rates = finished.stage("tax_html").read().union(finished.stage("tax_csv").read())
     check("weekly_price_job", finished.stage("prices").read().toArrow(), awkward_folder)
     check("tax_schedule_job", rates.toArrow(), awkward_folder)
-    check("raw_to_combined", finished.stage("combined").read().toArrow(), awkward_folder)
+    check("raw_to_combined", finished.combined().read().toArrow(), awkward_folder)
 
 
 def test_a_run_keeps_the_raw_payloads(finished, awkward_folder):
@@ -106,7 +107,7 @@ def test_the_merge_and_distance_jobs_take_plain_csv(spark, awkward_folder, tmp_p
     cli.main(["merge", prices, distances, rates, "--output", outputs.folder])
     cli.main(["distances", prices, "--inputs", awkward_folder, "--output", outputs.folder])
     written = {
-        "combined_panel": outputs.stage("combined"),
+        "combined_panel": outputs.combined(),
         "distance_job": outputs.stage("distances"),
         "missing_by_year": outputs.report("missing_by_year"),
         "no_donor_audit": outputs.report("no_donor"),
@@ -150,7 +151,7 @@ def test_from_loose_files_and_downloads_to_the_panel(spark, tmp_path):
         cli.main(["fetch-routes", inputs, f"--log={tmp_path}/roads", "--cleaned", output, "--land"])
     cli.main(["build", inputs, "--output", output])
 
-    combined = Outputs(spark, output).stage("combined").read()
+    combined = Outputs(spark, output).combined().read()
     assert_same_rows(
         rows_of(combined.select("price_date", "city_name", "tax", "price", "price_imputed")),
         [

@@ -1,13 +1,14 @@
 """The name joins against scoring every pair, on names made up to lie close to the thresholds."""
 
 import random
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 import pytest
 
 from pricepanel.operators.blocking import Blocking
-from pricepanel.operators.matching import best_matches, similar_names
+from pricepanel.operators.matching import best_matches, name_families, similar_names
 from tests.plain.formats import jaro_winkler, ranked_places
+from tests.plain.queries import groups_of
 from tests.support import assert_same_rows, frame, rows_of
 
 pytestmark = pytest.mark.together
@@ -56,7 +57,18 @@ def test_no_similar_pair_is_missed(spark, threshold):
     scored = [(a, b, jaro_winkler(a, b)) for a, b in combinations_with_replacement(names, 2)]
     expected = [pair for pair in scored if round(pair[2], 9) >= threshold]
     assert any(a[:2] != b[:2] for a, b, _ in expected)
-    assert_same_rows(rows_of(found.distinct()), expected)
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_families_are_those_of_linking_every_similar_pair(spark):
+    names = families(7, n_stems=25, n_each=10) + [f"KESSAVANE WARD {at}" for at in range(200)]
+    table = frame(spark, "name string", zip(names))
+    found = dict(rows_of(name_families(table, 0.95, tile_rows=30)))
+    links = [(a, b) for a, b in combinations(names, 2) if round(jaro_winkler(a, b), 9) >= 0.95]
+    expected = groups_of({name for link in links for name in link}, links)
+    assert found.keys() == expected.keys()
+    assert all(found[name] in family for name, family in expected.items())
+    assert all(found[a] == found[b] for a, b in links)
 
 
 def meetings(spark, names):
