@@ -37,6 +37,7 @@ _LOOSE_FILES = {
 _PATHS = {
     "inputs": "folder of input tables",
     "output": "folder for the results",
+    "table": "folder of a stored table",
     "log": "folder for the log of attempts",
     "prices": "CSV file or folder with the price panel",
     "distances": "CSV file or folder with the road distances",
@@ -116,6 +117,11 @@ def _query(args: argparse.Namespace) -> None:
     Table(spark, f"{args.output}/{args.name}").replace(rows).show()
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files of a table that is appended to, while its writer is stopped."""
+    Table.open(build_session(), args.table).compact()
+
+
 def _list(args: argparse.Namespace) -> None:
     """Name the ready-made queries."""
     summaries = {name: query.__doc__.splitlines()[0] for name, query in queries.by_name().items()}
@@ -177,5 +183,6 @@ def _parser() -> argparse.ArgumentParser:
     routes.add_argument("--cleaned", help="output folder of a run, to take the cities from")
     query = add("query", _query, ["inputs", "output"])
     query.add_argument("name", choices=queries.by_name(), metavar="NAME")
+    add("compact", _compact, ["table"])
     add("list", _list, [])
     return parser

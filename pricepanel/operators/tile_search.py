@@ -24,9 +24,15 @@ from pricepanel.functions.similarity import (
 )
 from pricepanel.operators.graph import merge_stars
 
-_BOUND_BANDS = (0.95, 0.9, 0.85, 0.8, 0.7, 0.6, 0.5, 0.0)
-_BOUND_ERROR = 1e-5
+# A label's pairs are scored in turns, by how far their bound falls short of its highest.
+_SHORTFALLS = (0.0, 0.01, 0.03, 0.06, 0.12, 0.25, np.inf)
+
+# When only connections matter, each turn scores one in this many of the open pairs.
 _STRIDES = (257, 17, 1)
+
+# Bounds are computed in single precision.
+_BOUND_ERROR = 1e-5
+
 _BOUNDS_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 20
 
@@ -147,10 +153,14 @@ def _best_pairs(
     bounds: np.ndarray,
     k: int | None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Left index, right index and score of the pairs to keep. Raises ``floors`` on the way."""
+    firsts = np.flatnonzero(np.diff(left, prepend=-1))
+    highest = np.repeat(np.maximum.reduceat(bounds, firsts), np.diff(firsts, append=len(left)))
+    shortfalls = highest - bounds
     scores = np.zeros(len(left))
     waiting, kept = np.arange(len(left)), np.arange(0)
-    for band in _BOUND_BANDS if k else _BOUND_BANDS[-1:]:
-        is_due = bounds[waiting] >= band
+    for shortfall in _SHORTFALLS if k else _SHORTFALLS[-1:]:
+        is_due = shortfalls[waiting] <= shortfall
         due, waiting = waiting[is_due], waiting[~is_due]
         scores[due] = pair_scores(labels, left[due], names, right[due])
         kept = np.concatenate([kept, due[scores[due].round(SCORE_PLACES) >= floors[left[due]]]])

@@ -114,7 +114,7 @@ def stream_neighbour_impute(
 
 
 def _home(spark: SparkSession, output: str | None, name: str) -> str:
-    return f"{Outputs.at(spark, output).folder}/{name}"
+    return f"{Outputs.at(spark, output).folder}/state/{name}"
 
 
 def _split(rows: DataFrame, arrival: str, cutoff: str) -> tuple[DataFrame, DataFrame]:

@@ -48,6 +48,14 @@ class Table:
     partition: str | None = None
     csv: bool = False
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """The finished table at ``path``, as it was last written."""
+        entry = cls(spark, path)._journal.latest().content
+        if not entry:
+            raise FileNotFoundError(f"no finished table at {path}")
+        return cls(spark, path, entry["schema"], entry["partition"], entry["csv"])
+
     def exists(self) -> bool:
         """Whether any write has been finished."""
         return self._journal.latest().number > 0
@@ -64,9 +72,7 @@ class Table:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those of some partitions; none before the first write."""
-        schema = self.schema or self._journal.latest().content.get("schema")
-        if schema is None:
-            raise FileNotFoundError(f"no finished table at {self.path}")
+        schema = self.schema or Table.open(self.spark, self.path).schema
         return self._read_folders(self.folders(partitions), schema)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
@@ -122,6 +128,12 @@ class Table:
         untouched = changed.join(self.read(partitions), keys, "left_anti")
         self.replace_partitions(untouched.unionByName(rows), partitions)
 
+    def compact(self) -> None:
+        """Rewrite as one folder each partition that appends have spread over several."""
+        parts = self._journal.latest().content.get("parts", {})
+        for part in [int(part) for part, folders in parts.items() if len(folders) > 1]:
+            self.replace_partitions(self.read([part]), [part])
+
     @cached_property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.path}/_journal")
@@ -148,8 +160,8 @@ class Table:
         for part, folder in written.items():
             parts.setdefault(part, []).append(folder)
         loads = earlier.get("loads", []) + ([load_id] if load_id else [])
-        entry = {"schema": schema, "partition": self.partition, "parts": parts, "loads": loads}
-        self._journal.add(number + 1, entry)
+        layout = {"schema": schema, "partition": self.partition, "csv": self.csv}
+        self._journal.add(number + 1, layout | {"parts": parts, "loads": loads})
         return self._read_folders([f"{self.path}/{folder}" for folder in written.values()], schema)
 
     def _save(self, rows: DataFrame, version: str) -> dict[str, str]:

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 def run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
     """Work off what has landed, or go on at the interval ``every`` until the query is stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/progress")
+    writer = writer.queryName(folder).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{folder}/progress")
     try:
         query.awaitTermination()
     finally:

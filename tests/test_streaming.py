@@ -1,5 +1,7 @@
 """Streams give the same result however rows are split into batches, stopped and replayed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ import pytest
 from pricepanel import queries
 from pricepanel.sources.catalog import load_stream
 from pricepanel.streaming.pages import ingest_pages
+from pricepanel.streaming.quotes import watch_coverage
 from tests import awkward
 from tests.expected import check
 from tests.support import database, rows_of
@@ -33,7 +36,8 @@ def landing(folder, name):
     awkward.write(folder, tables)
 
     def land(nth):
-        pq.write_table(awkward.arrow_table(name, rows[nth::3]), feed / f"{nth}.parquet")
+        pq.write_table(awkward.arrow_table(name, rows[nth::3]), feed / "_arriving")
+        (feed / "_arriving").rename(feed / f"{nth}.parquet")
 
     return land
 
@@ -50,7 +54,7 @@ def forget_last_batch(output):
 def test_nothing_is_lost_or_doubled(spark, tmp_path, name, stopped_before_commit):
     source, table = STREAMS[name]
     inputs, output = f"{tmp_path}/inputs", f"{tmp_path}/output"
-    table_path = f"{output}/{name.removeprefix('stream_')}/{table}"
+    table_path = f"{output}/state/{name.removeprefix('stream_')}/{table}"
     land = landing(Path(inputs), source)
 
     land(0)
@@ -66,6 +70,25 @@ def test_nothing_is_lost_or_doubled(spark, tmp_path, name, stopped_before_commit
     check(name, queries.run(name, spark, inputs, output).toArrow(), inputs)
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+    inputs, output = f"{tmp_path}/inputs", f"{tmp_path}/output"
+    land = landing(Path(inputs), "raw_prices")
+    with ThreadPoolExecutor(1) as pool:
+        feed = load_stream(spark, inputs, "raw_prices")
+        job = pool.submit(watch_coverage, feed, output, months=1, every="200 milliseconds")
+        while not (running := [query for query in spark.streams.active if query.name == output]):
+            assert not job.done()
+            time.sleep(0.1)
+        try:
+            for nth in range(3):
+                land(nth)
+                while not (Path(output, "progress", "commits", str(nth)).exists() or job.done()):
+                    time.sleep(0.1)
+        finally:
+            running[0].stop()
+    check("stream_weekly_coverage", job.result().toArrow(), inputs)
+
+
 def test_every_page_is_either_cleaned_or_set_aside_once(spark, tmp_path):
     inputs, output = f"{tmp_path}/inputs", f"{tmp_path}/output"
     land = landing(Path(inputs), "price_pages")
