@@ -17,7 +17,7 @@ from pricepanel.plans.runs import Run
 from pricepanel.session import build_session
 from pricepanel.sources.catalog import load, load_all
 from pricepanel.sources.csv_tables import read_csv
-from pricepanel.sources.download import Downloader, WithAccessKey, http_get
+from pricepanel.sources.download import Downloader, Transport, WithAccessKey, http_get
 from pricepanel.sources.tables import Table
 
 _YEAR_RANGES = {
@@ -34,6 +34,13 @@ _LOOSE_FILES = {
     "regions": "the JSON dictionaries of states and tax headings",
 }
 
+_DOWNLOAD_SETTINGS = {
+    "tries": "attempts per link",
+    "pause": "seconds before the second attempt, doubled for each further one",
+    "connections": "requests at a time",
+    "wave_links": "links between two writes to the log",
+}
+
 _PATHS = {
     "inputs": "folder of input tables",
     "output": "folder for the results",
@@ -86,7 +93,7 @@ def _land(args: argparse.Namespace) -> None:
 def _fetch_pages(args: argparse.Namespace) -> None:
     """Download the price and tax reports that haven't been had yet."""
     landed = load_all(build_session(), args.inputs, "price_pages", "price_workbooks")
-    downloader = Downloader(http_get, args.tries, args.pause, args.connections)
+    downloader = _downloader(http_get, args)
     log = downloads.download_reports(
         *landed, args.log, downloader, _years(args), args.url, args.area
     )
@@ -104,7 +111,7 @@ def _fetch_routes(args: argparse.Namespace) -> None:
     else:
         panel = load(spark, args.inputs, "panel_prices")
     transport = WithAccessKey(os.environ[args.key_variable]) if args.key_variable else http_get
-    downloader = Downloader(transport, args.tries, args.pause, args.connections)
+    downloader = _downloader(transport, args)
     log = downloads.download_routes(panel, responses, args.log, downloader, args.url)
     if args.land:
         intake.land(log, args.inputs, "route_responses")
@@ -136,23 +143,30 @@ def _years(args: argparse.Namespace) -> Years:
     return Years(**{kind: tuple(span) for kind in _YEAR_RANGES if (span := getattr(args, kind))})
 
 
+def _downloader(transport: Transport, args: argparse.Namespace) -> Downloader:
+    return Downloader(transport, **{name: getattr(args, name) for name in _DOWNLOAD_SETTINGS})
+
+
 def _csv(spark: SparkSession, args: argparse.Namespace, stage: str) -> DataFrame:
     return read_csv(spark, getattr(args, stage), STAGE_SCHEMAS[stage])
 
 
+def _option(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
 def _parser() -> argparse.ArgumentParser:
     years = argparse.ArgumentParser(add_help=False)
     for kind, meaning in _YEAR_RANGES.items():
-        option = f"--{kind.replace('_', '-')}"
-        years.add_argument(option, nargs=2, type=int, metavar=("FIRST", "LAST"), help=meaning)
+        years.add_argument(_option(kind), nargs=2, type=int, metavar=("FROM", "TO"), help=meaning)
 
     resuming = argparse.ArgumentParser(add_help=False)
     resuming.add_argument("--afresh", action="store_true", help="redo finished stages too")
 
     fetching = argparse.ArgumentParser(add_help=False)
-    fetching.add_argument("--tries", type=int, default=Downloader.tries, help="attempts per link")
-    fetching.add_argument("--pause", type=float, default=Downloader.pause, help="seconds to wait")
-    fetching.add_argument("--connections", type=int, default=Downloader.connections, help="at once")
+    for name, meaning in _DOWNLOAD_SETTINGS.items():
+        default = getattr(Downloader, name)
+        fetching.add_argument(_option(name), type=type(default), default=default, help=meaning)
     fetching.add_argument("--land", action="store_true", help="add the log to the input tables")
 
     parser = argparse.ArgumentParser(prog="pricepanel", description=__doc__)
@@ -164,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, parents=parents)
         subparser.set_defaults(command=command)
         for path in paths:
-            subparser.add_argument(f"--{path.replace('_', '-')}", required=True, help=_PATHS[path])
+            subparser.add_argument(_option(path), required=True, help=_PATHS[path])
         return subparser
 
     add("clean", _clean, ["inputs", "output"], years, resuming)

@@ -24,7 +24,8 @@ def predict_wholesale(panel: DataFrame, held_out: Column) -> DataFrame:
     """Each wholesale cell's ``price``, whether it is ``held_out``, and its ``predicted`` price.
 
     Prices of held-out cells are never learned from. A city without wholesale prices takes its
-    grade's usual distances; a day without pump prices takes the nearest day's wholesale level.
+    grade's usual distances; a day without pump prices takes the last known wholesale level, or else
+    the first.
     """
     cells = checkpoint(market_prices(panel, F.max(is_gap()).alias("has_gap"))).withColumns(
         {"held_out": held_out, "known": F.when(~held_out, F.col("wholesale"))}

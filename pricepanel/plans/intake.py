@@ -34,7 +34,9 @@ def land(rows: DataFrame, inputs: str, name: str) -> None:
     stored = load(spark, inputs, name)
     row_id = stored.columns[0]
     missing = rows.join(stored.select(row_id), row_id, "left_anti")
-    missing.select(*stored.columns).write.mode("append").parquet(path)
+    # Even an empty append changes the table's files, and would make a run redo its stages.
+    if not missing.isEmpty():
+        missing.select(*stored.columns).write.mode("append").parquet(path)
 
 
 def land_files(

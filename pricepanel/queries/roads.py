@@ -12,6 +12,7 @@ from pricepanel.operators.neighbours import (
 )
 from pricepanel.plans import distances, network
 from pricepanel.plans.outputs import Outputs
+from pricepanel.runtime import spread
 from pricepanel.sources.catalog import load, load_all
 from pricepanel.sources.fetch_log import succeeded
 
@@ -19,7 +20,7 @@ from pricepanel.sources.fetch_log import succeeded
 def json_field_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The status and distance of every successful route response, with the unit it was given in."""
     responses = load(spark, folder, "route_responses").where(succeeded())
-    return distances.route_fields(responses.select("response_id", "body")).drop("body")
+    return distances.route_fields(spread(responses.select("response_id", "body"))).drop("body")
 
 
 def route_unit_audit(spark: SparkSession, folder: str) -> DataFrame:

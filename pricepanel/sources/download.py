@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -41,10 +42,11 @@ _TRANSIENT = frozenset((408, 429, *range(500, 600)))
 
 
 def http_get(link: str, timeout: float = 30.0) -> tuple[int | None, str | None]:
-    """One GET request. Characters that a URL may not hold, such as accents, are escaped."""
+    """One GET request. Accents and the like are escaped, and so is an ``&`` inside a name."""
+    url = quote(re.sub(r"&(?!\w+=)", "%26", link), safe="%/:?&=+,()'")
     try:
         try:
-            response = urlopen(quote(link, safe="%/:?&=+,()'"), timeout=timeout)
+            response = urlopen(url, timeout=timeout)
         except HTTPError as refusal:
             response = refusal
         with response:
@@ -87,7 +89,7 @@ class Downloader:
     tries: int = 3
     pause: float = 1.0
     connections: int = 8
-    wave_links: int = 100_000
+    wave_links: int = 20_000
 
     def download(self, requests: DataFrame, log_path: str) -> DataFrame:
         """Fetch every request that has no success in the log yet, and return the whole log.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.markup import ATTRIBUTES, HIDDEN, TAG_NAME, paragraphs
 from pricepanel.sources.payloads import Grid, pad_rows, parse_grids
 
-# A cell's end tag says nothing if the next cell starts right after it. Skipping it halves the work.
+# A cell's end tag says nothing if the next cell starts right after it, so it is passed over.
 _NEEDLESS_END = r"(?:/t[dh]><(?=t[dh][\s>]))?"
 _TAG = re.compile(rf"(?ais)<{_NEEDLESS_END}(?:{HIDDEN}|({TAG_NAME})({ATTRIBUTES})>?)")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*("[^"]*"|'[^']*'|\S*)""")

@@ -82,3 +82,4 @@ def test_http_errors_are_answers_and_network_errors_are_silence(monkeypatch):
     monkeypatch.setattr(download, "urlopen", urlopen)
     assert http_get("https://down.example") == (None, None)
     assert http_get("https://a.example/(%20)?c=Ô+d") == (503, "https://a.example/(%20)?c=%C3%94+d")
+    assert http_get("https://a.example/?b=c+&+d&e=f") == (503, "https://a.example/?b=c+%26+d&e=f")

@@ -1,4 +1,4 @@
-"""Column expressions, on hand-worked cases."""
+"""Column expressions, on hand-worked cases. The broken HTML and JSON are made up for the test."""
 
 from datetime import date
 

@@ -147,7 +147,8 @@ def test_from_loose_files_and_downloads_to_the_panel(spark, tmp_path):
         for _ in range(2):
             cli.main(["land", inputs, *folders])
             cli.main(["fetch-pages", inputs, f"--log={tmp_path}/pages", "--land"])
-        cli.main(["clean", inputs, "--output", output])
+            cli.main(["clean", inputs, "--output", output])
+        assert len(list(tmp_path.glob("output/prices/v*"))) == 1
         cli.main(["fetch-routes", inputs, f"--log={tmp_path}/roads", "--cleaned", output, "--land"])
     cli.main(["build", inputs, "--output", output])
 
