@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.runtime import checkpoint, in_slices, measured
-from pricepanel.sources.fetch_log import attempt_counts
+from pricepanel.sources.fetch_log import succeeded
 from pricepanel.sources.tables import Table
 
 # Takes a link and gives the status and body, or two Nones if there was no answer.
@@ -40,6 +40,9 @@ _LINKS_AT_ONCE = 256
 # Statuses that another attempt may cure: timeout, too many requests and server errors.
 _TRANSIENT = frozenset((408, 429, *range(500, 600)))
 
+# Statuses that say there is no such document.
+_GONE = (404, 410)
+
 
 def http_get(link: str, timeout: float = 30.0) -> tuple[int | None, str | None]:
     """One GET request. Accents and the like are escaped, and so is an ``&`` inside a name."""
@@ -92,7 +95,10 @@ class Downloader:
     wave_links: int = 20_000
 
     def download(self, requests: DataFrame, log_path: str) -> DataFrame:
-        """Fetch every request that has no success in the log yet, and return the whole log.
+        """Fetch every request that the log hasn't settled yet, and return the whole log.
+
+        A success settles a link, and so does the answer that it doesn't exist; to ask for those
+        again, start a new log. Any other failure gets new attempts in the next run.
 
         ``requests`` has one row per ``link``, with the ``last_attempt`` made before this log was
         kept, if any. Its other columns are copied to each attempt. A task that is lost repeats
@@ -100,13 +106,12 @@ class Downloader:
         """
         described = requests.drop("last_attempt").schema.toNullable().toDDL()
         log = Table(requests.sparkSession, log_path, f"{described}, {ATTEMPT_SCHEMA}")
-        logged = attempt_counts(log.read(), ["link"]).selectExpr(
-            "link", "last_attempt AS _logged", "answered"
-        )
+        is_settled = F.max(succeeded() | F.col("status").isin(*_GONE)).alias("_is_settled")
+        logged = log.read().groupBy("link").agg(F.max("attempt").alias("_logged"), is_settled)
         pending, counts = measured(
             checkpoint,
             requests.join(logged, "link", "left")
-            .where("answered IS NOT TRUE")
+            .where("_is_settled IS NOT TRUE")
             .withColumn("last_attempt", F.expr("greatest(last_attempt, _logged, 0)"))
             .select(*requests.columns),
             n_links=F.count("*"),

@@ -18,16 +18,17 @@ from tests.support import assert_same_rows, frame, rows_of
 REQUESTS = "link string, last_attempt int"
 
 
-def test_only_transient_failures_are_retried_and_successes_never_repeated(spark, tmp_path):
+def test_only_transient_failures_are_retried_and_settled_links_never_repeated(spark, tmp_path):
     answers = {"good": (200, "page"), "gone": (404, ""), "busy": (503, ""), "mute": (None, None)}
-    requests = frame(spark, REQUESTS, [("good", 4), ("gone", None), ("busy", None), ("mute", None)])
+    answers["barred"] = 403, ""
+    requests = frame(spark, REQUESTS, [(link, 4 if link == "good" else None) for link in answers])
     log = Downloader(answers.get, tries=2, pause=0).download(requests, str(tmp_path))
     attempts = [("good", 5, 200), ("gone", 1, 404), ("busy", 1, 503), ("busy", 2, 503)]
-    attempts += [("mute", 1, None), ("mute", 2, None)]
+    attempts += [("mute", 1, None), ("mute", 2, None), ("barred", 1, 403)]
     assert_same_rows(rows_of(log.select("link", "attempt", "status")), attempts)
 
     log = Downloader(lambda link: (200, "page")).download(requests, str(tmp_path))
-    attempts += [("gone", 2, 200), ("busy", 3, 200), ("mute", 3, 200)]
+    attempts += [("barred", 2, 200), ("busy", 3, 200), ("mute", 3, 200)]
     assert_same_rows(rows_of(log.select("link", "attempt", "status")), attempts)
 
 
