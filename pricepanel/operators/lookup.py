@@ -82,6 +82,14 @@ class Lookup:
         return joined.drop("_salt", *twins.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that holds payloads, or what was parsed from them.
+
+    Spark sizes such rows by their compressed files, which are many times smaller.
+    """
+    return rows.hint("merge")
+
+
 def _salt_busy_keys(
     rows: DataFrame, table: DataFrame, keys: list[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.conventions import CITY, WESTERN_STATES, WHOLESALE
-from pricepanel.functions.dates import week_start
 from pricepanel.operators.lookup import Lookup
 from pricepanel.runtime import checkpoint
 
@@ -92,25 +91,3 @@ def estimated_coverage(panel: DataFrame) -> DataFrame:
         .groupBy("state", "yr")
         .agg(F.sum("n_rows").alias("n_rows"), *estimates)
     )
-
-
-def daily_against_weekly(daily: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Each label's count and mean of daily prices in a week, beside its lowest weekly price."""
-    label = ["area", "grade", "market", "city"]
-    week = week_start("price_date").alias("week_start")
-    return (
-        daily.select(*label, week, F.col("price").alias("daily"), F.lit(True).alias("is_daily"))
-        .unionByName(
-            weekly.select(*label, week, F.col("price").alias("weekly")), allowMissingColumns=True
-        )
-        .where("market IS NOT NULL")
-        .groupBy(*label, "week_start")
-        .agg(
-            F.count("daily").alias("n_daily"),
-            F.avg("daily").alias("daily_mean"),
-            F.min("weekly").alias("weekly_price"),
-            F.max("is_daily").alias("has_days"),
-        )
-        .where("has_days")
-        .drop("has_days")
-    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.markup import has_table
+from pricepanel.operators.lookup import never_broadcast
 from pricepanel.operators.ranking import first_per_group
 from pricepanel.sources.fetch_log import attempt_counts, first_successes, succeeded
 
@@ -22,7 +23,7 @@ def page_payloads(manifest: DataFrame, pages: DataFrame) -> DataFrame:
     return (
         manifest.where("file_type = 'html'")
         .join(attempt_counts(log, ["locator"]), "locator", "left")
-        .join(first_successes(log, ["locator"], "fetch_id"), "locator", "left")
+        .join(never_broadcast(first_successes(log, ["locator"], "fetch_id")), "locator", "left")
         .selectExpr("locator", "ifnull(n_attempts, 0) AS n_attempts", "fetch_id", "body")
     )
 

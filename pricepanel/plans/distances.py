@@ -9,6 +9,7 @@ from pricepanel.conventions import PAIR, ROUTE_SERVICE
 from pricepanel.functions.json_text import json_field, json_object
 from pricepanel.functions.markup import paragraphs
 from pricepanel.functions.numbers import first_number
+from pricepanel.operators.lookup import never_broadcast
 from pricepanel.operators.neighbours import pairs_within
 from pricepanel.plans.outputs import Outputs
 from pricepanel.sources.fetch_log import attempt_counts, first_successes
@@ -61,7 +62,7 @@ def run_distance_job(panel: DataFrame, responses: DataFrame, outputs: Outputs) -
     distance is null if there is none or it gives no number.
     """
     chosen = first_successes(responses, PAIR, "response_id")
-    answered = pairs_within(panel, "area").join(chosen, list(PAIR), "left")
+    answered = pairs_within(panel, "area").join(never_broadcast(chosen), list(PAIR), "left")
     routes = route_fields(answered).select(*answered.columns, "road_distance")
     distances = outputs.snapshot("routes").replace(routes).select(*PAIR, "road_distance")
     outputs.stage("distances").replace(distances)

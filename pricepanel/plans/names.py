@@ -116,11 +116,11 @@ def candidate_places(prices: DataFrame, places: DataFrame, k: int = 3) -> DataFr
 
 def confusable_places(places: DataFrame, threshold: float = NEAR) -> DataFrame:
     """Each pair of different places whose names reach ``threshold``, namesakes included."""
-    places = checkpoint(places.select(*CITY).distinct())
+    as_a = Lookup.of(places.select(*CITY).distinct().toDF("a", "state_a"))
+    as_b = as_a.narrowed(lambda table: table.toDF("b", "state_b"))
+    similar = checkpoint(similar_names(as_a.table.select("a"), threshold))
     return (
-        similar_names(places.select("city_name"), threshold)
-        .join(places.toDF("a", "state_a"), "a")
-        .join(places.toDF("b", "state_b"), "b")
+        as_b.join(as_a.join(similar, ["a"]), ["b"])
         .where("a < b OR state_a < state_b")
         .selectExpr("a AS city_name_a", "state_a", "b AS city_name_b", "state_b", "jw")
     )

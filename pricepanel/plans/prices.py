@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.conventions import Years
 from pricepanel.operators.grids import page_prices, workbook_prices
+from pricepanel.operators.lookup import never_broadcast
 from pricepanel.plans import audits, names
 from pricepanel.plans.coverage import empty_sources, latest_readable
 from pricepanel.plans.outputs import Outputs
@@ -33,10 +34,14 @@ def report_columns() -> list[Column | str]:
     return ["area", "yr", "grade", market_code("market").alias("market")]
 
 
-def tidy_pages(pages: DataFrame) -> DataFrame:
-    """Long prices from the first successful fetch of each link."""
-    chosen = first_successes(pages, ["link"], "fetch_id")
-    return page_prices(page_grids(spread(chosen.select(*report_columns(), "body"))))
+def chosen_pages(pages: DataFrame) -> DataFrame:
+    """The ``report_columns`` and ``body`` of the first successful fetch of each link."""
+    return first_successes(pages, ["link"], "fetch_id").select(*report_columns(), "body")
+
+
+def tidy_pages(chosen: DataFrame) -> DataFrame:
+    """Long prices from ``chosen_pages``."""
+    return page_prices(page_grids(spread(chosen)))
 
 
 def tidy_workbooks(grids: DataFrame) -> DataFrame:
@@ -64,7 +69,7 @@ def run_weekly_job(
 
     def tidy() -> DataFrame:
         grids = checkpoint(workbook_grids(spread(workbooks)))
-        from_pages = tidy_pages(pages.where(is_panel_page(years)))
+        from_pages = tidy_pages(chosen_pages(pages.where(is_panel_page(years))))
         from_workbooks = tidy_workbooks(grids.where(is_panel_year(years)))
         long_prices.replace(from_pages.unionByName(from_workbooks))
         return grids
@@ -106,7 +111,6 @@ def run_daily_job(
     outputs.report("empty_daily_sources").replace(empty_sources(manifest, pages))
     chosen = first_successes(pages.where("contains(link, '/DAILY/')"), ["link"], "fetch_id")
     grids = page_grids(spread(chosen.selectExpr("link AS locator", "fetch_id", "body")))
-    # Spark sizes parsed grids by their compressed pages, so it must not choose to broadcast them.
-    return manifest.join(grids.hint("merge"), "locator", "left").selectExpr(
+    return manifest.join(never_broadcast(grids), "locator", "left").selectExpr(
         "area", "yr", "grade", "market", "fetch_id", "if(size(grid) > 0, grid, NULL) AS grid"
     )

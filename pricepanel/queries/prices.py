@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.plans import audits, prices
+from pricepanel.plans import prices, reconciliation
 from pricepanel.plans.outputs import Outputs
 from pricepanel.plans.runs import Run
 from pricepanel.runtime import checkpoint, spread
@@ -14,12 +14,14 @@ from pricepanel.sources.workbooks import unreadable_workbooks, workbook_grids
 
 def tidy_html_prices(spark: SparkSession, folder: str) -> DataFrame:
     """One row per label and date of the weekly pages from 2010 on."""
-    return prices.tidy_pages(load(spark, folder, "price_pages").where(prices.is_panel_page()))
+    pages = load(spark, folder, "price_pages").where(prices.is_panel_page())
+    return prices.tidy_pages(prices.chosen_pages(pages))
 
 
 def tidy_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
     """One row per label and date of the daily pages."""
-    return prices.tidy_pages(load(spark, folder, "price_pages").where("frequency = 'DAILY'"))
+    pages = load(spark, folder, "price_pages").where("frequency = 'DAILY'")
+    return prices.tidy_pages(prices.chosen_pages(pages))
 
 
 def tidy_workbook_prices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -36,8 +38,7 @@ def union_sources(spark: SparkSession, folder: str, output: str | None = None) -
 
 def daily_weekly_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each week's mean of a label's daily prices beside the weekly report's price."""
-    daily, weekly = tidy_daily_prices(spark, folder), tidy_html_prices(spark, folder)
-    return audits.daily_against_weekly(daily, weekly)
+    return reconciliation.daily_against_weekly(load(spark, folder, "price_pages"))
 
 
 def weekly_price_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

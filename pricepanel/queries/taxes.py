@@ -20,7 +20,8 @@ def tax_schedule_job(spark: SparkSession, folder: str, output: str | None = None
 def tax_step_series(spark: SparkSession, folder: str) -> DataFrame:
     """The step chart of each report: the western states' rates and the date each one ends."""
     reports, region_files = load_all(spark, folder, "tax_reports", "region_files")
-    return charts.tax_steps(taxes.report_rates(reports, region_files))
+    rates = taxes.report_rates(reports.select("report_id", "file_type", "body"), region_files)
+    return charts.tax_steps(rates)
 
 
 def daily_tax_calendar(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
