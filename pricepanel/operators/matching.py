@@ -4,8 +4,8 @@ A label goes through up to three joins and leaves as soon as its answer is prove
 
 1. on the name itself, since only equal names score 1;
 2. on blocking keys, which reach every place that scores ``NEAR`` or more;
-3. on the name lengths that could still beat what it has. Only labels that resemble no place get
-   this far, and it is what makes the result exact without a minimum score.
+3. on the name lengths that could still beat what it has. Only labels with too few close places
+   get this far, and it is what makes the result exact without a minimum score.
 
 Busy keys are cut into tiles, and a tile hands back only each label's best few pairs.
 """

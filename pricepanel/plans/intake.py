@@ -50,7 +50,8 @@ def land_files(
     """Land the files under the given folders, after starting any landed table that is absent.
 
     A tax CSV's edition is the year that ends its name, or else the year in which it landed. A
-    gazetteer file's area is its subfolder, or else its name.
+    gazetteer file's area is its subfolder, or else its name. A region dictionary is landed only
+    once under its name; any other file that was replaced is landed again.
     """
     for name in LANDED_TABLES:
         local_table(spark, [], SCHEMAS[name]).write.mode("ignore").parquet(table_path(inputs, name))
