@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,13 +33,17 @@ def connected_components(
             F.min_by("centre", F.xxhash64("centre", F.lit(level))).alias("component"),
             F.collect_set("centre").alias("centres"),
         ),
-        n_shared=F.count_if(F.size("centres") > 1),
+        n_links=F.sum(F.size("centres") - 1),
     )
     components = memberships.select("node", "component")
-    if not counts["n_shared"]:
+    if not counts["n_links"]:
         return components
     centre_links = memberships.selectExpr("component AS a", "explode(centres) AS b").where("a != b")
-    merged = connected_components(centre_links.distinct(), links_at_once, level + 1)
+    # Full lots contract much further than the same links scattered over all tasks.
+    n_lots = math.ceil(counts["n_links"] / links_at_once)
+    merged = connected_components(
+        centre_links.distinct().coalesce(n_lots), links_at_once, level + 1
+    )
     return (
         Lookup.of(merged.toDF("component", "merged"))
         .join(components, ["component"])
@@ -58,9 +63,10 @@ def _contract(links: DataFrame, links_at_once: int, seed: int) -> DataFrame:
             yield _stars(pa.concat_batches(lot))
 
     drawn = links.selectExpr("a", "b", f"xxhash64(a, {seed}) a_draw", f"xxhash64(b, {seed}) b_draw")
+    kind = links.schema["a"].dataType.simpleString()
     # Sorted, a lost task cuts the same lots when it is run again. Stars from two different cuts
     # would not connect the same nodes.
-    return drawn.sortWithinPartitions("a", "b").mapInArrow(contract, "node string, centre string")
+    return drawn.sortWithinPartitions("a", "b").mapInArrow(contract, f"node {kind}, centre {kind}")
 
 
 def _stars(links: pa.RecordBatch) -> pa.RecordBatch:

@@ -8,8 +8,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pricepanel.runtime import checkpoint, measured, task_count
+from pricepanel.runtime import checkpoint, measured, spare_name, task_count
 
 BROADCAST_BYTES = 64 << 20
 
@@ -19,8 +20,6 @@ _SALTED_KEYS = 1000
 # Salts are hashed to tasks, which only comes out even if there are several for each.
 _SALTS_PER_TASK = 8
 
-_FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -43,13 +42,8 @@ class Lookup:
         **measures: Column,
     ) -> Lookup:
         """Compute ``table``, and in the same pass its size and any further ``measures``."""
-        widths = [
-            "8"
-            if kind in _FIXED_WIDTH_TYPES
-            else f"16 + ifnull(octet_length(CAST(`{name}` AS string)), 0)"
-            for name, kind in table.dtypes
-        ]
-        n_bytes = F.expr(f"ifnull(sum(16L + {' + '.join(widths)}), 0)")
+        widths = (_width(F.col(f"`{field.name}`"), field.dataType) for field in table.schema)
+        n_bytes = F.ifnull(F.sum(sum(widths, F.lit(16).cast("long"))), F.lit(0))
         table, found = measured(keep, table, n_bytes=n_bytes, **measures)
         setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         fits_broadcast = found["n_bytes"] <= BROADCAST_BYTES and not setting.startswith("-")
@@ -70,16 +64,10 @@ class Lookup:
     ) -> DataFrame:
         """``rows`` joined to the table on equal ``on`` columns and, if given, on ``where``."""
         if self.fits_broadcast:
-            table, keys = F.broadcast(self.table), list(on)
-        else:
-            rows, table = _salt_busy_keys(rows, self.table, list(on))
-            keys = [*on, "_salt"]
-        twins = {key: f"_lookup_{key}" for key in keys}
-        equals = "<=>" if nulls_match else "="
-        same_keys = F.expr(" AND ".join(f"`{key}` {equals} `{twins[key]}`" for key in keys))
-        condition = same_keys if where is None else same_keys & where
-        joined = rows.join(table.withColumnsRenamed(twins), condition, how)
-        return joined.drop("_salt", *twins.values())
+            return _join(rows, F.broadcast(self.table), on, how, where, nulls_match)
+        salt = spare_name(rows, "_salt")
+        rows, table = _salt_busy_keys(rows, self.table, on, salt)
+        return _join(rows, table, [*on, salt], how, where, nulls_match).drop(salt)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -90,23 +78,57 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def _width(value: Column, kind: T.DataType) -> Column | int:
+    """About how many bytes a value takes in memory; a plain number where that is fixed."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return 16 + F.ifnull(F.octet_length(value), F.lit(0))
+    if isinstance(kind, T.StructType):
+        return 16 + sum(_width(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, T.MapType):
+        keys = _width(F.map_keys(value), T.ArrayType(kind.keyType))
+        return keys + _width(F.map_values(value), T.ArrayType(kind.valueType))
+    if not isinstance(kind, T.ArrayType):
+        return 16 if isinstance(kind, T.DecimalType) else 8
+    if isinstance(each := _width(value[0], kind.elementType), int):
+        content = each * F.array_size(value)
+    else:
+        content = F.aggregate(value, F.lit(0), lambda n, item: n + _width(item, kind.elementType))
+    return 24 + F.ifnull(content, F.lit(0))
+
+
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    where: Column | None = None,
+    nulls_match: bool = True,
+) -> DataFrame:
+    twins = {key: spare_name(rows, f"_lookup_{key}") for key in keys}
+    equals = "<=>" if nulls_match else "="
+    same_keys = F.expr(" AND ".join(f"`{key}` {equals} `{twins[key]}`" for key in keys))
+    condition = same_keys if where is None else same_keys & where
+    return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+
+
 def _salt_busy_keys(
-    rows: DataFrame, table: DataFrame, keys: list[str]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give a key values of ``_salt`` by its share of the rows, and its table rows a copy for each.
+    """Give a key values of ``salt`` by its share of the rows, and its table rows a copy for each.
 
     The salt is the partition that a row comes from. That parts even exact copies, and unlike a
-    random number it is the same when a lost task is run again.
+    random number it is the same when a lost task is run again. A key may hold nulls.
     """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows"))
+    n_rows = spare_name(rows, "_n_rows")
+    counts = rows.groupBy(*keys).agg(F.count("*").alias(n_rows))
     busy, sizes = measured(
-        checkpoint, counts.orderBy(F.desc("_n_rows")).limit(_SALTED_KEYS), n_rows=F.sum("_n_rows")
+        checkpoint, counts.orderBy(F.desc(n_rows)).limit(_SALTED_KEYS), n_rows=F.sum(n_rows)
     )
     rows_per_salt = (sizes["n_rows"] or 1) / (_SALTS_PER_TASK * task_count(rows.sparkSession))
-    n_salts = F.ifnull(F.ceil(F.col("_n_rows") / rows_per_salt), F.lit(1))
+    n_salts = F.ifnull(F.ceil(F.col(n_rows) / rows_per_salt), F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(busy), keys, "left").select(*side.columns, salt.alias("_salt"))
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        return _join(side, F.broadcast(busy), keys, "left").withColumn(salt, value).drop(n_rows)
 
     return (
         salted(rows, F.spark_partition_id() % n_salts),

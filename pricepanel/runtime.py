@@ -69,6 +69,14 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a step that is heavy on CPU, which Spark's sizing by bytes would starve."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
