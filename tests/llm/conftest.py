@@ -1,0 +1,11 @@
+"""The corpus tables that the tests share."""
+
+import os
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def small_folder():
+    """Few enough documents to compare every pair of them."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
