@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.runtime import run_together
 from pricepanel.sources.catalog import SCHEMAS
-from pricepanel.sources.tables import Table, by_period
+from pricepanel.sources.tables import Table, by_day, by_hash
 
 _KEY = ("area", "city", "grade", "market", "price_date")
 _QUOTES = SCHEMAS["raw_prices"]
@@ -20,14 +20,14 @@ _CURRENT = (
 class CurrentPrices:
     """The tables ``current``, ``versions`` (every dated quote once) and ``undated`` of a folder.
 
-    A load rewrites the partitions that it has dates in. Each is ``months`` long.
+    A load reads only the files that hold its dates and areas, and rewrites none.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, months: int = 12):
-        period = by_period("price_date", months)
-        self.current = Table(spark, f"{folder}/current", _CURRENT, period)
-        self.versions = Table(spark, f"{folder}/versions", _QUOTES, period)
-        self.undated = Table(spark, f"{folder}/undated", _QUOTES)
+    def __init__(self, spark: SparkSession, folder: str):
+        order = [by_day("price_date"), by_hash("area")]
+        self.current = Table(spark, f"{folder}/current", _CURRENT, _KEY, order)
+        self.versions = Table(spark, f"{folder}/versions", _QUOTES, order=order)
+        self.undated = Table(spark, f"{folder}/undated", _QUOTES, order=[by_hash("area")])
 
     def merge(self, quotes: DataFrame) -> None:
         """Take in a load. The quote received last wins, even if it clears the price.
@@ -35,10 +35,11 @@ class CurrentPrices:
         The keys of the load are worked out afresh from all their versions, so neither the order
         of loads nor a redelivery in a later one matters.
         """
+        undated = quotes.where("price_date IS NULL")
         run_together(
             quotes.sparkSession,
             lambda: self._merge_dated(quotes.where("price_date IS NOT NULL")),
-            lambda: self.undated.add_new(quotes.where("price_date IS NULL"), ["quote_id"]),
+            lambda: self.undated.add_new(undated, ["quote_id"], ["area", "quote_id"]),
         )
 
     def _merge_dated(self, quotes: DataFrame) -> None:
@@ -51,4 +52,4 @@ class CurrentPrices:
             )
             .select(*_KEY, "last.quote_id", "last.price", "n_versions")
         )
-        self.current.upsert(changed, _KEY)
+        self.current.append(changed)

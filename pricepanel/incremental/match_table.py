@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.conventions import CITY
@@ -22,7 +22,7 @@ class MatchTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.matches = Table(spark, f"{folder}/matches", _MATCHES)
+        self.matches = Table(spark, f"{folder}/matches", _MATCHES, ["city"])
         self.places = Table(spark, f"{folder}/places", "city_name string, state string")
 
     def refresh(self, prices: DataFrame, places: DataFrame) -> None:
@@ -52,7 +52,7 @@ class MatchTable:
             .select("city", *CITY, "jw", outcome.alias("outcome"))
         )
         # Places are entered last: after a stop they count as new again, and are not missed.
-        self.matches.upsert(changed, ["city"])
+        self.matches.append(changed)
         self.places.append(added)
 
 

@@ -13,22 +13,18 @@ _STEP = ("state", "tax_date")
 _STATEMENT = ("report_id", *_STEP)
 
 _STEP_SCHEMA = "state string, tax_date date"
-_SCHEMAS = {
-    "schedule": f"{_STEP_SCHEMA}, tax double, report_id bigint, n_reports bigint, n_rates bigint",
-    "statements": (
-        f"edition int, landed_at timestamp_ntz, report_id bigint, {_STEP_SCHEMA}, tax double"
-    ),
-    "conflicts": f"report_id bigint, {_STEP_SCHEMA}, min_tax double, max_tax double",
-}
+_SCHEDULE = f"{_STEP_SCHEMA}, tax double, report_id bigint, n_reports bigint, n_rates bigint"
+_STATEMENTS = f"edition int, landed_at timestamp_ntz, report_id bigint, {_STEP_SCHEMA}, tax double"
+_CONFLICTS = f"report_id bigint, {_STEP_SCHEMA}, min_tax double, max_tax double"
 
 
 class MergedSchedule:
     """The tables ``schedule``, ``statements`` (what each report says) and ``conflicts``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.schedule, self.statements, self.conflicts = (
-            Table(spark, f"{folder}/{name}", schema) for name, schema in _SCHEMAS.items()
-        )
+        self.schedule = Table(spark, f"{folder}/schedule", _SCHEDULE, _STEP)
+        self.statements = Table(spark, f"{folder}/statements", _STATEMENTS)
+        self.conflicts = Table(spark, f"{folder}/conflicts", _CONFLICTS)
 
     def merge(self, reports: DataFrame, region_files: DataFrame) -> None:
         """Take in reports, in any order. The newest that states a rate decides it.
@@ -41,7 +37,7 @@ class MergedSchedule:
         run_together(
             rates.sparkSession,
             lambda: self._merge_statements(usable_rates(rates, [*RECENCY, "state"])),
-            lambda: self.conflicts.add_new(conflicts, _STATEMENT),
+            lambda: self.conflicts.add_new(conflicts, _STATEMENT, _STATEMENT),
         )
 
     def _merge_statements(self, statements: DataFrame) -> None:
@@ -55,4 +51,4 @@ class MergedSchedule:
             )
             .select(*_STEP, "newest.tax", "newest.report_id", "n_reports", "n_rates")
         )
-        self.schedule.upsert(steps, _STEP)
+        self.schedule.append(steps)

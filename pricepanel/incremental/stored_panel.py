@@ -6,68 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.conventions import WHOLESALE
-from pricepanel.operators.imputation import ImputedPrices, Neighbourhood, wholesale_cells
+from pricepanel.operators.imputation import Neighbourhood, wholesale_cells
 from pricepanel.operators.lookup import Lookup
-from pricepanel.operators.timeseries import date_span
 from pricepanel.plans.combined import combine
 from pricepanel.plans.outputs import COMBINED_SCHEMA
 from pricepanel.plans.taxes import TaxSchedule
-from pricepanel.sources.tables import Table
+from pricepanel.sources.tables import Table, by_day, by_hash
 
-_DAY = ("price_date", "grade")
+# A price is only ever lent within these, so no other stored row can change.
+_DAY = ("price_date", "grade", "market")
+
+# Rows have no identity. Those that agree in these columns are stored again together.
+_GROUP = (*_DAY, "yr", "city_name", "state")
 
 
 class StoredPanel:
-    """A combined panel at ``path``, a partition per ``yr``, under fixed distances and rates.
+    """A combined panel at ``path``, under fixed distances and rates.
 
     A row's ``outcome`` is ``inserted`` or ``updated`` once a later load has added it or revised
     its imputed price, and ``kept`` while it is as the first load stored it.
     """
 
     def __init__(self, spark: SparkSession, path: str, distances: DataFrame, rates: DataFrame):
-        self.table = Table(spark, path, f"{COMBINED_SCHEMA}, outcome string", "yr")
+        order = [by_day("price_date"), by_hash("grade", "market")]
+        self.table = Table(spark, path, f"{COMBINED_SCHEMA}, outcome string", _GROUP, order)
         self._neighbourhood, self._schedule = Neighbourhood(distances), TaxSchedule(rates)
 
     def add(self, panel: DataFrame, load_id: str) -> None:
-        """Add panel rows, rewriting only the years that gain rows or revised prices.
+        """Add panel rows. Only their dates are read, and only cities that change are written.
 
         Panel rows have no identity and repeats count, so it is ``load_id`` that tells a load
         which was already added, and is then ignored, from a new one.
         """
         if self.table.has_load(load_id):
             return
-        if self.table.exists():
-            self._revise(panel, load_id)
-        else:
-            imputed = self._neighbourhood.impute(wholesale_cells(panel))
-            self.table.replace_partitions(self._combined(panel, imputed, "kept"), [], load_id)
-
-    def _revise(self, panel: DataFrame, load_id: str) -> None:
-        # A price is only ever lent within its date and grade, so no other stored row can change.
-        # Naming the span of those dates as well lets the scan skip the files of other years.
-        is_wholesale = F.col("market") == WHOLESALE
-        days = Lookup.of(panel.where(is_wholesale).select(*_DAY).distinct())
-        in_span = F.col("price_date").between(*date_span(days.table, "price_date"))
-        affected = days.join(self.table.read().where(is_wholesale & in_span), _DAY, "left_semi")
-        imputed = self._neighbourhood.impute(
-            wholesale_cells(affected.unionByName(panel, allowMissingColumns=True))
-        )
-
-        def reimputed(stored: DataFrame) -> DataFrame:
-            return imputed.attach(stored.withColumnRenamed("price_imputed", "before"))
-
-        # More rows never take a donor away, so a null only means that a row wasn't affected.
-        is_revised = F.expr("price_imputed IS NOT NULL AND NOT price_imputed <=> before")
-        changed = reimputed(affected).where(is_revised).select("yr").union(panel.select("yr"))
-        years = self.table.partitions_of(changed)
-        earlier = reimputed(self.table.read(years)).withColumns(
-            {
-                "outcome": F.when(is_revised, "updated").otherwise(F.col("outcome")),
-                "price_imputed": F.coalesce("price_imputed", "before"),
-            }
-        )
-        rows = earlier.drop("before").unionByName(self._combined(panel, imputed, "inserted"))
-        self.table.replace_partitions(rows, years, load_id)
-
-    def _combined(self, panel: DataFrame, imputed: ImputedPrices, outcome: str) -> DataFrame:
-        return combine(panel, imputed, self._schedule).withColumn("outcome", F.lit(outcome))
+        is_first = not self.table.exists()
+        stored = self.table.matching(panel, _DAY)
+        both = stored.where(F.col("market") == WHOLESALE).unionByName(panel, True)
+        imputed = self._neighbourhood.impute(wholesale_cells(both))
+        outcome = F.lit("kept" if is_first else "inserted")
+        rows = combine(panel, imputed, self._schedule).withColumn("outcome", outcome)
+        if not is_first:
+            stored = imputed.attach(stored.withColumnRenamed("price_imputed", "before"))
+            is_revised = F.expr("NOT price_imputed <=> before")
+            changed = stored.where(is_revised).select(*_GROUP).union(panel.select(*_GROUP))
+            groups = Lookup.of(changed.distinct())
+            again = groups.join(stored, _GROUP, "left_semi", nulls_match=True)
+            outcome = F.when(is_revised, "updated").otherwise(F.col("outcome"))
+            rows = rows.unionByName(again.withColumn("outcome", outcome).drop("before"))
+        self.table.append(rows, load_id)

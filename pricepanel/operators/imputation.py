@@ -140,6 +140,22 @@ class Neighbourhood:
             *city_columns("offered.source", _SOURCE),
         )
 
+    def with_lenders(self, cells: DataFrame) -> DataFrame:
+        """The city, date and grade of the cells, and of those that they could borrow from."""
+        return self._widened(cells, self._neighbours)
+
+    def with_borrowers(self, cells: DataFrame) -> DataFrame:
+        """The city, date and grade of the cells, and of those that could borrow from them."""
+        turned = [*DESTINATION, *CITY]
+        links = self._neighbours.narrowed(lambda to: to.select(*turned).toDF(*CITY, *DESTINATION))
+        return self._widened(cells, links)
+
+    @staticmethod
+    def _widened(cells: DataFrame, links: Lookup) -> DataFrame:
+        linked = links.join(cells, CITY, "inner", even=True)
+        others = linked.drop(*CITY).withColumnsRenamed(dict(zip(DESTINATION, CITY)))
+        return cells.select(*CELL).union(others.select(*CELL)).distinct()
+
     @cached_property
     def _neighbours(self) -> Lookup:
         nearest = nearest_cities(self._distances, self._k).drop("road_distance")
@@ -171,7 +187,7 @@ class Neighbourhood:
             .selectExpr(*_PACK, "known AS stock")
             .withColumnsRenamed(dict(zip(CITY, DESTINATION)))
         )
-        requests = self._neighbours.join(packs.table.where("size(wanted) > 0"), CITY)
+        requests = self._neighbours.join(packs.table.where("size(wanted) > 0"), CITY, even=True)
         # One copy of a pack's own values is enough.
         requests = requests.withColumn("known", F.expr("if(neighbour_rank = 1, known, NULL)"))
         return stocks.join(requests, [*DESTINATION, "grade", "year"])

@@ -61,10 +61,16 @@ class Lookup:
         *,
         where: Column | None = None,
         nulls_match: bool = False,
+        even: bool = False,
     ) -> DataFrame:
-        """``rows`` joined to the table on equal ``on`` columns and, if given, on ``where``."""
+        """``rows`` joined to the table on equal ``on`` columns and, if given, on ``where``.
+
+        Finding the busy keys takes a pass over ``rows``. ``even`` says that there can't be any.
+        """
         if self.fits_broadcast:
             return _join(rows, F.broadcast(self.table), on, how, where, nulls_match)
+        if even:
+            return _join(rows, never_broadcast(self.table), on, how, where, nulls_match)
         salt = spare_name(rows, "_salt")
         rows, table = _salt_busy_keys(rows, self.table, on, salt)
         return _join(rows, table, [*on, salt], how, where, nulls_match).drop(salt)

@@ -14,7 +14,11 @@ TILE_ROWS = 2048
 
 
 def cogroup_tiles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int, most_rows: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    tile_rows: int,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """One row per tile, with the arrays ``lefts`` and ``rights`` of both sides' other columns.
 
@@ -32,7 +36,7 @@ def cogroup_tiles(
 
     both = tagged(left, "l").unionByName(tagged(right, "r"), allowMissingColumns=True)
     tile = list(keys)
-    if most_rows > tile_rows:
+    if most_rows is None or most_rows > tile_rows:
         tile += ["l_slice", "r_slice"]
         both = _slice(both, keys, tile_rows).repartition(task_count(left.sparkSession), *tile)
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.plans.outputs import Outputs
-from pricepanel.runtime import run_together
+from pricepanel.runtime import checkpoint, local_table, run_together
 
 # The archived tables and the column in which each has its content.
 ARCHIVED = {"price_pages": "body", "price_workbooks": "payload", "raw_prices": "price"}
@@ -20,8 +20,7 @@ def hand_over(stages: Mapping[str, DataFrame], outputs: Outputs) -> dict[str, Da
 
     def write_and_check(name: str) -> DataFrame:
         table = outputs.stage(name)
-        table.replace(stages[name])
-        stored = table.read()
+        stored = table.replace(stages[name])
         n_given, n_stored = stages[name].count(), stored.count()
         if n_stored != n_given:
             raise OSError(f"{table.path} holds {n_stored} rows instead of {n_given}")
@@ -31,13 +30,42 @@ def hand_over(stages: Mapping[str, DataFrame], outputs: Outputs) -> dict[str, Da
     return dict(zip(stages, checked))
 
 
+def republish(stages: Mapping[str, DataFrame], outputs: Outputs) -> DataFrame:
+    """Replace published stage tables, and count by state what changed between the two editions.
+
+    ``n_before`` and ``n_after`` count the rows as read back, and ``n_new`` the distinct rows that
+    the earlier edition lacked. A state that no longer occurs has no row.
+    """
+
+    def earlier(name: str) -> DataFrame:
+        table = outputs.stage(name)
+        if table.edition() is None:
+            return local_table(outputs.spark, [], table.schema)
+        return checkpoint(table.read())
+
+    def changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+        state = F.col("state" if "state" in after.columns else "state_origin")
+        counts = [F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after")]
+        return (
+            before.selectExpr("*", "1 AS n_before", "0 AS n_after")
+            .union(after.selectExpr("*", "0", "1"))
+            .groupBy(*after.columns)
+            .agg(*counts)
+            .groupBy(F.lit(name).alias("table_name"), state.alias("state"))
+            .agg(*counts, F.count_if(F.col("n_before") == 0).alias("n_new"))
+            .where("n_after > 0")
+        )
+
+    befores = run_together(outputs.spark, *[partial(earlier, name) for name in stages])
+    afters = hand_over(stages, outputs).values()
+    return reduce(DataFrame.union, map(changes, stages, befores, afters))
+
+
 def archive(tables: Mapping[str, DataFrame], outputs: Outputs) -> DataFrame:
     """Store ``ARCHIVED`` tables whole, a folder per year, and measure the stored copies."""
 
     def store_and_measure(name: str) -> DataFrame:
-        snapshot = outputs.snapshot(name, "yr")
-        snapshot.replace(tables[name])
-        stored, content = snapshot.read(), ARCHIVED[name]
+        stored, content = outputs.snapshot(name, "yr").replace(tables[name]), ARCHIVED[name]
         has_bytes = dict(stored.dtypes)[content] in ("string", "binary")
         n_bytes = F.ifnull(F.octet_length(content), F.lit(0)) if has_bytes else F.lit(0)
         return stored.groupBy(F.lit(name).alias("table_name"), "yr").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.runtime import new_folder
 from pricepanel.sources.catalog import SCHEMAS
-from pricepanel.sources.tables import Table
+from pricepanel.sources.published import Published
 
 _REPORT_RATES = f"report_id bigint, file_type string, {SCHEMAS['tax_rates']}"
 
@@ -42,21 +42,21 @@ class Outputs:
         """The given output folder, or else a new one inside the shared folder."""
         return cls(spark, folder or new_folder(spark, "output"))
 
-    def stage(self, name: str) -> Table:
+    def stage(self, name: str) -> Published:
         """A table that one job hands to the next, with its declared schema."""
-        return Table(self.spark, f"{self.folder}/{name}", STAGE_SCHEMAS[name], csv=True)
+        return Published(self.spark, f"{self.folder}/{name}", STAGE_SCHEMAS[name], csv=True)
 
-    def combined(self) -> Table:
-        """The final panel, a partition per year."""
-        return Table(self.spark, f"{self.folder}/combined", COMBINED_SCHEMA, "yr")
+    def combined(self) -> Published:
+        """The final panel, a subfolder per year."""
+        return Published(self.spark, f"{self.folder}/combined", COMBINED_SCHEMA, "yr")
 
-    def snapshot(self, name: str, partition: str | None = None) -> Table:
+    def snapshot(self, name: str, partition: str | None = None) -> Published:
         """A lossless copy, kept so that cleaning can be redone without fetching again."""
-        return Table(self.spark, f"{self.folder}/snapshots/{name}", partition=partition)
+        return Published(self.spark, f"{self.folder}/snapshots/{name}", partition=partition)
 
-    def report(self, name: str) -> Table:
+    def report(self, name: str) -> Published:
         """A list of things for a person to look at."""
-        return Table(self.spark, f"{self.folder}/reports/{name}")
+        return Published(self.spark, f"{self.folder}/reports/{name}")
 
     def reporting(self, name: str, make: Callable[..., DataFrame], *inputs) -> Callable[[], None]:
         """An action for ``run_together`` that writes ``make(*inputs)`` as a report."""

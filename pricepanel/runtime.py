@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pricepanel.sources.storage import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -46,10 +48,12 @@ def store(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that Spark plans on from the true size.
 
     A checkpoint keeps the size estimate of its plan. In a loop that joins a table to itself, that
-    number is squared on every pass, until computing it takes longer than the work.
+    number is squared on every pass, until computing it takes longer than the work. The folder is
+    removed when the application ends.
     """
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
+    Location(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -83,14 +87,18 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def n_input_files(rows: DataFrame) -> int:
+    """Counted in the JVM: ``inputFiles`` would fetch the names of a huge table one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def spread(payloads: DataFrame) -> DataFrame:
     """Deal payloads out to all cores when they come from too few files to keep them busy.
 
     Parsing costs far more than moving a payload. A table of many files is left where it is.
     """
     cores = payloads.sparkSession.sparkContext.defaultParallelism
-    # Counted in the JVM: ``inputFiles`` would fetch the names of a huge table one by one.
-    if payloads.isStreaming or 0 < len(payloads._jdf.inputFiles()) < cores:
+    if payloads.isStreaming or 0 < n_input_files(payloads) < cores:
         return payloads.repartition(cores)
     return payloads
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pricepanel.functions.text import blank_to_null
+from pricepanel.runtime import n_input_files
+from pricepanel.sources.storage import Location
 
 _DIALECT = {
     "header": True,
@@ -27,10 +29,17 @@ def write_csv(writer: DataFrameWriter, path: str) -> None:
     writer.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: str) -> DataFrame:
-    """Read CSV files with a declared schema. A header or a value that doesn't fit is an error."""
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a CSV file or folder with a declared schema.
+
+    A header or a value that doesn't fit is an error, and so is a path without a CSV file: even an
+    empty table has one, with its header.
+    """
+    named = "*.{csv,CSV}*" if Location(spark, path).is_folder() else None
     rows = spark.read.options(**_DIALECT).csv(
-        paths, schema, multiLine=True, enforceSchema=False, mode="FAILFAST"
+        path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", pathGlobFilter=named
     )
+    if not n_input_files(rows):
+        raise FileNotFoundError(f"{path} holds no CSV file")
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     return rows.withColumns({name: blank_to_null(name) for name in texts})

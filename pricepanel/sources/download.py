@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.runtime import checkpoint, in_slices, measured
+from pricepanel.runtime import checkpoint, in_slices, measured, new_folder
 from pricepanel.sources.fetch_log import succeeded
+from pricepanel.sources.storage import Location
 from pricepanel.sources.tables import Table
 
 # Takes a link and gives the status and body, or two Nones if there was no answer.
@@ -117,13 +118,22 @@ class Downloader:
             n_links=F.count("*"),
         )
         fetch = partial(_fetch, partial(_attempts, self.transport, self.tries, self.pause))
-        n_waves = math.ceil(counts["n_links"] / self.wave_links)
-        for wave in range(n_waves):
-            due = pending.where(F.pmod(F.xxhash64("link"), F.lit(n_waves)) == wave)
+        for due in waves(pending, math.ceil(counts["n_links"] / self.wave_links)):
             log.append(due.repartition(self.connections, "link").mapInArrow(fetch, log.schema))
         return log.read()
 
 
+def waves(pending: DataFrame, n_waves: int) -> Iterator[DataFrame]:
+    """Deal links into a folder per wave in one pass, so that a wave reads only its own."""
+    if n_waves:
+        spark, folder = pending.sparkSession, new_folder(pending.sparkSession, "waves")
+        dealt = pending.withColumn("_wave", F.pmod(F.xxhash64("link"), F.lit(n_waves)))
+        dealt.repartition("_wave").write.parquet(folder, partitionBy="_wave")
+        for name in Location(spark, folder).names():
+            if name.startswith("_wave="):
+                yield spark.read.schema(pending.schema).parquet(f"{folder}/{name}")
+
+
 def _attempts(
     transport: Transport, tries: int, pause: float, link: str, last_attempt: int
 ) -> Iterator[tuple]:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from contextlib import closing
 from copy import copy
+from datetime import UTC, datetime
 from typing import Any, NamedTuple
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -15,7 +19,7 @@ class Location:
     """A path, resolved through Hadoop so that any scheme Spark can read will do."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._text = path
+        self._spark, self._text = spark, path
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -40,11 +44,32 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def name(self) -> str:
+        return self._path.getName()
+
+    def parent(self) -> Location:
+        return Location(self._spark, self._system.makeQualified(self._path).getParent().toString())
+
+    def changed_at(self) -> datetime:
+        return datetime.fromtimestamp(
+            self._system.getFileStatus(self._path).getModificationTime() / 1000, UTC
+        )
+
     def fingerprint(self) -> str:
-        """A text that changes when files are added, removed or replaced here."""
-        content = self._system.getContentSummary(self._path)
-        changed_at = self._system.getFileStatus(self._path).getModificationTime()
-        return f"{self._text}:{content.getFileCount()}:{content.getLength()}:{changed_at}"
+        """A text that changes with the path, size or time of any file here. None is opened."""
+        files = self._spark.read.load(self._text, "binaryFile", recursiveFileLookup=True)
+        hashed = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+        return ":".join(map(str, [self._text, *hashed.first()]))
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a path that is still free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"another writer has taken {target._text}")
+
+    def remove_at_exit(self) -> None:
+        """Only for a scratch folder that this run has made."""
+        self._system.deleteOnExit(self._path)
 
     def read_json(self) -> Any:
         with closing(self._system.open(self._path)) as stream:
@@ -52,11 +77,19 @@ class Location:
 
     def add_json(self, name: str, value: Any) -> None:
         """Add a new file to this folder. It appears under its name complete or not at all."""
-        draft, target = (self / f".{uuid.uuid4().hex}.draft")._path, (self / name)._path
-        with closing(self._system.create(draft, False)) as stream:
-            stream.write(bytearray(json.dumps(value, indent=1).encode()))
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"another writer has already added {self._text}/{name}")
+        draft, content = self / f".{uuid.uuid4().hex}.draft", json.dumps(value)
+        with closing(self._system.create(draft._path, False)) as stream:
+            stream.write(bytearray(content.encode()))
+        draft.move_to(self / name)
+        # An object store lets two writers both rename. Reading back tells which of them won.
+        if (self / name).read_json() != json.loads(content):
+            raise FileExistsError(f"another writer has taken {self._text}/{name}")
+
+
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """How a task, which has no Hadoop client, reaches a ``Location.uri()`` or an absolute path."""
+    uri = re.sub("^s3[an]:", "s3:", f"file:{uri}" if uri.startswith("/") else uri)
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
 
 
 class Entry(NamedTuple):
@@ -74,6 +107,7 @@ class Journal:
         self._folder = Location(spark, path)
         entries = [name for name in self._folder.names() if name.endswith(".json")]
         self._seen = int(entries[-1].removesuffix(".json")) if entries else 0
+        self._contents: list[dict[str, Any]] = []
 
     def latest(self) -> Entry:
         """The current entry; before the first, an empty one with the number 0."""
@@ -82,6 +116,12 @@ class Journal:
         content = (self._folder / _entry_name(self._seen)).read_json() if self._seen else {}
         return Entry(self._seen, content)
 
+    def contents(self) -> list[dict[str, Any]]:
+        """What all entries hold, in order. Each is read only once."""
+        for number in range(len(self._contents) + 1, self.latest().number + 1):
+            self._contents.append((self._folder / _entry_name(number)).read_json())
+        return self._contents
+
     def add(self, number: int, content: dict[str, Any]) -> None:
         """Add the entry after the latest. Its ``number`` makes a second writer fail."""
         self._folder.add_json(_entry_name(number), content)

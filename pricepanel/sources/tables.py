@@ -1,15 +1,15 @@
-"""Output tables that change all at once or not at all.
+"""The stored state of merges and streams: Parquet tables to which loads are only ever added.
 
-Every write goes to a new folder under the table's path. Only when Spark has finished it does an
-entry in ``_journal`` name the folders that now make up the table. So a job can be stopped at any
-moment, a table can be read while it is rewritten from its own rows, and nothing is ever deleted.
-A table has one writer at a time.
+A load is written to a new folder, and counts once an entry in ``_journal`` names it, so a job can
+be stopped at any moment. No file is rewritten: a later load's rows hide the earlier ones with the
+same key when the table is read. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,161 +19,144 @@ from pyspark.sql.types import StructType
 
 from pricepanel.operators.lookup import Lookup
 from pricepanel.runtime import checkpoint, local_table
-from pricepanel.sources.csv_tables import read_csv, write_csv
-from pricepanel.sources.storage import Journal, Location
+from pricepanel.sources.storage import Journal
 
-# The one partition of a table that has no ``partition``.
-_WHOLE = 0
 
+def by_day(date: str) -> str:
+    """An ``order`` by a date column, with nulls first."""
+    return f"ifnull(unix_date({date}), -1000000)"
 
-def by_period(date: str, months: int) -> str:
-    """A ``partition`` for every so many months of a date, which with 12 is its year; 0 if null."""
-    return f"ifnull((year({date}) * 12 + month({date}) - 1) div {months:d}, 0)"
+
+def by_hash(*columns: str) -> str:
+    """An ``order`` that only keeps equal values together. Its range is small enough to collect."""
+    return f"pmod(hash({', '.join(columns)}), 65536)"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet or CSV table at ``path``.
+    """The table at ``path``.
 
     Attributes:
-        schema: the declared columns. Without it the table has those that were written last.
-        partition: an SQL expression that gives each row a whole number, such as ``yr``. Methods
-            that take ``keys`` read and rewrite only the partitions that they touch, so rows with
-            equal keys must get the same number.
+        key: columns by which a load's rows replace earlier ones. Without any, all rows stay.
+        order: whole numbers, such as ``by_day`` and ``by_hash``, by which a load is sorted and cut
+            into files. Each file thus covers a narrow range however large the table grows, and
+            ``matching`` opens only the files whose range it touches.
     """
 
     spark: SparkSession
     path: str
-    schema: str | None = None
-    partition: str | None = None
-    csv: bool = False
+    schema: str
+    key: Sequence[str] = ()
+    order: Sequence[str] = ()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
-        """The finished table at ``path``, as it was last written."""
-        entry = cls(spark, path)._journal.latest().content
+        """The table at ``path``, laid out as it was last written."""
+        entry = Journal(spark, f"{path}/_journal").latest().content
         if not entry:
             raise FileNotFoundError(f"no finished table at {path}")
-        return cls(spark, path, entry["schema"], entry["partition"], entry["csv"])
+        return cls(spark, path, *entry["layout"])
 
     def exists(self) -> bool:
-        """Whether any write has been finished."""
+        """Whether any load has been finished."""
         return self._journal.latest().number > 0
 
     def has_load(self, load_id: str) -> bool:
-        """Whether a finished write was made under this ``load_id``."""
-        return load_id in self._journal.latest().content.get("loads", ())
-
-    def folders(self, partitions: Collection[int] | None = None) -> list[str]:
-        """The folders that hold the current rows. Any others under ``path`` are superseded."""
-        parts = self._journal.latest().content.get("parts", {})
-        wanted = parts if partitions is None else map(str, partitions)
-        return [f"{self.path}/{folder}" for part in wanted for folder in parts.get(part, ())]
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions; none before the first write."""
-        schema = self.schema or Table.open(self.spark, self.path).schema
-        return self._read_folders(self.folders(partitions), schema)
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` belong to."""
-        if self.partition is None:
-            return [_WHOLE]
-        return rows.selectExpr(f"collect_set({self.partition})").first()[0]
-
-    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows whose ``keys`` occur in ``rows``."""
+        """Whether a load was finished under this ``load_id``."""
+        return any(load["id"] == load_id for load in self._journal.contents())
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first load."""
+        return self._current(self._files([]))
+
+    def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The current rows that agree with one of ``rows`` in the ``on`` columns, null or not.
+
+        ``order`` must follow from these columns, and they must be part of any ``key``.
+        """
         if not self.exists():
             return self.read()
-        stored = self.read(self.partitions_of(rows))
-        return Lookup.of(rows.select(*keys).distinct()).join(stored, keys, "left_semi")
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, keep=lambda part: False)
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to those that are there, and return them as stored."""
-        return self._write(rows, keep=lambda part: True)
-
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[int], load_id: str | None = None
-    ) -> None:
-        """Make ``rows`` the content of the given partitions, and leave the others untouched."""
-        self._write(rows, keep=lambda part: int(part) not in partitions, load_id=load_id)
-
-    def add_new(
-        self, rows: DataFrame, identity: Sequence[str], keys: Sequence[str] | None = None
-    ) -> DataFrame:
+        values = {f"order_{at}": F.expr(f"collect_set({by})") for at, by in enumerate(self.order)}
+        wanted = Lookup.of(rows.select(*on).distinct(), **values)
+        touched = [sorted(wanted.measures[name]) for name in values]
+        return wanted.join(self._current(self._files(touched)), on, "left_semi", nulls_match=True)
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
+        """Add a load without reading any stored row, and return it as stored."""
+        return self._write(rows, load_id, is_whole=False)
+
+    def add_new(self, rows: DataFrame, identity: Sequence[str], on: Sequence[str]) -> DataFrame:
         """Append each of ``rows`` once, unless it is stored. Rows of equal ``identity`` are copies.
 
-        Returns all rows, old and new, that share their ``keys`` with one of ``rows``. That is
-        what has to be worked out again, and it is the same when the call is repeated.
+        Returns all rows, old and new, that are ``matching`` one of ``rows``. That is what has to
+        be worked out again, and it is the same when the call is repeated.
         """
         rows = rows.distinct()
         if not self.exists():
             return self.append(rows)
         rows = checkpoint(rows)
-        earlier = self.matching(rows, keys or identity)
+        earlier = self.matching(rows, on)
         return earlier.unionByName(self.append(rows.join(earlier, list(identity), "left_anti")))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows`` in place of the stored rows that have their keys."""
-        if not self.exists():
-            self.replace(rows)
-            return
-        rows = checkpoint(rows)
-        partitions = self.partitions_of(rows)
-        changed = Lookup.of(rows.select(*keys).distinct())
-        untouched = changed.join(self.read(partitions), keys, "left_anti")
-        self.replace_partitions(untouched.unionByName(rows), partitions)
-
     def compact(self) -> None:
-        """Rewrite as one folder each partition that appends have spread over several."""
-        parts = self._journal.latest().content.get("parts", {})
-        for part in [int(part) for part, folders in parts.items() if len(folders) > 1]:
-            self.replace_partitions(self.read([part]), [part])
+        """Write the current rows as one load, after which the earlier folders are not read."""
+        self._write(self.read(), None, is_whole=True)
 
     @cached_property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.path}/_journal")
 
-    def _read_folders(self, folders: list[str], schema: str) -> DataFrame:
-        if not folders:
+    def _files(self, touched: list[list[int]]) -> list[list[str]]:
+        """Per load, the files whose ranges each hold one of the ``touched`` values of ``order``."""
+
+        def is_touched(ranges: list[list[int]]) -> bool:
+            return all(
+                bisect_left(values, low) < bisect_right(values, high)
+                for values, (low, high) in zip(touched, ranges)
+            )
+
+        loads: list[list[str]] = []
+        for load in self._journal.contents():
+            if load["is_whole"]:
+                loads.clear()
+            names = [name for name, ranges in load["files"].items() if is_touched(ranges)]
+            loads += [[f"{self.path}/{name}" for name in names]] if names else []
+        return loads
+
+    def _scan(self, *loads: list[str]) -> DataFrame:
+        schema, files = f"{self.schema}, _load int", [file for load in loads for file in load]
+        if not files:
             return local_table(self.spark, [], schema)
-        if self.csv:
-            return read_csv(self.spark, folders, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _write(
-        self, rows: DataFrame, keep: Callable[[str], bool], load_id: str | None = None
-    ) -> DataFrame:
-        """Write ``rows`` and enter them, together with the earlier partitions to ``keep``."""
+        return self.spark.read.schema(schema).parquet(*files)
+
+    def _current(self, loads: list[list[str]]) -> DataFrame:
+        """The first load, usually by far the largest, hides nothing and isn't aggregated."""
+        rows = self._scan(*loads)
+        if self.key and len(loads) > 1:
+            latest = self._scan(*loads[1:]).groupBy(*self.key).agg(F.max("_load").alias("_latest"))
+            rows = Lookup.of(latest).join(
+                rows, self.key, "left_anti", where=F.expr("_load < _latest"), nulls_match=True
+            )
+        return rows.drop("_load")
+
+    def _write(self, rows: DataFrame, load_id: str | None, is_whole: bool) -> DataFrame:
         number, earlier = self._journal.latest()
-        parts = {part: folders for part, folders in earlier.get("parts", {}).items() if keep(part)}
-        if parts and earlier["partition"] != self.partition:
-            raise ValueError(f"{self.path} is partitioned by {earlier['partition']}")
-        schema = self.schema or rows.schema.toNullable().toDDL()
-        version = f"v{number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        written = self._save(rows.select(*StructType.fromDDL(schema).names), version)
-
-        for part, folder in written.items():
-            parts.setdefault(part, []).append(folder)
-        loads = earlier.get("loads", []) + ([load_id] if load_id else [])
-        layout = {"schema": schema, "partition": self.partition, "csv": self.csv}
-        self._journal.add(number + 1, layout | {"parts": parts, "loads": loads})
-        return self._read_folders([f"{self.path}/{folder}" for folder in written.values()], schema)
-
-    def _save(self, rows: DataFrame, version: str) -> dict[str, str]:
-        """Write the files of a new version, and return its folder for each partition."""
-        path, writer = f"{self.path}/{version}", rows.write
-        if self.partition:
-            writer = rows.withColumn("part", F.expr(self.partition)).write.partitionBy("part")
-        if self.csv:
-            write_csv(writer, path)
-        else:
-            writer.parquet(path)
-        if not self.partition:
-            return {str(_WHOLE): version}
-        names = [name for name in Location(self.spark, path).names() if name.startswith("part=")]
-        return {name.removeprefix("part="): f"{version}/{name}" for name in names}
+        layout = [self.schema, list(self.key), list(self.order)]
+        if earlier and earlier["layout"][1:] != layout[1:]:
+            raise ValueError(f"{self.path} has the key and order {earlier['layout'][1:]}")
+        folder = f"load-{number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        rows = rows.select(*StructType.fromDDL(self.schema).names, F.lit(number + 1).alias("_load"))
+        if self.order:
+            # The last term parts the rows of one busy value among tasks.
+            order = [*map(F.expr, self.order), F.hash(*rows.columns)]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order[:-1])
+        rows.write.parquet(f"{self.path}/{folder}")
+        stored = self._scan([f"{self.path}/{folder}"])
+        files = {folder: []}
+        if self.order:
+            ranges = [F.expr(f"array(min({by}), max({by}))") for by in self.order]
+            found = stored.groupBy("_metadata.file_name").agg(*ranges).collect()
+            files = {f"{folder}/{name}": own for name, *own in found}
+        entry = {"layout": layout, "id": load_id, "is_whole": is_whole, "files": files}
+        self._journal.add(number + 1, entry)
+        return stored.drop("_load")

@@ -1,9 +1,9 @@
 """The jobs on streams of landing pages, quotes, responses and panel rows.
 
 Rows may be months late and none may be dropped, so a watermark cannot bound any state. State
-that grows with history therefore lives in stored tables, and a batch reads only the partitions
-that it has dates in. Those are ``months`` long; choose 1 for a large feed. Every write can be
-repeated without effect, which makes a batch that is replayed after a stop count exactly once.
+that grows with history therefore lives in stored tables, of which a batch reads only the files with
+its dates and areas, and rewrites none. Every write can be repeated without effect, which makes a
+batch that is replayed after a stop count exactly once.
 
 Each job takes a stream and a folder of its own, and returns its result once it has caught up.
 Given ``every``, such as ``"10 minutes"``, it keeps running instead.

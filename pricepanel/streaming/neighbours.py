@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.conventions import CELL, NEIGHBOUR_COUNT, ORIGIN, PAIR, WHOLESALE
+from pricepanel.conventions import CELL, CITY, NEIGHBOUR_COUNT, ORIGIN, PAIR, WHOLESALE
 from pricepanel.operators.imputation import Neighbourhood, wholesale_cells
 from pricepanel.operators.neighbours import both_directions, rank_neighbours
 from pricepanel.plans.distances import route_fields
 from pricepanel.runtime import checkpoint
 from pricepanel.sources.fetch_log import succeeded
-from pricepanel.sources.tables import Table, by_period
+from pricepanel.sources.tables import Table, by_day, by_hash
 from pricepanel.streaming.trigger import run
 
 _DESTINATION_SCHEMA = "city_name_destination string, state_destination string"
@@ -32,7 +32,8 @@ def keep_nearest_cities(
     Those ``k`` are all the state there is. A pair's distance can only fall, so a city that has
     dropped off a list returns only with a new response, and that one is then its least.
     """
-    nearest = Table(responses.sparkSession, f"{folder}/nearest", _NEAREST)
+    spark = responses.sparkSession
+    nearest = Table(spark, f"{folder}/nearest", _NEAREST, ORIGIN, [by_hash(*ORIGIN)])
 
     def rerank(batch: DataFrame, _: int) -> None:
         roads = both_directions(checkpoint(batch))
@@ -43,7 +44,7 @@ def keep_nearest_cities(
             .groupBy(*PAIR)
             .agg(F.min("road_distance").alias("road_distance"))
         )
-        nearest.upsert(rank_neighbours(shortest, k), ORIGIN)
+        nearest.append(rank_neighbours(shortest, k))
 
     distances = route_fields(responses.where(succeeded())).select(*PAIR, "road_distance")
     run(distances.writeStream.foreachBatch(rerank), folder, every)
@@ -51,26 +52,31 @@ def keep_nearest_cities(
 
 
 def keep_fills(
-    panel: DataFrame, distances: DataFrame, folder: str, months: int = 12, every: str | None = None
+    panel: DataFrame, distances: DataFrame, folder: str, every: str | None = None
 ) -> DataFrame:
     """Each missing wholesale price's nearest donor, revised as nearer or lower prices arrive.
 
-    A price is only ever lent within its date and grade, so a batch redoes just those it has rows
-    for. A cell may be stored several times; its lowest price and its gap don't change by that.
+    A price is only ever lent within its date and grade. A batch redoes those for its own cities
+    and for the cities that borrow from them, and reads just these and their neighbours. A cell may
+    be stored several times; its lowest price and its gap don't change by that.
     """
-    cells = Table(panel.sparkSession, f"{folder}/cells", _CELLS, by_period("price_date", months))
-    fills = Table(panel.sparkSession, f"{folder}/fills", _FILLS, by_period("price_date", months))
+    order = [by_day("price_date"), by_hash(*CITY)]
+    cells = Table(panel.sparkSession, f"{folder}/cells", _CELLS, order=order)
+    fills = Table(panel.sparkSession, f"{folder}/fills", _FILLS, CELL, order)
     neighbourhood = Neighbourhood(distances)
 
     def refill(batch: DataFrame, _: int) -> None:
-        arrived = checkpoint(wholesale_cells(batch))
-        known = (
-            cells.matching(arrived, ["price_date", "grade"])
-            .unionByName(arrived)
-            .groupBy(*CELL)
-            .agg(F.min("price").alias("price"), F.max("has_gap").alias("has_gap"))
-        )
-        fills.upsert(neighbourhood.fills(known).where("price_imputed IS NOT NULL"), CELL)
+        arrived = known = checkpoint(wholesale_cells(batch))
+        if cells.exists():
+            due = checkpoint(neighbourhood.with_borrowers(arrived))
+            known = (
+                cells.matching(neighbourhood.with_lenders(due), CELL)
+                .unionByName(arrived)
+                .unionByName(due.withColumn("is_due", F.lit(True)), allowMissingColumns=True)
+                .groupBy(*CELL)
+                .agg(F.expr("min(price) price"), F.expr("max(has_gap) AND max(is_due) has_gap"))
+            )
+        fills.append(neighbourhood.fills(known).where("price_imputed IS NOT NULL"))
         cells.append(arrived)
 
     wholesale = panel.where(F.col("market") == WHOLESALE).select(*CELL, "market", "price")

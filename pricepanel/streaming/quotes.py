@@ -9,10 +9,11 @@ from pricepanel.conventions import RETAIL_EXC_TAX, RETAIL_INC_TAX
 from pricepanel.functions.dates import week_start
 from pricepanel.operators.lookup import Lookup
 from pricepanel.operators.matching import best_matches
+from pricepanel.operators.tiles import TILE_ROWS, cogroup_tiles
 from pricepanel.plans.taxes import TaxSchedule
 from pricepanel.runtime import checkpoint, measured
 from pricepanel.sources.catalog import SCHEMAS
-from pricepanel.sources.tables import Table, by_period
+from pricepanel.sources.tables import Table, by_day, by_hash
 from pricepanel.streaming.trigger import run
 
 _LABEL = ("area", "city", "grade", "market")
@@ -26,8 +27,9 @@ _LATEST = (
 _WEEK_SCHEMA = "area string, market string, week_start date"
 _SEEN = f"quote_id bigint, {_WEEK_SCHEMA}, is_missing boolean, is_late boolean"
 _COVERAGE = f"{_WEEK_SCHEMA}, n_quotes bigint, n_missing bigint, n_late bigint"
+_MATCHES = "city string, city_name string, state string"
 _ENRICHED = (
-    "quote_id bigint, city_name string, state string, price_date date, "
+    "quote_id bigint, area string, city_name string, state string, price_date date, "
     "grade string, market string, price double, tax double"
 )
 _WEDGES = (
@@ -36,16 +38,12 @@ _WEDGES = (
 )
 
 
-def keep_latest_prices(
-    quotes: DataFrame, folder: str, buckets: int = 8, every: str | None = None
-) -> DataFrame:
+def keep_latest_prices(quotes: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Each label's price for its latest date; among corrections, the one received last.
 
-    The state is one row per label, however long the feed runs. The stored table is hashed by
-    area into ``buckets``, a number that must stay the same for the life of the folder.
+    The state is one row per label, however long the feed runs, and a batch stores its changes.
     """
-    bucket = f"pmod(hash(area), {buckets:d})"
-    latest = Table(quotes.sparkSession, f"{folder}/latest", _LATEST, bucket)
+    latest = Table(quotes.sparkSession, f"{folder}/latest", _LATEST, _LABEL)
     changes = (
         quotes.where("price_date IS NOT NULL")
         .groupBy(*_LABEL)
@@ -53,21 +51,17 @@ def keep_latest_prices(
         .select(*_LABEL, "last.price_date", "last.quote_id", "last.price")
     )
     writer = changes.writeStream.outputMode("update")
-    run(writer.foreachBatch(lambda batch, _: latest.upsert(batch, _LABEL)), folder, every)
+    run(writer.foreachBatch(lambda batch, _: latest.append(batch)), folder, every)
     return latest.read()
 
 
 def watch_coverage(
-    quotes: DataFrame,
-    folder: str,
-    late_after_days: int = 7,
-    months: int = 12,
-    every: str | None = None,
+    quotes: DataFrame, folder: str, late_after_days: int = 7, every: str | None = None
 ) -> DataFrame:
     """Distinct, missing and late quotes per area, market and the week that their prices are for."""
-    period = by_period("week_start", months)
-    seen = Table(quotes.sparkSession, f"{folder}/seen", _SEEN, period)
-    coverage = Table(quotes.sparkSession, f"{folder}/coverage", _COVERAGE, period)
+    order = [by_day("week_start"), by_hash("area")]
+    seen = Table(quotes.sparkSession, f"{folder}/seen", _SEEN, order=order)
+    coverage = Table(quotes.sparkSession, f"{folder}/coverage", _COVERAGE, _WEEK, order)
 
     def recount(batch: DataFrame, _: int) -> None:
         counts = (
@@ -79,7 +73,7 @@ def watch_coverage(
                 F.count_if("is_late").alias("n_late"),
             )
         )
-        coverage.upsert(counts, _WEEK)
+        coverage.append(counts)
 
     flagged = quotes.where("price_date IS NOT NULL").select(
         "quote_id",
@@ -94,44 +88,37 @@ def watch_coverage(
 
 
 def enrich_quotes(
-    quotes: DataFrame,
-    places: DataFrame,
-    rates: DataFrame,
-    folder: str,
-    months: int = 12,
-    every: str | None = None,
+    quotes: DataFrame, places: DataFrame, rates: DataFrame, folder: str, every: str | None = None
 ) -> DataFrame:
     """Each quote once, with its label's best place and the tax in force there.
 
     A label is matched when it is first seen, and the match is stored for later batches.
     """
     spark = quotes.sparkSession
-    matches = Table(spark, f"{folder}/matches", "city string, city_name string, state string")
-    enriched = Table(spark, f"{folder}/enriched", _ENRICHED, by_period("price_date", months))
+    matches = Table(spark, f"{folder}/matches", _MATCHES, order=[by_hash("city")])
+    order = [by_day("price_date"), by_hash("area")]
+    enriched = Table(spark, f"{folder}/enriched", _ENRICHED, order=order)
     schedule = TaxSchedule(rates)
 
     def enrich(batch: DataFrame, _: int) -> None:
+        known = matches.matching(batch, ["city"])
         unseen, counts = measured(
             checkpoint,
-            batch.select("city").distinct().join(matches.read(), "city", "left_anti"),
+            batch.select("city").distinct().join(known, "city", "left_anti"),
             n_labels=F.count("*"),
         )
         if counts["n_labels"]:
-            matches.append(best_matches(unseen, places))
-        placed = Lookup.of(matches.read()).join(batch, ["city"])
-        enriched.add_new(schedule.attach(placed), ["quote_id"])
+            known = known.union(matches.append(checkpoint(best_matches(unseen, places))))
+        placed = Lookup.of(known).join(batch, ["city"])
+        enriched.add_new(schedule.attach(placed), ["quote_id"], ["price_date", "area"])
 
-    narrow = quotes.select("quote_id", "city", "price_date", "grade", "market", "price")
+    narrow = quotes.select("quote_id", "area", "city", "price_date", "grade", "market", "price")
     run(narrow.writeStream.foreachBatch(enrich), folder, every)
-    return enriched.read()
+    return enriched.read().drop("area")
 
 
 def pair_pump_prices(
-    quotes: DataFrame,
-    folder: str,
-    within_hours: int = 168,
-    months: int = 12,
-    every: str | None = None,
+    quotes: DataFrame, folder: str, within_hours: int = 168, every: str | None = None
 ) -> DataFrame:
     """The ``tax_wedge`` of each pair of a label's prices with and without tax for one date.
 
@@ -139,12 +126,13 @@ def pair_pump_prices(
     they arrive. Corrections form pairs of their own.
     """
     spark = quotes.sparkSession
-    seen = Table(spark, f"{folder}/seen", SCHEMAS["raw_prices"], by_period("price_date", months))
-    wedges = Table(spark, f"{folder}/wedges", _WEDGES, by_period("price_date", months))
+    order = [by_day("price_date"), by_hash("area")]
+    seen = Table(spark, f"{folder}/seen", SCHEMAS["raw_prices"], order=order)
+    wedges = Table(spark, f"{folder}/wedges", _WEDGES, order=order)
 
     def pair(batch: DataFrame, _: int) -> None:
         related = seen.add_new(batch, ["quote_id"], _PUMP)
-        wedges.add_new(_wedges(related, within_hours), ["quote_id_inc", "quote_id_exc"])
+        wedges.add_new(tax_wedges(related, within_hours), ["quote_id_inc", "quote_id_exc"], _PUMP)
 
     retail = quotes.where(F.col("market").isin(RETAIL_INC_TAX, RETAIL_EXC_TAX))
     priced = retail.where("price IS NOT NULL AND price_date IS NOT NULL")
@@ -152,8 +140,12 @@ def pair_pump_prices(
     return wedges.read()
 
 
-def _wedges(quotes: DataFrame, within_hours: int) -> DataFrame:
-    """Quotes meet by period of arrival too, so a much-corrected price isn't paired in full."""
+def tax_wedges(quotes: DataFrame, within_hours: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The pairs of ``pair_pump_prices`` among distinct quotes.
+
+    Quotes meet by period of arrival too, so a much-corrected price isn't paired in full. Many
+    corrections within one period are cut into tiles, which several tasks share.
+    """
     hour = "timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', received_at)"
     earliest, own, latest = (
         f"floor(({hour} + {shift:d}) / {4 * within_hours + 4:d})"
@@ -167,7 +159,9 @@ def _wedges(quotes: DataFrame, within_hours: int) -> DataFrame:
         *_PUMP, f"{quote} AS exc", f"{own} AS period"
     )
     return (
-        inc.join(exc, [*_PUMP, "period"])
+        cogroup_tiles(inc, exc, [*_PUMP, "period"], tile_rows)
+        .selectExpr(*_PUMP, "rights.exc", "inline(lefts)")
+        .withColumn("exc", F.explode("exc"))
         .where(f"abs(inc.received_at - exc.received_at) <= INTERVAL {within_hours:d} HOURS")
         .selectExpr(
             "inc.quote_id AS quote_id_inc",

@@ -33,9 +33,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_folder():
+def data_folder():
+    """The folder with the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_folder(data_folder):
     """Realistic tables of a few areas."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -68,22 +76,22 @@ def shuffling_spark(spark):
 def stopped_before_commit():
     """A context in which the job dies once the table at a path is written, but not yet entered."""
     doomed = set()
-    add_json = Location.add_json
+    move_to = Location.move_to
 
-    def add_or_die(folder, name, value):
-        if folder.uri() in doomed:
+    def move_or_die(source, target):
+        if {target.uri(), target.parent().uri().removesuffix("/_journal")} & doomed:
             raise InterruptedError("stopped on purpose")
-        add_json(folder, name, value)
+        move_to(source, target)
 
     @contextmanager
     def stopping(path):
-        doomed.add(journal := f"file:{path}/_journal")
+        doomed.add(f"file:{path}")
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
-        doomed.remove(journal)
+        doomed.remove(f"file:{path}")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Location, "add_json", add_or_die)
+        patch.setattr(Location, "move_to", move_or_die)
         yield stopping
 
 

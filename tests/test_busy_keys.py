@@ -11,6 +11,7 @@ from pricepanel.operators.neighbours import pairs_within
 from pricepanel.operators.ranking import number_rows
 from pricepanel.operators.sheets import head_blocks, number_blocks
 from pricepanel.operators.tiles import cogroup_tiles
+from pricepanel.streaming.quotes import tax_wedges
 from tests.support import assert_same_rows, frame, partition_sizes, rows_of
 
 
@@ -30,6 +31,26 @@ def test_copies_of_one_row_are_joined_in_several_tasks(shuffling_spark):
     assert_same_rows(rows_of(joined), expected)
 
 
+def test_a_busy_key_that_holds_a_null_is_split_too(shuffling_spark):
+    rows = shuffling_spark.range(0, 6000, 1, 24).selectExpr("if(id % 10 = 0, id, NULL) AS key")
+    table = Lookup.of(frame(shuffling_spark, "key long, value int", [(None, 7)]))
+    joined = table.join(rows, ["key"], nulls_match=True)
+    assert max(partition_sizes(joined)) < 4000
+    assert joined.where("value = 7").count() == 5400
+
+
+def test_many_corrections_of_one_price_are_paired_in_several_tasks(shuffling_spark):
+    quotes = shuffling_spark.range(200).selectExpr(
+        *("id quote_id", "'north' area", "'ORM' city", "'Premium' grade", "double(id) price"),
+        *("DATE '2016-01-05' price_date", "TIMESTAMP_NTZ '2016-01-06' received_at"),
+        "if(id < 100, 'retail_exc_tax', 'retail_inc_tax') AS market",
+    )
+    wedges = tax_wedges(quotes, within_hours=24, tile_rows=20)
+    assert max(partition_sizes(wedges)) < 7000
+    pairs = rows_of(wedges.select("quote_id_inc", "quote_id_exc"))
+    assert_same_rows(pairs, product(range(100, 200), range(100)))
+
+
 @pytest.mark.parametrize(("how", "kept"), [("left_semi", [1, 1]), ("left_anti", [2, None])])
 def test_salting_leaves_filtering_joins_exact(shuffling_spark, how, kept):
     rows = frame(shuffling_spark, "key int", zip([1, 1, 2, None]))

@@ -11,7 +11,7 @@ from pricepanel.plans import downloads
 from pricepanel.plans.distances import unanswered_pairs
 from pricepanel.sources import download
 from pricepanel.sources.catalog import load, load_all
-from pricepanel.sources.download import Downloader, WithAccessKey, http_get
+from pricepanel.sources.download import Downloader, WithAccessKey, http_get, waves
 from pricepanel.sources.tables import Table
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -42,13 +42,21 @@ def test_a_stopped_download_keeps_its_finished_waves(spark, tmp_path):
     with pytest.raises(Exception, match="on purpose"):
         downloader = Downloader(dies_after_one_wave, connections=2, wave_links=10)
         downloader.download(requests, str(tmp_path))
-    n_kept = Table(spark, str(tmp_path)).read().count()
+    n_kept = Table.open(spark, str(tmp_path)).read().count()
     log = Downloader(lambda link: (200, "second run")).download(requests, str(tmp_path))
     assert 0 < n_kept < 30
     bodies = dict(rows_of(log.groupBy("body").count()))
     assert bodies == {"first run": n_kept, "second run": 30 - n_kept}
 
 
+def test_a_wave_reads_only_its_own_links(spark):
+    links = [(f"link {at}", None) for at in range(60)]
+    dealt = list(waves(frame(spark, REQUESTS, links), 4))
+    files = [file for wave in dealt for file in wave.inputFiles()]
+    assert len(files) == len(set(files)) == 4
+    assert_same_rows([row for wave in dealt for row in rows_of(wave)], links)
+
+
 def test_all_pairs_get_answered_and_the_key_is_never_stored(spark, awkward_folder, tmp_path):
     def service(link):
         return (200, f"you asked {link}") if link.endswith("&key=made%2Fup") else (403, "no key")

@@ -18,7 +18,7 @@ pytestmark = pytest.mark.together
 def test_current_prices(spark, awkward_folder, tmp_path, stopped_before_commit):
     quotes = load(spark, awkward_folder, "raw_prices")
     newer, older = quotes.where("quote_id >= 300"), quotes.where("quote_id < 500")
-    store = CurrentPrices(spark, str(tmp_path), months=1)
+    store = CurrentPrices(spark, str(tmp_path))
     store.merge(newer)
     before = rows_of(store.current.read())
     with stopped_before_commit(store.current.path):
@@ -84,10 +84,11 @@ def test_a_late_row_revises_its_year_and_no_other(spark, tmp_path):
     )
     first = [("A", 2015, None), ("C", 2015, 50.0), ("A", 2016, None), ("C", 2016, 60.0)]
     store.add(rows(*first, ("A", 2016, 99.0)), "first")
-    untouched = store.table.folders([2015])
     for _ in range(2):
         store.add(rows(("B", 2016, 61.0), ("A", 2017, None)), "second")
-    assert store.table.folders([2015]) == untouched
+    _, second = sorted(tmp_path.glob("load-*"))
+    written = rows_of(spark.read.parquet(str(second)).select("city_name", "yr").distinct())
+    assert sorted(written) == [("A", 2016), ("A", 2017), ("B", 2016)]
     stored = store.table.read()
     assert_same_rows(
         rows_of(stored.where("city_name = 'A'").select("yr", "price_imputed", "outcome")),

@@ -75,7 +75,7 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     land = landing(Path(inputs), "raw_prices")
     with ThreadPoolExecutor(1) as pool:
         feed = load_stream(spark, inputs, "raw_prices")
-        job = pool.submit(watch_coverage, feed, output, months=1, every="200 milliseconds")
+        job = pool.submit(watch_coverage, feed, output, every="200 milliseconds")
         while not (running := [query for query in spark.streams.active if query.name == output]):
             assert not job.done()
             time.sleep(0.1)
