@@ -18,6 +18,7 @@ from pricepanel.session import build_session
 from pricepanel.sources.catalog import load, load_all
 from pricepanel.sources.csv_tables import read_csv
 from pricepanel.sources.download import Downloader, Transport, WithAccessKey, http_get
+from pricepanel.sources.published import Published
 from pricepanel.sources.tables import Table
 
 _YEAR_RANGES = {
@@ -28,7 +29,7 @@ _YEAR_RANGES = {
 }
 
 _LOOSE_FILES = {
-    "workbooks": "price workbooks, named AREA/GRADE_MARKET_WEEKLY_YEAR.xlsx",
+    "workbooks": "price workbooks, named [AREA/]GRADE_MARKET_WEEKLY_YEAR.xlsx",
     "taxes": "tax reports, named ..._EDITION.csv",
     "gazetteer": "JSON lists of places, named AREA.json or AREA/....json",
     "regions": "the JSON dictionaries of states and tax headings",
@@ -87,7 +88,9 @@ def _merge(args: argparse.Namespace) -> None:
 def _land(args: argparse.Namespace) -> None:
     """Add folders of loose files to the input tables, and start those that are absent."""
     folders = {kind: getattr(args, kind) for kind in _LOOSE_FILES}
-    intake.land_files(build_session(), args.inputs, **folders)
+    left_out = intake.land_files(build_session(), args.inputs, **folders, area=args.area)
+    for file in left_out.toLocalIterator():
+        print(f"left out, {file.problem}: {file.file_name}")
 
 
 def _fetch_pages(args: argparse.Namespace) -> None:
@@ -121,11 +124,11 @@ def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query and store its rows in the table OUTPUT/NAME."""
     spark = build_session()
     rows = queries.run(args.name, spark, args.inputs, args.output)
-    Table(spark, f"{args.output}/{args.name}").replace(rows).show()
+    Published(spark, f"{args.output}/{args.name}").replace(rows).show()
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Merge the small files of a table that is appended to, while its writer is stopped."""
+    """Rewrite a table under OUTPUT/state as one load, while its merge or stream is stopped."""
     Table.open(build_session(), args.table).compact()
 
 
@@ -188,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     loose = add("land", _land, ["inputs"])
     for kind, meaning in _LOOSE_FILES.items():
         loose.add_argument(f"--{kind}", metavar="FOLDER", help=meaning)
+    loose.add_argument("--area", help="the area of workbooks that lie in no subfolder")
     pages = add("fetch-pages", _fetch_pages, ["inputs", "log"], years, fetching)
     pages.add_argument("--url", default=REPORT_SITE, help="where the reports are published")
     pages.add_argument("--area", action="append", default=[], help="an area not fetched before")

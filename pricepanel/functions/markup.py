@@ -7,7 +7,8 @@ possessive, which keeps matching linear and the stack flat on pages of any lengt
 from __future__ import annotations
 
 import json
-from html.entities import name2codepoint
+from html import unescape
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,10 +43,16 @@ _PARAGRAPH = rf"p{_NAME_ENDS}{ATTRIBUTES}>{_up_to('/?p|/?div|/?table')}"
 # Hidden parts and tags with attributes match too, so that a "<p>" inside them is passed over.
 _PARAGRAPH_SCAN = rf"(?is)<(?:{HIDDEN}|({_PARAGRAPH})|[a-z][^\s>]*+\s{ATTRIBUTES})"
 
-_ENTITY_OR_TEXT = r"[^&]++|&#?\w*+;?"
-_DECIMAL = r"(?<=\A#)[0-9]{1,7}\z"
-_HEXADECIMAL = r"(?i)(?<=\A#x)[0-9a-f]{1,6}\z"
-_NAMED_CODE_POINTS = {"amp": 38, "nbsp": 160, "apos": 39} | name2codepoint
+_ENTITY_OR_TEXT = r"[^&]++|&(?:(?:#[0-9]++|#[xX][0-9a-fA-F]++|[0-9a-zA-Z]++);?)?"
+
+# A few old names need no semicolon, even in front of further letters. The longest one counts.
+_BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+
+# Spark searches a map from its start, so the commonest names come first.
+_NAMED = json.dumps({name: html5[name] for name in ("amp;", "quot;", "nbsp;", *html5)})
+
+# What the numbers under 160 stand for. Most controls are dropped, and 128 to 159 are Windows-1252.
+_LOW_NUMBERS = json.dumps([unescape(f"&#{number};") for number in range(160)])
 
 
 def has_table(page: Column) -> Column:
@@ -54,24 +61,40 @@ def has_table(page: Column) -> Column:
 
 
 def decode_entities(text: Column | str) -> Column:
-    """Replace numeric and HTML 4 named entities by their characters; unknown ones stay."""
-    named = F.from_json(F.lit(json.dumps(_NAMED_CODE_POINTS)), "map<string,int>")
+    """Replace named and numeric entities by their characters, exactly as ``html.unescape`` does."""
 
     def decode(piece: Column) -> Column:
-        name = F.btrim(piece, F.lit("&;"))
-        code_point = F.coalesce(
-            F.regexp_substr(name, F.lit(_DECIMAL)).cast("int"),
-            F.conv(F.regexp_substr(name, F.lit(_HEXADECIMAL)), 16, 10).cast("int"),
-            F.try_element_at(named, name),
-        )
-        is_character = code_point.between(1, 0xD7FF) | code_point.between(0xE000, 0x10FFFF)
-        character = F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
-        return F.when(piece.startswith("&") & is_character, character).otherwise(piece)
+        is_numeric = piece.startswith("&#")
+        entity = F.when(is_numeric, _numbered(piece)).otherwise(_named(F.substr(piece, F.lit(2))))
+        return F.ifnull(F.when(piece.startswith("&"), entity), piece)
 
     pieces = F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT), 0)
     return F.array_join(F.transform(pieces, decode), "")
 
 
+def _named(name: Column) -> Column:
+    characters = F.from_json(F.lit(_NAMED), "map<string,string>")
+    readings = F.array(name, F.regexp_extract(name, f"^({'|'.join(_BARE_NAMES)})", 1))
+
+    def replaced(head: Column) -> Column:
+        return F.concat(F.try_element_at(characters, head), F.substr(name, F.length(head) + 1))
+
+    return F.get(F.array_compact(F.transform(F.array_remove(readings, ""), replaced)), 0)
+
+
+def _numbered(entity: Column) -> Column:
+    digits = F.regexp_extract(entity, "(?i)#x?0*([0-9a-f]+)", 1)
+    decimal = F.when(entity.ilike("&#x%"), F.conv(digits, 16, 10)).otherwise(digits)
+    number = F.when(F.length(digits) <= 7, decimal.cast("int"))
+    is_noncharacter = number.between(0xFDD0, 0xFDEF) | (number % 0x10000 >= 0xFFFE)
+    return (
+        F.when(number.isNull() | number.between(0xD800, 0xDFFF) | (number > 0x10FFFF), "\ufffd")
+        .when(number < 160, F.get(F.from_json(F.lit(_LOW_NUMBERS), "array<string>"), number))
+        .when(is_noncharacter, "")
+        .otherwise(F.decode(F.unhex(F.format_string("0000FEFF%08X", number)), "UTF-32"))
+    )
+
+
 def paragraphs(page: Column | str) -> Column:
     """The plain, trimmed text of every ``p`` element in page order, empty ones included.
 

@@ -28,8 +28,10 @@ from pricepanel.functions.text import contains_any
 
 def grid_rows(reports: DataFrame) -> DataFrame:
     """Replace ``grid`` by one row per grid row: ``row_idx``, from 1, and ``cells``."""
-    rows = F.posexplode("grid").alias("row_idx", "cells")
-    return reports.select(*_carried(reports), rows).withColumn("row_idx", F.expr("row_idx + 1L"))
+    rows = _with_width(reports).select("*", F.posexplode("grid").alias("_at", "_row"))
+    return rows.select(
+        *_carried(reports), F.expr("_at + 1L AS row_idx"), _padded_row().alias("cells")
+    )
 
 
 def page_prices(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -107,9 +109,11 @@ def workbook_prices(workbooks: DataFrame) -> DataFrame:
     dates = F.transform(header, lambda text: date_from_parts(F.col("yr"), text))
     label = F.get("_row", 0)
     return (
-        workbooks.withColumn("_dates", dates)
+        _with_width(workbooks)
+        .withColumn("_dates", dates)
         .withColumn("_row", F.explode(_rows_after(PRICE_HEADER_ROW)))
         .where(~contains_any(label, WORKBOOK_NOISE))
+        .withColumn("_row", _padded_row())
         .transform(_dated_cells, "price_date")
         .select(*carried, "price_date", label.alias("city"), decimal_number("_cell").alias("price"))
     )
@@ -146,6 +150,15 @@ def _carried(reports: DataFrame) -> list[str]:
     return [column for column in reports.columns if column != "grid"]
 
 
+def _with_width(reports: DataFrame) -> DataFrame:
+    """A grid's first row has its full width. Later ones may lack their last, blank cells."""
+    return reports.withColumn("_width", F.array_size(F.get("grid", 0)))
+
+
+def _padded_row() -> Column:
+    return F.expr("if(size(_row) < _width, _row || array_repeat(NULL, _width - size(_row)), _row)")
+
+
 def _rows_after(row_idx: int) -> Column:
     return F.filter("grid", lambda row, at: at >= row_idx)
 

@@ -46,17 +46,23 @@ def land_files(
     taxes: str | None = None,
     gazetteer: str | None = None,
     regions: str | None = None,
-) -> None:
+    area: str | None = None,
+) -> DataFrame:
     """Land the files under the given folders, after starting any landed table that is absent.
 
     A tax CSV's edition is the year that ends its name, or else the year in which it landed. A
     gazetteer file's area is its subfolder, or else its name. A region dictionary is landed only
-    once under its name; any other file that was replaced is landed again.
+    once under its name; any other file that was replaced is landed again. Workbooks outside any
+    subfolder belong to ``area``. Returns the ``file_name`` and ``problem`` of the workbooks that
+    were left out because their names don't say where their prices belong.
     """
     for name in LANDED_TABLES:
         local_table(spark, [], SCHEMAS[name]).write.mode("ignore").parquet(table_path(inputs, name))
+    left_out = local_table(spark, [], "file_name string, problem string")
     if workbooks:
-        land(read_workbook_folder(spark, workbooks), inputs, "price_workbooks")
+        files = read_workbook_folder(spark, workbooks, area)
+        land(files.where("problem IS NULL"), inputs, "price_workbooks")
+        left_out = files.where("problem IS NOT NULL").select(*left_out.columns)
     if taxes:
         named_year = F.regexp_substr("file_name", F.lit(r"[0-9]{4}(?=\.csv$)")).cast("int")
         reports = read_csv_folder(spark, taxes).withColumns(
@@ -72,3 +78,4 @@ def land_files(
         land(read_json_folder(spark, gazetteer).withColumn("area", area), inputs, "gazetteer_files")
     if regions:
         land(read_json_folder(spark, regions), inputs, "region_files")
+    return left_out

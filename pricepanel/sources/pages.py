@@ -17,6 +17,9 @@ _TAG = re.compile(rf"(?ais)<{_NEEDLESS_END}(?:{HIDDEN}|({TAG_NAME})({ATTRIBUTES}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*("[^"]*"|'[^']*'|\S*)""")
 _STRUCTURE = frozenset(("table", "/table", "tr", "/tr", "td", "/td", "th", "/th"))
 
+# Spark's arrays are indexed by 32-bit numbers.
+_LONGEST_ARRAY = 2**31 - 1
+
 
 def page_grids(pages: DataFrame) -> DataFrame:
     """Replace each page's ``body`` by ``grid``, the cells of its first table; empty without one."""
@@ -65,10 +68,11 @@ def first_table(page: str) -> Grid:
 
 
 def _column_span(attributes: str) -> int:
-    """A cell's ``colspan``: 1 unless it is a positive number of at most five digits."""
+    """A cell's ``colspan``: 1 unless it is a positive number that a row could hold."""
     if "colspan" in attributes.lower():
         for name, value in _ATTRIBUTE.findall(attributes):
             if name.lower() == "colspan":
-                digits = re.match(r"""["']?\s*([0-9]{1,5})(?![0-9])""", value)
-                return max(1, int(digits[1])) if digits else 1
+                digits = re.match(r"""["']?\s*([0-9]+)""", value)
+                span = float(digits[1]) if digits else 0
+                return int(span) if 1 <= span <= _LONGEST_ARRAY else 1
     return 1

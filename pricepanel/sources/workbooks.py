@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.sources.payloads import Grid, parse_grids, read_files
 
-_FILE_NAME = r"^(.+)/([^/_]+)_([^/_]+)_WEEKLY_([0-9]{4})\.xlsx$"
+_FILE_NAME = r"^(?:(.+)/)?([^/_]+)_([^/_]+)_WEEKLY_([0-9]{4})\.xlsx$"
 
 # What damaged archives, missing members and malformed XML raise.
 _DAMAGE = (
@@ -36,22 +36,21 @@ _DAMAGE = (
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``.xlsx`` file under a folder, as a row of ``price_workbooks``.
+def read_workbook_folder(spark: SparkSession, folder: str, area: str | None = None) -> DataFrame:
+    """Every ``.xlsx`` file under a folder, as a row of ``price_workbooks`` with a ``problem``.
 
-    Area, grade, market and year come from a path like ``north/Premium_Wholesale_WEEKLY_2017.xlsx``
-    and a file that is named otherwise is an error, since its prices could not be placed.
+    Area, grade, market and year come from a path like ``north/Premium_Wholesale_WEEKLY_2017.xlsx``;
+    files right in the folder belong to ``area``. If a file's prices can't be placed, ``problem``
+    says why, ``misnamed`` or ``no_area``, and what is unknown is null.
     """
-    name = F.col("file_name")
-    misnamed = F.raise_error(F.concat(F.lit("not named AREA/GRADE_MARKET_WEEKLY_YEAR: "), name))
 
     def part(nth: int) -> Column:
-        found = F.regexp_extract(name, _FILE_NAME, nth)
-        return F.when(name.rlike(_FILE_NAME), found).otherwise(misnamed)
+        return F.nullif(F.regexp_extract("file_name", _FILE_NAME, nth), F.lit(""))
 
-    return read_files(spark, folder, "*.xlsx").select(
+    problem = "CASE WHEN yr IS NULL THEN 'misnamed' WHEN area IS NULL THEN 'no_area' END"
+    files = read_files(spark, folder, "*.xlsx").select(
         "file_id",
-        part(1).alias("area"),
+        F.ifnull(part(1), F.lit(area)).alias("area"),
         part(4).cast("int").alias("yr"),
         part(2).alias("grade"),
         part(3).alias("market"),
@@ -59,6 +58,7 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
         "landed_at",
         "payload",
     )
+    return files.withColumn("problem", F.expr(problem))
 
 
 def workbook_grids(workbooks: DataFrame) -> DataFrame:
@@ -72,17 +72,25 @@ def unreadable_workbooks(grids: DataFrame) -> DataFrame:
 
 
 def first_sheet(payload: bytes) -> Grid | None:
-    """The trimmed stored texts from A1 to the last used row and column; None if unreadable."""
+    """The trimmed stored texts from A1 to the last used row; None if unreadable.
+
+    The first row runs to the sheet's last used column, and the others only to their own. A stray
+    cell in a far corner would otherwise ask for billions of blanks.
+    """
     try:
         with ZipFile(io.BytesIO(payload)) as archive:
             cells = _filled_cells(*_sheet_and_strings(archive))
     except _DAMAGE:
         return None
     rows = range(1, max(cells, default=0) + 1)
-    columns = range(1, max(map(max, cells.values()), default=0) + 1)
-    if len(rows) > _MAX_ROWS or len(columns) > _MAX_COLUMNS:
+    width = max(map(max, cells.values()), default=0)
+    if len(rows) > _MAX_ROWS or width > _MAX_COLUMNS:
         return None
-    return [list(map(cells[row].get, columns)) for row in rows]
+    grid: Grid = [[]] * len(rows)
+    for row in filter(rows.__contains__, {1, *cells}):
+        last = width if row == 1 else max(cells[row])
+        grid[row - 1] = list(map(cells[row].get, range(1, last + 1)))
+    return grid
 
 
 def _sheet_and_strings(archive: ZipFile) -> tuple[Element, list[str]]:

@@ -1,6 +1,8 @@
 """Column expressions, on hand-worked cases. The broken HTML and JSON are made up for the test."""
 
 from datetime import date
+from html import unescape
+from html.entities import html5
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,7 +87,8 @@ CASES = {
         {
             "&Eacute;&#212;&#xDC;&apos;&#x1F600;": "ÉÔÜ'\N{GRINNING FACE}",
             "&amp;lt; amp": "&lt; amp",
-            "R&D & &#0; &#xD800; &#99999999;": "R&D & &#0; &#xD800; &#99999999;",
+            "R&D & &#0;&#xD800;&#99999999;": "R&D & " + "\N{REPLACEMENT CHARACTER}" * 3,
+            "&AMP;&ccaron;&lpar;&#150;&#146;": "&č(–’",
         },
     ),
     "paragraphs": (
@@ -126,3 +129,12 @@ CASES = {
 def test_function_gives_the_worked_values_and_keeps_nulls(spark, name):
     function, expected = CASES[name]
     assert evaluate(spark, function, [*expected, None]) == {**expected, None: None}
+
+
+def test_entities_are_decoded_as_the_table_reader_decodes_them(spark):
+    edges = [0xD7FF, 0xDFFF, 0xE000, 0xFDD0, 0xFDEF, 0xFEFF, 0xFFFD, 0xFFFE, 0x1FFFF, 0x10FFFF]
+    forms = ["&#{};", "&#x{:X}g", "&#000000000{}a", "&#X{:x};"]
+    texts = [form.format(number) for number in [*range(300), *edges, 2**70] for form in forms]
+    texts += [f"&{name}{tail}" for name in html5 for tail in ("", "it;")]
+    texts += ["&", "&;", "&#", "&#x;", "&#a", "&&amp", "&unknown;", "&amp-x;", "&éa;"]
+    assert evaluate(spark, decode_entities, texts) == {text: unescape(text) for text in texts}

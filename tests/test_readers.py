@@ -5,12 +5,12 @@ import random
 import pytest
 
 from pricepanel.functions.markup import has_table
+from pricepanel.operators.grids import grid_rows
 from pricepanel.plans.names import state_names
 from pricepanel.plans.prices import tidy_workbooks
 from pricepanel.sources.csv_reports import csv_grids, csv_records, read_csv_folder
 from pricepanel.sources.json_files import gazetteer_entries, malformed_gazetteers, read_json_folder
 from pricepanel.sources.pages import first_table
-from pricepanel.sources.payloads import read_files
 from pricepanel.sources.workbooks import (
     first_sheet,
     read_workbook_folder,
@@ -18,7 +18,7 @@ from pricepanel.sources.workbooks import (
     workbook_grids,
 )
 from tests import awkward
-from tests.support import evaluate, rows_of
+from tests.support import evaluate, frame, rows_of
 
 
 @pytest.mark.parametrize(
@@ -29,6 +29,7 @@ from tests.support import evaluate, rows_of
         ("<table><tr><tr><td>a", [[""], ["a"]]),
         ("<TABLE><TR><TH>a&nbsp;<td> <b>b</b>&amp;c </td>lost<tr><td>d", [["a", "b&c"], ["d", ""]]),
         ("<table><tr><td colspan=2>a<td COLSPAN = '0'>b<td colspan=x>c", [["a", "a", "b", "c"]]),
+        ("<table><tr><td colspan=000002>a<td colspan=100000>b", [["a"] * 2 + ["b"] * 100_000]),
         ("<table><tr><td title='colspan=3 > 2'>a<td class=it's>b", [["a", "b"]]),
         ("<!-- <table> --><style><table></style><table><tr><td>a<!-- <td> -->b", [["ab"]]),
         ("<table><tr><td>a<table><tr><td>b</table>c<td>d</table>", [["abc", "d"]]),
@@ -55,10 +56,18 @@ def test_rendered_grids_are_read_back():
         assert first_sheet(awkward.workbook(grid, rng)) == grid
 
 
-def test_a_sheet_runs_from_its_corner_to_its_last_filled_cell():
+def test_a_sheet_runs_from_its_corner_to_its_last_filled_cell(spark):
     grid = [[], ["", "99", "n/a"], [], ["x"], ["", "", "", ""]]
     expected = [[None, None], [None, "99"], [None, None], ["x", None]]
-    assert first_sheet(awkward.workbook(grid, random.Random(3))) == expected
+    files = frame(spark, "payload binary", [(awkward.workbook(grid, random.Random(3)),)])
+    assert rows_of(grid_rows(workbook_grids(files))) == list(enumerate(expected, start=1))
+
+
+def test_a_stray_cell_in_a_far_corner_fills_no_rectangle():
+    grid = [["a"], *[[]] * 100_000, [""] * 599 + ["stray"]]
+    found = first_sheet(awkward.workbook(grid, random.Random(3)))
+    assert len(found) == len(grid) and sum(map(len, found)) == 2 * 600
+    assert found[-1][-1] == "stray"
 
 
 def test_damage_to_a_workbook_never_raises():
@@ -90,14 +99,25 @@ def test_workbooks_from_a_folder(spark, tmp_path):
     assert rows_of(prices) == [("lake side", 2017, "Premium", "retail_inc_tax", "ALDERVIK", 110.5)]
     assert rows_of(unreadable_workbooks(grids).select("market", "yr")) == [("Wholesale", 2018)]
 
-    (tmp_path / "stray.xlsx").write_bytes(awkward.workbook(grid, random.Random(5)))
-    assert workbook_grids(read_files(spark, str(tmp_path), "*.xlsx")).dropna().count() == 2
-    with pytest.raises(Exception, match="not named .* stray.xlsx"):
-        read_workbook_folder(spark, str(tmp_path)).collect()
+
+def test_a_flat_folder_with_stray_and_empty_files(spark, tmp_path):
+    folder = tmp_path / "100% flat+é"
+    folder.mkdir()
+    workbook = awkward.workbook([["a"]], random.Random(5))
+    names = [f"Premium_Wholesale_WEEKLY_{year}.xlsx" for year in (2017, 2018)] + ["notes.xlsx"]
+    for name, content in zip(names, [workbook, b"", workbook]):
+        (folder / name).write_bytes(content)
+
+    files = read_workbook_folder(spark, str(folder), area="north").orderBy("file_name")
+    expected = [("north", 2017, None), ("north", 2018, None), ("north", None, "misnamed")]
+    assert rows_of(files.select("area", "yr", "problem")) == expected
+    assert rows_of(unreadable_workbooks(workbook_grids(files)).select("file_name")) == [(names[1],)]
+    assert read_workbook_folder(spark, str(folder)).where("problem = 'no_area'").count() == 2
 
 
 def test_csv_and_json_files_from_a_folder(spark, tmp_path):
     (tmp_path / "levies.csv").write_text("É,b\n\n,\n", encoding="utf-8-sig")
+    (tmp_path / "empty.json").touch()
     (tmp_path / "places.json").write_text('[[], ["ALDERVIK", "VK"]]')
     (tmp_path / "provinces.json").write_text('{"VK": "OLD", "VK": "VESKARA"}')
 
@@ -105,5 +125,5 @@ def test_csv_and_json_files_from_a_folder(spark, tmp_path):
     assert rows_of(grids) == [("levies.csv", [["É", "b"], [None, None]])]
     files = read_json_folder(spark, str(tmp_path)).select("file_name", "body")
     assert rows_of(gazetteer_entries(files)) == [("places.json", 2, "ALDERVIK", "VK")]
-    assert rows_of(malformed_gazetteers(files)) == [("provinces.json",)]
+    assert sorted(rows_of(malformed_gazetteers(files))) == [("empty.json",), ("provinces.json",)]
     assert rows_of(state_names(files)) == [("VK", "Veskara", "provinces.json")]
