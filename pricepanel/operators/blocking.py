@@ -1,110 +1,109 @@
-"""Join keys that similar names are certain to share.
+"""Join keys that a label is certain to share with every name that reaches a given score.
 
-Two names with the same first two characters share a *prefix key*. Any other pair earns Winkler's
-bonus for at most one character, so a high score needs a high Jaro similarity, and that needs
-nearly the same characters. If ``x`` of one name's ``a`` characters and ``y`` of the other's ``b``
-go unmatched, then ``jaro <= 1 - (x/a + y/b) / 3``, which limits ``x + y`` to some ``d``.
+If ``m`` characters of a label of ``a`` and a name of ``b`` match, their Jaro similarity is at most
+``(m/a + m/b + 1) / 3``. For each length of name, the score to reach thus limits the unmatched
+characters to some ``d``. Deal the alphabet into more than ``d`` groups, and in at least one of them
+the two have exactly the same characters. So the name's length and one group's characters make a
+key. This is the pigeonhole scheme of Arasu, Ganti and Kaushik (VLDB 2006).
 
-Deal the alphabet into more than ``d`` groups, and in at least one of them the two names have
-exactly the same characters. So each group's characters make a *letter key*. This is the
-pigeonhole scheme of Arasu, Ganti and Kaushik (VLDB 2006).
+Names with the label's first two characters can earn all of Winkler's bonus, and so may differ more.
+They get keys of their own, which hold those two characters as well.
 
-A *suffix key* isn't needed for that guarantee. It finds a good place for labels such as
-``SAINT ORMVIK``, which differ from theirs too much at the start to score high.
+The higher a label's score already is, the fewer groups it needs, and the fewer names share a key.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
-from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.functions.similarity import PREFIX_WEIGHT
+from pricepanel.functions.similarity import PREFIX_LENGTH, PREFIX_WEIGHT
 
-# The numbers of groups in use. Few, so that a name needs few keys for labels of all lengths, and
-# at least three, so that even the shortest name is found after one wrong letter.
-_GROUP_COUNTS = (3, 4, 6, 8, 12, 16, 24, 32)
+# The numbers of groups in use. Few, since a name needs keys for each.
+_GROUP_COUNTS = (2, 3, 4, 6, 8, 12, 16, 24, 32)
 
-_SUFFIX_LENGTH = 7
+# With fewer characters than this to a group, a length alone brings fewer pairs together.
+_CHARACTERS_PER_GROUP = 1.5
+
+_HEAD = 2
 
 # Covers the rounding of scores and of the arithmetic below.
 _MARGIN = 1e-6
 
-# What a pair without a prefix key loses of its score, at least, for each unit of x/a + y/b.
-_LOSS = (1 - PREFIX_WEIGHT) / 3
 
+def probe_keys(labels: DataFrame, label: str, score: str, lengths: Iterable[int]) -> DataFrame:
+    """Each row once for each ``key`` under which it finds the names that reach its ``score``.
 
-class _Band(NamedTuple):
-    """The labels, by length, that use one number of groups."""
+    ``score`` is an SQL expression, and ``lengths`` are all that the names have.
+    """
+    own = f"length({label})"
 
-    shortest: int
-    longest: int
-    groups: int
+    def n_groups(bonus_characters: int) -> str:
+        """Null where no such name can reach the score, and 0 where any might."""
+        loss = _loss(score, bonus_characters)
+        matches = f"ceil((2 - {loss}) * {own} * _length / ({own} + _length))"
+        cases = " ".join(
+            f"WHEN {own} + _length - 2 * {matches} < {n} "
+            f"THEN if(least({own}, _length) >= {n * _CHARACTERS_PER_GROUP}, {n}, 0)"
+            for n in _GROUP_COUNTS
+        )
+        return f"CASE WHEN {matches} > least({own}, _length) THEN NULL {cases} ELSE 0 END"
+
+    listed = f"CAST(array({', '.join(map(str, sorted(lengths)))}) AS array<int>)"
+    schemes = (
+        labels.selectExpr("*", f"{_codes(label)} AS _codes")
+        .selectExpr("*", f"explode({listed}) AS _length")
+        .selectExpr("*", f"{n_groups(_HEAD - 1)} AS _any", f"{n_groups(PREFIX_LENGTH)} AS _same")
+        .selectExpr("*", f"stack(2, 0, _any, {_HEAD}, _same) AS (_head, _groups)")
+        .where("_groups >= 0 AND (_head = 0 OR _any IS NULL OR _any NOT IN (0, _groups))")
+    )
+    return _keyed(schemes, label).select(*labels.columns, "key")
 
 
-class Blocking:
-    """Keys that a label shares with every name that reaches ``score``, and with few others."""
+def index_keys(names: DataFrame, name: str, lowest_score: float) -> DataFrame:
+    """Each row once for each ``key`` under which a label may look for it."""
 
-    def __init__(self, score: float):
-        self._score = score
-        # The least ratio of the shorter name to the longer; all but 0 if any will do.
-        self._ratio = max(1 - (1 - score) / _LOSS - _MARGIN, 1e-18)
-        differences_per_character = 1 / self._ratio - 1
-        limits = [math.ceil(groups / differences_per_character) for groups in _GROUP_COUNTS]
-        self._bands = [
-            _Band(shortest, limit - 1, groups)
-            for shortest, limit, groups in zip([0, *limits], limits, _GROUP_COUNTS)
-            if shortest < limit
+    def schemes(head: int, bonus_characters: int) -> list[str]:
+        loss = _loss(f"{lowest_score!r}D", bonus_characters)
+        # A label has the most unmatched characters if it has all of the name's and more.
+        return [f"struct({head}, 0)"] + [
+            f"struct({head}, if(_length >= {n * _CHARACTERS_PER_GROUP} "
+            f"AND {loss} * (_length + {fewer}) >= {fewer}, {n}, NULL))"
+            for fewer, n in zip((0, *_GROUP_COUNTS), _GROUP_COUNTS)
         ]
-        # Labels of this length may differ in more ways than there are groups. They share one key.
-        self._too_long = limits[-1]
 
-    def probe_keys(self, label: str) -> Column:
-        """The keys under which a label looks for names."""
-        return _keys(label, self._bands, self._too_long)
+    listed = ", ".join(schemes(0, _HEAD - 1) + schemes(_HEAD, PREFIX_LENGTH))
+    rows = (
+        names.selectExpr("*", f"{_codes(name)} AS _codes", f"length({name}) AS _length")
+        .selectExpr("*", f"inline(array({listed})) AS (_head, _groups)")
+        .where("_groups >= 0")
+    )
+    return _keyed(rows, name).select(*names.columns, "key")
 
-    def index_keys(self, name: str) -> Column:
-        """The keys under which a name is found, by labels of all lengths that come close to it."""
-        bands = [_Band(low - (n - 1), high + (n - 1), n) for low, high, n in self._bands]
-        return _keys(name, bands, math.floor(self._too_long * self._ratio))
 
-    def proven_from(self, label: str) -> Column:
-        """The score from which on a label's keys miss no name. It is ``score`` or a little less.
+def end_keys(text: str) -> Column:
+    """Keys from a text's first and last letters, which guarantee nothing.
 
-        A name that shares no key differs in a character of every group, and loses least if it has
-        all of those in addition.
-        """
-        cases = " ".join(
-            f"WHEN length({label}) <= {longest} "
-            f"THEN 1 - {_LOSS * groups} / (length({label}) + {groups}D) + {_MARGIN}"
-            for _, longest, groups in self._bands
-        )
-        return F.least(F.expr(f"CASE {cases} END"), F.lit(self._score))
+    They find a good place early for labels such as ``N. ORMVIK*`` or ``ORMVIK WARD 7``. Its score
+    then makes the keys of the further search narrow.
+    """
+    letters = rf"regexp_replace({text}, '\\P{{L}}', '')"
+    return F.expr(f"array(xxhash64(left({letters}, 6)), xxhash64(0, right({letters}, 7)))")
 
 
-def feasible_lengths(label: str, score: str, lengths: Iterable[int]) -> Column:
-    """Those ``lengths`` at which a name with another prefix key can reach the column ``score``."""
-    own = f"length({label})"
-    return F.expr(
-        f"""filter(array({", ".join(map(str, lengths))}), other ->
-            {_LOSS}D * abs({own} - other) <= (1 - {score} + {_MARGIN}) * greatest({own}, other))"""
-    )
+def _loss(score: str, bonus_characters: int) -> str:
+    """The most that ``(1 - m/a) + (1 - m/b)`` can be if the score is reached."""
+    return f"({3 / (1 - PREFIX_WEIGHT * bonus_characters)}D * ({1 + _MARGIN}D - {score}))"
 
 
-def _keys(text: str, bands: list[_Band], too_long: int) -> Column:
-    group_counts = ", ".join(
-        f"if(length({text}) BETWEEN {shortest} AND {longest}, {groups}, NULL)"
-        for shortest, longest, groups in bands
-    )
-    # The outermost transform only gives the sorted code points a name, so they are made once.
-    letter_keys = f"""transform(
-        array(sort_array(transform(split({text}, ''), letter -> ascii(letter)))),
-        codes -> flatten(transform(array_compact(array({group_counts})), groups -> transform(
-            sequence(0, groups - 1),
-            nth -> xxhash64(groups, nth, filter(codes, code -> code % groups = nth))))))[0]"""
-    ends = f"array(xxhash64(left({text}, 2)), xxhash64('suffix', right({text}, {_SUFFIX_LENGTH})))"
-    catch_all = f"if(length({text}) >= {too_long}, array(0L), array())"
-    return F.expr(f"{ends} || {letter_keys} || {catch_all}")
+def _codes(text: str) -> str:
+    return f"sort_array(transform(split({text}, ''), letter -> ascii(letter)))"
+
+
+def _keyed(rows: DataFrame, text: str) -> DataFrame:
+    scheme = f"_head, left({text}, _head), _length, _groups"
+    letters = "filter(_codes, code -> _groups > 0 AND code % _groups = _nth)"
+    each = rows.selectExpr("*", "explode(sequence(0, greatest(_groups, 1) - 1)) AS _nth")
+    return each.selectExpr("*", f"xxhash64({scheme}, _nth, {letters}) AS key")

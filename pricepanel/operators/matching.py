@@ -1,11 +1,11 @@
 """Exact Jaro-Winkler joins between labels (``city``) and places (``city_name``, ``state``).
 
-A label goes through up to three joins and leaves as soon as its answer is proven:
+A label first meets the places of the very same name, since only those score 1. It is then looked up
+in steps, under `blocking` keys that reach every place with at least the step's score, and leaves as
+soon as its answer is proven. The last step has no score of its own, which makes the result exact.
 
-1. on the name itself, since only equal names score 1;
-2. on blocking keys, which reach every place that scores ``NEAR`` or more;
-3. on the name lengths that could still beat what it has. Only labels with too few close places
-   get this far, and it is what makes the result exact without a minimum score.
+A label never looks for less than the score that it already has. Only one that resembles nothing, or
+that wants more places than resemble it, is compared with all names of a feasible length.
 
 Busy keys are cut into tiles, and a tile hands back only each label's best few pairs.
 """
@@ -19,13 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.similarity import SCORE_PLACES, comparable
-from pricepanel.operators.blocking import Blocking, feasible_lengths
+from pricepanel.operators.blocking import end_keys, index_keys, probe_keys
 from pricepanel.operators.graph import connected_components
 from pricepanel.operators.tile_search import link_tiles, search_tiles
-from pricepanel.operators.tiles import TILE_ROWS, cogroup_tiles
+from pricepanel.operators.tiles import cogroup_tiles
 from pricepanel.runtime import checkpoint, measured
 
 NEAR = 0.95
+CLOSE = 0.9
+
+# Names are short and a pair is cheap, so tiles can be large, which keeps the copies of a row few.
+TILE_ROWS = 8192
 
 
 def best_matches(
@@ -47,8 +51,8 @@ def best_matches(
         places: ``within``, ``city_name`` and ``state``. Repeats don't matter.
         within: columns on which a label and its places must agree.
         at_least: the score, which may be a column of ``labels``, below which places are ignored.
-        exhaustive: whether to run the third join. Without it, a label that no place comes
-            ``NEAR`` may get a second-best place or none.
+        exhaustive: whether to take the last step. Without it, a label that no place comes
+            ``CLOSE`` to may get a second-best place or none.
     """
     texts, sizes = measured(
         checkpoint,
@@ -58,23 +62,18 @@ def best_matches(
         lengths=F.expr("collect_set(if(size(states) > 0, length(city), NULL))"),
     )
     places = texts.selectExpr(*within, "city AS city_name", "explode(states) AS state")
-    search = _Search(places, sizes["n_places"], within, k, tile_rows)
+    search = _Search(places, sizes["n_places"], sizes["lengths"], within, k, tile_rows)
     equal_names = f"transform(states, state -> {_match('city', '1D')}) AS best"
     progress = texts.where("label IS NOT NULL").selectExpr(*within, "city", "label", equal_names)
 
-    blocking = Blocking(NEAR)
-    n_open = sizes["n_open"] if sizes["n_places"] else 0
-    if n_open:
-        probe, index = blocking.probe_keys("city"), blocking.index_keys("city_name")
-        progress = search.improve(progress, F.size("best") < k, n_open, probe, index)
-
-    if n_open and exhaustive:
-        is_unproven = search.floor() < blocking.proven_from("city")
-        progress, left = measured(checkpoint, progress, n_open=F.count_if(is_unproven))
-        if left["n_open"]:
-            probe = feasible_lengths("city", "floor", sizes["lengths"])
-            index = F.array(F.length("city_name"))
-            progress = search.improve(progress, is_unproven, left["n_open"], probe, index)
+    steps = [NEAR, CLOSE, 0.0] if exhaustive else [NEAR, CLOSE]
+    is_open, n_open = F.size("best") < k, sizes["n_open"] if sizes["n_places"] else 0
+    while n_open and steps:
+        progress = search.improve(progress, is_open, n_open, steps[0])
+        is_open = search.floor() < steps.pop(0)
+        if steps:
+            progress, left = measured(checkpoint, progress, n_open=F.count_if(is_open))
+            n_open = left["n_open"]
 
     return progress.selectExpr("label", "posexplode_outer(best)").selectExpr(
         *[f"label.`{column}`" for column in labels.columns],
@@ -97,12 +96,16 @@ def name_families(names: DataFrame, threshold: float, tile_rows: int = TILE_ROWS
 
 
 def _self_tiles(names: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    names, size = measured(checkpoint, names.toDF("b").dropna().distinct(), n_names=F.count("*"))
+    names, size = measured(
+        checkpoint,
+        names.toDF("b").where("b != ''").distinct(),
+        n_names=F.count("*"),
+        lengths=F.collect_set(F.length("b")),
+    )
     probes = names.select(F.col("b").alias("a"), F.lit(float(threshold)).alias("floor"))
-    blocking = Blocking(threshold)
     return cogroup_tiles(
-        probes.withColumn("key", F.explode(blocking.probe_keys("a"))),
-        names.withColumn("key", F.explode(blocking.index_keys("b"))),
+        probe_keys(probes, "a", "floor", size["lengths"]),
+        index_keys(names, "b", threshold),
         ["key"],
         tile_rows,
         most_rows=size["n_names"],
@@ -115,6 +118,7 @@ class _Search:
 
     places: DataFrame
     n_places: int
+    lengths: Sequence[int]
     within: Sequence[str]
     k: int
     tile_rows: int
@@ -123,19 +127,17 @@ class _Search:
         """The score that a place needs to get among a label's best."""
         return F.expr(f"greatest(label._at_least, -get(best, {self.k - 1}).order, 0)")
 
-    def improve(
-        self, progress: DataFrame, is_open: Column, n_open: int, probe: Column, index: Column
-    ) -> DataFrame:
-        """Merge in what the open labels find where their ``probe`` keys meet ``index`` keys."""
+    def improve(self, progress: DataFrame, is_open: Column, n_open: int, step: float) -> DataFrame:
+        """Merge in all places that reach ``step`` and get among an open label's best."""
         identity = [*self.within, "city"]
-        probes = progress.where(is_open).select(*identity, self.floor().alias("floor"))
-        tiles = cogroup_tiles(
-            probes.withColumn("key", F.explode(probe)),
-            self.places.withColumn("key", F.explode(index)),
-            [*self.within, "key"],
-            self.tile_rows,
-            most_rows=max(n_open, self.n_places),
-        )
+        labels = progress.where(is_open).select(*identity, self.floor().alias("floor"))
+        probes = probe_keys(labels, "city", f"greatest(floor, {step}D)", self.lengths)
+        index = index_keys(self.places, "city_name", step)
+        if step == NEAR:
+            probes = probes.union(labels.withColumn("key", F.explode(end_keys("city"))))
+            index = index.union(self.places.withColumn("key", F.explode(end_keys("city_name"))))
+        most_rows = max(n_open, self.n_places)
+        tiles = cogroup_tiles(probes, index, [*self.within, "key"], self.tile_rows, most_rows)
         finds = search_tiles(tiles, "city", "city_name", self.k).selectExpr(
             *identity, f"array({_match('city_name', 'jw')}) AS best"
         )

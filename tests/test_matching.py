@@ -1,11 +1,12 @@
 """The name joins against scoring every pair, on names made up to lie close to the thresholds."""
 
 import random
+from collections import Counter
 from itertools import combinations, combinations_with_replacement
 
 import pytest
 
-from pricepanel.operators.blocking import Blocking
+from pricepanel.operators.blocking import index_keys, probe_keys
 from pricepanel.operators.matching import best_matches, name_families, similar_names
 from tests.plain.formats import jaro_winkler, ranked_places
 from tests.plain.queries import groups_of
@@ -71,38 +72,51 @@ def test_families_are_those_of_linking_every_similar_pair(spark):
     assert all(found[a] == found[b] for a, b in links)
 
 
-def meetings(spark, names):
-    """For each label and name, whether they share a key, and the label's proven score."""
-    blocking = Blocking(0.95)
-    facts = blocking.probe_keys("name"), blocking.index_keys("name"), blocking.proven_from("name")
-    keyed = frame(spark, "name string", zip(names)).select("name", *facts)
-    rows = rows_of(keyed.toDF("name", "probe", "index", "proven"))
-    return [
-        (label, name, not set(probe).isdisjoint(index), proven)
-        for label, probe, _, proven in rows
-        for name, _, index, _ in rows
-    ]
+def meetings(spark, labels, names):
+    """The pairs that share a key, of labels with the score that each wants, and names."""
+    wanting = frame(spark, "city string, floor double", labels)
+    probes = probe_keys(wanting, "city", "floor", set(map(len, names)))
+    index = index_keys(frame(spark, "name string", zip(names)), "name", min(f for _, f in labels))
+    return set(rows_of(probes.join(index, "key").select("city", "floor", "name").distinct()))
 
 
-def test_names_without_a_common_key_stay_below_the_proven_score(spark):
+@pytest.mark.parametrize("lowest", [0.97, 0.92, 0.8])
+def test_a_name_right_on_the_wanted_score_shares_a_key(spark, lowest):
     stem = "KESSAVANE UPPER TOWNSHIP AND DISTRICT OF ORM"
-    names = {
-        stem[:1] + extra[:1] + stem[1:length] + extra[1:]
-        for length in range(2, len(stem))
-        for extra in ("ABCDEFGHIJKL"[:n] for n in range(13))
-    }
-    gaps = [
-        proven - jaro_winkler(label, name)
-        for label, name, met, proven in meetings(spark, names)
-        if not met
+    pairs = [
+        (stem[:length], stem[:head] + extra[:1] + stem[head:length] + extra[1:])[::direction]
+        for length in range(4, len(stem), 3)
+        for extra in ("ABCDEFGHIJKL"[:n] for n in range(1, 13))
+        for head in (1, 4)
+        for direction in (1, -1)
     ]
-    assert 0 < min(gaps) < 0.001
+    scored = {(label, round(jaro_winkler(label, name), 9), name) for label, name in pairs}
+    wanted = {pair for pair in scored if pair[1] >= lowest}
+    assert wanted <= meetings(spark, {pair[:2] for pair in wanted}, {pair[2] for pair in wanted})
 
 
-def test_unrelated_names_seldom_share_a_key(spark):
+def test_the_higher_the_score_the_fewer_unrelated_names_share_a_key(spark):
     rng = random.Random(6)
     names = ["".join(rng.choices(LETTERS, k=rng.randint(8, 24))) for _ in range(400)]
-    assert sum(met for _, _, met, _ in meetings(spark, names)) < 0.06 * len(names) ** 2
+    found = meetings(spark, [(name, floor) for name in names for floor in (0.9, 0.95)], names)
+    n_pairs = Counter(floor for label, floor, name in found if label != name)
+    assert n_pairs[0.95] < 0.01 * 400**2 < n_pairs[0.9] < 0.25 * 400**2
+
+
+def test_close_labels_are_matched_exactly_without_the_last_step(spark):
+    rng = random.Random(8)
+    names = {"".join(rng.choices(LETTERS[:15], k=rng.randint(9, 24))) for _ in range(150)}
+    labels = [damaged for name in names for damaged in (f"N. {name}*", f"X{name[1:-2]}Y{name[-1]}")]
+    places = [(name, "VK") for name in names]
+    best = [(label, *ranked_places(label, places)[0], 1) for label in labels]
+    found = best_matches(
+        frame(spark, "city string", zip(labels)),
+        frame(spark, "city_name string, state string", places),
+        exhaustive=False,
+    )
+    expected = [row for row in best if round(row[3], 9) >= 0.9]
+    assert len(expected) > 150
+    assert_same_rows(rows_of(found.where("round(jw, 9) >= 0.9")), expected)
 
 
 def test_scopes_and_floors_limit_the_places(spark):
