@@ -1,13 +1,15 @@
 """Least squares with an effect per unit and an effect per date, on an unbalanced panel.
 
 Units, which grow with the data, are absorbed by subtracting their means. What is left is a
-linear system with one unknown per date, so its size is bounded by the calendar. It is solved by
-conjugate gradients, with Spark doing every sum over units.
+linear system with one unknown per date, so its size is bounded by the calendar. Spark sums its
+matrix over the units in one pass, and conjugate gradients solve it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,8 @@ from pyspark.sql import functions as F
 
 from pricepanel.runtime import checkpoint, in_slices, local_table
 
-# Up to this many dates, their overlap matrix (32 MB) is summed in one pass and then reused.
-# With more, each step of the solver is a pass of its own.
-DENSE_DATES = 2048
-
-_CELLS_AT_ONCE = 1 << 22
+# The most numbers in any matrix that a task holds.
+CELLS_AT_ONCE = 1 << 22
 
 # Shares of a sum of squares below which nothing but rounding error is left.
 _CONSTANT = 1e-20
@@ -38,7 +37,7 @@ def two_way_slopes(
     date: str,
     x: str,
     y: str,
-    dense_dates: int = DENSE_DATES,
+    cells_at_once: int = CELLS_AT_ONCE,
 ) -> DataFrame:
     """Fit ``y = unit effect + date effect + slope * x`` for each of a few values of ``group``.
 
@@ -75,48 +74,53 @@ def two_way_slopes(
         dates = {name: own[name].to_numpy() for name in own.column_names}
         attendance = units.where(F.col(group) == value).select("points.day")
         counts = int(dates["n_obs"].sum()), int(dates["n_units"].sum()), len(own)
-        fits.append((value, *counts, _slope(dates, attendance, dense_dates)))
+        fits.append((value, *counts, _slope(dates, attendance, cells_at_once)))
     kind = dict(rows.dtypes)[group]
     schema = f"{group} {kind}, n_obs bigint, n_units bigint, n_dates bigint, slope double"
     return local_table(rows.sparkSession, fits, schema)
 
 
-def _slope(dates: dict[str, np.ndarray], attendance: DataFrame, dense_dates: int) -> float | None:
+def _slope(dates: dict[str, np.ndarray], attendance: DataFrame, n_cells: int) -> float | None:
     xx = dates["xx"].sum()
     if xx <= _CONSTANT * dates["raw_xx"].sum():
         return None
     days, counts = dates["day"], dates["n_obs"]
-    overlap = _overlap(attendance, days) if len(days) <= dense_dates else None
-
-    def multiply(vector: np.ndarray) -> np.ndarray:
-        if overlap is not None:
-            return counts * vector - overlap @ vector
-        return counts * vector - _overlap(attendance, days, vector[:, None])[:, 0]
-
-    effects = _conjugate_gradients(multiply, dates["x"], counts, _CONVERGED * xx)
+    system = _overlap(attendance, days, n_cells)
+    system *= -1
+    system[np.diag_indices(len(days))] += counts
+    effects = _conjugate_gradients(system, dates["x"], counts, _CONVERGED * xx)
     unexplained = xx - effects @ dates["x"]
     if unexplained <= _EXPLAINED * xx:
         return None
     return float((dates["xy"].sum() - effects @ dates["y"]) / unexplained)
 
 
-def _overlap(
-    attendance: DataFrame, days: np.ndarray, factor: np.ndarray | None = None
-) -> np.ndarray:
-    """The sum over units of ``p p' / sum(p)``, times ``factor``; ``p`` marks a unit's days."""
-
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(days), len(days)) if factor is None else factor.shape)
-        for batch in in_slices(batches, _CELLS_AT_ONCE // len(days) + 1):
-            sizes = np.asarray(batch["day"].value_lengths())
-            owners = np.repeat(np.arange(len(batch)), sizes)
-            present = np.zeros((len(batch), len(days)))
-            present[owners, days.searchsorted(batch["day"].flatten())] = 1
-            total += (present.T / sizes) @ (present if factor is None else present @ factor)
-        yield pa.record_batch([np.arange(len(days)), pa.array(list(total))], ["at", "row"])
+def _overlap(attendance: DataFrame, days: np.ndarray, n_cells: int) -> np.ndarray:
+    """The sum over units of ``p p' / sum(p)``, where ``p`` marks a unit's days.
+
+    A task goes through its units once for each band of rows that it has room for.
+    """
+    height = n_cells // len(days) + 1
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lots = (
+            (top, batch.filter(pc.field("top") == top)["day"])
+            for batch in in_slices(batches, height)
+            for top in batch["top"].unique().to_pylist()
+        )
+        for top, of_band in groupby(lots, itemgetter(0)):
+            band = np.arange(top, min(top + height, len(days)))
+            total = np.zeros((len(band), len(days)))
+            for _, units in of_band:
+                present = np.zeros((len(units), len(days)))
+                present[units.value_parent_indices(), days.searchsorted(units.flatten())] = 1
+                total += (present[:, band].T / present.sum(1)) @ present
+            yield pa.record_batch([band, pa.array(list(total))], ["at", "row"])
 
     rows = (
-        attendance.mapInArrow(partial_sum, "at bigint, row array<double>")
+        attendance.withColumn("top", F.expr(f"explode(sequence(0, {len(days) - 1}, {height}))"))
+        .sortWithinPartitions("top")
+        .mapInArrow(partial_sums, "at bigint, row array<double>")
         .groupBy("at")
         .agg(vector_to_array(Summarizer.sum(array_to_vector("row"))).alias("row"))
         .toArrow()
@@ -125,10 +129,7 @@ def _overlap(
 
 
 def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray],
-    target: np.ndarray,
-    diagonal: np.ndarray,
-    tolerance: float,
+    system: np.ndarray, target: np.ndarray, diagonal: np.ndarray, tolerance: float
 ) -> np.ndarray:
     """A solution of a consistent, positive semi-definite system, scaled by ``diagonal``."""
     solution, residual = np.zeros(len(target)), target
@@ -137,7 +138,7 @@ def _conjugate_gradients(
     for _ in range(10 * len(target) + 100):
         if size <= tolerance:
             return solution
-        image = multiply(direction)
+        image = system @ direction
         step = size / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
         size, previous = residual @ (residual / diagonal), size

@@ -30,6 +30,16 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> Data
     return top_per_group(rows, group, order, 1, "_rank").drop("_rank")
 
 
+def first_in_place(rows: DataFrame, group: Sequence[str], order: Order, row_id: str) -> DataFrame:
+    """``first_per_group`` for rows too heavy to shuffle, most of which are alone in their group.
+
+    The choice is made on the key columns, and only the unique ``row_id`` of the losers comes back.
+    """
+    firsts = first_per_group(rows, group, order).select(row_id)
+    losers = rows.select(row_id).join(firsts, row_id, "left_anti")
+    return Lookup.of(losers).join(rows, [row_id], "left_anti", even=True)
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order, number: str) -> DataFrame:
     """Number all rows of each group from 1, in the bigint column ``number``.
 

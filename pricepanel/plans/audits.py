@@ -14,6 +14,14 @@ from pricepanel.runtime import checkpoint
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+_IS_SLIP = "price_date IS NOT NULL AND (price <= 0 OR places != 0)"
+
+
+def unpriced(panel: DataFrame) -> DataFrame:
+    """The rows without a price, narrowed to what the counts below and imputation need."""
+    columns = ("yr", "price_date", *CITY, "market", "grade", "price")
+    return panel.where("price IS NULL").select(*columns)
+
 
 def missing_wholesale(panel: DataFrame) -> DataFrame:
     """Wholesale rows without a price, by calendar year (null if undated), city and grade."""
@@ -34,21 +42,32 @@ def still_missing(combined: DataFrame) -> DataFrame:
 
 
 def slipped_prices(panel: DataFrame) -> DataFrame:
-    """Rows whose price isn't positive, or is off the day's usual one by some powers of ten.
+    """Dated rows whose price isn't positive, or is off the usual one by some powers of ten.
 
-    ``usual_price`` is the geometric mean of the date, grade and market, which a few slips hardly
-    move. ``places`` is how far the decimal point seems to have moved to the right.
+    ``usual_price`` is the median of the month, grade and market, which a slip doesn't move even on
+    a day with few prices. ``places`` is how far the decimal point seems to have moved right.
     """
-    day = ["price_date", "grade", "market"]
-    priced = panel.where("price IS NOT NULL AND price_date IS NOT NULL")
-    usual = priced.groupBy(*day).agg(F.exp(F.avg(F.ln("price"))).alias("usual_price"))
-    return (
-        Lookup.of(usual)
-        .join(priced, day)
-        .withColumn("places", F.expr("int(rint(log10(price) - log10(usual_price)))"))
-        .where("price <= 0 OR places != 0")
-        .select(*CITY, "city", *day, "price", "usual_price", "places")
+    slips = _with_usual_price(panel.where("price IS NOT NULL")).where(_IS_SLIP)
+    return slips.select(
+        *CITY, "city", "price_date", "grade", "market", "price", "usual_price", "places"
+    )
+
+
+def without_slips(panel: DataFrame) -> DataFrame:
+    """The panel with null in place of its ``slipped_prices``."""
+    price = F.expr(f"if({_IS_SLIP}, NULL, price)")
+    return _with_usual_price(panel).withColumn("price", price).select(*panel.columns)
+
+
+def _with_usual_price(panel: DataFrame) -> DataFrame:
+    """Logarithms are rounded, so an exact median has only a bounded number of values to count."""
+    peers = ["month", "grade", "market"]
+    panel = panel.withColumn("month", F.trunc("price_date", "month"))
+    usual = panel.groupBy(*peers).agg(
+        F.expr("pow(10, median(floor(1000 * log10(price) + 0.5)) / 1000) AS usual_price")
     )
+    places = F.expr("int(rint(log10(price) - log10(usual_price)))")
+    return Lookup.of(usual).join(panel, peers).withColumn("places", places)
 
 
 def rows_per_city(panel: DataFrame) -> DataFrame:

@@ -25,20 +25,20 @@ def run_merge_job(
     panel: DataFrame, distances: DataFrame, rates: DataFrame, outputs: Outputs
 ) -> DataFrame:
     """Return the combined panel, after reporting on conflicting rates and missing prices."""
-    imputed, schedule, *_ = run_together(
+    imputed, schedule, unpriced, _ = run_together(
         outputs.spark,
         lambda: Neighbourhood(distances).impute(wholesale_cells(panel)),
         lambda: TaxSchedule(rates),
+        lambda: checkpoint(audits.unpriced(panel)),
         reporting_conflicts(rates, outputs),
-        outputs.reporting("missing_by_year", audits.missing_wholesale, panel),
     )
-    combined = combine(panel, imputed, schedule)
     run_together(
         outputs.spark,
         outputs.reporting("no_donor", imputed.unfilled),
-        outputs.reporting("residual_missing", audits.still_missing, combined),
+        outputs.reporting("missing_by_year", audits.missing_wholesale, unpriced),
+        outputs.reporting("residual_missing", audits.still_missing, imputed.attach(unpriced)),
     )
-    return combined
+    return combine(panel, imputed, schedule)
 
 
 def merge_stage_tables(outputs: Outputs) -> DataFrame:

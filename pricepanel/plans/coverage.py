@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.markup import has_table
 from pricepanel.operators.lookup import never_broadcast
-from pricepanel.operators.ranking import first_per_group
+from pricepanel.operators.ranking import first_in_place, first_per_group
 from pricepanel.sources.fetch_log import attempt_counts, first_successes, succeeded
 
 
 def latest_readable(workbook_grids: DataFrame) -> DataFrame:
     """Of the workbooks landed under one name, the last that could be read."""
     newest_first = [F.desc("landed_at"), F.desc("file_id")]
-    return first_per_group(workbook_grids.where("grid IS NOT NULL"), ["file_name"], newest_first)
+    readable = workbook_grids.where("grid IS NOT NULL")
+    return first_in_place(readable, ["file_name"], newest_first, "file_id")
 
 
 def page_payloads(manifest: DataFrame, pages: DataFrame) -> DataFrame:

@@ -102,6 +102,12 @@ def spellings_per_place(matches: DataFrame) -> DataFrame:
     )
 
 
+def variant_spellings(matches: DataFrame) -> DataFrame:
+    """The same as ``spellings_per_place`` with a row per label, so no place's are ever gathered."""
+    counts = matches.groupBy(*CITY).agg(F.count("*").alias("n_spellings")).where("n_spellings > 1")
+    return matches.join(counts, list(CITY)).select(*CITY, "n_spellings", "city")
+
+
 def candidate_places(prices: DataFrame, places: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best places for each label that isn't the name of exactly one place."""
     places = checkpoint(places.select(*CITY).distinct())

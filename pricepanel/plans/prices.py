@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pricepanel.conventions import Years
 from pricepanel.operators.grids import page_prices, workbook_prices
 from pricepanel.operators.lookup import never_broadcast
+from pricepanel.operators.ranking import first_in_place
 from pricepanel.plans import audits, names
 from pricepanel.plans.coverage import empty_sources, latest_readable
 from pricepanel.plans.outputs import Outputs
 from pricepanel.runtime import checkpoint, run_together, spread
-from pricepanel.sources.fetch_log import first_successes
+from pricepanel.sources.fetch_log import first_successes, succeeded
 from pricepanel.sources.manifest import expected_reports, known_areas, market_code
 from pricepanel.sources.pages import page_grids
 from pricepanel.sources.workbooks import unreadable_workbooks, workbook_grids
@@ -36,7 +37,8 @@ def report_columns() -> list[Column | str]:
 
 def chosen_pages(pages: DataFrame) -> DataFrame:
     """The ``report_columns`` and ``body`` of the first successful fetch of each link."""
-    return first_successes(pages, ["link"], "fetch_id").select(*report_columns(), "body")
+    chosen = first_in_place(pages.where(succeeded()), ["link"], ["attempt", "fetch_id"], "fetch_id")
+    return chosen.select(*report_columns(), "body")
 
 
 def tidy_pages(chosen: DataFrame) -> DataFrame:
@@ -67,10 +69,16 @@ def run_weekly_job(
     weekly_pages = pages.where("frequency = 'WEEKLY'")
     long_prices = outputs.snapshot("long_prices", "yr")
 
-    def tidy() -> DataFrame:
+    def parse_workbooks() -> tuple[DataFrame, DataFrame]:
         grids = checkpoint(workbook_grids(spread(workbooks)))
-        from_pages = tidy_pages(chosen_pages(pages.where(is_panel_page(years))))
-        from_workbooks = tidy_workbooks(grids.where(is_panel_year(years)))
+        return grids, tidy_workbooks(grids.where(is_panel_year(years)))
+
+    def tidy() -> DataFrame:
+        (grids, from_workbooks), from_pages = run_together(
+            spark,
+            parse_workbooks,
+            lambda: tidy_pages(chosen_pages(pages.where(is_panel_page(years)))),
+        )
         long_prices.replace(from_pages.unionByName(from_workbooks))
         return grids
 
@@ -92,7 +100,7 @@ def run_weekly_job(
         spark,
         lambda: outputs.stage("prices").replace(panel),
         outputs.reporting("imperfect_matches", names.worst_matches, matches),
-        outputs.reporting("spelling_variants", names.spellings_per_place, matches),
+        outputs.reporting("spelling_variants", names.variant_spellings, matches),
         outputs.reporting("western_coverage", audits.coverage_by_city, panel),
     )
     return panel

@@ -20,7 +20,9 @@ SELECT state, state_name, count(DISTINCT city_name) AS n_cities FROM panel_price
 PRICE_SLIP_AUDIT_SQL = """
 WITH logged AS (
     SELECT *, log10(if(price > 0, price, NULL)) AS digits,
-           avg(digits) OVER (PARTITION BY price_date, grade, market) AS usual_digits
+           median(floor(1000 * digits + 0.5))
+               OVER (PARTITION BY date_trunc('month', price_date), grade, market)
+               / 1000 AS usual_digits
     FROM panel_prices WHERE price IS NOT NULL AND price_date IS NOT NULL
 )
 SELECT city_name, state, city, price_date, grade, market, price,

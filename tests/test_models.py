@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from statistics import fmean, median_high, median_low
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pricepanel.models.margin_clusters import QUARTERS, cluster_cities
 from pricepanel.models.wholesale import predict_wholesale
 from pricepanel.operators.fixed_effects import two_way_slopes
 from pricepanel.plans.outputs import Outputs
+from pricepanel.queries.economics import wholesale_price_model
 from pricepanel.queries.names import name_match_model
 from pricepanel.sources.catalog import load
 from tests.plain.queries import dummy_slope
@@ -45,10 +47,10 @@ def test_slopes_equal_those_of_a_dummy_for_every_unit_and_date(spark):
     assert_same_rows(rows_of(slopes), expected.items())
 
 
-def test_too_many_dates_for_a_matrix_give_the_same_slope(spark):
+def test_too_many_dates_for_one_task_to_hold_give_the_same_slope(spark):
     panel = list(unbalanced("a", lambda unit, week, rng: rng.random(), n_units=8, n_weeks=3))
     rows = frame(spark, OBSERVATIONS, panel)
-    fitted = two_way_slopes(rows, "kind", ["unit"], "day", "x", "y", dense_dates=0).first()
+    fitted = two_way_slopes(rows, "kind", ["unit"], "day", "x", "y", cells_at_once=20).first()
     assert fitted.slope == pytest.approx(dummy_slope(*list(zip(*panel))[1:]))
 
 
@@ -59,7 +61,23 @@ def test_held_out_verdicts_change_no_score(spark, sample_folder, tmp_path):
     outputs = Outputs(spark, f"{tmp_path}/output")
     scores = rows_of(name_match_model(spark, sample_folder, outputs.folder))
     assert sorted(rows_of(name_match_model(spark, str(tmp_path)))) == sorted(scores)
-    assert outputs.report("name_match_accuracy").read().first().accuracy > 0.9
+    pairs = load(spark, sample_folder, "name_reviews")
+    truth = dict(rows_of(pairs.select("review_id", "is_match")))
+    tested = [(truth[review], guess) for review, held_out, _, guess in scores if held_out]
+    accuracy = fmean(verdict == guess for verdict, guess in tested if None not in (verdict, guess))
+    assert outputs.report("name_match_accuracy").read().first().accuracy == pytest.approx(accuracy)
+    assert accuracy > 0.9
+
+
+def test_the_reported_error_is_that_of_the_held_out_prices(spark, sample_folder, tmp_path):
+    predictions = wholesale_price_model(spark, sample_folder, str(tmp_path)).dropna()
+    tested = predictions.where("held_out").collect()
+    report = Outputs(spark, str(tmp_path)).report("wholesale_model_error").read().collect()
+    assert sorted(row.grade for row in report) == ["Premium", "Unleaded"]
+    for grade, n_prices, median_error, mean_error in report:
+        errors = [abs(row.predicted - row.price) for row in tested if row.grade == grade]
+        assert (n_prices, mean_error) == (len(errors), pytest.approx(fmean(errors)))
+        assert median_low(errors) <= median_error <= median_high(errors)
 
 
 def test_held_out_prices_change_no_prediction(spark, awkward_folder):

@@ -7,7 +7,10 @@ from unittest.mock import Mock
 import pytest
 
 from pricepanel import queries
+from pricepanel.plans.combined import run_merge_job
+from pricepanel.plans.outputs import Outputs
 from pricepanel.runtime import CHECKPOINT_SETTING, checkpoint, run_together, shared_folder, store
+from pricepanel.sources.catalog import load_all
 
 
 def cluster(setting):
@@ -69,5 +72,24 @@ def test_pages_are_filtered_in_the_scan_and_not_shuffled_once_parsed(plan_of):
     assert "PushedFilters: [IsNotNull(frequency)" in before_parsing
 
 
+@pytest.mark.parametrize("name", ["tidy_html_prices", "tidy_workbook_prices"])
+def test_no_payload_or_grid_is_shuffled_to_choose_among_versions(plan_of, name):
+    assert "Exchange hashpartitioning" not in plan_of(name)
+
+
+def test_the_merge_job_reads_the_panel_three_times(spark, sample_folder, tmp_path):
+    panel, *others = load_all(spark, sample_folder, "panel_prices", "city_distances", "tax_rates")
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    watched = panel.mapInArrow(counted, panel.schema)
+    run_merge_job(watched, *others, Outputs(spark, str(tmp_path))).toArrow()
+    assert n_read.value == 3 * panel.count()
+
+
 def test_neighbours_are_cut_to_ten_before_a_city_is_gathered(plan_of):
     assert "row_number(), 10, Partial" in plan_of("nearest_neighbours")
