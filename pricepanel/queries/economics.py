@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.models import margin_clusters, wholesale
-from pricepanel.plans import analysis
+from pricepanel.plans import analysis, dynamics
 from pricepanel.plans.outputs import Outputs
 from pricepanel.sources.catalog import load, load_all
 
@@ -32,6 +32,16 @@ def tax_pass_through(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.pass_through(*load_all(spark, folder, "panel_prices", "tax_rates"))
 
 
+def state_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's weekly prices as a chained index that doesn't jump when cities come or go."""
+    return dynamics.chained_index(load(spark, folder, "panel_prices"))
+
+
+def retail_price_response(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast pump prices follow wholesale rises, and how fast falls, in each state."""
+    return dynamics.retail_response(*load_all(spark, folder, "panel_prices", "city_distances"))
+
+
 def wholesale_price_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A predicted wholesale price for every cell, also those that no neighbour can fill.
 

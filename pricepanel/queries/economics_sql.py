@@ -2,6 +2,7 @@
 
 from pricepanel.queries.panel_sql import COMBINED_PANEL_SQL
 from pricepanel.queries.roads_sql import NEAREST_NEIGHBOURS_SQL
+from pricepanel.queries.series_sql import PRICE_SLIP_AUDIT_SQL
 from pricepanel.queries.taxes_sql import TAXED_PANEL_SQL, USABLE_RATES_SQL
 
 PUMP_PRICES_SQL = f"""
@@ -69,3 +70,36 @@ SELECT city_name, state,
        median(margin) FILTER (season = 4) AS margin_q4
 FROM margins WHERE margin IS NOT NULL GROUP BY ALL HAVING count(DISTINCT season) = 4
 """
+
+PANEL_WITHOUT_SLIPS_SQL = f"""
+SELECT p.* REPLACE (if(is_slip, NULL, p.price) AS price)
+FROM panel_prices p
+LEFT JOIN (SELECT DISTINCT price_date, grade, market, price, true is_slip
+           FROM ({PRICE_SLIP_AUDIT_SQL})) USING (price_date, grade, market, price)
+"""
+
+STATE_PRICE_INDEX_SQL = f"""
+WITH prices AS (
+    SELECT state, grade, market, city_name, date_trunc('week', price_date)::DATE AS week_start,
+           min(price) AS price,
+           dense_rank() OVER (PARTITION BY state, grade, market ORDER BY week_start) AS nth
+    FROM ({PANEL_WITHOUT_SLIPS_SQL}) WHERE price IS NOT NULL AND price_date IS NOT NULL
+    GROUP BY 1, 2, 3, 4, 5
+),
+weeks AS (
+    SELECT state, grade, market, now.week_start, count(*) AS n_cities, avg(now.price) AS mean_price,
+           count(earlier.price) AS n_matched, geomean(now.price / earlier.price) AS factor
+    FROM prices now
+    LEFT JOIN (SELECT * REPLACE (nth + 1 AS nth) FROM prices) earlier
+        USING (state, grade, market, city_name, nth)
+    GROUP BY ALL
+),
+chained AS (
+    SELECT *, max(week_start) FILTER (n_matched = 0)
+              OVER (PARTITION BY state, grade, market ORDER BY week_start) AS base_week
+    FROM weeks
+)
+SELECT * EXCLUDE factor, 100 * product(coalesce(factor, 1))
+       OVER (PARTITION BY state, grade, market, base_week ORDER BY week_start) AS price_index
+FROM chained
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricepanel.operators.imputation import Neighbourhood, wholesale_cells
 from pricepanel.plans import audits, charts, combined, handover
@@ -28,6 +29,20 @@ def stage_csv_roundtrip(spark: SparkSession, folder: str, output: str | None = N
     return handover.hand_over(stages, Outputs.at(spark, output))["prices"]
 
 
+def stage_republish(
+    spark: SparkSession, folder: str, output: str | None = None, cutoff: str = "2018-01-01"
+) -> DataFrame:
+    """Publish the stage tables as of ``cutoff``, then with all rows, and count the changes."""
+    outputs, day = Outputs.at(spark, output), F.lit(cutoff).cast("date")
+    stages = {stage: load(spark, folder, name) for stage, name in _STAGE_INPUTS.items()}
+    as_of_cutoff = {
+        "prices": stages["prices"].where(F.col("loaded_at") < day.cast("timestamp_ntz")),
+        "tax_rates": stages["tax_rates"].where(F.col("tax_date") < day),
+    }
+    handover.hand_over(stages | as_of_cutoff, outputs)
+    return handover.republish(stages, outputs)
+
+
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
     """The western cities' price lines with their taxes, gaps bridged by imputed prices."""
     panel, rates = load_all(spark, folder, "panel_prices", "tax_rates")

@@ -92,3 +92,33 @@ RESIDUAL_MISSING_SQL = f"""
 SELECT yr, city_name, state, market, grade, count(*) AS n_missing
 FROM ({COMBINED_PANEL_SQL}) WHERE price IS NULL AND price_imputed IS NULL GROUP BY ALL
 """
+
+_EDITIONS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, {state} AS state, ({columns})::VARCHAR AS row, is_early
+        FROM (SELECT {others}, nullif(nullif(COLUMNS('^(area|city|state|grade|market)'), ''), 'NA'),
+                     coalesce({is_early}, false) AS is_early
+              FROM {table})"""
+    for name, table, state, others, columns, is_early in (
+        (
+            *("prices", "panel_prices", "state", "yr, price_date, price"),
+            "area, yr, price_date, city_name, city, state_name, grade, market, price",
+            "loaded_at < DATE '2018-01-01'",
+        ),
+        (
+            *("tax_rates", "tax_rates", "state", "tax_date, tax"),
+            "state_name, tax_date, tax",
+            "tax_date < DATE '2018-01-01'",
+        ),
+        (
+            *("distances", "city_distances", "state_origin", "road_distance"),
+            "city_name_origin, city_name_destination, state_destination, road_distance",
+            "true",
+        ),
+    )
+)
+
+STAGE_REPUBLISH_SQL = f"""
+SELECT table_name, state, count(*) FILTER (is_early) AS n_before, count(*) AS n_after,
+       count(DISTINCT row) - count(DISTINCT row) FILTER (is_early) AS n_new
+FROM ({_EDITIONS}) GROUP BY table_name, state
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.plans import prices, reconciliation
+from pricepanel.plans import prices, reconciliation, revisions
 from pricepanel.plans.outputs import Outputs
 from pricepanel.plans.runs import Run
 from pricepanel.runtime import checkpoint, spread
@@ -41,6 +41,11 @@ def daily_weekly_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.daily_against_weekly(load(spark, folder, "price_pages"))
 
 
+def report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The prices that changed when a page was fetched again or a workbook landed again."""
+    return revisions.revised_prices(*load_all(spark, folder, "price_pages", "price_workbooks"))
+
+
 def weekly_price_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn weekly pages and workbooks into the clean panel, write it and report on it."""
     tables = ("price_pages", "price_workbooks", "gazetteer_files", "region_files")

@@ -4,7 +4,7 @@ import heapq
 import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import combinations
+from itertools import combinations, pairwise
 from statistics import fmean
 from types import SimpleNamespace
 
@@ -149,14 +149,59 @@ def tidy_saved_prices(db):
             yield sheet_id, row.area, row.yr, row.grade, row.market, day, label, price
 
 
+def workbook_prices(file):
+    grid = formats.xlsx_grid(file.payload)
+    source = file.area, file.yr, file.grade, MARKETS.get(file.market)
+    for label, *cells in grid[3:]:
+        if label and not any(mark in label for mark in ("(S)", "(V)", "(P)", "S-Simple")):
+            for head, cell in zip(grid[2][1:], cells):
+                yield *source, formats.month_day(file.yr, head), label, formats.decimal(cell)
+
+
 def tidy_workbook_prices(db):
     for file in _chosen_workbooks(db).values():
-        grid = formats.xlsx_grid(file.payload)
-        source = file.area, file.yr, file.grade, MARKETS.get(file.market)
-        for label, *cells in grid[3:]:
-            if label and not any(mark in label for mark in ("(S)", "(V)", "(P)", "S-Simple")):
-                for head, cell in zip(grid[2][1:], cells):
-                    yield *source, formats.month_day(file.yr, head), label, formats.decimal(cell)
+        yield from workbook_prices(file)
+
+
+def report_revisions(db):
+    def entries(prices):
+        found = _grouped(((label, day), price) for *_, day, label, price in prices if day)
+        return {key: min(set(own) - {None}, default=None) for key, own in found.items()}
+
+    versions = [
+        (("html", page.link), (page.attempt, page.fetch_id, entries(_page_prices(page))))
+        for page in _successes(db, "price_pages")
+    ] + [
+        (("xlsx", file.file_name), (file.landed_at, file.file_id, entries(workbook_prices(file))))
+        for file in _table(db, "price_workbooks")
+        if formats.xlsx_grid(file.payload) is not None
+    ]
+    for report, own in _grouped(versions).items():
+        for (_, previous, before), (_, version, after) in pairwise(sorted(own)):
+            for key in {key for key, _ in before.items() ^ after.items()}:
+                outcome = "added" if key not in before else "changed" if key in after else "removed"
+                yield *report, version, previous, *key, outcome, before.get(key), after.get(key)
+
+
+def retail_price_response(db):
+    cells = _sql_over(
+        economics_sql.PRICE_MARGINS_SQL,
+        panel_prices=db.sql(economics_sql.PANEL_WITHOUT_SLIPS_SQL).fetchall(),
+        city_distances=db.sql("FROM city_distances").fetchall(),
+        tax_rates=[],
+    )
+    wholesale, retail = ({cell[:4]: cell[at] for cell in cells} for at in (4, 6))
+    observations = defaultdict(list)
+    for city, state, day, grade in retail:
+        weeks = [(city, state, day - timedelta(weeks=back), grade) for back in range(5)]
+        costs, prices = list(map(wholesale.get, weeks)), list(map(retail.get, weeks[:2]))
+        if None not in costs + prices:
+            parts = [side(now - then, 0) for now, then in pairwise(costs) for side in (max, min)]
+            observations[state, grade].append([1, *parts, prices[0] - prices[1]])
+    for key, rows in observations.items():
+        effects, _, rank, _ = np.linalg.lstsq(np.array(rows)[:, :-1], np.array(rows)[:, -1])
+        for lag, pair in enumerate(effects[1:].reshape(4, 2).tolist()):
+            yield *key, lag, len(rows), *(pair if rank == 9 else [None, None])
 
 
 def union_sources(db):

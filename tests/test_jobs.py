@@ -1,5 +1,6 @@
 """What the jobs write, and stopping and resuming whole runs."""
 
+import os
 import random
 import shutil
 from datetime import date
@@ -11,13 +12,14 @@ from pricepanel import cli
 from pricepanel.conventions import Years
 from pricepanel.plans.outputs import STAGE_SCHEMAS, Outputs
 from pricepanel.plans.runs import Run
+from pricepanel.plans.workbook_folders import run_folder_job
 from pricepanel.queries import landing, panel
-from pricepanel.sources.tables import Table
+from pricepanel.sources.storage import Location
 from tests import awkward
-from tests.expected import check
+from tests.expected import SQL, check
 from tests.plain import formats
 from tests.plain import queries as plain
-from tests.support import assert_same_rows, database, rows_of
+from tests.support import assert_same_rows, database, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -28,12 +30,12 @@ def finished(spark, awkward_folder, tmp_path_factory):
 
 
 def versions(outputs):
-    stages = {name: outputs.stage(name).folders() for name in STAGE_SCHEMAS}
-    return stages | {"combined": outputs.combined().folders()}
+    stages = {name: outputs.stage(name).edition() for name in STAGE_SCHEMAS}
+    return stages | {"combined": outputs.combined().edition()}
 
 
 def rewritten(outputs, before):
-    return {name for name, folders in versions(outputs).items() if folders != before[name]}
+    return {name for name, edition in versions(outputs).items() if edition != before[name]}
 
 
 def test_a_run_writes_the_stage_tables(finished, awkward_folder):
@@ -47,9 +49,9 @@ def test_a_run_keeps_the_raw_payloads(finished, awkward_folder):
     db = database(awkward_folder)
     weekly = db.sql("FROM price_pages WHERE frequency = 'WEEKLY'").fetchall()
     workbooks = db.sql("FROM price_workbooks").fetchall()
-    assert_same_rows(rows_of(finished.snapshot("weekly_pages").read()), weekly)
-    assert_same_rows(rows_of(finished.snapshot("workbooks").read()), workbooks)
-    check("union_sources", finished.snapshot("long_prices").read().toArrow(), awkward_folder)
+    assert_same_rows(rows_of(finished.snapshot("weekly_pages", "yr").read()), weekly)
+    assert_same_rows(rows_of(finished.snapshot("workbooks", "yr").read()), workbooks)
+    check("union_sources", finished.snapshot("long_prices", "yr").read().toArrow(), awkward_folder)
     routes = rows_of(finished.snapshot("routes").read().select("response_id", "body").dropna())
     assert routes
     assert set(routes) < set(db.sql("SELECT response_id, body FROM route_responses").fetchall())
@@ -64,8 +66,40 @@ def test_a_run_reports_what_gave_nothing(finished, awkward_folder):
         rows_of(finished.report("unreadable_workbooks").read().select("file_id")),
         [(file_id,) for file_id, payload in files if formats.xlsx_grid(payload) is None],
     )
-    for name in ("imperfect_matches", "spelling_variants", "western_coverage", "residual_missing"):
-        assert not finished.report(name).read().isEmpty()
+
+
+def test_a_run_reports_on_its_matches_and_coverage(finished, awkward_folder):
+    db = database(awkward_folder)
+    for name, rows in {
+        "raw_prices": finished.snapshot("long_prices", "yr").read(),
+        "panel_prices": finished.stage("prices").read(),
+        "combined": finished.combined().read(),
+    }.items():
+        db.from_arrow(rows.toArrow()).create_view(name, replace=True)
+    expected = {
+        "imperfect_matches": list(plain.imperfect_matches(db)),
+        "spelling_variants": [
+            (*place, label) for *place, labels in plain.spelling_variants(db) for label in labels
+        ],
+        "western_coverage": db.sql(SQL["western_coverage"]).fetchall(),
+        "residual_missing": db.sql(
+            """SELECT yr, city_name, state, market, grade, count(*) FROM combined
+               WHERE price IS NULL AND price_imputed IS NULL GROUP BY ALL"""
+        ).fetchall(),
+    }
+    for name, rows in expected.items():
+        assert rows, name
+        assert_same_rows(rows_of(finished.report(name).read()), rows)
+
+
+def test_a_file_rewritten_at_the_same_size_counts_as_changed(spark, tmp_path):
+    file, folder = tmp_path / "part.parquet", Location(spark, str(tmp_path))
+    file.write_text("before")
+    os.utime(file, (0, 0))
+    before = folder.fingerprint()
+    assert folder.fingerprint() == before
+    file.write_text("after!")
+    assert folder.fingerprint() != before
 
 
 @pytest.mark.together
@@ -76,7 +110,7 @@ def test_a_run_resumes_and_redoes_only_what_is_out_of_date(
     outputs = Outputs(spark, f"{tmp_path}/output")
     with stopped_before_commit(outputs.stage("distances").path):
         Run(inputs, outputs).build()
-    assert not outputs.stage("distances").exists()
+    assert outputs.stage("distances").edition() is None
 
     before = versions(outputs)
     check("raw_to_combined", Run(inputs, outputs).build().toArrow(), inputs)
@@ -99,9 +133,11 @@ def test_a_run_resumes_and_redoes_only_what_is_out_of_date(
 @pytest.mark.together
 def test_the_merge_and_distance_jobs_take_plain_csv(spark, awkward_folder, tmp_path):
     given, outputs = Outputs(spark, f"{tmp_path}/given"), Outputs(spark, f"{tmp_path}/output")
-    panel.stage_csv_roundtrip(spark, awkward_folder, given.folder)
+    for _ in range(2):
+        changes = panel.stage_republish(spark, awkward_folder, given.folder)
+        check("stage_republish", changes.toArrow(), awkward_folder)
     prices, distances, rates = (
-        f"--{name.replace('_', '-')}={given.stage(name).folders()[0]}"
+        f"--{name.replace('_', '-')}={given.folder}/{name}"
         for name in ("prices", "distances", "tax_rates")
     )
     cli.main(["merge", prices, distances, rates, "--output", outputs.folder])
@@ -115,7 +151,12 @@ def test_the_merge_and_distance_jobs_take_plain_csv(spark, awkward_folder, tmp_p
     }
     for name, table in written.items():
         check(name, table.read().toArrow(), awkward_folder)
-    assert not outputs.report("conflicting_rates").read().isEmpty()
+    conflicts = database(awkward_folder).sql(
+        """SELECT state, tax_date, min(tax), max(tax) FROM tax_rates WHERE tax_date IS NOT NULL
+           GROUP BY ALL HAVING min(tax) != max(tax)"""
+    )
+    assert len(conflicts)
+    assert_same_rows(rows_of(outputs.report("conflicting_rates").read()), conflicts.fetchall())
 
 
 @pytest.mark.together
@@ -131,7 +172,8 @@ def test_from_loose_files_and_downloads_to_the_panel(spark, tmp_path):
     grid = [["Title"], ["Unit"], ["", "1/3"], ["ALDERVK", "70.5"], ["ORM"]]
     workbook = awkward.workbook(grid, random.Random(1))
     files = {
-        "workbooks/north/Premium_Wholesale_WEEKLY_2017.xlsx": workbook,
+        "workbooks/Premium_Wholesale_WEEKLY_2017.xlsx": workbook,
+        "workbooks/notes.xlsx": workbook,
         "taxes/levies_2019.csv": b"a\nb\nc\n,2016-01-01,2017-01-03\n,\nVeskara\nGasoline,13,17\n",
         "gazetteer/north.json": b'[["ALDERVIK", "VK"], ["ORM", "VK"]]',
         "regions/provinces.json": b'{"VK": "VESKARA"}',
@@ -145,10 +187,10 @@ def test_from_loose_files_and_downloads_to_the_panel(spark, tmp_path):
 
     with patch.object(cli, "http_get", service):
         for _ in range(2):
-            cli.main(["land", inputs, *folders])
+            cli.main(["land", inputs, *folders, "--area=north"])
             cli.main(["fetch-pages", inputs, f"--log={tmp_path}/pages", "--land"])
             cli.main(["clean", inputs, "--output", output])
-        assert len(list(tmp_path.glob("output/prices/v*"))) == 1
+        assert not list(tmp_path.glob("output/_superseded/prices*"))
         cli.main(["fetch-routes", inputs, f"--log={tmp_path}/roads", "--cleaned", output, "--land"])
     cli.main(["build", inputs, "--output", output])
 
@@ -168,16 +210,39 @@ def test_one_year_of_the_archive_is_read_without_the_others(spark, awkward_folde
     for _ in range(2):
         measured = landing.stage_snapshot(spark, awkward_folder, str(tmp_path))
         check("stage_snapshot", measured.toArrow(), awkward_folder)
-    pages = Outputs(spark, str(tmp_path)).snapshot("price_pages").read([2009])
-    assert all("part=2009" in file for file in pages.inputFiles())
-    expected = database(awkward_folder).sql("FROM price_pages WHERE yr = 2009").fetchall()
-    assert_same_rows(rows_of(pages), expected)
+    pages = spark.read.parquet(f"{tmp_path}/snapshots/price_pages/yr=2009")
+    expected = database(awkward_folder).sql("SELECT * EXCLUDE yr FROM price_pages WHERE yr = 2009")
+    assert_same_rows(rows_of(pages), expected.fetchall())
 
 
 def test_queries_from_the_command_line(spark, awkward_folder, tmp_path, capsys):
     cli.main(["list"])
     assert "json_pairs_scan" in capsys.readouterr().out
     cli.main(["query", "json_pairs_scan", "--inputs", awkward_folder, "--output", str(tmp_path)])
-    stored = Table(spark, f"{tmp_path}/json_pairs_scan").read()
+    stored = spark.read.parquet(f"{tmp_path}/json_pairs_scan")
     check("json_pairs_scan", stored.toArrow(), awkward_folder)
     assert Outputs(spark, str(tmp_path)).report("malformed_gazetteers").read().count() == 7
+
+
+@pytest.mark.together
+def test_every_file_of_a_flat_folder_is_accounted_for(spark, tmp_path):
+    grid = [["Title"], ["Unit"], ["", "1/3", "1/10"], ["ORM", "70.5"]]
+    files = {
+        "Premium_Wholesale_WEEKLY_2017.xlsx": ("loaded", awkward.workbook(grid, random.Random(1))),
+        "Premium_Wholesale_WEEKLY_2018.xlsx": ("unreadable", b""),
+        "Premium_Wholesale_WEEKLY_2031.xlsx": ("unexpected", b"stray"),
+        "_notes.gz": ("unexpected", b"stray"),
+    }
+    (folder := tmp_path / "any name").mkdir()
+    for name, (_, content) in files.items():
+        (folder / name).write_bytes(content)
+    folders = [("north", str(folder)), ("south", f"{tmp_path}/none")]
+    outputs = Outputs(spark, f"{tmp_path}/output")
+    for _ in range(2):
+        account = run_folder_job(frame(spark, "area string, folder string", folders), outputs)
+    found = rows_of(account.where("outcome != 'absent'").select("base_name", "outcome"))
+    assert dict(found) == {name: outcome for name, (outcome, _) in files.items()}
+    assert account.count() == 2 * 12 + 2
+    prices = outputs.snapshot("workbook_prices", "yr").read().select("area", "price_date", "price")
+    expected = [("north", date(2017, 1, 3), 70.5), ("north", date(2017, 1, 10), None)]
+    assert_same_rows(rows_of(prices), expected)
