@@ -18,7 +18,7 @@ from pricepanel.runtime import task_count
 
 # Abusive English words. Lists for other languages can be passed in, or are mined from labels.
 LEXICONS = {
-    "insults": "clown cretin dimwit fool freak idiot idiots imbecile jerk loser losers moron morons",
+    "insults": "clown cretin dimwit fool idiot idiots imbecile jerk loser losers moron morons",
     "contempt": "brainless disgusting dumb pathetic repulsive stupid ugly useless vile worthless",
     "dehumanising": "filth garbage parasite parasites scum scumbag subhuman trash vermin",
     "profanity": "asshole bastard bitch bullshit crap dickhead fuck fucked fucking shit",
@@ -38,7 +38,13 @@ MAX_MINED_TERMS = 50_000
 _STEM_BYTES = (4, 5, 6, 7, 8)
 
 # Voters on all lists together: the least number of hits, and their least share of the words.
-_TALLIES = {"any_hit": (1, 0.0), "some_hits": (2, 0.002), "dense_hits": (2, 0.01)}
+_TALLIES = {
+    "any_hit": (1, 0.0),
+    "notable_hit": (1, 0.005),
+    "some_hits": (2, 0.005),
+    "dense_hits": (2, 0.01),
+    "many_hits": (3, 0.01),
+}
 
 
 @dataclass(frozen=True)
@@ -54,8 +60,8 @@ class Voters:
         cls, lexicons: Mapping[str, str] = LEXICONS, patterns: Mapping[str, str] = PATTERNS
     ) -> Voters:
         """Voters from lexicons, each a text of words, and from patterns."""
-        hashed = {name: Words.normalised(pa.array([text])).hashes for name, text in lexicons.items()}
-        return cls({name: np.sort(hashes) for name, hashes in hashed.items()}, {}, patterns)
+        split = {name: Words.normalised(pa.array([text])) for name, text in lexicons.items()}
+        return cls({name: np.sort(words.hashes) for name, words in split.items()}, {}, patterns)
 
     @property
     def names(self) -> list[str]:
@@ -88,7 +94,8 @@ class Voters:
         mined = pa.table({"is_stem": pa.array([], pa.bool_()), "term": pa.array([], pa.int64())})
         if n_toxic and n_toxic < n_uses:
             usual, share = n_toxic / n_uses, F.col("toxic") / F.col("n")
-            surprise = F.col("n") * (
+            n_independent = F.least("toxic", "n_contexts") / F.greatest(share, F.lit(min_precision))
+            surprise = n_independent * (
                 share * F.log(share / usual)
                 + F.ifnull((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0))
             )
@@ -124,8 +131,9 @@ def _stems(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _term_uses(examples: DataFrame) -> DataFrame:
     """Per word or stem, its ``n`` uses and how many are ``toxic``. A text uses a word only once.
 
-    Texts with the same least hash of five words are mostly near copies, and one stands for them.
-    Otherwise all the ordinary words of a much-copied toxic text would look toxic.
+    The ordinary words of a much-copied toxic text must not look toxic. So one text stands for all
+    with the same least hash of five words, which are mostly near copies, and ``n_contexts`` tells,
+    up to 32, how many different words stand on the less varied side of a term in toxic texts.
     """
 
     def least_hash(texts: pa.Array) -> pa.Array:
@@ -142,23 +150,32 @@ def _term_uses(examples: DataFrame) -> DataFrame:
             by_use = np.argsort(use)
             firsts = by_use[run_starts(use[by_use])]
             toxic = lot["target"].to_numpy()[words.row]
+            left, right = (mix(words.hashes ^ np.roll(words.hashes, by)) >> 59 for by in (1, -1))
+            context_bits = (1 << left | 1 << 32 + right).view(np.int64) * (toxic > 0)
             terms = [(words.hashes[firsts], firsts), _stems(words, firsts)]
             for is_stem, (hashes, word) in enumerate(terms):
                 term, which = np.unique(hashes.view(np.int64), return_inverse=True)
                 counted = [np.bincount(which), np.bincount(which, toxic[word]).astype(float)]
+                contexts = np.zeros(len(term), np.int64)
+                np.bitwise_or.at(contexts, which, context_bits[word])
                 yield pa.record_batch(
-                    [np.full(len(term), bool(is_stem)), term, *counted],
-                    ["is_stem", "term", "n", "toxic"],
+                    [np.full(len(term), bool(is_stem)), term, *counted, contexts],
+                    ["is_stem", "term", "n", "toxic", "contexts"],
                 )
 
+    sides = (shift(F.bit_or("contexts"), 32) for shift in (F.shiftleft, F.shiftrightunsigned))
     family = F.ifnull(per_text(least_hash, "long"), F.xxhash64("text"))
     return (
         examples.withColumn("family", family)
         .repartition(task_count(examples.sparkSession), "family")
         .groupBy("family", "target")
         .agg(F.min("text").alias("text"))
-        .mapInArrow(tally, "is_stem boolean, term long, n long, toxic double")
+        .mapInArrow(tally, "is_stem boolean, term long, n long, toxic double, contexts long")
         .groupBy("is_stem", "term")
-        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("toxic").alias("toxic"),
+            F.least(*map(F.bit_count, sides)).alias("n_contexts"),
+        )
         .where("n > 1")
     )

@@ -51,7 +51,7 @@ def test_held_out_sample_documents(spark, sample_folder, query, label, fold, fol
 @pytest.mark.together
 def test_quality_is_learned_from_word_order_and_from_a_bounded_sample(spark):
     rng = random.Random(1)
-    texts = [f"{prose(rng, 8)} {['now buy', 'buy now'][at % 2]} {prose(rng, 8)}" for at in range(900)]
+    texts = [f"{prose(rng, 8)} {phrase} {prose(rng, 8)}" for phrase in ["now buy", "buy now"] * 450]
     labels = frame(spark, LABELS, [(at, at % 2, 0) for at in range(700)])
     docs = documents(spark, texts)
     scored = score_quality(docs, train_quality(docs, labels, max_examples=400))
@@ -108,18 +108,20 @@ def test_unlisted_insults_are_mined_and_a_much_copied_text_taints_no_words(shuff
     texts = [prose(rng, 60) if at % 8 else abusive(rng, insults) for at in range(800)]
     copied = f"{abusive(rng, insults)} harmless teapots"
     texts += [f"{copied} {at}" for at in range(400)] + [f"{prose(rng, 30)} harmless teapots"]
+    clean = [*(at for at in range(800) if at % 8), 1200]
     labelled = [*range(500), *range(800, 1200)]
-    labels = frame(shuffling_spark, LABELS, [(at, 1, int(at >= 800 or at % 8 == 0)) for at in labelled])
+    labels = frame(shuffling_spark, LABELS, [(at, 1, int(at not in clean)) for at in labelled])
     docs = documents(shuffling_spark, texts)
     kept = drop_toxic(docs, train_toxicity(docs, labels))
-    assert sorted(row.doc_id for row in kept.collect()) == [*(at for at in range(800) if at % 8), 1200]
+    assert sorted(row.doc_id for row in kept.collect()) == clean
 
 
 @pytest.mark.together
 @pytest.mark.parametrize("kind", MODELS)
 def test_odd_rows_get_a_score_from_their_text_alone(spark, kind):
     train, score = MODELS[kind]
-    rows = [*enumerate([*ODD_TEXTS, "word " * 300_000, "x" * 600_000]), (None, "one"), *[(4, "")] * 2]
+    rows = [*enumerate([*ODD_TEXTS, "word " * 300_000, "x" * 600_000])]
+    rows += [(None, "one"), (4, ""), (4, "")]
     labels = [(None, 1, 1), (0, 1, 1), (1, None, None), (4, 0, 0), (4, 1, 1), (8, 0, 0), (99, 1, 1)]
     docs = with_clashing_columns(documents(spark, rows), "score", kind)
     scored = score(docs, train(docs, with_clashing_columns(frame(spark, LABELS, labels), "text")))
