@@ -62,7 +62,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     Null and empty texts are copied like others, and repeated rows each get the same count.
     """
     least, cdf, draw, n = (spare_name(docs, name) for name in ("_least", "_cdf", "_draw", "_n"))
-    tables = Lookup.of(_poisson_tables(rates).toDF("source", "rate", least, cdf), most=F.max("rate"))
+    renamed = _poisson_tables(rates).toDF("source", "rate", least, cdf)
+    tables = Lookup.of(renamed, most=F.max("rate"))
     lots = (
         tables.join(docs.drop("rate", "copy", "shuffle_key"), ["source"], "inner", nulls_match=True)
         .withColumn(draw, uniform(F.lit(seed), "doc_id", "text"))

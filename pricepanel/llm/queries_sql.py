@@ -59,7 +59,8 @@ WITH vectors AS (
            coalesce(list_sum([two[1] * two[2] FOR two IN list_zip(q.vector, c.vector)]), 0) AS score
     FROM vectors q JOIN vectors c ON q.vec_id % 50 = 0 AND q.vec_id <> c.vec_id
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score::BIGINT AS score
 FROM scored
 QUALIFY rank <= 5

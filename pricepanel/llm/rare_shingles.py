@@ -1,8 +1,8 @@
 """Regrouping crowded sets by their rarest shingles, which can't part two similar sets.
 
-This is prefix filtering with positions (Xiao et al., 2008). Put all shingles in one order. The first
-one that two similar sets share must come early in both, since all else that they share comes after
-it. Any order gives that guarantee, and putting rare shingles first keeps the groups small.
+This is prefix filtering with positions (Xiao et al., 2008). Put all shingles in one order. The
+first that two similar sets share must come early in both, since all else that they share comes
+after it. Any order gives that guarantee, and putting rare shingles first keeps the groups small.
 """
 
 from __future__ import annotations

@@ -31,13 +31,15 @@ BLOCK_ROWS = 8192
 # Below this squared norm, no product or distance of two vectors overflows a long.
 _MAX_SQUARED_NORM = 2.0**60
 
+_FOUND = "query_id long, vec_id long, score long"
+
 _QUERIES_AT_ONCE = 256
 _MOST_CANDIDATES_AT_ONCE = 1024
 _NO_SCORE = np.iinfo(np.int64).min
 
 
 def quantised(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component, and null for one that isn't finite or is too large."""
+    """``floor(scale * x)`` of each component; null for one that isn't finite or is too large."""
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
@@ -78,9 +80,7 @@ def top_k(
     found = (
         tiled.repartition(task_count(tiled.sparkSession), "down", "across")
         .groupBy("down", "across")
-        .applyInArrow(
-            lambda tile: _search_tile(tile, k, by_distance), "query_id long, vec_id long, score long"
-        )
+        .applyInArrow(lambda tile: _search_tile(tile, k, by_distance), _FOUND)
     )
     ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -22,7 +22,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricepanel.llm.frames import keep, with_totals
 from pricepanel.runtime import task_count
-from pricepanel.sources.storage import Location
+from pricepanel.sources.storage import Location, task_file_system
 
 DICTIONARY_BYTES = 110 << 10
 TRAINING_BYTES = 2 << 20
@@ -97,7 +96,7 @@ def write_archives(
         "page_id",
         "url",
         "payload",
-        f"IF(length(payload) < {int(min_revisit_bytes)} OR page_id <=> first, NULL, first) original",
+        f"IF(length(payload) < {min_revisit_bytes:d} OR page_id <=> first, NULL, first) original",
     )
     prefix = f"{Location(pages.sparkSession, folder).uri()}/{uuid.uuid4().hex}"
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -186,19 +185,12 @@ def _train(samples: list[bytes], level: int) -> zstandard.ZstdCompressionDict:
     return zstandard.train_dictionary(size, parts, k=256, d=8, f=18, split_point=1.0, level=level)
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's way to a path as Hadoop writes it."""
-    if uri.startswith("/"):
-        uri = f"file:{uri}"
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
-
-
 def _write_archive(
     uri: str, dictionary: zstandard.ZstdCompressionDict, records: Iterable[bytes], level: int
 ) -> tuple[int, int]:
     packed = zstandard.ZstdCompressor(level, write_checksum=True).compress(dictionary.as_bytes())
     compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
-    system, path = _file_system(uri)
+    system, path = task_file_system(uri)
     folder, _, name = path.rpartition("/")
     system.create_dir(folder)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
@@ -214,7 +206,7 @@ def _write_archive(
 
 
 def _read_archive(uri: str) -> Iterator[dict]:
-    system, path = _file_system(uri)
+    system, path = task_file_system(uri)
     with system.open_input_stream(path, compression=None, buffer_size=1 << 20) as file:
         magic, n_bytes = struct.unpack(_FRAME_HEAD, file.read(struct.calcsize(_FRAME_HEAD)))
         if magic != _DICTIONARY_MAGIC:

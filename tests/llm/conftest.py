@@ -6,6 +6,6 @@ import pytest
 
 
 @pytest.fixture(scope="session")
-def small_folder():
+def small_folder(data_folder):
     """Few enough documents to compare every pair of them."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(data_folder, "sf0.001")

@@ -61,8 +61,8 @@ def test_the_sample_documents_that_hold_an_item_and_no_others_are_flagged(spark,
         rows = rows_of(load(spark, sample_folder, table))
         return {row[0]: re.sub(r"[\W_]+", " ", f" {row[1] or ''} ".lower()) for row in rows}
 
-    items = spaced("benchmark").values()
-    expected = {doc: any(item in text for item in items) for doc, text in spaced("documents").items()}
+    items, docs = spaced("benchmark").values(), spaced("documents")
+    expected = {doc: any(item in text for item in items) for doc, text in docs.items()}
     found = benchmark_leaks(spark, sample_folder).select("doc_id", "contaminated")
     assert any(expected.values()) and dict(rows_of(found)) == expected
 
@@ -73,7 +73,8 @@ def test_items_of_any_length_are_found_where_they_are(spark, options):
     rng = random.Random(1)
     lengths = [5, 6, 9, 14, 23, 37, 59, 140, 400, 700]
     items = [prose(rng, n_words, "cc") for n_words in lengths]
-    texts = [f"{prose(rng, at * 1000)} «{item.upper()}»! {prose(rng, at)}" for at, item in enumerate(items)]
+    shouted = enumerate(f"«{item.upper()}»!" for item in items)
+    texts = [f"{prose(rng, at * 1000)} {item} {prose(rng, at)}" for at, item in shouted]
     texts.append(f"{prose(rng, 8190)} {items[3]} {prose(rng, 100_000)} {items[1]} {items[3]}")
     found = leaks_by_document(spark, texts, enumerate(items), **options)
     expected = {at: [(at, 1.0, at * 1000, n_words)] for at, n_words in enumerate(lengths)}

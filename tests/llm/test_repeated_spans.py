@@ -28,13 +28,16 @@ from tests.support import assert_same_rows, rows_of
 def plain_removal(rows, min_bytes):
     """Each row's id, the edges of its removed spans, and the bytes left."""
     texts = [(text or "").encode() for _, text in rows]
-    windows = [[text[at : at + min_bytes] for at in range(len(text) - min_bytes + 1)] for text in texts]
+    windows = [
+        [text[at : at + min_bytes] for at in range(len(text) - min_bytes + 1)] for text in texts
+    ]
     counts = Counter(window for own in windows for window in own)
     for (doc_id, _), text, own in zip(rows, texts, windows):
         gone = bytearray(len(text))
         for at in (at for at, window in enumerate(own) if counts[window] > 1):
             gone[at : at + min_bytes] = b"\1" * min_bytes
-        runs = [list(run) for is_gone, run in groupby(range(len(text)), gone.__getitem__) if is_gone]
+        stretches = groupby(range(len(text)), gone.__getitem__)
+        runs = [list(run) for is_gone, run in stretches if is_gone]
         kept = bytes(byte for byte, is_gone in zip(text, gone) if not is_gone)
         yield doc_id, [run[0] for run in runs], [run[-1] + 1 for run in runs], kept
 
@@ -47,7 +50,7 @@ def assert_as_plain(spark, texts, min_bytes, **options):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.text("ab\0", min_size=1, max_size=90), st.integers(1, 40), st.sampled_from([1, 1_000_003]))
+@given(st.text("ab\0", min_size=1, max_size=90), st.integers(1, 40), st.sampled_from([1, 65_539]))
 def test_suffixes_are_sorted_even_if_all_anagrams_collide(text, group_size, base):
     data, start = text.encode(), np.arange(len(text))
     group = start // group_size
@@ -101,7 +104,8 @@ def test_very_long_and_periodic_texts(spark):
     rng = random.Random(4)
     long = rng.randbytes(350_000).hex()
     texts = [long, long[524_200:524_400], "x" * 600_000, f"start {'tick tock ' * 500}end"]
-    assert_as_plain(spark, [*texts, "y" * 61, "z" * 60, "".join(f"{n} ho" * 9 for n in range(99))], 60)
+    texts += ["y" * 61, "z" * 60, "".join(f"{n} ho" * 9 for n in range(99))]
+    assert_as_plain(spark, texts, 60)
 
 
 @pytest.mark.together

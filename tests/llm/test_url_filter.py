@@ -71,7 +71,8 @@ def test_many_nested_rules_with_one_url_on_a_third_of_the_pages(shuffling_spark)
 
 
 def test_rules_with_nulls(spark):
-    rules = [("allow", "A.org", None), (None, "b.org", "/"), ("allow", None, "/"), ("allow", "", "")]
+    rules = [("allow", "A.org", None), (None, "b.org", "/")]
+    rules += [("allow", None, "/"), ("allow", "", "")]
     pages = frame(spark, PAGES, enumerate(["x://a.org", "x://b.org/", None]))
     judged = judge_urls(pages, frame(spark, RULES, rules), default="block")
     expected = [(0, "a.org", "allow"), (1, None, "block"), (2, None, "block")]

@@ -19,7 +19,8 @@ VECTORS = "vec_id long, vector array<long>"
 
 def plain_top(queries, candidates, k, by_distance=False):
     def score(a, b):
-        return sum(-((x - y) ** 2) if by_distance else x * y for x, y in zip_longest(a, b, fillvalue=0))
+        pairs = zip_longest(a, b, fillvalue=0)
+        return sum(-((x - y) ** 2) if by_distance else x * y for x, y in pairs)
 
     for query, vector in queries:
         scored = sorted((-score(vector, other), at) for at, other in candidates if at != query)

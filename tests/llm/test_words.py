@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pricepanel.llm.shingles import Resemblance
 from pricepanel.llm.words import Words
 
-TEXTS = st.lists(st.none() | st.text("aAb9é日 \n\v.’«。\0", max_size=40), min_size=1, max_size=6)
+CHARACTERS = "aAb9é日 \n\v.’«。\0"
+TEXTS = st.lists(st.none() | st.text(CHARACTERS, max_size=40), min_size=1, max_size=6)
 
 
 @settings(deadline=None)
