@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.runtime import measured, spare_name, store
+from pricepanel.runtime import measured, spare_name, store, task_count
 
 # An id alone may be null or repeated. Rows that agree in both of these get the same results.
 IDENTITY = ["doc_id", "text_hash"]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The bits of a long, in which a group notes the salts that its rows have.
-_N_SALTS = 64
+# There is about a salt per task, up to this many. A group notes those of its rows in a bit set.
+_MOST_SALTS = 1024
 
 
 def keep(rows: DataFrame) -> DataFrame:
@@ -91,15 +92,18 @@ def join_busy(
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, str, Column]:
     salt = spare_name(rows, "_salt")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(_N_SALTS)).cast("int"))
-    return salted, salt, F.expr(f"bit_or(shiftleft(1L, {salt}))").alias("_salts_used")
+    n_longs = math.ceil(min(task_count(rows.sparkSession), _MOST_SALTS) / 64)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(64 * n_longs)).cast("int"))
+    longs = (f"bit_or(if({salt} div 64 = {at}, shiftleft(1L, {salt}), 0))" for at in range(n_longs))
+    return salted, salt, F.array(*map(F.expr, longs)).alias("_salts_used")
 
 
 def _join_salted(
     salted: DataFrame, table: DataFrame, keys: Sequence[str], salt: str, how: str
 ) -> DataFrame:
-    used = F.expr(f"filter(sequence(0, {_N_SALTS - 1}), at -> bit_get(_salts_used, at) = 1)")
-    copies = table.withColumn(salt, F.explode(used)).drop("_salts_used")
+    used = """flatten(transform(_salts_used, (bits, nth) -> if(bits = 0, array(), filter(
+        sequence(64 * nth, 64 * nth + 63), salt -> bit_get(bits, salt % 64) = 1))))"""
+    copies = table.withColumn(salt, F.explode(F.expr(used))).drop("_salts_used")
     return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
