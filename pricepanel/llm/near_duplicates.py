@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.llm.arrays import concatenated, text_lots
+from pricepanel.llm.arrays import LOT_BYTES, concatenated, text_lots
 from pricepanel.llm.frames import (
     IDENTITY,
     attach,
@@ -36,8 +36,8 @@ from pricepanel.llm.frames import (
 from pricepanel.llm.rare_shingles import rare_shingle_groups
 from pricepanel.llm.set_sketch import REGISTER, SetSketcher, estimate_similarity
 from pricepanel.llm.shingles import Resemblance
-from pricepanel.operators.graph import connected_components
-from pricepanel.runtime import in_slices, spread
+from pricepanel.operators.graph import LINKS_AT_ONCE, connected_components
+from pricepanel.runtime import spread, task_count
 
 # A pair is dropped unread only if its estimate is this many standard errors below the threshold.
 _STANDARD_ERRORS = 6
@@ -97,16 +97,19 @@ def _groups(docs: DataFrame, resemblance: Resemblance, banding: Banding) -> Data
     rows = keep(
         with_totals(sketches.drop("registers"), "digest", ["row"], node=F.min("row")).drop("digest")
     )
-    nodes = (
-        sketches.where("n_shingles > 0")
-        .join(rows.where("row != node").select("row"), "row", "left_anti")
-        .selectExpr(*IDENTITY, "row AS node", "n_shingles", "registers")
-    )
-    buckets = keep(_buckets(nodes, banding))
+    nodes = sketches.selectExpr(*IDENTITY, "row AS node", "n_shingles", "registers")
+    copies = rows.where("row != node").selectExpr("row AS node")
+    distinct = nodes.where("n_shingles > 0").join(copies, "node", "left_anti")
+    buckets = keep(_buckets(distinct, banding))
     suspects = attach(identified(docs), nodes.join(buckets, "node", "left_semi"), "inner")
     linker = _Linker(keep(suspects.drop(*IDENTITY).dropDuplicates(["node"])), resemblance, banding)
+    placed = join_busy(rows, linker.connect(buckets), ["node"], ["row"], "left")
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY))
-    return with_totals(linker.connect(buckets).placed(rows), "component", ["row"], first=first)
+    return with_totals(_alone_if_unlinked(placed), "component", ["row"], first=first)
+
+
+def _alone_if_unlinked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("component", F.ifnull("component", "node"))
 
 
 def _sketches(docs: DataFrame, resemblance: Resemblance, n_registers: int) -> DataFrame:
@@ -150,9 +153,10 @@ class _Linker:
     def __init__(self, suspects: DataFrame, resemblance: Resemblance, banding: Banding) -> None:
         self._suspects, self._resemblance, self._banding = suspects, resemblance, banding
         self._components = suspects.selectExpr("node", "node AS component").limit(0)
+        self._n_links = 0
 
-    def connect(self, buckets: DataFrame) -> _Linker:
-        """Connect all similar nodes that share a bucket."""
+    def connect(self, buckets: DataFrame) -> DataFrame:
+        """Link all similar nodes that share a bucket; give each such ``node`` its ``component``."""
         self._link(_with_leader(buckets))
         unsettled = self._unsettled(buckets)
         small = unsettled.where(F.col("n") <= self._banding.crowd)
@@ -165,12 +169,7 @@ class _Linker:
             self._link(pairs.union(_with_leader(groups)))
             pairs = self._with_outsiders(self._unsettled(groups))
         self._link(pairs)
-        return self
-
-    def placed(self, rows: DataFrame) -> DataFrame:
-        """Rows with the ``component`` that their ``node`` is in so far."""
-        known = join_busy(rows, self._components, ["node"], rows.columns, "left")
-        return known.withColumn("component", F.ifnull("component", "node"))
+        return self._components
 
     def _unsettled(self, groups: DataFrame) -> DataFrame:
         """The members other than the leader where they are in several components.
@@ -179,7 +178,7 @@ class _Linker:
         """
         of_others = F.expr("IF(node = leader, NULL, component)")
         members = with_totals(
-            self.placed(groups),
+            _alone_if_unlinked(groups.join(self._components, "node", "left")),
             "group",
             ["node"],
             home=F.max_by("component", F.expr("node = leader")),
@@ -199,47 +198,52 @@ class _Linker:
         )
 
     def _link(self, pairs: DataFrame) -> None:
-        links, n_links = keep_counted(self._verified(keep(self._likely(pairs.distinct()))))
-        if n_links:
-            self._components = keep(
-                connected_components(links.union(self._components.toDF("a", "b")))
-            )
-
-    def _with_both(self, pairs: DataFrame, *columns: str) -> DataFrame:
-        """Pairs with columns of both nodes. Only ``a`` can be in a large share of the pairs."""
-        a, b = (
-            self._suspects.selectExpr(f"node {side}", *(f"{c} {c}_{side}" for c in columns))
-            for side in "ab"
+        """Compare the pairs ``a``-``b``, of which only ``a`` can be in a large share, and merge.
+
+        Each ``b`` goes to one of the salts of its ``a``, and ``a`` goes once to each salt in use.
+        """
+        salt = F.pmod(F.hash("b"), F.lit(task_count(pairs.sparkSession)))
+        sides = pairs.select("a", salt.alias("salt"), F.explode(F.array("a", "b")).alias("node"))
+        compare = partial(_similar_pairs, self._resemblance, self._banding.n_registers)
+        links, n_links = keep_counted(
+            sides.distinct()
+            .join(self._suspects, "node")
+            .repartition("a", "salt")
+            .sortWithinPartitions("a", F.expr("node != a"))
+            .mapInArrow(compare, "a long, b long")
         )
-        return join_busy(pairs.join(b, "b"), a, ["a"], ["b"])
-
-    def _likely(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose sketches don't rule out the threshold. Their texts stay where they are."""
-        threshold = self._resemblance.threshold
-        variance = max(threshold * (1 - threshold), 0.05) / self._banding.n_registers
-        floor = threshold - _STANDARD_ERRORS * math.sqrt(variance)
-
-        def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for lot in in_slices(batches, 2048):
-                packed = (concatenated(lot[f"registers_{side}"])[0] for side in "ab")
-                registers = (np.frombuffer(one, REGISTER).reshape(len(lot), -1) for one in packed)
-                sizes = (lot[f"n_shingles_{side}"].to_numpy() for side in "ab")
-                yield lot.select(["a", "b"]).filter(estimate_similarity(*registers, *sizes) > floor)
-
-        sketched = self._with_both(pairs, "n_shingles", "registers")
-        return sketched.mapInArrow(estimate, "a long, b long")
-
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        resemblance = self._resemblance
-
-        def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            set_of = lru_cache(4)(resemblance.shingles)
-            for batch in batches:
-                texts = zip(*(batch[f"text_{side}"].cast(pa.large_binary()) for side in "ab"))
-                holds = [resemblance.holds(set_of(a.as_py()), set_of(b.as_py())) for a, b in texts]
-                yield batch.select(["a", "b"]).filter(pa.array(holds, pa.bool_()))
-
-        return self._with_both(pairs, "text").mapInArrow(verify, "a long, b long")
+        if n_links:
+            self._n_links += n_links
+            # The fuller a task's lot of links, the fewer levels it takes to contract them.
+            n_lots = math.ceil(2 * self._n_links / LINKS_AT_ONCE)
+            links = links.union(self._components.toDF("a", "b")).coalesce(n_lots)
+            self._components = keep(connected_components(links))
+
+
+def _similar_pairs(
+    resemblance: Resemblance, n_registers: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The similar pairs among rows in which each ``a`` precedes the nodes to compare it with.
+
+    Only the pairs that the joint estimate doesn't rule out have their sets spelled out.
+    """
+    threshold = resemblance.threshold
+    variance = max(threshold * (1 - threshold), 0.05) / n_registers
+    floor = threshold - _STANDARD_ERRORS * math.sqrt(variance)
+    set_of = lru_cache(2)(resemblance.shingles)
+    current: list[pa.RecordBatch] = []
+    for lot in text_lots(batches, 4 * LOT_BYTES):
+        lot = pa.concat_batches([*current, lot])
+        node, sizes = lot["node"].to_numpy(), lot["n_shingles"].to_numpy()
+        is_a = node == lot["a"].to_numpy()
+        head = np.flatnonzero(is_a)[np.cumsum(is_a) - 1]
+        current = [lot.slice(head[-1], 1)]
+        a, b = head[~is_a], np.flatnonzero(~is_a)
+        registers = np.frombuffer(concatenated(lot["registers"])[0], REGISTER).reshape(len(lot), -1)
+        likely = estimate_similarity(registers[a], registers[b], sizes[a], sizes[b]) > floor
+        a, b, texts = a[likely], b[likely], lot["text"].cast(pa.large_binary()).to_pylist()
+        holds = [resemblance.holds(set_of(texts[i]), set_of(texts[j])) for i, j in zip(a, b)]
+        yield pa.record_batch([node[a], node[b]], ["a", "b"]).filter(pa.array(holds, pa.bool_()))
 
 
 def _with_leader(groups: DataFrame) -> DataFrame:
