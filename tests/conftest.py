@@ -46,6 +46,12 @@ def sample_folder(data_folder):
     return os.path.join(data_folder, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_folder(data_folder):
+    """Few enough rows to compare every pair of them."""
+    return os.path.join(data_folder, "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory):
     """Small tables in which nearly every row is odd in some way."""
