@@ -139,3 +139,19 @@ def test_nothing_to_learn_from(spark, kind):
     model = train(documents(spark, []), frame(spark, LABELS, []))
     assert score(documents(spark, []), model).isEmpty()
     assert score(documents(spark, ["text"]), model).first().score == 0.5
+
+
+@pytest.mark.together
+@pytest.mark.parametrize("query, fold, folds", [(quality_scores, 2, 4), (toxicity_scores, 0, 5)])
+def test_held_out_labels_and_other_columns_change_no_score(
+    spark, small_folder, tmp_path, query, fold, folds
+):
+    flip = f"int(crc32(string(doc_id)) % {folds} = {fold})"
+    changed = {
+        "labels": ["doc_id", f"quality ^ {flip} AS quality", f"toxic ^ {flip} AS toxic"],
+        "documents": ["doc_id", "text", "'xx' AS lang", "'one' AS source", "0L AS n_chars"],
+    }
+    for name, columns in changed.items():
+        rows = load(spark, small_folder, name).selectExpr(*columns)
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same_rows(rows_of(query(spark, str(tmp_path))), rows_of(query(spark, small_folder)))
