@@ -39,48 +39,43 @@ def probe_keys(labels: DataFrame, label: str, score: str, lengths: Iterable[int]
     ``score`` is an SQL expression, and ``lengths`` are all that the names have.
     """
     own = f"length({label})"
+    enough = _listed(next(n for n in _GROUP_COUNTS if n > d) for d in range(_GROUP_COUNTS[-1]))
 
     def n_groups(bonus_characters: int) -> str:
         """Null where no such name can reach the score, and 0 where any might."""
-        loss = _loss(score, bonus_characters)
-        matches = f"ceil((2 - {loss}) * {own} * _length / ({own} + _length))"
-        cases = " ".join(
-            f"WHEN {own} + _length - 2 * {matches} < {n} "
-            f"THEN if(least({own}, _length) >= {n * _CHARACTERS_PER_GROUP}, {n}, 0)"
-            for n in _GROUP_COUNTS
-        )
-        return f"CASE WHEN {matches} > least({own}, _length) THEN NULL {cases} ELSE 0 END"
-
-    listed = f"CAST(array({', '.join(map(str, sorted(lengths)))}) AS array<int>)"
+        loss = f"{_loss_per_point(bonus_characters)}D * ({1 + _MARGIN}D - {score})"
+        matches = f"int(ceil((2 - {loss}) * {own} * _length / ({own} + _length)))"
+        groups = f"get({enough}, {own} + _length - 2 * {matches})"
+        return f"""CASE WHEN {matches} > least({own}, _length) THEN NULL
+            WHEN {groups} * {_CHARACTERS_PER_GROUP}D <= least({own}, _length) THEN {groups}
+            ELSE 0 END"""
+
     schemes = (
         labels.selectExpr("*", f"{_codes(label)} AS _codes")
-        .selectExpr("*", f"explode({listed}) AS _length")
+        .selectExpr("*", f"explode({_listed(sorted(lengths))}) AS _length")
         .selectExpr("*", f"{n_groups(_HEAD - 1)} AS _any", f"{n_groups(PREFIX_LENGTH)} AS _same")
         .selectExpr("*", f"stack(2, 0, _any, {_HEAD}, _same) AS (_head, _groups)")
         .where("_groups >= 0 AND (_head = 0 OR _any IS NULL OR _any NOT IN (0, _groups))")
     )
-    return _keyed(schemes, label).select(*labels.columns, "key")
+    return _keyed(schemes, label, labels.columns)
 
 
 def index_keys(names: DataFrame, name: str, lowest_score: float) -> DataFrame:
     """Each row once for each ``key`` under which a label may look for it."""
-
-    def schemes(head: int, bonus_characters: int) -> list[str]:
-        loss = _loss(f"{lowest_score!r}D", bonus_characters)
-        # A label has the most unmatched characters if it has all of the name's and more.
-        return [f"struct({head}, 0)"] + [
-            f"struct({head}, if(_length >= {n * _CHARACTERS_PER_GROUP} "
-            f"AND {loss} * (_length + {fewer}) >= {fewer}, {n}, NULL))"
-            for fewer, n in zip((0, *_GROUP_COUNTS), _GROUP_COUNTS)
-        ]
-
-    listed = ", ".join(schemes(0, _HEAD - 1) + schemes(_HEAD, PREFIX_LENGTH))
+    schemes = []
+    for head, bonus_characters in ((0, _HEAD - 1), (_HEAD, PREFIX_LENGTH)):
+        loss = _loss_per_point(bonus_characters) * (1 + _MARGIN - lowest_score)
+        for fewer, n in zip((0, 0, *_GROUP_COUNTS), (0, *_GROUP_COUNTS)):
+            # Shorter names are served by fewer groups, even for a label that has all of their
+            # characters and as many more as the score allows.
+            shortest = int(max(n * _CHARACTERS_PER_GROUP, fewer / loss - fewer))
+            schemes.append(f"struct({head}, {n}, {shortest})")
     rows = (
         names.selectExpr("*", f"{_codes(name)} AS _codes", f"length({name}) AS _length")
-        .selectExpr("*", f"inline(array({listed})) AS (_head, _groups)")
-        .where("_groups >= 0")
+        .selectExpr("*", f"inline(array({', '.join(schemes)})) AS (_head, _groups, _shortest)")
+        .where("_length >= _shortest")
     )
-    return _keyed(rows, name).select(*names.columns, "key")
+    return _keyed(rows, name, names.columns)
 
 
 def end_keys(text: str) -> Column:
@@ -93,17 +88,21 @@ def end_keys(text: str) -> Column:
     return F.expr(f"array(xxhash64(left({letters}, 6)), xxhash64(0, right({letters}, 7)))")
 
 
-def _loss(score: str, bonus_characters: int) -> str:
-    """The most that ``(1 - m/a) + (1 - m/b)`` can be if the score is reached."""
-    return f"({3 / (1 - PREFIX_WEIGHT * bonus_characters)}D * ({1 + _MARGIN}D - {score}))"
+def _loss_per_point(bonus_characters: int) -> float:
+    """The most that ``(1 - m/a) + (1 - m/b)`` can be, per unit that the score may be under 1."""
+    return 3 / (1 - PREFIX_WEIGHT * bonus_characters)
+
+
+def _listed(numbers: Iterable[int]) -> str:
+    return f"CAST(array({', '.join(map(str, numbers))}) AS array<int>)"
 
 
 def _codes(text: str) -> str:
     return f"sort_array(transform(split({text}, ''), letter -> ascii(letter)))"
 
 
-def _keyed(rows: DataFrame, text: str) -> DataFrame:
+def _keyed(rows: DataFrame, text: str, kept: list[str]) -> DataFrame:
     scheme = f"_head, left({text}, _head), _length, _groups"
     letters = "filter(_codes, code -> _groups > 0 AND code % _groups = _nth)"
     each = rows.selectExpr("*", "explode(sequence(0, greatest(_groups, 1) - 1)) AS _nth")
-    return each.selectExpr("*", f"xxhash64({scheme}, _nth, {letters}) AS key")
+    return each.selectExpr(*kept, f"xxhash64({scheme}, _nth, {letters}) AS key")

@@ -74,6 +74,9 @@ def best_matches(
         if steps:
             progress, left = measured(checkpoint, progress, n_open=F.count_if(is_open))
             n_open = left["n_open"]
+        if n_open * sizes["n_places"] <= tile_rows**2:
+            # A step in between couldn't save as much as it costs.
+            steps = steps[-1:]
 
     return progress.selectExpr("label", "posexplode_outer(best)").selectExpr(
         *[f"label.`{column}`" for column in labels.columns],
