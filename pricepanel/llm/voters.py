@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pricepanel.llm.arrays import eight_bytes, first_bytes, mix, per_text, run_starts, text_lots
 from pricepanel.llm.frames import keep
 from pricepanel.llm.words import Words, ngrams
-from pricepanel.runtime import task_count
 
 # Abusive English words. Lists for other languages can be passed in, or are mined from labels.
 LEXICONS = {
@@ -166,9 +165,7 @@ def _term_uses(examples: DataFrame) -> DataFrame:
     sides = (shift(F.bit_or("contexts"), 32) for shift in (F.shiftleft, F.shiftrightunsigned))
     family = F.ifnull(per_text(least_hash, "long"), F.xxhash64("text"))
     return (
-        examples.withColumn("family", family)
-        .repartition(task_count(examples.sparkSession), "family")
-        .groupBy("family", "target")
+        examples.groupBy(family.alias("family"), "target")
         .agg(F.min("text").alias("text"))
         .mapInArrow(tally, "is_stem boolean, term long, n long, toxic double, contexts long")
         .groupBy("is_stem", "term")
