@@ -42,8 +42,8 @@ class Lookup:
         **measures: Column,
     ) -> Lookup:
         """Compute ``table``, and in the same pass its size and any further ``measures``."""
-        widths = (_width(F.col(f"`{field.name}`"), field.dataType) for field in table.schema)
-        n_bytes = F.ifnull(F.sum(sum(widths, F.lit(16).cast("long"))), F.lit(0))
+        widths = " + ".join(_width(f"`{field.name}`", field.dataType) for field in table.schema)
+        n_bytes = F.expr(f"ifnull(sum(16L + {widths}), 0)")
         table, found = measured(keep, table, n_bytes=n_bytes, **measures)
         setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         fits_broadcast = found["n_bytes"] <= BROADCAST_BYTES and not setting.startswith("-")
@@ -84,22 +84,22 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def _width(value: Column, kind: T.DataType) -> Column | int:
-    """About how many bytes a value takes in memory; a plain number where that is fixed."""
+def _width(value: str, kind: T.DataType) -> str:
+    """SQL for about how many bytes a value takes in memory; a plain number where that is fixed."""
     if isinstance(kind, T.StringType | T.BinaryType):
-        return 16 + F.ifnull(F.octet_length(value), F.lit(0))
+        return f"16 + ifnull(octet_length({value}), 0)"
     if isinstance(kind, T.StructType):
-        return 16 + sum(_width(value[field.name], field.dataType) for field in kind)
+        return " + ".join(["16", *(_width(f"{value}.`{own.name}`", own.dataType) for own in kind)])
     if isinstance(kind, T.MapType):
-        keys = _width(F.map_keys(value), T.ArrayType(kind.keyType))
-        return keys + _width(F.map_values(value), T.ArrayType(kind.valueType))
+        keys = _width(f"map_keys({value})", T.ArrayType(kind.keyType))
+        values = _width(f"map_values({value})", T.ArrayType(kind.valueType))
+        return f"{keys} + {values}"
     if not isinstance(kind, T.ArrayType):
-        return 16 if isinstance(kind, T.DecimalType) else 8
-    if isinstance(each := _width(value[0], kind.elementType), int):
-        content = each * F.array_size(value)
-    else:
-        content = F.aggregate(value, F.lit(0), lambda n, item: n + _width(item, kind.elementType))
-    return 24 + F.ifnull(content, F.lit(0))
+        return "16" if isinstance(kind, T.DecimalType) else "8"
+    each = _width("item", kind.elementType)
+    if each.isdigit():
+        return f"24 + {each} * ifnull(array_size({value}), 0)"
+    return f"24 + ifnull(aggregate({value}, 0, (total, item) -> total + {each}), 0)"
 
 
 def _join(
