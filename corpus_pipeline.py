@@ -18,8 +18,9 @@ from pricepanel.llm.shingles import Resemblance
 from pricepanel.llm.tables import load
 from pricepanel.llm.toxicity import drop_toxic, train_toxicity
 
-# Fifty short words. Stock phrases and boilerplate lines are shorter, and stay.
-PASSAGE_BYTES = 250
+# Over fifty words always make a passage. Stock phrases and boilerplate lines are shorter, and stay.
+PASSAGE_BYTES = 400
+WORD_BYTES = 7
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages out of the texts, and drop a document if that leaves no word of it."""
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), PASSAGE_BYTES)
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    cut = remove_repeats(packed, PASSAGE_BYTES, word_bytes=WORD_BYTES)
     is_whole = F.size("removed_spans") == 0
     n_chars = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("kept_text"))
     rest = F.col("row").withField("text", F.col("kept_text")).withField("n_chars", n_chars)

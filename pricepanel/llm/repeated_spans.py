@@ -9,6 +9,9 @@
    next pass. At the latest a piece is one window and its own anchor, so no repeat is lost.
 
 Hashes only decide which pieces meet and how fast they sort. Every repeat is confirmed on bytes.
+
+To catch passages by their number of words, tasks pad short words before they look at a text. The
+steps above then count in padded bytes, and spans are taken back to real ones when they are cut.
 """
 
 from __future__ import annotations
@@ -34,12 +37,16 @@ from pricepanel.llm.frames import (
     with_totals,
 )
 from pricepanel.llm.suffix_sort import PolynomialHash, repeat_extents
+from pricepanel.llm.words import shortfalls
 from pricepanel.runtime import in_slices, spread
 
 GROUP_SIZE = 256
 
 _NARROWING = 8
 
+# No UTF-8 text holds this byte.
+_PADDING = 0xFF
+
 # A row is ``length`` bytes of a document from ``start``. With a ``key`` it is a piece, whose anchor
 # lies ``anchor`` bytes in. Without one it is a span that is known to be repeated.
 _PIECES = pa.schema(
@@ -54,7 +61,7 @@ _CUT = pa.struct({"spans": _SPANS, "kept_bytes": pa.binary(), "kept_text": pa.st
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, group_size: int = GROUP_SIZE
+    docs: DataFrame, min_bytes: int = 400, group_size: int = GROUP_SIZE, word_bytes: int = 1
 ) -> DataFrame:
     """``docs`` with their ``removed_spans``, and the rest as ``kept_bytes`` and ``kept_text``.
 
@@ -63,16 +70,23 @@ def remove_repeats(
     maximal, in order, and count UTF-8 bytes from ``start`` up to ``end``. ``kept_text`` also lacks
     the remains of characters that a span cuts through.
 
+    A word counts as at least ``word_bytes``. With 7, and the space after it, any repeat of more
+    than 50 words reaches 400 bytes, however short the words are.
+
     Null and empty texts lose nothing; a null has empty ``kept_bytes`` and a null ``kept_text``.
     Repeated rows are copies like any other, and ids play no part. ``group_size`` is the most
     pieces that one anchor brings into a task, and doesn't change the result.
     """
-    if min_bytes < 1 or group_size < 2:
-        raise ValueError("min_bytes must be at least 1 and group_size at least 2")
-    found = _repeated(docs, min_bytes, group_size).groupBy(*IDENTITY)
+    if not 1 <= word_bytes <= min_bytes or group_size < 2:
+        raise ValueError("word_bytes must be from 1 to min_bytes, and group_size at least 2")
+    found = _repeated(docs, min_bytes, group_size, word_bytes).groupBy(*IDENTITY)
     spans = found.agg(F.collect_set(F.array("start", "length")).alias("removed_spans"))
     raw, cut = F.col("text").cast("binary"), F.col("removed_spans")
-    cut_out = F.arrow_udf(_cut_out, from_arrow_type(_CUT))
+
+    @F.arrow_udf(from_arrow_type(_CUT))
+    def cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        return _cut_out(texts, repeats, word_bytes)
+
     return (
         attach(docs, spans)
         .withColumn("removed_spans", cut_out(F.when(cut.isNotNull(), raw), cut))
@@ -86,10 +100,10 @@ def remove_repeats(
     )
 
 
-def _repeated(docs: DataFrame, min_bytes: int, group_size: int) -> DataFrame:
+def _repeated(docs: DataFrame, min_bytes: int, group_size: int, word_bytes: int) -> DataFrame:
     """Overlapping spans that together cover all repeated windows."""
     schema = from_arrow_schema(_PIECES)
-    scan = partial(_scan, min_bytes=min_bytes)
+    scan = partial(_scan, min_bytes=min_bytes, word_bytes=word_bytes)
     passes = [keep(spread(identified(docs)).mapInArrow(scan, schema))]
     for level in count(1):
         place = [*IDENTITY, "start"]
@@ -98,7 +112,7 @@ def _repeated(docs: DataFrame, min_bytes: int, group_size: int) -> DataFrame:
         )
         pieces = pieces.withColumn("n_parts", F.ceil(F.col("n") / group_size)).drop("n")
         if level == 1:
-            pieces = _with_content(pieces, docs)
+            pieces = _with_content(pieces, docs, word_bytes)
         width = max(min_bytes // _NARROWING**level, 1)
         match = partial(_match, min_bytes=min_bytes, group_size=group_size, width=width, seed=level)
         part = F.pmod(F.xxhash64(F.lit(level), *place), "n_parts")
@@ -118,11 +132,31 @@ def _rows(source: pa.RecordBatch, at: np.ndarray, **columns: Iterable) -> pa.Rec
     return pa.record_batch(filled).cast(_PIECES)
 
 
-def _scan(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _padded(texts: pa.Array, word_bytes: int) -> tuple[bytes, np.ndarray]:
+    """The ``concatenated`` texts, with each word filled up to ``word_bytes``."""
+    data, offsets = concatenated(texts)
+    if word_bytes == 1:
+        return data, offsets
+    at = shortfalls(data, offsets, word_bytes)
+    padded = np.insert(np.frombuffer(data, np.uint8), at, _PADDING)
+    return padded.tobytes(), offsets + np.searchsorted(at, offsets, "right")
+
+
+def _unpadded(text: bytes, spans: np.ndarray, word_bytes: int) -> np.ndarray:
+    """Positions in a ``_padded`` text as positions in the text itself."""
+    if word_bytes == 1:
+        return spans
+    at = shortfalls(text, np.array([0, len(text)]), word_bytes)
+    return spans - np.searchsorted(at + np.arange(len(at)), spans)
+
+
+def _scan(
+    batches: Iterator[pa.RecordBatch], min_bytes: int, word_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """Cut documents into pieces. A long text is read in stretches that share no window."""
     hasher = PolynomialHash()
     for lot in text_lots(batches):
-        data, offsets = concatenated(lot["text"])
+        data, offsets = _padded(lot["text"], word_bytes)
         for skipped in range(0, len(data) - min_bytes + 1, 2 * LOT_BYTES):
             stretch = data[skipped : skipped + 2 * LOT_BYTES + min_bytes - 1]
             bounds = offsets - skipped
@@ -191,14 +225,14 @@ def _periodic_runs(
         yield from first + edges.reshape(-1, 2)
 
 
-def _with_content(pieces: DataFrame, docs: DataFrame) -> DataFrame:
+def _with_content(pieces: DataFrame, docs: DataFrame, word_bytes: int) -> DataFrame:
     """Give pieces their bytes. Each document meets the list of its pieces once."""
     described = ["key", "start", "length", "anchor", "n_parts"]
     wanted = pieces.groupBy(*IDENTITY).agg(F.collect_set(F.struct(*described)).alias("pieces"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in text_lots(batches):
-            data, offsets = concatenated(lot["text"])
+            data, offsets = _padded(lot["text"], word_bytes)
             row = lot["pieces"].value_parent_indices()
             listed = pa.RecordBatch.from_struct_array(lot["pieces"].flatten())
             for some in in_slices([listed.append_column("row", row)], 4096):
@@ -272,16 +306,16 @@ def _narrowed(pieces: pa.RecordBatch, min_bytes: int, width: int, seed: int) ->
     )
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_out(texts: pa.Array, spans: pa.Array, word_bytes: int) -> pa.Array:
     """Merge each text's spans, given as start and length, and take them out."""
 
     def cut(text: bytes, found: list[list[int]]) -> tuple:
         edges = [0]
-        for start, length in sorted(found):
+        for start, end in sorted(_unpadded(text, np.cumsum(found, 1), word_bytes).tolist()):
             if len(edges) > 1 and start <= edges[-1]:
-                edges[-1] = max(edges[-1], start + length)
+                edges[-1] = max(edges[-1], end)
             else:
-                edges += [start, start + length]
+                edges += [start, end]
         kept = [text[start:end] for start, end in zip(edges[::2], [*edges[1::2], len(text)])]
         readable = "".join(part.decode(errors="ignore") for part in kept)
         return list(zip(edges[1::2], edges[2::2])), b"".join(kept), readable

@@ -58,11 +58,7 @@ class Words:
 
     @classmethod
     def _of_kinds(cls, data: bytes, offsets: np.ndarray, kinds: np.ndarray, symbols: bool) -> Words:
-        is_edge = np.ones(len(data) + 1, bool)
-        is_edge[1:-1] = kinds[1:] != kinds[:-1]
-        is_edge[offsets] = True
-        edges = np.flatnonzero(is_edge)
-        kind = kinds[edges[:-1]]
+        edges, kind = _runs(kinds, offsets)
         runs = np.flatnonzero(kind != _SPACE if symbols else kind == _LETTER)
         start, end = edges[runs], edges[runs + 1]
         n_per_row = np.diff(np.searchsorted(start, offsets))
@@ -86,6 +82,28 @@ def ngrams(hashes: np.ndarray, row: np.ndarray, n: int) -> tuple[np.ndarray, np.
     return mix(combined[within]), row[:n_runs][within]
 
 
+def shortfalls(data: bytes, offsets: np.ndarray, n_bytes: int) -> np.ndarray:
+    """The end of each word in ``concatenated`` texts, once for each byte it lacks of ``n_bytes``.
+
+    A word is a run of letters and digits, or of other marks that touch no letter or digit.
+    """
+    edges, kind = _runs(_byte_kinds(data), offsets)
+    touches = np.zeros(len(edges), bool)
+    touches[1:-1] = (kind[:-1] != _SPACE) & (kind[1:] != _SPACE)
+    touches[np.searchsorted(edges, offsets)] = False
+    is_word = (kind == _LETTER) | (kind == _SYMBOL) & ~touches[:-1] & ~touches[1:]
+    return np.repeat(edges[1:], np.maximum(n_bytes - np.diff(edges), 0) * is_word)
+
+
+def _runs(kinds: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The edges between runs of one kind of byte within a text, and each run's kind."""
+    is_edge = np.ones(len(kinds) + 1, bool)
+    is_edge[1:-1] = kinds[1:] != kinds[:-1]
+    is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    return edges, kinds[edges[:-1]]
+
+
 def _byte_kinds(data: bytes) -> np.ndarray:
     """Beyond ASCII all counts as letters but for U+0080-00BF, U+2000-203F and U+3000-303F."""
     kinds = np.frombuffer(bytearray(data.translate(_BYTE_KINDS) + bytes(2)), np.uint8)

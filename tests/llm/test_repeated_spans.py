@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 from itertools import groupby
 from os.path import commonprefix
@@ -119,6 +120,28 @@ def test_odd_rows_and_cut_characters(spark):
     assert_clashing_columns_survive(cut)
 
 
+@pytest.mark.together
+def test_short_words_count_as_if_they_were_padded(shuffling_spark):
+    rng = random.Random(5)
+    passages = [prose(rng, rng.randrange(3, 14), "cc") for _ in range(30)] + ["a - " * 9, "b " * 40]
+    texts = [", ".join([*rng.choices(passages, k=2), prose(rng, 9)]) for _ in range(90)]
+    texts += [None, "", " ", f"{prose(rng, 90_000)} {passages[0]}"]
+    word = re.compile(r"\w+|(?<!\S)[^\w\s]+(?!\S)")
+    padded = [word.sub(lambda w: w[0] + "#" * (7 - len(w[0].encode())), t or "") for t in texts]
+    removal = plain_removal(list(enumerate(padded)), 64)
+    cut = remove_repeats(documents(shuffling_spark, texts), 64, group_size=6, word_bytes=7)
+    assert_same_rows(
+        rows_of(cut.select("doc_id", "kept_bytes")),
+        [(doc_id, kept.replace(b"#", b"")) for doc_id, _, _, kept in removal],
+    )
+
+
+@pytest.mark.parametrize("options", [{"min_bytes": 0}, {"word_bytes": 0}, {"word_bytes": 401}])
+def test_lengths_that_make_no_sense_are_refused(spark, options):
+    with pytest.raises(ValueError, match="word_bytes must be from 1 to min_bytes"):
+        remove_repeats(documents(spark, []), **options)
+
+
 @pytest.mark.together
 def test_no_documents(spark):
     assert_as_plain(spark, [], 400)
