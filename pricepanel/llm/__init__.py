@@ -12,6 +12,9 @@
 | `warc`            | Writes and reads dictionary-compressed web archives                   |
 | `mixing`          | Repeats and shuffles documents so that sources reach target weights   |
 | `toxicity`        | Learns a toxicity score from noisy voters                             |
+| `whitening`       | Turns embeddings to their principal axes, each with variance 1        |
+| `filter_audit`    | Counts what each cleaning filter removes, in every order of them      |
+| `secret_scan`     | Finds and masks passwords, keys and tokens                            |
 
 Operators take and return DataFrames; `queries` applies each to the input tables. Documents need
 an integer ``doc_id`` and a ``text``, either of which may be null or repeated. Other columns pass

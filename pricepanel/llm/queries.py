@@ -6,18 +6,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.llm.decontamination import find_leaks
+from pricepanel.llm.filter_audit import audit_filters, text_statistics
 from pricepanel.llm.frames import keep
 from pricepanel.llm.language_id import UNDETERMINED, build_dictionaries, identify_languages
 from pricepanel.llm.mixing import repetition_rates, replicate, source_sizes, tempered_weights
 from pricepanel.llm.near_duplicates import group_near_duplicates
 from pricepanel.llm.quality import score_quality, train_quality
 from pricepanel.llm.repeated_spans import remove_repeats
+from pricepanel.llm.secret_rules import PLAIN_RULES
+from pricepanel.llm.secret_scan import find_secrets, spelled_out
 from pricepanel.llm.shingles import Resemblance
 from pricepanel.llm.tables import load
 from pricepanel.llm.toxicity import score_toxicity, train_toxicity
 from pricepanel.llm.url_filter import judge_urls, rule_table
-from pricepanel.llm.vector_search import quantised, top_k
+from pricepanel.llm.vector_search import top_k
+from pricepanel.llm.vectors import quantised
 from pricepanel.llm.warc import read_archives, write_archives
+from pricepanel.llm.whitening import (
+    distinct_vectors,
+    exact_deviation,
+    fit_whitening,
+    identity_error,
+    whiten,
+)
 from pricepanel.runtime import new_folder
 
 URL_RULES = (
@@ -28,6 +39,15 @@ URL_RULES = (
     ("block", "net", "/fr/"),
 )
 
+# When a document is too short, repetitive, shouted, marked up, or a copy.
+CLEANING_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100 * n_capitals > 2 * n_code_points",
+    "D": "has_symbol",
+    "E": "is_copy",
+}
+
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the longest of ``URL_RULES`` that fits, and the verdict."""
@@ -72,9 +92,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every 50th id, the five vectors with the highest inner product in steps of 1/256."""
-    vectors = load(spark, folder, "embeddings").select(
-        "vec_id", quantised(F.col("embedding"), 256).alias("vector")
-    )
+    vectors = _quantised_embeddings(spark, folder)
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
@@ -115,6 +133,61 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(score_toxicity(docs, model), held_out, threshold=0.5)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each finite vector, in steps of 1/256, on the four leading axes of the distinct ones."""
+    vectors = _quantised_embeddings(spark, folder)
+    fitted = distinct_vectors(vectors)
+    model = fit_whitening(fitted, n_components=4)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        whiten(vectors, model)
+        .select("vec_id", exact_deviation(fitted, model.n).alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened"))
+        .select(
+            "vec_id",
+            (F.col("pos") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            F.col("col").alias("whitened"),
+            F.get(explained, "pos").alias("explained"),
+            F.lit(identity_error(fitted, model)).alias("identity_error"),
+        )
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of ``CLEANING_FILTERS`` removes from each source, in every order of the five."""
+    labels = load(spark, folder, "labels").groupBy("doc_id")
+    marked = labels.agg(F.expr("max(quality = 1) AS is_good"), F.expr("max(toxic = 1) AS is_toxic"))
+    audit = audit_filters(
+        text_statistics(load(spark, folder, "documents")).join(marked, "doc_id", "left"),
+        {name: F.expr(condition) for name, condition in CLEANING_FILTERS.items()},
+        part=F.ifnull("source", F.lit("")),
+        losses={"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")},
+    )
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets; of those without a checksum, also counts and a digest."""
+    kinds = [rule.kind for rule in PLAIN_RULES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*wanted))
+
+    return find_secrets(load(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spelled_out(of_kinds(*kinds)), 256).alias("base_sha256"),
+        spelled_out(F.col("secrets")).alias("spans"),
+    )
+
+
+def _quantised_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    embeddings = load(spark, folder, "embeddings")
+    return embeddings.select("vec_id", quantised(F.col("embedding"), 256).alias("vector"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 

@@ -65,3 +65,71 @@ SELECT query_id,
 FROM scored
 QUALIFY rank <= 5
 """
+
+WHITENING_DEVIATIONS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len(embedding) = len([x FOR x IN embedding IF isfinite(x)])
+), fitted AS (
+    SELECT DISTINCT vector FROM vectors
+), sums AS (
+    SELECT dimension, count(*) AS n, sum(x) AS total
+    FROM (SELECT generate_subscripts(vector, 1) AS dimension, unnest(vector) AS x FROM fitted)
+    GROUP BY 1
+)
+SELECT vec_id, n, sum((n * x - total) * (n * x - total))::BIGINT AS deviation
+FROM (SELECT vec_id, generate_subscripts(vector, 1) AS dimension, unnest(vector) AS x FROM vectors)
+JOIN sums USING (dimension)
+GROUP BY 1, 2
+"""
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders (filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter
+    FROM (SELECT filter_order, unnest(['A', 'B', 'C', 'D', 'E']) AS letter FROM orders)
+    WHERE NOT contains(filter_order, letter)
+), worded AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+               if(len(words) < 200, 'A', ''),
+               if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+               if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', ''),
+               if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+               if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM worded LEFT JOIN labels USING (doc_id)
+), steps AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+           translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM judged,
+         (SELECT *, unnest([1, 2, 3, 4, 5]) AS step FROM orders WHERE length(filter_order) = 5)
+), counted AS (
+    SELECT part, filter_order, step,
+           count(*) FILTER (NOT fails AND NOT gone) AS kept,
+           count(*) FILTER (fails AND NOT gone) AS removed,
+           count(*) FILTER (fails AND gone) AS redundant,
+           count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+           count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+           count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost
+    FROM steps
+    GROUP BY 1, 2, 3
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley
+FROM counted
+"""
+
+SECRET_COUNTS_SQL = r"""
+SELECT doc_id,
+       len([value FOR value IN regexp_extract_all(
+                body,
+                '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([\w+/.=-]+)',
+                2) IF length(value) >= 6]) AS n_assign,
+       len(regexp_extract_all(body, 'AKIA[A-Z0-9]{16,}')) AS n_access,
+       len(regexp_extract_all(body, '[0-9a-f]{24,}')) AS n_hex
+FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
+"""

@@ -12,17 +12,19 @@ only k rows per query go on to the final ranking.
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from pricepanel.llm.arrays import unfold
 from pricepanel.llm.frames import keep_counted
+from pricepanel.llm.vectors import is_finite, matrix
 from pricepanel.operators.ranking import top_per_group
 from pricepanel.runtime import task_count
 
@@ -31,23 +33,17 @@ BLOCK_ROWS = 8192
 # Below this squared norm, no product or distance of two vectors overflows a long.
 _MAX_SQUARED_NORM = 2.0**60
 
-_FOUND = "query_id long, vec_id long, score long"
+# A score that no long holds is the nearest that does, and has its ``excess`` as sortable bytes.
+_FOUND = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "excess": pa.binary()}
+)
+_EXCESS_BYTES = 264
 
 _QUERIES_AT_ONCE = 256
 _MOST_CANDIDATES_AT_ONCE = 1024
 _NO_SCORE = np.iinfo(np.int64).min
 
 
-def quantised(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null for one that isn't finite or is too large."""
-
-    def whole(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
-
-    return F.transform(vector, whole)
-
-
 def top_k(
     queries: DataFrame,
     candidates: DataFrame,
@@ -57,13 +53,14 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` best candidates as ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
-    Both sides have a ``vec_id`` and an integer ``vector``. The score is the inner product or, with
-    ``by_distance``, minus the squared distance. Ties go to the smaller id, a query doesn't find
-    its own id, and it gets fewer rows if there are fewer candidates.
+    Both sides have a ``vec_id`` and a ``vector`` of whole numbers, of any size and numeric type.
+    The score is the inner product or, with ``by_distance``, minus the squared distance. Ties go to
+    the smaller id, a query doesn't find its own id, and it gets fewer rows if there are fewer
+    candidates. A score too large for a long keeps its rank and is returned as null.
 
-    A shorter vector is padded with zeros. Rows take no part if their id or vector or a component
-    is null, or if their norm reaches 2**30, where scores could overflow. Of several vectors with
-    one id the least counts. ``block_rows`` sizes the tiles and doesn't change the result.
+    A shorter vector is padded with zeros. Rows take no part if their id or vector is null, or a
+    component is null or not finite. Of several vectors with one id the least counts, and an empty
+    side gives no rows. ``block_rows`` sizes the tiles and doesn't change the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -80,17 +77,17 @@ def top_k(
     found = (
         tiled.repartition(task_count(tiled.sparkSession), "down", "across")
         .groupBy("down", "across")
-        .applyInArrow(lambda tile: _search_tile(tile, k, by_distance), _FOUND)
+        .applyInArrow(lambda tile: _search_tile(tile, k, by_distance), from_arrow_schema(_FOUND))
     )
-    ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    best_first = [F.desc("score"), F.desc(F.ifnull("excess", F.lit(_sortable(0)))), "vec_id"]
+    ranked = top_per_group(found, ["query_id"], best_first, k, "rank")
+    return ranked.selectExpr("query_id", "rank", "vec_id", "nvl2(excess, NULL, score) AS score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    squared_norm = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
     return (
-        vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        .where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
+        vectors.select(F.col("vec_id").cast("long"), "vector")
+        .where(F.col("vec_id").isNotNull() & is_finite(F.col("vector")))
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
     )
@@ -108,9 +105,7 @@ class Block:
     def of(cls, rows: pa.Table, width: int) -> Block:
         """The rows' vectors, padded to ``width``."""
         rows = rows.sort_by("vec_id")
-        listed = rows["vector"].combine_chunks()
-        vectors = np.zeros((len(rows), width), np.int64)
-        vectors[unfold(listed.value_lengths().to_numpy())] = listed.flatten().to_numpy()
+        vectors = matrix(rows["vector"].combine_chunks(), width, np.int64)
         return cls(rows["vec_id"].to_numpy(), vectors)
 
     def _statistics(self, length: int) -> np.ndarray:
@@ -128,16 +123,47 @@ def _segment_lengths(width: int) -> list[int]:
 
 
 def _search_tile(tile: pa.Table, k: int, by_distance: bool) -> pa.Table:
-    width = max(int(tile["vector"].combine_chunks().value_lengths().to_numpy().max()), 1)
+    vectors = tile["vector"].combine_chunks()
+    width = max(int(vectors.value_lengths().to_numpy().max()), 1)
+    is_huge = np.square(matrix(vectors, width)).sum(1) >= _MAX_SQUARED_NORM
     is_query = tile["is_query"].to_numpy()
-    asking, candidates = tile.filter(is_query), Block.of(tile.filter(~is_query), width)
+    asking = tile.filter(is_query & ~is_huge)
+    candidates = Block.of(tile.filter(~is_query & ~is_huge), width)
     found = [np.zeros((3, 0), np.int64)]
     for first in range(0, len(asking), _QUERIES_AT_ONCE):
         queries = Block.of(asking.slice(first, _QUERIES_AT_ONCE), width)
         scores, ids = _search(queries, candidates, k, by_distance)
         query, place = np.nonzero(scores != _NO_SCORE)
         found.append(np.stack([queries.ids[query], ids[query, place], scores[query, place]]))
-    return pa.table(list(np.concatenate(found, 1)), ["query_id", "vec_id", "score"])
+    query_ids, ids, scores = np.concatenate(found, 1)
+    tables = [pa.table([query_ids, ids, scores, pa.nulls(len(ids), pa.binary())], _FOUND)]
+    for ours, theirs in ((is_huge, True), (~is_huge, is_huge)):
+        ours, theirs = ours & is_query, theirs & ~is_query
+        if ours.any() and theirs.any():
+            rows = _search_huge(tile.filter(ours), tile.filter(theirs), width, k, by_distance)
+            tables.append(pa.Table.from_struct_array(pa.array(rows, pa.struct(_FOUND))))
+    return pa.concat_tables(tables)
+
+
+def _search_huge(
+    queries: pa.Table, candidates: pa.Table, width: int, k: int, by_distance: bool
+) -> Iterator[tuple]:
+    """The rare pairs whose sums might overflow a long are scored in unbounded integers."""
+    ours, theirs = (
+        np.frompyfunc(int, 1, 1)(matrix(side["vector"].combine_chunks(), width, object))
+        for side in (queries, candidates)
+    )
+    ids = candidates["vec_id"].to_pylist()
+    for query_id, vector in zip(queries["vec_id"].to_pylist(), ours):
+        scores = -np.square(theirs - vector).sum(1) if by_distance else theirs @ vector
+        others = ((-score, at) for score, at in zip(scores, ids) if at != query_id)
+        for less, at in heapq.nsmallest(k, others):
+            score = min(max(-less, -(2**63)), 2**63 - 1)
+            yield query_id, at, score, None if score == -less else _sortable(-less - score)
+
+
+def _sortable(number: int) -> bytes:
+    return (number + 256**_EXCESS_BYTES // 2).to_bytes(_EXCESS_BYTES)
 
 
 def _search(

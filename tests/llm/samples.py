@@ -4,6 +4,10 @@ import random
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pricepanel.llm.tables import SCHEMAS
 from tests.support import frame
@@ -47,6 +51,15 @@ def assert_clashing_columns_survive(rows):
     assert {tuple(row) for row in rows.select(*CLASHING).collect()} == {("mine",) * len(CLASHING)}
 
 
+def write_tables(folder, **rows):
+    """Write all corpus tables, of which those not given are empty, and return their folder."""
+    for name, schema in SCHEMAS.items():
+        columns = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+        table = pa.Table.from_struct_array(pa.array(rows.get(name, []), columns))
+        pq.write_table(table, Path(folder, f"{name}.parquet"))
+    return str(folder)
+
+
 def stated(folder, sql):
     """What DuckDB makes of a statement over the corpus tables in a folder."""
     connection = duckdb.connect(config={"threads": 2})

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.queries import nearest_vectors
 from pricepanel.llm.queries_sql import NEAREST_VECTORS_SQL
-from pricepanel.llm.vector_search import Block, quantised, survivors, top_k
+from pricepanel.llm.vector_search import Block, survivors, top_k
+from pricepanel.llm.vectors import quantised
 from tests.llm.samples import stated, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -56,7 +57,7 @@ def test_the_bounds_rule_out_most_of_a_set_of_smooth_vectors():
 
 @pytest.mark.together
 def test_unusable_vectors_take_no_part(spark):
-    unusable = [None, [1.0, None], [math.nan], [-math.inf], [3e38], [1e9]]
+    unusable = [None, [1.0, None], [math.nan], [-math.inf]]
     rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (1, [2.0]), (2, []), (2, []), (None, [1.0])]
     vectors = frame(spark, "vec_id long, vector array<float>", [*rows, *enumerate(unusable, 10)])
     vectors = with_clashing_columns(vectors.withColumn("vector", quantised(F.col("vector"), 256)))
@@ -64,6 +65,21 @@ def test_unusable_vectors_take_no_part(spark):
     assert_same_rows(rows_of(top_k(vectors, vectors, 5)), plain_top(usable, usable, 5))
 
 
+@pytest.mark.together
+@pytest.mark.parametrize("by_distance", [False, True])
+def test_no_finite_vector_is_too_large(spark, by_distance):
+    given = [[1.0, 0.0], [5e6, 0.0], [0.5, 2.0], [0.0, 2.0**120], [-(2.0**70), 3.0], [2.0**40]]
+    vectors = frame(spark, "vec_id long, vector array<float>", enumerate(given))
+    vectors = vectors.withColumn("vector", quantised(F.col("vector"), 256))
+    whole = [(at, [int(256 * x) for x in vector]) for at, vector in enumerate(given)]
+    expected = [
+        (*ids, score if abs(score) < 2**63 else None)
+        for *ids, score in plain_top(whole, whole, 3, by_distance)
+    ]
+    assert by_distance or (0, 2, 1, 327_680_000_000) in expected
+    assert_same_rows(rows_of(top_k(vectors, vectors, 3, by_distance)), expected)
+
+
 @pytest.mark.together
 def test_no_queries_or_no_candidates(spark):
     none, one = frame(spark, VECTORS, []), frame(spark, VECTORS, [(1, [1])])
