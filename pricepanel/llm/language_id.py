@@ -85,7 +85,8 @@ def identify_languages(
     wins: it is ``und`` if the margin is under ``min_margin``.
 
     A text that is null or has no letter is ``und`` in both columns with a score of 0, and so is
-    every text if there are no dictionaries. Every row comes back once.
+    every text if there are no dictionaries. Every word counts, however long the text, and every
+    row comes back once.
     """
     languages, contents = pa.array([*dictionaries], pa.string()), [*dictionaries.values()]
 
@@ -129,11 +130,11 @@ def _encoder(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _encoded_sizes(texts: pa.Array, encoders: list[zstandard.ZstdCompressor]) -> np.ndarray:
-    """Encode each word of a text once. Its repeats compress alike in every language."""
+    """The bytes that each encoder needs for all words of each text."""
     sizes = np.zeros((len(texts), len(encoders)), np.int64)
     raw = lower_cased(texts).cast(pa.large_binary()).fill_null(b"").to_pylist()
     for own, text in zip(sizes, raw):
-        words = b" %b " % b" ".join(dict.fromkeys(text.translate(_WORDS_ONLY).split()))
+        words = b" %b " % b" ".join(text.translate(_WORDS_ONLY).split())
         for start in range(0, len(words), _STRETCH_BYTES):
             stretch = words[start : start + _STRETCH_BYTES]
             own += [len(encoder.compress(stretch)) for encoder in encoders]

@@ -4,6 +4,7 @@ import random
 import zlib
 
 import pytest
+import zstandard
 
 from pricepanel.llm.language_id import build_dictionaries, identify_languages
 from pricepanel.llm.queries import language_guesses
@@ -53,6 +54,31 @@ def test_whole_texts_count_and_narrow_wins_are_rejected(spark):
     assert rows_of(found.orderBy("doc_id").select("best_language", "language")) == expected
 
 
+def test_every_word_counts_as_in_plain_compression(spark):
+    rng = random.Random(3)
+    dictionaries = dictionaries_of(spark, rng)
+    texts = [prose(rng, rng.randint(20, 900), lang) for lang in [*SYLLABLES] * 10]
+    texts += [f"{prose(rng, 25, 'aa')} " * 400 + prose(rng, 60, "cc") for _ in range(10)]
+
+    def size(text, content):
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        encoder, raw = zstandard.ZstdCompressor(6, dictionary), f" {text} ".encode()
+        return sum(len(encoder.compress(raw[at : at + 4096])) for at in range(0, len(raw), 4096))
+
+    expected = [min(dictionaries, key=lambda own: size(text, dictionaries[own])) for text in texts]
+    found = identify_languages(documents(spark, texts), dictionaries).orderBy("doc_id")
+    assert rows_of(found.select("best_language")) == list(zip(expected))
+    assert expected[-10:] == ["aa"] * 10
+
+
+def test_held_out_languages_change_no_guess(spark, small_folder, tmp_path):
+    hidden = "IF(crc32(string(doc_id)) % 5 = 0, 'xx', lang) AS lang"
+    docs = load(spark, small_folder, "documents").selectExpr("doc_id", "text", hidden)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    guesses = [rows_of(language_guesses(spark, folder)) for folder in (str(tmp_path), small_folder)]
+    assert_same_rows(*guesses)
+
+
 def test_texts_without_letters_and_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "12 + 3 = 15 🙂"), (3, "kalo mita"), (3, "kalo mita")]
     docs = with_clashing_columns(documents(spark, rows), "score", "margin", "language")
