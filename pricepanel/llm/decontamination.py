@@ -5,29 +5,44 @@ looked up among the items' by Hamming distance, and each close one is verified o
 So that a few window sizes serve all items, sizes grow in steps of a quarter, and an item is indexed
 by all its own windows of the largest size that it fills. Documents are never shuffled: they are
 read once per block of the benchmark, and a block is only as large as is safe to broadcast.
+
+A lookup costs more the more items there are. So windows around which too few of the benchmark's
+shingles lie for any item to be verified are passed over, which changes no result.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from pricepanel.llm.arrays import per_text, unfold
+from pricepanel.llm.arrays import lower_cased, per_text, unfold
 from pricepanel.llm.frames import IDENTITY, attach, identified, keep
-from pricepanel.llm.simhash import HammingIndex, SlidingSimHash, block_flips
-from pricepanel.llm.words import Words
+from pricepanel.llm.simhash import HammingIndex, SlidingSimHash
+from pricepanel.llm.words import Words, ngrams
 from pricepanel.runtime import spread
 
 INDEX_BYTES = 128 << 20
 
 _WORDS_AT_ONCE = 1 << 13
 
+# About what a byte of an item takes in the index.
+_INDEX_BYTES_PER_BYTE = 6
+
+# A character of a script that is written without spaces, or else full-width punctuation.
+_UNSPACED = (
+    r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
+    r"|[\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+)
+
 _LEAKS = pa.list_(
     pa.struct(
         {
@@ -56,31 +71,34 @@ def find_leaks(
     on a tie, by its ``first_word`` (from 0) and ``n_words``. Leaks are in the order of their ids.
 
     Every verbatim copy is found. An edited one is found if its fingerprint is within ``radius``
-    bits; a smaller radius makes a large benchmark much cheaper. The benchmark is indexed in blocks
-    of about ``index_bytes``, which doesn't change the result.
+    bits. The benchmark is indexed in blocks of about ``index_bytes``, which changes no result.
 
-    Null and empty texts have no leaks. Items with fewer words than a shingle are too short to tell
-    from chance and are ignored, and repeated items count once. Every document row comes back once.
+    In scripts without spaces each character is a word. An item with fewer words than a shingle is
+    one shingle, so even a single word is found wherever it stands; only one without any word can't
+    be. Repeated items count once. Texts of any length are searched whole, and null and empty ones
+    have no leaks. Every document row comes back once, also if there are no items.
     """
     if shingle_words < 2:
         raise ValueError("a shingle needs at least two words")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    # About one window for every 64 bytes of text, and 16 bytes for each block value it is under.
-    n_blocks = n_bytes * (8 + len(block_flips(radius)) // 4) // index_bytes + 1
+    n_blocks = n_bytes * _INDEX_BYTES_PER_BYTE // index_bytes + 1
 
-    def leaks_of(block: int) -> Column:
+    def indexed(block: int) -> Broadcast:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        index = _ItemIndex(chosen.toArrow(), shingle_words, min_similarity, radius)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        leaks = per_text(lambda texts: shared.value.leaks(texts), from_arrow_type(_LEAKS))
+        index = ItemIndex(chosen.toArrow(), shingle_words, min_similarity, radius)
+        return docs.sparkSession.sparkContext.broadcast(index)
+
+    def leaks_in(index: Broadcast) -> Column:
+        leaks = per_text(lambda texts: index.value.leaks(texts), from_arrow_type(_LEAKS))
         return F.sort_array(leaks)
 
     if n_blocks == 1:
-        return spread(docs).withColumn("leaks", leaks_of(0))
+        return spread(docs).withColumn("leaks", leaks_in(indexed(0)))
     found = None
-    for block in range(n_blocks):
-        more = keep(identified(docs).select(*IDENTITY, F.explode(leaks_of(block)).alias("leak")))
+    for index in map(indexed, range(n_blocks)):
+        more = keep(identified(docs).select(*IDENTITY, F.explode(leaks_in(index)).alias("leak")))
+        index.destroy()
         found = more if found is None else found.union(more)
     gathered = found.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
     return attach(docs, gathered).withColumn("leaks", F.ifnull("leaks", F.array()))
@@ -92,14 +110,48 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
     return find_leaks(packed, benchmark, **settings).where("size(leaks) = 0").select("row.*")
 
 
+def _words(texts: pa.Array) -> Words:
+    spaced = pc.replace_substring_regex(lower_cased(texts), _UNSPACED, r" \1 ")
+    return Words.split(spaced, symbols=False)
+
+
 def _window_size(n_words: int, shingle_words: int) -> int:
-    size = shingle_words
+    size = min(shingle_words, n_words)
     while (larger := size + max(size // 4, 1)) <= n_words:
         size = larger
-    return size if size <= n_words else 0
+    return size
+
+
+def _shingles(words: Words, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the weight of the run of ``n_words`` from each word on, even across texts."""
+    hashes, _ = ngrams(words.hashes, np.zeros(len(words.hashes), bool), n_words)
+    ends = np.append(0, np.cumsum(words.end - words.start + 1))
+    return hashes, ends[n_words:] - ends[: len(hashes)] - 1
 
 
-class _ItemIndex:
+def _weights(words: list[bytes], shingle_words: int) -> Counter:
+    weights: Counter = Counter()
+    for first in range(len(words) - shingle_words + 1):
+        shingle = b" ".join(words[first : first + shingle_words])
+        weights[shingle] += len(shingle)
+    return weights
+
+
+@dataclass(frozen=True)
+class _Windows:
+    """The items' windows of one size, each from a ``place`` in an ``item``.
+
+    No item is longer than the size by more than ``slack``, or is verified by less ``weight``.
+    """
+
+    index: HammingIndex
+    item: np.ndarray
+    place: np.ndarray
+    slack: int
+    weight: float
+
+
+class ItemIndex:
     """One block of the benchmark, with a Hamming index for each window size."""
 
     def __init__(
@@ -107,21 +159,28 @@ class _ItemIndex:
     ) -> None:
         self._shingle_words, self._min_similarity = shingle_words, min_similarity
         self._ids = items["item_id"].to_pylist()
-        self._words = words = Words.normalised(items["text"].combine_chunks())
-        self._bounds = np.append(0, np.cumsum(words.n_per_row))
+        words = _words(items["text"].combine_chunks())
+        bounds = np.append(0, np.cumsum(words.n_per_row))
+        self._spelled = [b" ".join(words.spelled(*own)) for own in zip(bounds, bounds[1:])]
         sizes = np.array([_window_size(n, shingle_words) for n in words.n_per_row.tolist()], int)
-        self._most_words = int(sizes.max(initial=2))
-        windows = SlidingSimHash(words.hashes, self._most_words)
+        # Marks the items' shingles by the first bits of their hashes, and few others by chance.
+        self._known = np.zeros(4 << max(len(words.hashes), 1 << 16).bit_length(), bool)
         self._by_size = {}
         for size in set(sizes.tolist()) - {0}:
-            sized = np.flatnonzero(sizes == size)
+            sized, n_words = np.flatnonzero(sizes == size), min(size, shingle_words)
+            hashes, weights = _shingles(words, n_words)
+            owner, place = unfold(words.n_per_row[sized] - n_words + 1)
+            own = bounds[sized[owner]] + place
+            self._known[self._slots(hashes[own])] = True
+            weight = min_similarity * np.bincount(owner, weights[own]).min()
             owner, place = unfold(words.n_per_row[sized] - size + 1)
-            fingerprints = windows.fingerprints(size)[self._bounds[sized[owner]] + place]
-            self._by_size[size] = HammingIndex(fingerprints, radius), sized[owner], place
+            fingerprints = _fingerprints(words, bounds[sized[owner]] + place, size)
+            index = HammingIndex(fingerprints, radius if size >= shingle_words else 0)
+            self._by_size[size] = _Windows(index, sized[owner], place, place.max(), weight)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """The verified leaks of each text."""
-        words = Words.normalised(texts)
+        words = _words(texts)
         bounds = [0, *np.cumsum(words.n_per_row).tolist()]
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         wanted: dict[int, Counter] = {}
@@ -129,31 +188,51 @@ class _ItemIndex:
             so_far = best[row][item][1] if item in best[row] else 0.0
             if so_far == 1:
                 continue
+            spelled = self._spelled[item].split(b" ")
+            n_words = min(len(spelled), self._shingle_words)
             if item not in wanted:
-                wanted[item] = self._weights(self._words.spelled(*self._bounds[item : item + 2]))
-            first = max(start, bounds[row])
-            stop = min(start + int(self._words.n_per_row[item]), bounds[row + 1])
-            held = wanted[item] & self._weights(words.spelled(first, stop))
+                wanted[item] = _weights(spelled, n_words)
+            first, stop = max(start, bounds[row]), min(start + len(spelled), bounds[row + 1])
+            held = wanted[item] & _weights(words.spelled(first, stop), n_words)
             similarity = held.total() / wanted[item].total()
             if similarity >= self._min_similarity and similarity > so_far:
                 best[row][item] = self._ids[item], similarity, first - bounds[row], stop - first
         return pa.array([list(found.values()) for found in best], _LEAKS)
 
+    def hopeful(self, words: Words) -> Iterator[tuple[int, np.ndarray]]:
+        """Each window size with the first words of the windows that could lead to a leak."""
+        held = {}
+        for size, windows in self._by_size.items():
+            n_words = min(size, self._shingle_words)
+            if n_words not in held:
+                hashes, weights = _shingles(words, n_words)
+                held[n_words] = np.append(0, np.cumsum(weights * self._known[self._slots(hashes)]))
+            so_far = np.pad(held[n_words], windows.slack, "edge")
+            n_shingles = size - n_words + 1 + 2 * windows.slack
+            around = so_far[n_shingles:] - so_far[:-n_shingles]
+            yield size, np.flatnonzero(around > windows.weight - 1)
+
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """For each close window: its row, the item, and the word at which that would start."""
-        for skipped in range(0, len(words.hashes), _WORDS_AT_ONCE):
-            stretch = words.hashes[skipped : skipped + _WORDS_AT_ONCE + self._most_words - 1]
-            windows = SlidingSimHash(stretch, self._most_words)
-            for size, (index, item, place) in self._by_size.items():
-                at, entry = index.search(windows.fingerprints(size)[:_WORDS_AT_ONCE])
-                within = words.row[at + skipped] == words.row[at + skipped + size - 1]
-                at, entry = at[within] + skipped, entry[within]
-                start = at - place[entry]
-                yield from zip(words.row[at].tolist(), item[entry].tolist(), start.tolist())
-
-    def _weights(self, words: list[bytes]) -> Counter:
-        weights: Counter = Counter()
-        for first in range(len(words) - self._shingle_words + 1):
-            shingle = b" ".join(words[first : first + self._shingle_words])
-            weights[shingle] += len(shingle)
-        return weights
+        for size, at in self.hopeful(words):
+            windows, at = self._by_size[size], at[words.row[at] == words.row[at + size - 1]]
+            probe, entry = windows.index.search(_fingerprints(words, at, size))
+            found = words.row[at[probe]], windows.item[entry], at[probe] - windows.place[entry]
+            yield from zip(*(column.tolist() for column in found))
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 65 - len(self._known).bit_length()).view(np.int64)
+
+
+def _fingerprints(words: Words, firsts: np.ndarray, size: int) -> np.ndarray:
+    """The SimHash of the ``size`` words from each of the rising positions ``firsts`` on."""
+    # Of each window, only the words before the next one starts are laid out.
+    n_own = np.minimum(np.diff(firsts, append=len(words.hashes)), size)
+    window, place = unfold(n_own)
+    hashes, starts = words.hashes[firsts[window] + place], np.cumsum(n_own) - n_own
+    found = [np.zeros(0, np.uint64)]
+    for skipped in range(0, len(hashes), _WORDS_AT_ONCE):
+        sliding = SlidingSimHash(hashes[skipped : skipped + _WORDS_AT_ONCE + size - 1], size)
+        own = starts[slice(*np.searchsorted(starts, [skipped, skipped + _WORDS_AT_ONCE]))]
+        found.append(sliding.fingerprints(size)[own - skipped])
+    return np.concatenate(found)

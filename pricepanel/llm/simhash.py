@@ -9,6 +9,8 @@ from pricepanel.llm.arrays import ODD_CONSTANT, mix, unfold
 N_BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 
+_ENTRIES_AT_ONCE = 1 << 18
+
 
 class SlidingSimHash:
     """Fingerprints of all windows of a word sequence. Each pair of words votes on every bit.
@@ -19,6 +21,7 @@ class SlidingSimHash:
 
     def __init__(self, word_hashes: np.ndarray, most_words: int) -> None:
         pairs = mix(word_hashes[:-1] * ODD_CONSTANT + word_hashes[1:])
+        self._words = word_hashes
         self._counter = np.min_scalar_type(most_words)
         votes = np.zeros((len(pairs) + 1, 64), self._counter)
         votes[1:] = np.unpackbits(pairs.view(np.uint8)).reshape(-1, 64)
@@ -26,36 +29,31 @@ class SlidingSimHash:
         self._sums = np.cumsum(votes.view(np.uint64), 0)
 
     def fingerprints(self, n_words: int) -> np.ndarray:
-        """The fingerprint of the ``n_words`` (at least 2) from each position on."""
+        """The fingerprint of the ``n_words`` from each position on. One word's is its hash."""
+        if n_words == 1:
+            return self._words
         n_pairs = n_words - 1
         tallies = (self._sums[n_pairs:] - self._sums[:-n_pairs]).view(self._counter)
         return np.packbits(tallies.ravel() > n_pairs // 2).view(np.uint64)
 
 
-def block_flips(radius: int) -> np.ndarray:
-    """The ways in which the closest block of two fingerprints within ``radius`` can differ."""
-    flips = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-    return flips[np.bitwise_count(flips) <= radius // N_BLOCKS]
-
-
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012).
 
     Fingerprints that differ in at most ``radius`` bits differ in at most ``radius // 4`` in one of
-    their four blocks. Each is filed under all block values that close to its own, so four lookups
-    find every fingerprint within the radius.
+    their four blocks. Each is filed under its own four, and a probe looks under all block values
+    that close to its own, which finds every fingerprint within the radius.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
-        flips = block_flips(radius)
+        flips = np.arange(_BLOCK_VALUES)
+        self._flips = flips[np.bitwise_count(flips) <= radius // N_BLOCKS]
         self._tables = []
         for block in _blocks(fingerprints):
-            filed_under = (block[:, None] ^ flips).ravel()
-            sizes = np.bincount(filed_under, minlength=_BLOCK_VALUES)
+            sizes = np.bincount(block, minlength=_BLOCK_VALUES)
             starts = np.append(0, np.cumsum(sizes)).astype(np.int32)
-            entries = (np.argsort(filed_under, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((sizes > 0, starts, entries))
+            self._tables.append((sizes > 0, starts, np.argsort(block).astype(np.int32)))
 
     def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of all probes and indexed fingerprints within the radius of each other.
@@ -63,15 +61,15 @@ class HammingIndex:
         A pair comes once for each block that finds it.
         """
         found = [np.zeros((2, 0), np.int64)]
+        per_probe = len(self._flips) * (len(self._fingerprints) // _BLOCK_VALUES + 1)
+        at_once = _ENTRIES_AT_ONCE // per_probe + 1
         for block, (occupied, starts, entries) in zip(_blocks(probes), self._tables):
-            hits = np.flatnonzero(occupied.take(block))
-            at_once = max((1 << 18) * _BLOCK_VALUES // len(entries), 1)
-            for skipped in range(0, len(hits), at_once):
-                probe = hits[skipped : skipped + at_once]
-                value = block[probe].astype(np.int64)
-                first = starts[value]
-                hit, place = unfold(starts[value + 1] - first)
-                probe, entry = probe[hit], entries[first[hit] + place]
+            for skipped in range(0, len(probes), at_once):
+                near = (block[skipped : skipped + at_once, None] ^ self._flips).ravel()
+                hits = np.flatnonzero(occupied.take(near))
+                first = starts[near[hits]]
+                hit, place = unfold(starts[near[hits] + 1] - first)
+                probe, entry = hits[hit] // len(self._flips) + skipped, entries[first[hit] + place]
                 distance = np.bitwise_count(probes[probe] ^ self._fingerprints.take(entry))
                 close = np.flatnonzero(distance <= self._radius)
                 found.append(np.stack([probe[close], entry[close]]))

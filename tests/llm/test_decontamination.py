@@ -2,14 +2,17 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pricepanel.llm.decontamination import drop_contaminated, find_leaks
+from pricepanel.llm.decontamination import ItemIndex, drop_contaminated, find_leaks
 from pricepanel.llm.queries import benchmark_leaks
 from pricepanel.llm.simhash import HammingIndex, SlidingSimHash
 from pricepanel.llm.tables import load
+from pricepanel.llm.words import Words
 from tests.llm.samples import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -68,7 +71,7 @@ def test_the_sample_documents_that_hold_an_item_and_no_others_are_flagged(spark,
 
 
 @pytest.mark.together
-@pytest.mark.parametrize("options", [{}, {"index_bytes": 150_000}])
+@pytest.mark.parametrize("options", [{}, {"index_bytes": 25_000}])
 def test_items_of_any_length_are_found_where_they_are(spark, options):
     rng = random.Random(1)
     lengths = [5, 6, 9, 14, 23, 37, 59, 140, 400, 700]
@@ -94,16 +97,77 @@ def test_lightly_edited_items_are_found_but_not_halves_or_shuffles(spark):
     assert found[0][0]["similarity"] == pytest.approx(1 - sum(weights[1:6]) / sum(weights))
 
 
+def index_of(items):
+    table = pa.table({"item_id": range(len(items)), "text": [" ".join(item) for item in items]})
+    return ItemIndex(table, shingle_words=5, min_similarity=0.8, radius=11)
+
+
+def plain_similarity(item, text):
+    """The best share of an item's shingle weight in any window of a text."""
+
+    def weights(spelled):
+        shingles = Counter(" ".join(spelled[at : at + 5]) for at in range(len(spelled) - 4))
+        return Counter({shingle: n * len(shingle.encode()) for shingle, n in shingles.items()})
+
+    wanted = weights(item)
+    held = (wanted & weights(text[at : at + len(item)]) for at in range(len(text)))
+    return max(map(Counter.total, held)) / wanted.total()
+
+
+def test_edited_copies_against_verifying_every_window(monkeypatch):
+    rng = random.Random(3)
+    items = [words(rng, rng.randint(15, 90)) for _ in range(300)]
+    texts = []
+    for item in map(list, items):
+        for at in rng.choices(range(len(item)), k=rng.randint(1, 3)):
+            item[at : at + rng.randint(0, 1)] = words(rng, 1, "bb")
+        texts.append([*words(rng, 5), *item, *words(rng, 5)])
+    true = {at for at, pair in enumerate(zip(items, texts)) if plain_similarity(*pair) >= 0.8}
+    index, joined = index_of(items), pa.array(map(" ".join, texts))
+    leaks = index.leaks(joined).to_pylist()
+    found = {at for at, own in enumerate(leaks) if own}
+    assert found <= true and len(found) >= 0.9 * len(true) > 100
+
+    def every_window(split):
+        return ((size, np.arange(len(split.hashes) - size + 1)) for size, _ in hopeful(split))
+
+    hopeful = index.hopeful
+    monkeypatch.setattr(index, "hopeful", every_window)
+    assert index.leaks(joined).to_pylist() == leaks
+
+
+def test_clean_text_takes_hardly_a_lookup_however_large_the_benchmark():
+    rng = random.Random(4)
+    clean = Words.normalised(pa.array([prose(rng, 50_000)]))
+    for n_items in (100, 10_000):
+        index = index_of([words(rng, rng.randint(20, 60)) for _ in range(n_items)])
+        assert sum(len(at) for _, at in index.hopeful(clean)) < 500
+
+
+@pytest.mark.together
+def test_short_items_and_scripts_without_spaces(spark):
+    question = "日本で一番高い山の名前とその高さを答えなさい"
+    items = enumerate(["Who wrote Middlemarch?", f"{question}？", "Xanadu"])
+    texts = ["so who wrote middlemarch, then", f"次の問題です{question}答えは富士山", "in XANADU did"]
+    texts += ["who wrote it? Middlemarch", question[:9], "Xanadus"]
+    found = leaks_by_document(spark, texts, items)
+    held = {(doc, leak["item_id"]) for doc, leaks in found.items() for leak in leaks}
+    assert held == {(0, 0), (1, 1), (2, 2)}
+
+
 @pytest.mark.together
-def test_odd_rows_on_both_sides(spark):
+@pytest.mark.parametrize("options", [{}, {"index_bytes": 2000}])
+def test_odd_rows_on_both_sides(spark, options):
     item = "which of these five rivers is the longest"
     items = frame(spark, ITEMS, [*enumerate(ODD_TEXTS), (9, item), (9, item), (None, item)])
     rows = [*enumerate(ODD_TEXTS), (None, "clean"), (None, item), (3, item), (3, item)]
     docs = with_clashing_columns(documents(spark, rows), "leaks")
-    flagged = find_leaks(docs, items).where("size(leaks) > 0").select("doc_id", "leaks.item_id")
-    assert_same_rows(rows_of(flagged), [(doc_id, [None, 9]) for doc_id in (None, 3, 3)])
-    kept = drop_contaminated(docs, items)
-    assert_same_rows(rows_of(kept), rows_of(docs)[:-3])
+    flagged = find_leaks(docs, items, **options).where("size(leaks) > 0")
+    with_words = [at for at, text in enumerate(ODD_TEXTS) if re.search(r"\w", text or "")]
+    expected = [(doc_id, [None, 9]) for doc_id in (None, 3, 3)] + [(at, [at]) for at in with_words]
+    assert_same_rows(rows_of(flagged.select("doc_id", "leaks.item_id")), expected)
+    kept = drop_contaminated(docs, items, **options)
+    assert_same_rows(rows_of(kept), [row for row in rows_of(docs)[:-3] if row[0] not in with_words])
     assert_clashing_columns_survive(kept)
 
 
