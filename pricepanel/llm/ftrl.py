@@ -23,7 +23,7 @@ from pricepanel.runtime import checkpoint
 HASH_BITS = 18
 
 # Slots after the hashed ones, for the few features that must not collide with any other.
-N_NAMED = 64
+N_NAMED = 256
 
 _EXAMPLES_PER_SHARD = 2500
 

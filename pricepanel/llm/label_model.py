@@ -1,4 +1,4 @@
-"""A generative model of noisy voters, fitted to how often each pattern of votes occurs.
+"""A generative model of noisy voters, fitted to how often each two of them fire together.
 
 A document's hidden label makes each voter fire with some chance. Voters that look at the same
 evidence would be counted twice if they were taken as independent, so each may also depend on one
@@ -8,6 +8,7 @@ forest of the strongest correlations that the label doesn't explain.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,9 @@ _STEPS = 30
 # Pseudo-documents that pull each chance towards the voter's overall one.
 _SMOOTHING = 2.0
 
+# From rows of votes to each row's chance of a positive label.
+Posterior = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -36,21 +40,12 @@ class LabelModel:
     correlations: np.ndarray
 
     @classmethod
-    def fit(
-        cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray, guess: np.ndarray
-    ) -> LabelModel:
-        """Fit to rows of ``votes`` that occur ``counts`` times, starting from a ``guess``.
-
-        ``known`` is a row's share of positive labels, or NaN if its documents have none. Labelled
-        documents together weigh at least as much as the others. However many those are, they can
-        then not turn the hidden label into something else that the votes depend on, like length.
-        """
-        is_known = ~np.isnan(known)
-        n_known, n_unknown = counts[is_known].sum(), counts[~is_known].sum()
-        weights = counts * np.where(is_known, max(n_unknown / max(n_known, 1), 1), 1.0)
+    def fit(cls, count: Callable[[Posterior], np.ndarray]) -> LabelModel:
+        """Fit to the documents whose summed ``pair_counts`` under a posterior ``count`` gives."""
+        posterior = _first_guess
         for least in np.repeat(_LEAST_CORRELATIONS, _STEPS):
-            model = cls._likeliest(votes, weights, np.where(is_known, known, guess), least)
-            guess = model.posterior(votes)
+            model = cls._likeliest(count(posterior), least)
+            posterior = model.posterior
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -61,13 +56,12 @@ class LabelModel:
         return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
     @classmethod
-    def _likeliest(
-        cls, votes: np.ndarray, weights: np.ndarray, positive: np.ndarray, least_correlation: float
-    ) -> LabelModel:
-        by_label = np.stack([1 - positive, positive]) * weights
-        states = np.stack([~votes, votes], 2).astype(float)
+    def _likeliest(cls, pairs: np.ndarray, least_correlation: float) -> LabelModel:
+        both, first, second = pairs[:, :-1, :-1], pairs[:, :-1, -1:], pairs[:, -1:, :-1]
+        neither = pairs[:, -1:, -1:] - first - second + both
         # Documents by label, two voters, and whether each of the two fires.
-        joint = np.einsum("yn,nia,njb->yijab", by_label, states, states, optimize=True)
+        joint = np.stack([neither, second - both, first - both, both], 3).clip(0)
+        joint = joint.reshape(*both.shape, 2, 2)
         correlations = _correlations(joint)
         parents = _spanning_forest(np.abs(correlations), least_correlation)
         voter = np.arange(len(parents))
@@ -75,9 +69,9 @@ class LabelModel:
         with_parent[:, parents == voter] = with_parent[:, parents == voter].sum(3, keepdims=True)
         fired, seen = with_parent[:, :, 1], with_parent.sum(2)
         overall = (fired.sum(0) + 0.5) / (seen.sum(0) + 1)
-        n_fired = by_label @ votes
+        n_fired, n_docs = pairs[:, :-1, -1], pairs[:, -1, -1]
         return cls(
-            prior=(by_label[1].sum() + 0.5) / (by_label.sum() + 2),
+            prior=(n_docs[1] + 0.5) / (n_docs.sum() + 2),
             parents=parents,
             chances=(fired + _SMOOTHING * overall) / (seen + _SMOOTHING),
             accuracies=(n_fired[1] + 0.5) / (n_fired.sum(0) + 1),
@@ -85,6 +79,19 @@ class LabelModel:
         )
 
 
+def pair_counts(votes: np.ndarray, weights: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    """By label, the weight of the rows on which each two voters fire. An added one always fires.
+
+    That is all that a fit needs, and the counts of several lots of rows add up.
+    """
+    fired = np.column_stack([votes, np.ones(len(votes))])
+    return np.stack([fired.T * (weights * share) @ fired for share in (1 - positive, positive)])
+
+
+def _first_guess(votes: np.ndarray) -> np.ndarray:
+    return 1 - 0.5 ** votes.sum(1)
+
+
 def _correlations(joint: np.ndarray) -> np.ndarray:
     """Between each two voters, beyond what the label explains."""
     together = joint[..., 1, 1] * joint[..., 0, 0] - joint[..., 1, 0] * joint[..., 0, 1]

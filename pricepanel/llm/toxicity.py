@@ -7,6 +7,7 @@ votes into a posterior label. A linear classifier is then trained on those label
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,18 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.llm.arrays import per_text
-from pricepanel.llm.frames import label_shares, labelled_sample, sample
-from pricepanel.llm.ftrl import Features, Ftrl, LinearModel
-from pricepanel.llm.label_model import LabelModel
+from pricepanel.llm.arrays import concatenated, per_text
+from pricepanel.llm.frames import keep, label_shares, labelled_sample, sample
+from pricepanel.llm.ftrl import N_NAMED, Features, Ftrl, LinearModel
+from pricepanel.llm.label_model import LabelModel, Posterior, pair_counts
 from pricepanel.llm.voters import Voters
 from pricepanel.llm.words import Words
-from pricepanel.runtime import spread
+from pricepanel.runtime import measured, spread
 
 MAX_EXAMPLES = 20_000
 
-# The label model is fitted to one row per pattern of votes, of which there are at most 2 to this.
-MAX_VOTERS = 20
+# Each voter, and the intercept, has a slot of its own in the classifier.
+MAX_VOTERS = N_NAMED - 1
+
+# Up to this many patterns of votes are fetched once. More are counted by Spark at every step.
+_FEW_PATTERNS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,7 @@ def train_toxicity(
         voters = voters.with_mined_lists(labelled_sample(docs, targets, max_examples))
     if len(voters.names) > MAX_VOTERS:
         raise ValueError(f"there are more than {MAX_VOTERS} voters; merge some of the lists")
-    label_model = _fit_label_model(docs, targets, voters)
+    label_model = fit_label_model(docs, targets, voters)
 
     def posterior(texts: pa.Array) -> pa.Array:
         return pa.array(label_model.posterior(voters.votes(texts, Words.normalised(texts))))
@@ -86,25 +90,55 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return spread(docs).where(model.classifier.probability() < threshold)
 
 
-def _fit_label_model(docs: DataFrame, targets: DataFrame, voters: Voters) -> LabelModel:
-    """Spark counts the documents of each pattern of votes, which is all that the model needs."""
-    bits = 1 << np.arange(len(voters.names))
+def fit_label_model(
+    docs: DataFrame, targets: DataFrame, voters: Voters, few_patterns: int = _FEW_PATTERNS
+) -> LabelModel:
+    """Fit to the votes on all ``docs``, which are first reduced to a count per pattern of votes.
+
+    Documents that have one of the ``targets`` together weigh at least as much as the others.
+    However many those are, they can then not turn the hidden label into something else that the
+    votes depend on, like length. ``few_patterns`` only chooses where the patterns are summed.
+    """
+    n_voters = len(voters.names)
 
     def pattern(texts: pa.Array) -> pa.Array:
-        return pa.array(voters.votes(texts, Words.normalised(texts)) @ bits)
+        packed = np.packbits(voters.votes(texts, Words.normalised(texts)), 1)
+        return pa.array(map(bytes, packed), pa.binary())
 
-    patterns = (
+    patterns, sizes = measured(
+        keep,
         spread(docs.select("doc_id", "text"))
-        .select("doc_id", per_text(pattern, "long").alias("pattern"))
+        .select("doc_id", per_text(pattern, "binary").alias("pattern"))
         .join(targets, "doc_id", "left")
-        .groupBy("pattern", F.isnull("target"))
-        .agg(F.count("*").alias("n"), F.avg("target").alias("known"))
-        .toArrow()
-        .sort_by([("pattern", "ascending"), ("known", "ascending")])
+        .groupBy("pattern", F.isnull("target").alias("unlabelled"))
+        .agg(F.count("*").alias("n"), F.avg("target").alias("known")),
+        n_patterns=F.count("*"),
+        odds=F.expr("try_divide(sum(if(unlabelled, n, 0)), sum(if(unlabelled, 0, n)))"),
     )
-    votes = patterns["pattern"].to_numpy()[:, None] & bits > 0
-    guess = 1 - 0.5 ** votes.sum(1)
-    return LabelModel.fit(votes, patterns["n"].to_numpy(), patterns["known"].to_numpy(), guess)
+
+    def tally(posterior: Posterior, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(2 * (n_voters + 1) ** 2)
+        for batch in batches:
+            packed = np.frombuffer(concatenated(batch["pattern"])[0], np.uint8)
+            votes = np.unpackbits(packed.reshape(-1, (n_voters + 7) // 8), 1, n_voters) > 0
+            known = np.asarray(batch["known"])
+            weights = np.asarray(batch["n"]) * np.where(np.isnan(known), 1, label_weight)
+            positive = np.where(np.isnan(known), posterior(votes), known)
+            pairs += pair_counts(votes, weights, positive).ravel()
+        yield pa.record_batch([np.arange(len(pairs)), pairs], ["cell", "weight"])
+
+    def count(posterior: Posterior) -> np.ndarray:
+        if fetched is None:
+            tallies = patterns.mapInArrow(partial(tally, posterior), "cell long, weight double")
+            sums = tallies.groupBy("cell").sum("weight").toArrow().sort_by("cell")
+        else:
+            (sums,) = tally(posterior, fetched.to_batches())
+        return np.asarray(sums[1]).reshape(2, n_voters + 1, n_voters + 1)
+
+    label_weight, fetched = max(sizes["odds"] or 1, 1), None
+    if sizes["n_patterns"] <= few_patterns:
+        fetched = patterns.toArrow().sort_by([("pattern", "ascending"), ("known", "ascending")])
+    return LabelModel.fit(count)
 
 
 def _features(voters: Voters, texts: pa.Array) -> Features:

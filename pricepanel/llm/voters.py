@@ -32,8 +32,6 @@ PATTERNS = {
     "shouting": r"[A-Z]{4}!!",
 }
 
-MAX_MINED_TERMS = 50_000
-
 _STEM_BYTES = (4, 5, 6, 7, 8)
 
 # Voters on all lists together: the least number of hits, and their least share of the words.
@@ -85,8 +83,8 @@ class Voters:
         """Add lists of the words and stems that mark toxic ``examples`` (``text``, ``target``).
 
         A term is listed if at least ``min_precision`` of its uses are in toxic texts, and chance
-        would hardly do that to even one of all the terms. A list keeps its ``MAX_MINED_TERMS``
-        most telling ones.
+        would hardly do that to even one of all the terms. Every such term is listed, so it is the
+        number of ``examples`` that bounds the lists.
         """
         uses = keep(_term_uses(examples))
         n_toxic, n_uses, n_terms = uses.agg(F.sum("toxic"), F.sum("n"), F.count("*")).first()
@@ -99,7 +97,7 @@ class Voters:
                 + F.ifnull((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0))
             )
             telling = uses.where((share >= min_precision) & (surprise > F.log(F.lit(n_terms))))
-            mined = telling.orderBy(surprise.desc(), "term").limit(MAX_MINED_TERMS).toArrow()
+            mined = telling.select("is_stem", "term").toArrow()
         is_stem, terms = mined["is_stem"].to_numpy(), mined["term"].to_numpy().view(np.uint64)
         return Voters(
             {**self.word_lists, "mined_words": np.sort(terms[~is_stem])},

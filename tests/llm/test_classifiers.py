@@ -1,17 +1,23 @@
 """The quality and toxicity models, by their accuracy on documents that were held out."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pricepanel.llm.ftrl import Features, Ftrl
-from pricepanel.llm.label_model import LabelModel
+from pricepanel.llm.ftrl import HASH_BITS, Features, Ftrl
+from pricepanel.llm.label_model import LabelModel, pair_counts
 from pricepanel.llm.quality import score_quality, train_quality
 from pricepanel.llm.queries import quality_scores, toxicity_scores
 from pricepanel.llm.tables import SCHEMAS, load
-from pricepanel.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from pricepanel.llm.toxicity import drop_toxic, fit_label_model, score_toxicity, train_toxicity
+from pricepanel.llm.voters import LEXICONS, PATTERNS, Voters
+from pricepanel.llm.words import Words
 from tests.llm.samples import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -23,6 +29,7 @@ from tests.llm.samples import (
 from tests.support import assert_same_rows, frame, rows_of
 
 LABELS = SCHEMAS["labels"]
+TARGETS = "doc_id long, target double"
 MODELS = {"quality": (train_quality, score_quality), "toxic": (train_toxicity, score_toxicity)}
 
 
@@ -76,6 +83,83 @@ def test_the_trainer_follows_the_published_updates(spark):
     assert found[found != 0] == pytest.approx([weight])
 
 
+def plain_features(text):
+    """Each slot of a text's words with the root of its share of them."""
+    spelled = re.findall(r"\w+", text.lower())
+    slots = Counter((Words.normalised(pa.array(spelled)).hashes >> 64 - HASH_BITS).tolist())
+    return {slot: math.sqrt(n / len(spelled)) for slot, n in slots.items()}
+
+
+def plain_score(features, weights):
+    return 1 / (1 + math.exp(-sum(weights[slot] * value for slot, value in features.items())))
+
+
+@pytest.mark.together
+def test_shards_are_averaged_as_in_a_plain_version(spark):
+    def featurize(texts):
+        split = Words.normalised(texts)
+        return Features.hashed((split.hashes, split.row))
+
+    def weight(z, n):
+        return -math.copysign(max(abs(z) - 0.02, 0), z) / ((0.1 + math.sqrt(n)) / 2 + 0.001)
+
+    rng = random.Random(4)
+    rows = [(prose(rng, 6, "aa" if at % 3 else "bb"), float(at % 3 > 0)) for at in range(5200)]
+    examples = frame(spark, "text string, target double", rows)
+    drawn = examples.selectExpr("xxhash64(*) AS draw", "pmod(hash(draw), 3) AS shard", "*")
+    dealt, z, n = sorted(rows_of(drawn)), Counter(), Counter()
+    for _ in range(2):
+        start = Counter(z), Counter(n)
+        for shard in ([row[2:] for row in dealt if row[1] == nth] for nth in range(3)):
+            own_z, own_n = map(Counter, start)
+            for features, target in ((plain_features(text), target) for text, target in shard):
+                weights = {slot: weight(own_z[slot], own_n[slot]) for slot in features}
+                error = plain_score(features, weights) - target
+                for slot, value in features.items():
+                    step = math.sqrt(own_n[slot] + (error * value) ** 2) - math.sqrt(own_n[slot])
+                    own_z[slot] += error * value - step / 2 * weights[slot]
+                    own_n[slot] += (error * value) ** 2
+            for total, own, before in zip((z, n), (own_z, own_n), start):
+                total.update({at: (own[at] - before[at]) * len(shard) / len(rows) for at in own})
+    found = Ftrl(passes=2).fit(examples, featurize).weights
+    assert found[list(z)] == pytest.approx([weight(z[slot], n[slot]) for slot in z], abs=1e-9)
+
+
+@pytest.mark.together
+def test_votes_posteriors_and_scores_are_those_of_a_plain_version(spark):
+    rng = random.Random(5)
+    insults = ["idiot", "Stupid", "trash", "shut up", "f**k", "STOP!!", "you moron", "drop dead"]
+    texts = [prose(rng, 60) if at % 4 else abusive(rng, insults) for at in range(200)]
+    docs = documents(spark, texts)
+    model = train_toxicity(docs)
+    votes = model.voters.votes(pa.array(texts), Words.normalised(pa.array(texts)))
+    fitted, scores = model.label_model, dict(rows_of(score_toxicity(docs, model).drop("doc_id")))
+    for text, own, posterior in zip(texts, votes.tolist(), fitted.posterior(votes)):
+        spelled = re.findall(r"\w+", text.lower())
+        hits = [sum(word in listed.split() for word in spelled) for listed in LEXICONS.values()]
+        expected = [sum(hits) >= least for least in (1, 1, 2, 2, 3)] + [n > 0 for n in hits]
+        assert own == expected + [bool(re.search(pattern, text)) for pattern in PATTERNS.values()]
+        odds = [1 - fitted.prior, fitted.prior]
+        for voter, parent in enumerate(fitted.parents):
+            chances = fitted.chances[:, voter, int(own[parent])]
+            odds = odds * (chances if own[voter] else 1 - chances)
+        assert posterior == pytest.approx(odds[1] / sum(odds), abs=1e-9)
+        features = plain_features(text) | dict(enumerate([1, *own], 1 << HASH_BITS))
+        assert scores[text] == pytest.approx(plain_score(features, model.classifier.weights))
+
+
+@pytest.mark.together
+def test_seventy_voters_give_one_model_wherever_their_patterns_are_summed(spark):
+    rng = random.Random(6)
+    insults = [f"grx{at}" for at in range(60)]
+    docs = documents(spark, [abusive(rng, insults if at % 4 == 0 else ["ok"]) for at in range(400)])
+    voters, targets = Voters.of({word: word for word in insults}), frame(spark, TARGETS, [(1, 0.0)])
+    local, summed = (fit_label_model(docs, targets, voters, few) for few in (1000, 0))
+    assert len(local.parents) == 70 and summed.prior == pytest.approx(local.prior, abs=1e-3)
+    assert summed.accuracies == pytest.approx(local.accuracies, abs=1e-3)
+    assert drop_toxic(docs, train_toxicity(docs, voters=voters)).count() == 300
+
+
 def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
     rng = np.random.default_rng(0)
     label = rng.random(40_000) < 0.2
@@ -83,7 +167,7 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
     votes = rng.random(chances.shape) < chances
     votes = np.column_stack([votes, votes[:, 3] ^ (rng.random(len(label)) < 0.02)])
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    model = LabelModel.fit(patterns, counts, np.full(len(counts), np.nan), patterns.mean(1))
+    model = LabelModel.fit(lambda posterior: pair_counts(patterns, counts, posterior(patterns)))
     assert model.prior == pytest.approx(0.2, abs=0.03)
     assert model.accuracies == pytest.approx([label[fired].mean() for fired in votes.T], abs=0.06)
     assert model.parents[5] == 3 or model.parents[3] == 5
