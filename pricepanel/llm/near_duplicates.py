@@ -1,6 +1,6 @@
 """Grouping near-duplicate documents: band SetSketch registers, estimate, then verify.
 
-Documents with equal sets become one node. Nodes that agree on a band of registers share a bucket.
+Documents with the same words are one node. Nodes that agree on a band of registers share a bucket.
 Only the groups are wanted and not every link, so two nodes are never compared once they are known
 to be connected:
 
@@ -8,22 +8,26 @@ to be connected:
 2. In a small bucket that still holds several groups, members of different groups are compared.
 3. The members of a crowded one are regrouped by `rare_shingles`, which loses no similar pair. They
    are compared with their new leader, and those still apart from it with whom they might match.
+4. Where many stay apart, as the pages of one template do, `crowds` picks the pairs to compare.
+
+A pair is estimated on its registers alone, and only if it passes are its texts fetched.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.llm.arrays import LOT_BYTES, concatenated, text_lots
+from pricepanel.llm.arrays import LOT_BYTES, concatenated, lot_bounds, text_lots
+from pricepanel.llm.crowds import band_shape, close_pairs
 from pricepanel.llm.frames import (
     IDENTITY,
     attach,
@@ -37,6 +41,7 @@ from pricepanel.llm.rare_shingles import rare_shingle_groups
 from pricepanel.llm.set_sketch import REGISTER, SetSketcher, estimate_similarity
 from pricepanel.llm.shingles import Resemblance
 from pricepanel.operators.graph import LINKS_AT_ONCE, connected_components
+from pricepanel.operators.lookup import Lookup
 from pricepanel.runtime import spread, task_count
 
 # A pair is dropped unread only if its estimate is this many standard errors below the threshold.
@@ -65,10 +70,11 @@ def group_near_duplicates(
 ) -> DataFrame:
     """``docs`` with ``n_shingles``, their group's least id as ``component_id``, and ``kept``.
 
-    A group is everything that links reach, and each link is confirmed on the spelled-out sets.
-    ``kept`` marks the rows whose own id is the least. A null text or one without words has no
-    shingles and is a group by itself. Every row comes back once, and repeated rows get the same
-    result. A null id counts as larger than any other.
+    A group is everything that links reach. Each link is confirmed on the spelled-out sets of the
+    whole texts, however long, or by the SHA-256 of all their words. ``kept`` marks the rows whose
+    own id is the least. A null text or one without words has no shingles and is a group by itself.
+    Every row comes back once, so an empty table gives none, and repeated rows get the same result.
+    A null id counts as larger than any other.
     """
     groups = _groups(docs, resemblance, banding).select(
         *IDENTITY, "n_shingles", F.col("first.doc_id").alias("component_id")
@@ -113,16 +119,18 @@ def _alone_if_unlinked(rows: DataFrame) -> DataFrame:
 
 
 def _sketches(docs: DataFrame, resemblance: Resemblance, n_registers: int) -> DataFrame:
-    """Number the rows, and give each its set's size, ``registers`` and 128-bit ``digest``."""
+    """Number the rows, and give each its set's size, ``registers`` and words' ``digest``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketcher = SetSketcher(n_registers)
         for lot in text_lots(batches):
             sets = resemblance.hashed_sets(lot["text"])
+            texts = lot["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
+            spelled = (b" ".join(text.lower().split()) for text in texts)
             described = {
                 "n_shingles": [len(hashes) for hashes in sets],
                 "registers": [registers.tobytes() for registers in sketcher.sketches(sets)],
-                "digest": [xxhash.xxh3_128_digest(hashes) for hashes in sets],
+                "digest": [hashlib.sha256(words).digest() for words in spelled],
             }
             yield pa.record_batch({name: lot[name] for name in IDENTITY} | described)
 
@@ -164,10 +172,10 @@ class _Linker:
         pairs = across.where("a.component < b.component").selectExpr("a.node a", "b.node b")
         crowded = unsettled.where(F.col("n") > self._banding.crowd)
         if not crowded.isEmpty():
-            sets = self._suspects.join(crowded, "node", "left_semi").select("node", "text")
-            groups = rare_shingle_groups(keep(sets), self._resemblance)
+            sets = keep(self._suspects.join(crowded, "node", "left_semi").select("node", "text"))
+            groups = rare_shingle_groups(sets, self._resemblance)
             self._link(pairs.union(_with_leader(groups)))
-            pairs = self._with_outsiders(self._unsettled(groups))
+            pairs = self._last_pairs(self._unsettled(groups), sets)
         self._link(pairs)
         return self._components
 
@@ -187,31 +195,29 @@ class _Linker:
         )
         return keep(members.where("node != leader"))
 
-    def _with_outsiders(self, members: DataFrame) -> DataFrame:
-        """Pair those apart from their leader with all members whose size and reach allow it."""
-        outsiders = _side(members.where("component != home"), "a")
-        return (
-            join_busy(_side(members, "b"), outsiders, ["group"], ["b.node"])
-            .where("b.component = b.home OR a.component < b.component")
-            .where("a.size <= b.reach AND b.size <= a.reach")
-            .selectExpr("a.node a", "b.node b")
+    def _last_pairs(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """What is left to compare in groups whose ``members`` have met their leader."""
+        n_apart = members.where("component != home").groupBy("group").count()
+        crowds = Lookup.of(
+            n_apart.where(F.col("count") > self._banding.crowd), keep, n_alike=F.max("count")
+        )
+        if not crowds.measures["n_alike"]:
+            return _with_outsiders(members)
+        alike, n_sets = keep_counted(
+            crowds.join(members, ["group"], "left_semi")
+            .groupBy("node", "component", "size")
+            .agg(F.expr("max(reach) AS reach"), F.expr("max(component != home) AS is_apart"))
         )
+        shape = band_shape(n_sets, crowds.measures["n_alike"], self._resemblance.threshold)
+        close = close_pairs(sets.join(alike, "node"), self._resemblance, shape)
+        return close.union(_with_outsiders(crowds.join(members, ["group"], "left_anti")))
 
     def _link(self, pairs: DataFrame) -> None:
-        """Compare the pairs ``a``-``b``, of which only ``a`` can be in a large share, and merge.
-
-        Each ``b`` goes to one of the salts of its ``a``, and ``a`` goes once to each salt in use.
-        """
-        salt = F.pmod(F.hash("b"), F.lit(task_count(pairs.sparkSession)))
-        sides = pairs.select("a", salt.alias("salt"), F.explode(F.array("a", "b")).alias("node"))
-        compare = partial(_similar_pairs, self._resemblance, self._banding.n_registers)
-        links, n_links = keep_counted(
-            sides.distinct()
-            .join(self._suspects, "node")
-            .repartition("a", "salt")
-            .sortWithinPartitions("a", F.expr("node != a"))
-            .mapInArrow(compare, "a long, b long")
-        )
+        """Compare the pairs ``a``-``b``, of which only ``a`` can be in a large share, and merge."""
+        estimate = partial(_likely, self._resemblance.threshold, self._banding.n_registers)
+        likely = _sift(pairs, self._suspects.select("node", "n_shingles", "registers"), estimate)
+        verify = partial(_similar, self._resemblance)
+        links, n_links = keep_counted(_sift(likely, self._suspects.select("node", "text"), verify))
         if n_links:
             self._n_links += n_links
             # The fuller a task's lot of links, the fewer levels it takes to contract them.
@@ -220,30 +226,65 @@ class _Linker:
             self._components = keep(connected_components(links))
 
 
-def _similar_pairs(
-    resemblance: Resemblance, n_registers: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The similar pairs among rows in which each ``a`` precedes the nodes to compare it with.
+def _sift(pairs: DataFrame, nodes: DataFrame, passes: Callable[..., Iterable[bool]]) -> DataFrame:
+    """The distinct pairs that pass, given a lot of ``nodes`` and the positions of both sides.
 
-    Only the pairs that the joint estimate doesn't rule out have their sets spelled out.
+    Each ``b`` goes to one of the salts of its ``a``, and ``a`` goes once to each salt in use. Lots
+    are sized by the last column of ``nodes``.
     """
-    threshold = resemblance.threshold
+    heavy = nodes.columns[-1]
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current: list[pa.RecordBatch] = []
+        for batch in batches:
+            for rows in lot_bounds(batch[heavy], 4 * LOT_BYTES):
+                lot = pa.concat_batches([*current, batch[rows]])
+                node = lot["node"].to_numpy()
+                is_a = node == lot["a"].to_numpy()
+                head = np.flatnonzero(is_a)[np.cumsum(is_a) - 1]
+                current = [lot.slice(head[-1], 1)]
+                a, b = head[~is_a], np.flatnonzero(~is_a)
+                passed = pa.array(passes(lot, a, b), pa.bool_())
+                yield pa.record_batch([node[a], node[b]], ["a", "b"]).filter(passed)
+
+    salt = F.pmod(F.hash("b"), F.lit(task_count(pairs.sparkSession)))
+    return (
+        pairs.select("a", salt.alias("salt"), F.explode(F.array("a", "b")).alias("node"))
+        .distinct()
+        .join(nodes, "node")
+        .repartition("a", "salt")
+        .sortWithinPartitions("a", F.expr("node != a"))
+        .mapInArrow(sift, "a long, b long")
+    )
+
+
+def _likely(
+    threshold: float, n_registers: int, lot: pa.RecordBatch, a: np.ndarray, b: np.ndarray
+) -> np.ndarray:
     variance = max(threshold * (1 - threshold), 0.05) / n_registers
     floor = threshold - _STANDARD_ERRORS * math.sqrt(variance)
-    set_of = lru_cache(2)(resemblance.shingles)
-    current: list[pa.RecordBatch] = []
-    for lot in text_lots(batches, 4 * LOT_BYTES):
-        lot = pa.concat_batches([*current, lot])
-        node, sizes = lot["node"].to_numpy(), lot["n_shingles"].to_numpy()
-        is_a = node == lot["a"].to_numpy()
-        head = np.flatnonzero(is_a)[np.cumsum(is_a) - 1]
-        current = [lot.slice(head[-1], 1)]
-        a, b = head[~is_a], np.flatnonzero(~is_a)
-        registers = np.frombuffer(concatenated(lot["registers"])[0], REGISTER).reshape(len(lot), -1)
-        likely = estimate_similarity(registers[a], registers[b], sizes[a], sizes[b]) > floor
-        a, b, texts = a[likely], b[likely], lot["text"].cast(pa.large_binary()).to_pylist()
-        holds = [resemblance.holds(set_of(texts[i]), set_of(texts[j])) for i, j in zip(a, b)]
-        yield pa.record_batch([node[a], node[b]], ["a", "b"]).filter(pa.array(holds, pa.bool_()))
+    registers = np.frombuffer(concatenated(lot["registers"])[0], REGISTER).reshape(len(lot), -1)
+    sizes = lot["n_shingles"].to_numpy()
+    return estimate_similarity(registers[a], registers[b], sizes[a], sizes[b]) > floor
+
+
+def _similar(
+    resemblance: Resemblance, lot: pa.RecordBatch, a: np.ndarray, b: np.ndarray
+) -> list[bool]:
+    texts = lot["text"].cast(pa.large_binary()).to_pylist()
+    set_of = lru_cache(2)(lambda at: resemblance.shingles(texts[at]))
+    return [resemblance.holds(set_of(i), set_of(j)) for i, j in zip(a, b)]
+
+
+def _with_outsiders(members: DataFrame) -> DataFrame:
+    """Pair those apart from their leader with all members whose size and reach allow it."""
+    outsiders = _side(members.where("component != home"), "a")
+    return (
+        join_busy(_side(members, "b"), outsiders, ["group"], ["b.node"])
+        .where("b.component = b.home OR a.component < b.component")
+        .where("a.size <= b.reach AND b.size <= a.reach")
+        .selectExpr("a.node a", "b.node b")
+    )
 
 
 def _with_leader(groups: DataFrame) -> DataFrame:
