@@ -16,6 +16,8 @@ steps above then count in padded bytes, and spans are taken back to real ones wh
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import count
@@ -42,6 +44,7 @@ from pricepanel.runtime import in_slices, spread
 
 GROUP_SIZE = 256
 
+_LONGEST_WORD = 64
 _NARROWING = 8
 
 # No UTF-8 text holds this byte.
@@ -67,14 +70,18 @@ def remove_repeats(
 
     A byte goes if it lies in a string of ``min_bytes`` that also starts anywhere else in the
     input, in the same document or another, overlapping or not. All occurrences go. Spans are
-    maximal, in order, and count UTF-8 bytes from ``start`` up to ``end``. ``kept_text`` also lacks
-    the remains of characters that a span cuts through.
+    maximal, in order, and count UTF-8 bytes from ``start`` up to ``end``.
+
+    ``kept_text`` is for reading: a word that a span covers only in part stays whole, and one space
+    stands where words were taken out. Only a run of over 64 bytes without white space is cut
+    inside, between two characters.
 
     A word counts as at least ``word_bytes``. With 7, and the space after it, any repeat of more
     than 50 words reaches 400 bytes, however short the words are.
 
     Null and empty texts lose nothing; a null has empty ``kept_bytes`` and a null ``kept_text``.
-    Repeated rows are copies like any other, and ids play no part. ``group_size`` is the most
+    Texts of any length are matched whole, repeated rows are copies like any other, and ids play no
+    part. Every row comes back once, so an empty table gives none. ``group_size`` is the most
     pieces that one anchor brings into a task, and doesn't change the result.
     """
     if not 1 <= word_bytes <= min_bytes or group_size < 2:
@@ -316,9 +323,36 @@ def _cut_out(texts: pa.Array, spans: pa.Array, word_bytes: int) -> pa.Array:
                 edges[-1] = max(edges[-1], end)
             else:
                 edges += [start, end]
-        kept = [text[start:end] for start, end in zip(edges[::2], [*edges[1::2], len(text)])]
-        readable = "".join(part.decode(errors="ignore") for part in kept)
-        return list(zip(edges[1::2], edges[2::2])), b"".join(kept), readable
+        merged = list(zip(edges[1::2], edges[2::2]))
+        parts = _between(text, _on_whole_words(text, merged))
+        readable = (part.decode(errors="ignore").strip(string.whitespace) for part in parts)
+        return merged, b"".join(_between(text, merged)), " ".join(filter(None, readable))
 
     rows = zip(texts, spans.to_pylist())
     return pa.array((found and cut(text.as_py(), found) for text, found in rows), _CUT)
+
+
+def _between(text: bytes, spans: Iterable[tuple[int, int]]) -> list[bytes]:
+    edges = [0, *(edge for span in spans for edge in span), len(text)]
+    return [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
+
+
+def _on_whole_words(text: bytes, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Shrink spans until they hold no part of a word that goes on outside them."""
+
+    def rest_of_word(outside: bytes, inside: bytes) -> int:
+        n_bytes = re.match(rb"\S*", inside).end()
+        return n_bytes if outside.strip() and n_bytes <= _LONGEST_WORD else 0
+
+    def is_inside_character(at: int) -> bool:
+        return 0 < at < len(text) and text[at] >> 6 == 0b10
+
+    for start, end in spans:
+        first = start + rest_of_word(text[max(start - 1, 0) : start], text[start:end])
+        last = end - rest_of_word(text[end : end + 1], text[start:end][::-1])
+        while is_inside_character(first):
+            first += 1
+        while is_inside_character(last):
+            last -= 1
+        if text[first:last].strip():
+            yield first, last

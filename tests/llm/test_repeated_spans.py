@@ -115,11 +115,20 @@ def test_odd_rows_and_cut_characters(spark):
     rows += [(None, "é0123456789"), (None, "ũ0123456789")]
     docs = with_clashing_columns(documents(spark, rows), "removed_spans", "kept_text")
     cut = remove_repeats(docs, 8)
-    kept = [*enumerate(ODD_TEXTS), (20, ""), (20, ""), (20, "but not this text"), *[(None, "")] * 2]
+    kept = [*enumerate(ODD_TEXTS), (20, ""), (20, ""), *rows[-3:]]
     assert_same_rows(rows_of(cut.select("doc_id", "kept_text")), kept)
     assert_clashing_columns_survive(cut)
 
 
+@pytest.mark.together
+def test_kept_text_has_whole_words_but_for_scripts_without_spaces(spark):
+    clause = "".join(map(chr, range(0x4E00, 0x4E30)))
+    texts = ["unfit for any of the purposes", "a misfit for any of the purple\nones"]
+    texts += [f"é{clause}あ", f"ũ{clause}い"]
+    found = remove_repeats(documents(spark, texts), 12).orderBy("doc_id").select("kept_text")
+    assert rows_of(found) == list(zip(["unfit purposes", "a misfit purple\nones", "é あ", "ũ い"]))
+
+
 @pytest.mark.together
 def test_short_words_count_as_if_they_were_padded(shuffling_spark):
     rng = random.Random(5)
