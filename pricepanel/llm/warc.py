@@ -67,7 +67,7 @@ def write_archives(
 ) -> DataFrame:
     """Write a record per row of ``pages`` and list the files: ``path``, ``n_records``, ``n_bytes``.
 
-    ``pages`` has ``page_id``, ``url`` and ``html``, which is the payload; null counts as empty. Of
+    ``pages`` has ``page_id``, ``url`` and ``html``, the payload, of any length; null is empty. Of
     the pages with one payload of at least ``min_revisit_bytes``, the least id gets the response
     and other ids revisit it. Repeated rows get a record each, and a null id counts as the largest.
     A null URL is written as ``about:blank``, and spaces and controls in one are percent-encoded.
@@ -84,19 +84,20 @@ def write_archives(
         # Payloads can be made to collide in SHA-1, which the records carry.
         F.unhex(F.sha2(payload, 256)).alias("content"),
     )
+    is_response = f"length(payload) < {min_revisit_bytes:d} OR page_id <=> first.page_id"
     records = with_totals(
         rows,
         "content",
         ["page_id", "url"],
         n=F.count("*"),
-        first=F.min("page_id"),
+        first=F.expr("min(nvl2(page_id, struct(page_id, url), NULL))"),
         having="n > 1",
         how="left",
     ).selectExpr(
         "page_id",
         "url",
         "payload",
-        f"IF(length(payload) < {min_revisit_bytes:d} OR page_id <=> first, NULL, first) original",
+        f"IF({is_response}, NULL, first) AS original",
     )
     prefix = f"{Location(pages.sparkSession, folder).uri()}/{uuid.uuid4().hex}"
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -145,8 +146,12 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {digest}').urn}>"
 
 
+def _header_safe(url: str) -> str:
+    return re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url)
+
+
 def _record(
-    page_id: int | None, url: str, payload: bytes, original: int | None, date: str
+    page_id: int | None, url: str, payload: bytes, original: dict | None, date: str
 ) -> bytes:
     """A response or, given the ``original`` page, a revisit that holds only the HTTP head."""
     digest, is_revisit = _digest(payload), original is not None
@@ -155,14 +160,16 @@ def _record(
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(page_id, digest),
         "WARC-Date": date,
-        "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url),
+        "WARC-Target-URI": _header_safe(url),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Page-ID": page_id,
     }
     if is_revisit:
         fields["WARC-Profile"] = _REVISIT_PROFILE
-        fields["WARC-Refers-To"] = _record_id(original, digest)
-        fields["Refers-To-Page-ID"] = original
+        fields["WARC-Refers-To"] = _record_id(original["page_id"], digest)
+        fields["WARC-Refers-To-Target-URI"] = _header_safe(original["url"])
+        fields["WARC-Refers-To-Date"] = date
+        fields["Refers-To-Page-ID"] = original["page_id"]
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     return _BLANK_LINE.join(["\r\n".join(["WARC/1.1", *lines]).encode(), block, b""])

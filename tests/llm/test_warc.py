@@ -69,6 +69,18 @@ def test_a_file_is_a_dictionary_frame_and_a_frame_per_record(spark, tmp_path):
     assert len(content) < 0.7 * sum(len(zstandard.compress(record)) for record in records)
 
 
+def test_a_revisit_says_where_and_when_its_payload_was_captured(spark, tmp_path):
+    pages = frame(spark, PAGES, [(2, "http://a/copy", "same"), (1, "http://a/the first", "same")])
+    headers = b""
+    for (path,) in write_archives(pages, str(tmp_path)).select("path").collect():
+        content = (tmp_path / Path(path).name).read_bytes()
+        end = 8 + int.from_bytes(content[4:8], "little")
+        dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8:end]))
+        headers += zstandard.ZstdDecompressor(dictionary).stream_reader(content[end:]).readall()
+    assert headers.count(b"WARC-Refers-To-Target-URI: http://a/the%20first\r\n") == 1
+    assert headers.count(b"WARC-Refers-To-Date: 20") == 1
+
+
 def test_a_cut_off_file_is_an_error(spark, tmp_path):
     archives = write_archives(frame(spark, PAGES, [(1, "http://a/", "text")]), str(tmp_path))
     (file,) = tmp_path.iterdir()
