@@ -1,7 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, and mix sources.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. Null and empty texts pass every filter.
+All but the last return the columns that they were given, whatever their names. Texts of any length
+are judged whole, null and empty ones pass every filter, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -24,33 +25,50 @@ WORD_BYTES = 7
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on these very documents, calls toxic."""
+    """Drop the documents that a classifier, trained on these very documents, calls toxic.
+
+    The text alone decides, so repeated rows stay or go together.
+    """
     return drop_toxic(docs, train_toxicity(docs, load(spark, sf_dir, "labels")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one of least id, of each group of copies and near copies."""
+    """Keep one document, the one of least id, of each group of copies and near copies.
+
+    Repeated rows are copies too, and a null id is larger than any other.
+    """
     return drop_near_duplicates(docs, Resemblance(shingle_words=5, threshold=0.8))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages out of the texts, and drop a document if that leaves no word of it."""
+    """Cut the whole words of repeated passages out of the texts, and update any ``n_chars``.
+
+    A document goes if that leaves no word of it. So does one that is cut and held a benchmark item,
+    since the next stage might not know what is left of the item. Repeated rows repeat each other.
+    """
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
     cut = remove_repeats(packed, PASSAGE_BYTES, word_bytes=WORD_BYTES)
-    is_whole = F.size("removed_spans") == 0
-    n_chars = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("kept_text"))
-    rest = F.col("row").withField("text", F.col("kept_text")).withField("n_chars", n_chars)
-    kept = cut.where(is_whole | F.col("kept_text").rlike(r"\S"))
-    return kept.select(rest.alias("row")).select("row.*")
+    is_cut = F.size("removed_spans") > 0
+    rest = F.col("row").withField("text", F.col("kept_text"))
+    if "n_chars" in docs.columns:
+        n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+        rest = rest.withField("n_chars", F.when(is_cut, n_chars).otherwise(F.col("row.n_chars")))
+    kept = cut.where(~is_cut | F.col("kept_text").rlike(r"\S"))
+    uncut = kept.select("doc_id", F.when(is_cut, F.col("text")).alias("text"), rest.alias("row"))
+    return drop_contaminated(uncut, load(spark, sf_dir, "benchmark")).select("row.*")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Repeated rows stay or go together."""
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle documents so that each source weighs the square root of its size."""
+    """Repeat and shuffle documents so that each source weighs the square root of its size.
+
+    Null is a source, and repeated rows each get their copies. ``rate``, ``copy`` and
+    ``shuffle_key`` are added, and replace columns of those names.
+    """
     sizes = keep(source_sizes(docs))
     return replicate(docs, repetition_rates(sizes, tempered_weights(sizes, temperature=2)))
 
