@@ -20,15 +20,14 @@ _MOST_SALTS = 1024
 
 
 def keep(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and free the shuffle files that led to them."""
+    """Write ``rows`` to the shared folder, after which their shuffle files aren't needed.
+
+    Unless the session has its own choice, it is told once to free such files when a query ends.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return store(rows)
-    finally:
-        if before != "true":
-            settings.set(_RELEASE_SHUFFLES, before)
+    if settings.get(_RELEASE_SHUFFLES, None) is None:
+        settings.set(_RELEASE_SHUFFLES, "true")
+    return store(rows)
 
 
 def keep_counted(rows: DataFrame, counted: str = "*") -> tuple[DataFrame, int]:

@@ -59,7 +59,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     A row has its document's columns, the ``rate``, its ``copy`` number from 1 and the
     ``shuffle_key`` that the result is sorted by. Sources without a positive rate get no copies.
-    Null and empty texts are copied like others, and repeated rows each get the same count.
+    Null, empty and very long texts are copied like others, and an empty table gives no rows.
+    Repeated rows each get the same count and the same keys.
     """
     least, cdf, draw, n = (spare_name(docs, name) for name in ("_least", "_cdf", "_draw", "_n"))
     renamed = _poisson_tables(rates).toDF("source", "rate", least, cdf)

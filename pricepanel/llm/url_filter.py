@@ -45,7 +45,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     URL's path starts with its own. The longest rule wins, then the one with the longer host. If
     none fits, ``rule`` is null and the verdict is ``default``. A rule that is listed both ways
     blocks, one with a null path covers all paths, and one without a host or verdict is ignored.
-    Every page row comes back once, also where rows or ids are repeated or null.
+    URLs of any length are judged whole. Every page row comes back once, also where rows or ids
+    are repeated or null or there are no rules, and an empty table gives none.
     """
     located = pages.drop("rule", "verdict").withColumns(
         {"host": _lower_ascii(_url_part(1)), "path": _url_part(2)}

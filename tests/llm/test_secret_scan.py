@@ -53,7 +53,8 @@ CHECKED = [
 PIECES = [
     *("password", "PassWd", "secret", "TOKEN", "api_key", "ApiKey", "toKen", "ſecret"),
     *("=", ": ", " = ", '"', "'", " ", "\n", "-", "é", "🙂", "İ", "abc", "hunter2", "g", "A"),
-    *("oken", "AKIA", "akia", "MADEUP01", "0123456789ab", "abcdef", "4111", *dict(CHECKED).values()),
+    *("oken", "AKIA", "akia", "MADEUP01", "0123456789ab", "abcdef", "4111"),
+    *dict(CHECKED).values(),
 ]
 
 
