@@ -29,6 +29,9 @@ _CHARACTERS_PER_GROUP = 1.5
 
 _HEAD = 2
 
+# Letters that many names have and many lack, which tell the top branches of the trie apart.
+_BRANCH_LETTERS = "RNOILSATEMDUCHBG"
+
 # Covers the rounding of scores and of the arithmetic below.
 _MARGIN = 1e-6
 
@@ -88,6 +91,33 @@ def end_keys(text: str) -> Column:
     return F.expr(f"array(xxhash64(left({letters}, 6)), xxhash64(0, right({letters}, 7)))")
 
 
+def branch_of(text: str, depth: int) -> str:
+    """SQL for which of ``2**depth`` branches a text is in: a bit for each letter that it has."""
+    has = (
+        f"if(contains({text}, '{letter}') OR contains({text}, '{letter.lower()}'), {1 << bit}, 0)"
+        for bit, letter in enumerate(_BRANCH_LETTERS[:depth])
+    )
+    return " + ".join(["0", *has])
+
+
+def other_branches(labels: DataFrame, label: str, score: str, depth: int) -> DataFrame:
+    """Each row once for each branch, as ``key``, beside its own where a name may reach ``score``.
+
+    A letter that only the label has, or only the branch's names, can't be matched.
+    """
+    n_branches = 1 << min(depth, len(_BRANCH_LETTERS))
+    matches = f"(length({label}) - bit_count(_own & ~key))"
+    jaro = f"""({matches} / greatest(length({label}), 1)
+                + {matches} / greatest({matches} + bit_count(key & ~_own), 1) + 1) / 3"""
+    most = f"1 - {1 - PREFIX_WEIGHT * PREFIX_LENGTH}D * (1 - {jaro})"
+    return (
+        labels.selectExpr("*", f"{branch_of(label, depth)} AS _own")
+        .selectExpr("*", f"explode(sequence(0, {n_branches - 1})) AS key")
+        .where(f"key != _own AND {most} + {_MARGIN}D >= {score}")
+        .drop("_own")
+    )
+
+
 def _loss_per_point(bonus_characters: int) -> float:
     """The most that ``(1 - m/a) + (1 - m/b)`` can be, per unit that the score may be under 1."""
     return 3 / (1 - PREFIX_WEIGHT * bonus_characters)

@@ -1,26 +1,38 @@
 """Exact Jaro-Winkler joins between labels (``city``) and places (``city_name``, ``state``).
 
-A label first meets the places of the very same name, since only those score 1. It is then looked up
-in steps, under `blocking` keys that reach every place with at least the step's score, and leaves as
-soon as its answer is proven. The last step has no score of its own, which makes the result exact.
+A label first meets the places of the very same name, since only those score 1. The others search a
+`name_trie` of the places, which opens only the branches that could beat a label's best so far.
 
-A label never looks for less than the score that it already has. Only one that resembles nothing, or
-that wants more places than resemble it, is compared with all names of a feasible length.
+More places than one task should hold are split at the top of that trie, by which letters they have.
+A label then goes in steps, and leaves as soon as its answer is proven:
+
+1. It is looked up under `blocking` keys that reach every place with a score of 0.95.
+2. It searches its own branch, which gives it a good score to beat.
+3. It searches those other branches that could beat it, which makes the result exact.
 
 Busy keys are cut into tiles, and a tile hands back only each label's best few pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.similarity import SCORE_PLACES, comparable
-from pricepanel.operators.blocking import end_keys, index_keys, probe_keys
+from pricepanel.operators.blocking import (
+    branch_of,
+    end_keys,
+    index_keys,
+    other_branches,
+    probe_keys,
+)
 from pricepanel.operators.graph import connected_components
+from pricepanel.operators.name_trie import Work, search_tries
 from pricepanel.operators.tile_search import link_tiles, search_tiles
 from pricepanel.operators.tiles import cogroup_tiles
 from pricepanel.runtime import checkpoint, measured
@@ -31,6 +43,12 @@ CLOSE = 0.9
 # Names are short and a pair is cheap, so tiles can be large, which keeps the copies of a row few.
 TILE_ROWS = 8192
 
+# A trie is the better the more names it has, so its tile holds this many times more than labels.
+_TRIE_WIDTH = 8
+
+# From labels with their ``floor``, and their number, to the pairs found for them.
+_Step = Callable[[DataFrame, int], DataFrame]
+
 
 def best_matches(
     labels: DataFrame,
@@ -41,6 +59,7 @@ def best_matches(
     at_least: Column | float = 0.0,
     exhaustive: bool = True,
     tile_rows: int = TILE_ROWS,
+    work: Work | None = None,
 ) -> DataFrame:
     """Each label with its ``k`` most similar places, their ``jw`` and their ``match_rank``.
 
@@ -51,8 +70,9 @@ def best_matches(
         places: ``within``, ``city_name`` and ``state``. Repeats don't matter.
         within: columns on which a label and its places must agree.
         at_least: the score, which may be a column of ``labels``, below which places are ignored.
-        exhaustive: whether to take the last step. Without it, a label that no place comes
-            ``CLOSE`` to may get a second-best place or none.
+        exhaustive: whether to search to the end. Otherwise labels are only looked up under keys,
+            and one that no place comes ``CLOSE`` to may get a second-best place or none.
+        work: counts what the tries do.
     """
     texts, sizes = measured(
         checkpoint,
@@ -62,21 +82,19 @@ def best_matches(
         lengths=F.expr("collect_set(if(size(states) > 0, length(city), NULL))"),
     )
     places = texts.selectExpr(*within, "city AS city_name", "explode(states) AS state")
-    search = _Search(places, sizes["n_places"], sizes["lengths"], within, k, tile_rows)
+    search = _Search(places, sizes["n_places"], sizes["lengths"], within, k, tile_rows, work)
     equal_names = f"transform(states, state -> {_match('city', '1D')}) AS best"
     progress = texts.where("label IS NOT NULL").selectExpr(*within, "city", "label", equal_names)
 
-    steps = [NEAR, CLOSE, 0.0] if exhaustive else [NEAR, CLOSE]
     is_open, n_open = F.size("best") < k, sizes["n_open"] if sizes["n_places"] else 0
+    steps = search.steps(exhaustive) if n_open else []
     while n_open and steps:
-        progress = search.improve(progress, is_open, n_open, steps[0])
-        is_open = search.floor() < steps.pop(0)
+        step, proven_from = steps.pop(0)
+        progress = search.improve(progress, is_open, n_open, step)
+        is_open = search.floor() < proven_from
         if steps:
             progress, left = measured(checkpoint, progress, n_open=F.count_if(is_open))
             n_open = left["n_open"]
-        if n_open * sizes["n_places"] <= tile_rows**2:
-            # A step in between couldn't save as much as it costs.
-            steps = steps[-1:]
 
     return progress.selectExpr("label", "posexplode_outer(best)").selectExpr(
         *[f"label.`{column}`" for column in labels.columns],
@@ -125,23 +143,31 @@ class _Search:
     within: Sequence[str]
     k: int
     tile_rows: int
+    work: Work | None
 
     def floor(self) -> Column:
         """The score that a place needs to get among a label's best."""
         return F.expr(f"greatest(label._at_least, -get(best, {self.k - 1}).order, 0)")
 
-    def improve(self, progress: DataFrame, is_open: Column, n_open: int, step: float) -> DataFrame:
-        """Merge in all places that reach ``step`` and get among an open label's best."""
+    def steps(self, exhaustive: bool) -> list[tuple[_Step, float]]:
+        """The steps to take, each with the floor from which a label's best are proven after it."""
+        near = partial(self._by_keys, NEAR), NEAR
+        if not exhaustive:
+            return [near, (partial(self._by_keys, CLOSE), CLOSE)]
+        n_places, per_trie = self.n_places, _TRIE_WIDTH * self.tile_rows
+        if self.within and n_places > per_trie:
+            (n_places,) = self.places.groupBy(*self.within).count().agg(F.max("count")).first()
+        if n_places <= per_trie:
+            return [(partial(self._in_own_branch, 0), 0.0)]
+        depth = math.ceil(math.log2(n_places / per_trie))
+        own, others = partial(self._in_own_branch, depth), partial(self._in_other_branches, depth)
+        return [near, (own, NEAR), (others, 0.0)]
+
+    def improve(self, progress: DataFrame, is_open: Column, n_open: int, step: _Step) -> DataFrame:
+        """Merge in the places that ``step`` finds for the open labels."""
         identity = [*self.within, "city"]
         labels = progress.where(is_open).select(*identity, self.floor().alias("floor"))
-        probes = probe_keys(labels, "city", f"greatest(floor, {step}D)", self.lengths)
-        index = index_keys(self.places, "city_name", step)
-        if step == NEAR:
-            probes = probes.union(labels.withColumn("key", F.explode(end_keys("city"))))
-            index = index.union(self.places.withColumn("key", F.explode(end_keys("city_name"))))
-        most_rows = max(n_open, self.n_places)
-        tiles = cogroup_tiles(probes, index, [*self.within, "key"], self.tile_rows, most_rows)
-        finds = search_tiles(tiles, "city", "city_name", self.k).selectExpr(
+        finds = step(labels, n_open).selectExpr(
             *identity, f"array({_match('city_name', 'jw')}) AS best"
         )
         ranked = F.expr("sort_array(array_distinct(flatten(collect_list(best))))")
@@ -154,6 +180,29 @@ class _Search:
             )
         )
 
+    def _by_keys(self, score: float, labels: DataFrame, n_labels: int) -> DataFrame:
+        probes = probe_keys(labels, "city", f"greatest(floor, {score}D)", self.lengths)
+        index = index_keys(self.places, "city_name", score)
+        if score == NEAR:
+            probes = probes.union(labels.withColumn("key", F.explode(end_keys("city"))))
+            index = index.union(self.places.withColumn("key", F.explode(end_keys("city_name"))))
+        most_rows = max(n_labels, self.n_places)
+        tiles = cogroup_tiles(probes, index, [*self.within, "key"], self.tile_rows, most_rows)
+        return search_tiles(tiles, "city", "city_name", self.k)
+
+    def _in_own_branch(self, depth: int, labels: DataFrame, n_labels: int) -> DataFrame:
+        probes = labels.withColumn("key", F.expr(branch_of("city", depth)))
+        return self._in_tries(depth, probes, n_labels)
+
+    def _in_other_branches(self, depth: int, labels: DataFrame, n_labels: int) -> DataFrame:
+        return self._in_tries(depth, other_branches(labels, "city", "floor", depth), n_labels)
+
+    def _in_tries(self, depth: int, probes: DataFrame, n_labels: int) -> DataFrame:
+        index = self.places.withColumn("key", F.expr(branch_of("city_name", depth)))
+        keys, most_rows = [*self.within, "key"], max(n_labels, self.n_places // _TRIE_WIDTH)
+        tiles = cogroup_tiles(probes, index, keys, self.tile_rows, most_rows, _TRIE_WIDTH)
+        return search_tries(tiles, "city", "city_name", self.k, self.work)
+
 
 def _meet_on_text(
     labels: DataFrame, places: DataFrame, within: Sequence[str], k: int, at_least: Column

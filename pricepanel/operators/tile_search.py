@@ -7,7 +7,7 @@ the most promising first, and the floor rises as good ones turn up.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,9 @@ _BOUND_ERROR = 1e-5
 _BOUNDS_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 20
 
+# The index of a left row, that of a right row, and their score.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def search_tiles(tiles: DataFrame, label: str, name: str, k: int | None) -> DataFrame:
     """The pairs of each tile whose ``jw``, rounded, reaches the left row's ``floor``.
@@ -43,21 +46,31 @@ def search_tiles(tiles: DataFrame, label: str, name: str, k: int | None) -> Data
     ``label`` and ``name`` are the fields to compare. With ``k``, a left row keeps only its ``k``
     best in the tile; among equals, the right rows that sort first.
     """
+
+    def search(labels: Side, names: Side, floors: np.ndarray) -> Iterator[Pairs]:
+        for candidates in _promising_pairs(labels, names, floors, k):
+            yield _best_pairs(labels, names, floors, *candidates, k)
+
+    return map_tiles(tiles, label, name, search)
+
+
+def map_tiles(
+    tiles: DataFrame, label: str, name: str, search: Callable[..., Iterator[Pairs]]
+) -> DataFrame:
+    """The rows and ``jw`` of the pairs that ``search`` finds, given both sides and the floors."""
     tiles = tiles.withColumn("rights", F.sort_array("rights"))
     keys = tiles.drop("lefts", "rights").columns
     result = tiles.selectExpr(*keys, "get(lefts, 0) AS l", "get(rights, 0) AS r", "0D AS jw")
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels, names = _Side(batch["lefts"], label), _Side(batch["rights"], name)
-            floors = np.array(labels.rows.field("floor"))
-            for candidates in _promising_pairs(labels, names, floors, k):
-                left, right, scores = _best_pairs(labels, names, floors, *candidates, k)
+            labels, names = Side(batch["lefts"], label), Side(batch["rights"], name)
+            for left, right, scores in search(labels, names, np.array(labels.rows.field("floor"))):
                 found = batch.select(keys).take(labels.tile[left])
                 columns = [labels.rows.take(left), names.rows.take(right), pa.array(scores)]
                 yield pa.record_batch([*found.columns, *columns], [*keys, "l", "r", "jw"])
 
-    return tiles.mapInArrow(search, result.schema).select(*keys, "l.*", "r.*", "jw")
+    return tiles.mapInArrow(pair_up, result.schema).select(*keys, "l.*", "r.*", "jw")
 
 
 def link_tiles(tiles: DataFrame, label: str, name: str) -> DataFrame:
@@ -69,7 +82,7 @@ def link_tiles(tiles: DataFrame, label: str, name: str) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels, names = _Side(batch["lefts"], label), _Side(batch["rights"], name)
+            labels, names = Side(batch["lefts"], label), Side(batch["rights"], name)
             texts = pa.concat_arrays([labels.rows.field(label), names.rows.field(name)])
             floors, centre = np.array(labels.rows.field("floor")), np.arange(len(texts))
             for left, right, _ in _promising_pairs(labels, names, floors, None):
@@ -84,7 +97,7 @@ def link_tiles(tiles: DataFrame, label: str, name: str) -> DataFrame:
     return ordered.mapInArrow(link, "a string, b string").where("a != b")
 
 
-class _Side(Texts):
+class Side(Texts):
     """One side of a batch of tiles, laid end to end, with what the bound needs of each text."""
 
     def __init__(self, tiles: pa.ListArray, field: str):
@@ -106,7 +119,7 @@ class _Side(Texts):
         self.unmasked = (self.lengths - np.bitwise_count(self.masks).sum(0)).astype(np.float32)
 
 
-def _score_bounds(a: _Side, rows: slice, b: _Side, columns: slice) -> np.ndarray:
+def _score_bounds(a: Side, rows: slice, b: Side, columns: slice) -> np.ndarray:
     """What each pair would score if all its common characters matched, and in order."""
     shared_bits = np.bitwise_count(a.masks[:, rows, None] & b.masks[:, None, columns])
     common = np.minimum(a.unmasked[rows, None], b.unmasked[columns])
@@ -120,7 +133,7 @@ def _score_bounds(a: _Side, rows: slice, b: _Side, columns: slice) -> np.ndarray
 
 
 def _promising_pairs(
-    labels: _Side, names: _Side, floors: np.ndarray, k: int | None
+    labels: Side, names: Side, floors: np.ndarray, k: int | None
 ) -> Iterator[list[np.ndarray]]:
     """Left index, right index and bound of the pairs worth a look, in lots of whole labels."""
     lot, size = [], 0
@@ -145,14 +158,14 @@ def _promising_pairs(
 
 
 def _best_pairs(
-    labels: _Side,
-    names: _Side,
+    labels: Side,
+    names: Side,
     floors: np.ndarray,
     left: np.ndarray,
     right: np.ndarray,
     bounds: np.ndarray,
     k: int | None,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> Pairs:
     """Left index, right index and score of the pairs to keep. Raises ``floors`` on the way."""
     firsts = np.flatnonzero(np.diff(left, prepend=-1))
     highest = np.repeat(np.maximum.reduceat(bounds, firsts), np.diff(firsts, append=len(left)))

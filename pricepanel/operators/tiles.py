@@ -19,6 +19,7 @@ def cogroup_tiles(
     keys: Sequence[str],
     tile_rows: int,
     most_rows: int | None = None,
+    width: int = 1,
 ) -> DataFrame:
     """One row per tile, with the arrays ``lefts`` and ``rights`` of both sides' other columns.
 
@@ -27,7 +28,8 @@ def cogroup_tiles(
     of the other side's, so a busy key becomes many small units of work.
 
     The rows of a side must be distinct. ``most_rows`` is a known limit on a key's rows on either
-    side; if a tile can hold that many, the keys needn't be counted.
+    side; if a tile can hold that many, the keys needn't be counted. For the right side, both
+    numbers count ``width`` times.
     """
 
     def tagged(side: DataFrame, name: str) -> DataFrame:
@@ -38,7 +40,8 @@ def cogroup_tiles(
     tile = list(keys)
     if most_rows is None or most_rows > tile_rows:
         tile += ["l_slice", "r_slice"]
-        both = _slice(both, keys, tile_rows).repartition(task_count(left.sparkSession), *tile)
+        both = _slice(both, keys, tile_rows, width)
+        both = both.repartition(task_count(left.sparkSession), *tile)
     return (
         both.groupBy(*tile)
         .agg(F.collect_list("l").alias("lefts"), F.collect_list("r").alias("rights"))
@@ -47,13 +50,13 @@ def cogroup_tiles(
     )
 
 
-def _slice(both: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
+def _slice(both: DataFrame, keys: Sequence[str], tile_rows: int, width: int) -> DataFrame:
     """Put each row in one slice of its own side, with a copy for every slice of the other."""
     busy = (
         both.groupBy(*keys)
         .agg(
             F.ceil(F.count("l") / tile_rows).alias("l_slices"),
-            F.ceil(F.count("r") / tile_rows).alias("r_slices"),
+            F.ceil(F.count("r") / (width * tile_rows)).alias("r_slices"),
         )
         .where("l_slices > 1 OR r_slices > 1")
     )

@@ -33,6 +33,20 @@ FROM ({SOURCE_MANIFEST_SQL}) LEFT JOIN chosen ON link = locator
 WHERE file_type = 'html'
 """
 
+JSON_PAIRS_SCAN_SQL = r"""
+WITH outlines AS (
+    SELECT *, regexp_replace(regexp_replace(body, '"([^"\\]|\\.)*"|null', '@', 'g'), '\s', '', 'g')
+                  AS outline
+    FROM gazetteer_files
+), files AS (
+    SELECT file_id, try(from_json(body, '[["VARCHAR"]]')) AS entries FROM outlines
+    WHERE regexp_full_match(outline, '\[(\[(@(,@)*)?\](,\[(@(,@)*)?\])*)?\]')
+)
+SELECT file_id, entry_idx::INT AS entry_idx, entry[1] AS city_name, entry[2] AS state
+FROM (SELECT *, generate_subscripts(entries, 1) AS entry_idx, unnest(entries) AS entry FROM files)
+WHERE city_name != '' AND state != ''
+"""
+
 STAGE_SNAPSHOT_SQL = """
 WITH contents(table_name, yr, is_null, n_bytes) AS (
     SELECT 'price_pages', yr, body IS NULL, coalesce(strlen(body), 0) FROM price_pages

@@ -31,9 +31,9 @@ def check(name, result, folder):
         assert result.column_names == expected.columns
         assert db.from_arrow(result).types == expected.types
         assert_same_rows(rows, expected.fetchall())
-    elif name in _TOLERANT:
+    if name in _TOLERANT:
         _TOLERANT[name](rows, db)
-    else:
+    elif name not in SQL or hasattr(plain, name):
         assert_same_rows(rows, getattr(plain, name)(db))
 
 

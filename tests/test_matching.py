@@ -32,7 +32,7 @@ def families(seed, n_stems, n_each):
     return sorted({misspelt(stem, rng) for stem in stems for _ in range(n_each)} - {""})
 
 
-@pytest.mark.parametrize(("k", "tile_rows"), [(1, 2048), (1, 3), (3, 5)])
+@pytest.mark.parametrize(("k", "tile_rows"), [(1, 2048), (4, 2048), (1, 1), (1, 3), (3, 5)])
 def test_best_matches_are_those_of_scoring_every_pair(spark, k, tile_rows):
     names = families(k + tile_rows, n_stems=30, n_each=8)
     places = [(name, state) for name in names[::2] for state in ["B", "A"][: 1 + len(name) % 2]]
