@@ -32,30 +32,37 @@ def is_gap() -> Column:
 def wholesale_cells(panel: DataFrame) -> DataFrame:
     """The cells that have wholesale rows, with their lowest ``price``.
 
-    ``has_gap`` says that one of the rows lacks a price, even if another has one.
+    ``has_gap`` says that one of the rows lacks a price, even if another has one, and ``n_gaps``
+    how many do.
     """
     return (
         panel.where(f"market = '{WHOLESALE}' AND price_date IS NOT NULL")
         .groupBy(*CELL)
-        .agg(F.min("price").alias("price"), F.max(F.isnull("price")).alias("has_gap"))
+        .agg(F.min("price").alias("price"), F.count_if(F.isnull("price")).alias("n_gaps"))
+        .withColumn("has_gap", F.col("n_gaps") > 0)
     )
 
 
 @dataclass(frozen=True)
 class ImputedPrices:
-    """Packs that know the imputed prices, and still want those that found no donor."""
+    """Packs that know the imputed prices, and still want those that found no donor.
+
+    ``gap_counts`` has the ``n_rows`` of the panel that will ask each pack for a price.
+    """
 
     packs: Lookup
+    gap_counts: DataFrame
 
-    def attach(self, panel: DataFrame) -> DataFrame:
+    def attach(self, panel: DataFrame, unpriced: DataFrame | None = None) -> DataFrame:
         """Add ``price_imputed`` to every panel row; ``price`` is never overwritten.
 
         If the join takes a shuffle, only the gaps go through it. The other rows, most of the
-        panel, stay where they are.
+        panel, stay where they are. Given a stored copy of its ``unpriced`` rows, the panel is
+        read only once for that.
         """
         if self.packs.fits_broadcast:
             return self._look_up(panel)
-        gaps = self._look_up(panel.where(is_gap()))
+        gaps = self._look_up((panel if unpriced is None else unpriced).where(is_gap()))
         return gaps.unionByName(panel.where(~is_gap()), allowMissingColumns=True)
 
     def unfilled(self) -> DataFrame:
@@ -65,7 +72,7 @@ class ImputedPrices:
 
     def _look_up(self, rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn("year", F.when(is_gap(), F.year("price_date")))
-        joined = self.packs.join(keyed, _PACK)
+        joined = self.packs.join(keyed, _PACK, counts=self.gap_counts)
         return joined.selectExpr(*rows.columns, "known[price_date] AS price_imputed")
 
 
@@ -80,7 +87,8 @@ class Neighbourhood:
 
     def impute(self, cells: DataFrame) -> ImputedPrices:
         """The prices of ``fills``, in the compact form in which they are joined to the panel."""
-        return ImputedPrices(self._hop(self._prepare(cells, "has_gap"), checkpoint))
+        packs = self._prepare(cells, "has_gap", F.sum("n_gaps").alias("n_rows"))
+        return ImputedPrices(self._hop(packs, checkpoint), packs.table)
 
     def candidates(self, cells: DataFrame) -> DataFrame:
         """What each neighbour reported for each gap. Rank 0 marks a city without neighbours."""
@@ -161,12 +169,12 @@ class Neighbourhood:
         nearest = nearest_cities(self._distances, self._k).drop("road_distance")
         return Lookup.of(nearest.withColumnsRenamed(dict(zip(ORIGIN, CITY))))
 
-    def _prepare(self, cells: DataFrame, is_wanted: str) -> Lookup:
+    def _prepare(self, cells: DataFrame, is_wanted: str, *totals: Column) -> Lookup:
         """The packs of ``cells``; on first use, the neighbours are ranked meanwhile."""
         cells = cells.withColumn("year", F.year("price_date"))
         packs, _ = run_together(
             cells.sparkSession,
-            lambda: Lookup.of(_pack(cells, is_wanted, "price")),
+            lambda: Lookup.of(_pack(cells, is_wanted, "price", *totals)),
             lambda: self._neighbours,
         )
         return packs
@@ -222,10 +230,11 @@ class Neighbourhood:
         )
 
 
-def _pack(cells: DataFrame, is_wanted: str, value: str) -> DataFrame:
+def _pack(cells: DataFrame, is_wanted: str, value: str, *totals: Column) -> DataFrame:
     """Packs with the dates ``wanted`` and the map ``known`` from date to non-null ``value``."""
     entry = F.when(F.col(value).isNotNull(), F.struct("price_date", value))
     return cells.groupBy(*_PACK).agg(
         F.expr(f"collect_list(if({is_wanted}, price_date, NULL)) AS wanted"),
         F.map_from_entries(F.collect_list(entry)).alias("known"),
+        *totals,
     )

@@ -62,17 +62,21 @@ class Lookup:
         where: Column | None = None,
         nulls_match: bool = False,
         even: bool = False,
+        counts: DataFrame | None = None,
     ) -> DataFrame:
         """``rows`` joined to the table on equal ``on`` columns and, if given, on ``where``.
 
-        Finding the busy keys takes a pass over ``rows``. ``even`` says that there can't be any.
+        Finding the busy keys would take a second pass over ``rows``. A caller that has been over
+        them before passes the ``counts`` that it took then: the ``on`` columns and ``n_rows``. They
+        only balance the tasks, so rough ones will do. ``even`` says that no key can be busy.
         """
         if self.fits_broadcast:
             return _join(rows, F.broadcast(self.table), on, how, where, nulls_match)
         if even:
             return _join(rows, never_broadcast(self.table), on, how, where, nulls_match)
         salt = spare_name(rows, "_salt")
-        rows, table = _salt_busy_keys(rows, self.table, on, salt)
+        weighed = rows.select(*on, F.lit(1)) if counts is None else counts.select(*on, "n_rows")
+        rows, table = _salt_busy_keys(rows, self.table, weighed, salt)
         return _join(rows, table, [*on, salt], how, where, nulls_match).drop(salt)
 
 
@@ -118,15 +122,17 @@ def _join(
 
 
 def _salt_busy_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str
+    rows: DataFrame, table: DataFrame, weighed: DataFrame, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give a key values of ``salt`` by its share of the rows, and its table rows a copy for each.
 
-    The salt is the partition that a row comes from. That parts even exact copies, and unlike a
-    random number it is the same when a lost task is run again. A key may hold nulls.
+    ``weighed`` has the key's columns, which may hold nulls, and a number of rows. The salt is the
+    partition that a row comes from. That parts even exact copies, and unlike a random number it is
+    the same when a lost task is run again.
     """
-    n_rows = spare_name(rows, "_n_rows")
-    counts = rows.groupBy(*keys).agg(F.count("*").alias(n_rows))
+    keys, n_rows = weighed.columns[:-1], spare_name(rows, "_n_rows")
+    weighed = weighed.toDF(*keys, n_rows).where(F.col(n_rows) > 0)
+    counts = weighed.groupBy(*keys).agg(F.sum(n_rows).alias(n_rows))
     busy, sizes = measured(
         checkpoint, counts.orderBy(F.desc(n_rows)).limit(_SALTED_KEYS), n_rows=F.sum(n_rows)
     )

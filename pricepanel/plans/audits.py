@@ -18,8 +18,8 @@ _IS_SLIP = "price_date IS NOT NULL AND (price <= 0 OR places != 0)"
 
 
 def unpriced(panel: DataFrame) -> DataFrame:
-    """The rows without a price, narrowed to what the counts below and imputation need."""
-    columns = ("yr", "price_date", *CITY, "market", "grade", "price")
+    """The rows without a price, narrowed to what the counts below and the combined panel need."""
+    columns = ("yr", "price_date", *CITY, "state_name", "market", "grade", "price")
     return panel.where("price IS NULL").select(*columns)
 
 

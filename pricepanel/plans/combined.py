@@ -16,9 +16,14 @@ COLUMNS = (
 )
 
 
-def combine(panel: DataFrame, imputed: ImputedPrices, schedule: TaxSchedule) -> DataFrame:
+def combine(
+    panel: DataFrame,
+    imputed: ImputedPrices,
+    schedule: TaxSchedule,
+    unpriced: DataFrame | None = None,
+) -> DataFrame:
     """One combined row per panel row. Prices after the schedule's last date get no tax."""
-    return schedule.attach(imputed.attach(panel), expires=True).select(*COLUMNS)
+    return schedule.attach(imputed.attach(panel, unpriced), expires=True).select(*COLUMNS)
 
 
 def run_merge_job(
@@ -38,7 +43,7 @@ def run_merge_job(
         outputs.reporting("missing_by_year", audits.missing_wholesale, unpriced),
         outputs.reporting("residual_missing", audits.still_missing, imputed.attach(unpriced)),
     )
-    return combine(panel, imputed, schedule)
+    return combine(panel, imputed, schedule, unpriced)
 
 
 def merge_stage_tables(outputs: Outputs) -> DataFrame:

@@ -33,10 +33,15 @@ def match_labels(prices: DataFrame, places: DataFrame, exhaustive: bool = True)
 def matches_and_states(
     prices: DataFrame, gazetteer_files: DataFrame, region_files: DataFrame
 ) -> list[DataFrame]:
-    """``match_labels`` and ``state_names``, each computed once, as ``resolve_names`` takes them."""
+    """``match_labels`` and ``state_names``, each computed once, as ``resolve_names`` takes them.
+
+    The pass that finds the labels also counts their ``n_rows``.
+    """
+    labels = prices.groupBy("city").agg(F.count("*").alias("n_rows"))
+    places = gazetteer_entries(gazetteer_files)
     return run_together(
         prices.sparkSession,
-        lambda: checkpoint(match_labels(prices, gazetteer_entries(gazetteer_files))),
+        lambda: checkpoint(best_matches(labels, places).drop("match_rank")),
         lambda: checkpoint(state_names(region_files)),
     )
 
@@ -62,10 +67,13 @@ def proper_names(matches: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def resolve_names(prices: DataFrame, matches: DataFrame, states: DataFrame) -> DataFrame:
-    """Every price row with its proper names. The text work is done once per label."""
+    """Every price row with its proper names. The text work is done once per label.
+
+    If ``matches`` have each label's ``n_rows``, ``prices`` are read once even by a shuffled join.
+    """
     return (
         Lookup.of(proper_names(matches, states))
-        .join(prices, ["city"])
+        .join(prices, ["city"], counts=matches if "n_rows" in matches.columns else None)
         .selectExpr(
             *("area", "yr", "price_date", "city_name", "label AS city", "state", "state_name"),
             *("grade", "market", "price"),

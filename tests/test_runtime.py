@@ -5,12 +5,16 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricepanel import queries
+from pricepanel.operators.imputation import Neighbourhood, wholesale_cells
+from pricepanel.plans import names
 from pricepanel.plans.combined import run_merge_job
 from pricepanel.plans.outputs import Outputs
 from pricepanel.runtime import CHECKPOINT_SETTING, checkpoint, run_together, shared_folder, store
 from pricepanel.sources.catalog import load_all
+from tests.support import assert_same_rows, partition_sizes, rows_of
 
 
 def cluster(setting):
@@ -77,18 +81,44 @@ def test_no_payload_or_grid_is_shuffled_to_choose_among_versions(plan_of, name):
     assert "Exchange hashpartitioning" not in plan_of(name)
 
 
-def test_the_merge_job_reads_the_panel_three_times(spark, sample_folder, tmp_path):
-    panel, *others = load_all(spark, sample_folder, "panel_prices", "city_distances", "tax_rates")
-    n_read = spark.sparkContext.accumulator(0)
+def watched(rows):
+    """The same rows, and a function that tells how often they have been computed."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
 
     def counted(batches):
         for batch in batches:
             n_read.add(len(batch))
             yield batch
 
-    watched = panel.mapInArrow(counted, panel.schema)
-    run_merge_job(watched, *others, Outputs(spark, str(tmp_path))).toArrow()
-    assert n_read.value == 3 * panel.count()
+    return rows.mapInArrow(counted, rows.schema), lambda: n_read.value / rows.count()
+
+
+def test_the_merge_job_reads_the_panel_three_times(spark, sample_folder, tmp_path):
+    panel, *others = load_all(spark, sample_folder, "panel_prices", "city_distances", "tax_rates")
+    panel, n_passes = watched(panel)
+    run_merge_job(panel, *others, Outputs(spark, str(tmp_path))).toArrow()
+    assert n_passes() == 3
+
+
+@pytest.mark.together
+def test_a_shuffled_join_of_names_computes_the_prices_once(shuffling_spark, sample_folder):
+    tables = ("raw_prices", "gazetteer_files", "region_files")
+    quotes, *files = load_all(shuffling_spark, sample_folder, *tables)
+    busy = quotes.withColumn("city", F.expr("if(quote_id % 10 = 0, city, 'KESSAVANE')"))
+    quotes, n_passes = watched(busy.repartition(24))
+    found = names.matches_and_states(quotes, *files)
+    sizes = partition_sizes(names.resolve_names(quotes, *found))
+    assert n_passes() == 1 + 1 and max(sizes) < 0.6 * sum(sizes)
+
+
+@pytest.mark.together
+def test_a_shuffled_join_of_imputed_prices_computes_the_panel_once(shuffling_spark, sample_folder):
+    panel, distances = load_all(shuffling_spark, sample_folder, "panel_prices", "city_distances")
+    imputed = Neighbourhood(distances).impute(wholesale_cells(panel))
+    again, n_passes = watched(panel)
+    attached = rows_of(imputed.attach(again, checkpoint(panel.where("price IS NULL"))))
+    assert n_passes() == 1 and not imputed.packs.fits_broadcast
+    assert_same_rows(attached, rows_of(imputed.attach(panel)))
 
 
 def test_neighbours_are_cut_to_ten_before_a_city_is_gathered(plan_of):
