@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.conventions import CELL
-from pricepanel.plans import charts, taxes
+from pricepanel.plans import charts, tax_check, taxes
 from pricepanel.plans.outputs import Outputs
 from pricepanel.runtime import run_together
 from pricepanel.sources.catalog import load, load_all
@@ -32,6 +32,12 @@ def daily_tax_calendar(spark: SparkSession, folder: str, output: str | None = No
     return calendar
 
 
+def tax_schedule_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's weekly change of the tax charged at the pump, beside that of its schedule."""
+    panel, rates = load_all(spark, folder, "panel_prices", "tax_rates")
+    return tax_check.check_schedule(panel, taxes.TaxSchedule(rates))
+
+
 def asof_rate_join(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every price with the latest tax on or before its date, the last rate running on forever.
 
