@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel import queries
 from pricepanel.conventions import REPORT_SITE, ROUTE_SERVICE, Years
-from pricepanel.plans import combined, distances, downloads, intake
+from pricepanel.plans import combined, completion, distances, downloads, intake, inventory
 from pricepanel.plans.outputs import STAGE_SCHEMAS, Outputs
 from pricepanel.plans.runs import Run
 from pricepanel.session import build_session
@@ -46,6 +46,7 @@ _PATHS = {
     "inputs": "folder of input tables",
     "output": "folder for the results",
     "table": "folder of a stored table",
+    "files": "folder of loose files",
     "log": "folder for the log of attempts",
     "prices": "CSV file or folder with the price panel",
     "distances": "CSV file or folder with the road distances",
@@ -78,6 +79,13 @@ def _distances(args: argparse.Namespace) -> None:
     distances.run_distance_job(_csv(spark, args, "prices"), responses, Outputs(spark, args.output))
 
 
+def _complete(args: argparse.Namespace) -> None:
+    """Estimate the distances that a CSV table lacks, into OUTPUT/completed_distances."""
+    outputs = Outputs(build_session(), args.output)
+    stages = [_csv(outputs.spark, args, name) for name in ("prices", "distances")]
+    completion.run_completion_job(*stages, outputs)
+
+
 def _merge(args: argparse.Namespace) -> None:
     """Run the merge job on three stage tables given as CSV."""
     outputs = Outputs(build_session(), args.output)
@@ -85,10 +93,22 @@ def _merge(args: argparse.Namespace) -> None:
     outputs.combined().replace(combined.run_merge_job(*stages, outputs))
 
 
+def _inventory(args: argparse.Namespace) -> None:
+    """Report every file under a folder, with what its reader makes of it."""
+    outputs = Outputs(build_session(), args.output)
+    files = outputs.report("inventory").replace(inventory.take_inventory(outputs.spark, args.files))
+    files.groupBy("file_type", "outcome").count().orderBy("file_type", "outcome").show()
+
+
 def _land(args: argparse.Namespace) -> None:
     """Add folders of loose files to the input tables, and start those that are absent."""
     folders = {kind: getattr(args, kind) for kind in _LOOSE_FILES}
-    left_out = intake.land_files(build_session(), args.inputs, **folders, area=args.area)
+    spark = build_session()
+    left_out = intake.land_files(
+        spark, args.inputs, **folders, area=args.area, n_buckets=args.buckets
+    )
+    if args.tables:
+        intake.land_tables(spark, args.tables, args.inputs)
     for file in left_out.toLocalIterator():
         print(f"left out, {file.problem}: {file.file_name}")
 
@@ -132,6 +152,11 @@ def _compact(args: argparse.Namespace) -> None:
     Table.open(build_session(), args.table).compact()
 
 
+def _recover(args: argparse.Namespace) -> None:
+    """Finish publishing a table whose writer was stopped, without running its job again."""
+    Published(build_session(), args.table).recover()
+
+
 def _list(args: argparse.Namespace) -> None:
     """Name the ready-made queries."""
     summaries = {name: query.__doc__.splitlines()[0] for name, query in queries.by_name().items()}
@@ -187,11 +212,15 @@ def _parser() -> argparse.ArgumentParser:
     add("clean", _clean, ["inputs", "output"], years, resuming)
     add("build", _build, ["inputs", "output"], years, resuming)
     add("distances", _distances, ["inputs", "prices", "output"])
+    add("complete", _complete, ["prices", "distances", "output"])
     add("merge", _merge, ["prices", "distances", "tax_rates", "output"])
+    add("inventory", _inventory, ["files", "output"])
     loose = add("land", _land, ["inputs"])
     for kind, meaning in _LOOSE_FILES.items():
         loose.add_argument(f"--{kind}", metavar="FOLDER", help=meaning)
     loose.add_argument("--area", help="the area of workbooks that lie in no subfolder")
+    loose.add_argument("--tables", metavar="FOLDER", help="other input tables, to copy from")
+    loose.add_argument("--buckets", type=int, help="buckets of the two fetch logs, if they are new")
     pages = add("fetch-pages", _fetch_pages, ["inputs", "log"], years, fetching)
     pages.add_argument("--url", default=REPORT_SITE, help="where the reports are published")
     pages.add_argument("--area", action="append", default=[], help="an area not fetched before")
@@ -202,5 +231,6 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, ["inputs", "output"])
     query.add_argument("name", choices=queries.by_name(), metavar="NAME")
     add("compact", _compact, ["table"])
+    add("recover", _recover, ["table"])
     add("list", _list, [])
     return parser

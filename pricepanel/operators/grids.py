@@ -3,6 +3,9 @@
 A landed file is one value to begin with, so its header, repeats and blocks can be found with
 array functions right where it was parsed: no shuffle, and the same code serves a stream. Grids
 that are stored row by row, and may be of any size, are the business of ``sheets``.
+
+Pages and tax reports may come with ``spans``, the number of equal columns that each of theirs
+stands for. Cells are repeated that often only once they are known to stay.
 """
 
 from __future__ import annotations
@@ -95,6 +98,7 @@ def _with_dated_columns(pages: DataFrame) -> DataFrame:
         pages.withColumn("_header", F.expr(header))
         .withColumn("_year", first_number(F.get("_header", 0)))
         .withColumn("_columns", F.filter(F.transform(others, dated), lambda c: c.day.isNotNull()))
+        .withColumn("_columns", F.flatten(F.transform("_columns", lambda c: _run(pages, c, c.at))))
     )
 
 
@@ -136,18 +140,26 @@ def levy_rates(reports: DataFrame, levy: str = LEVY_MARK) -> DataFrame:
     return (
         reports.withColumn("_dates", F.transform(header, date_from_header))
         .withColumn("_starts", F.expr(starts))
-        .selectExpr(*carried, "_dates", f"explode({blocks}) AS _block")
+        .withColumn("_block", F.expr(f"explode({blocks})"))
+        .drop("grid", "_starts")
         .withColumn("state_name", F.expr("get(get(_block, 1), 0)"))
         .withColumn("_row", F.explode("_block"))
         .where(F.get("_row", 0).contains(levy))
         .transform(_dated_cells, "tax_date")
         .where("tax_date IS NOT NULL AND _cell != ''")
+        .withColumn("_cell", F.explode(_run(reports, F.col("_cell"), F.col("_at"))))
         .select(*carried, "state_name", "tax_date", strict_number("_cell").alias("tax"))
     )
 
 
 def _carried(reports: DataFrame) -> list[str]:
-    return [column for column in reports.columns if column != "grid"]
+    return [column for column in reports.columns if column not in ("grid", "spans")]
+
+
+def _run(reports: DataFrame, value: Column, at: Column) -> Column:
+    """``value`` once for each column that the one at ``at`` stands for."""
+    span = F.get("spans", at) if "spans" in reports.columns else F.lit(None)
+    return F.array_repeat(value, F.ifnull(span, F.lit(1)))
 
 
 def _with_width(reports: DataFrame) -> DataFrame:

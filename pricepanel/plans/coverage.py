@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.markup import has_table
-from pricepanel.operators.lookup import never_broadcast
+from pricepanel.operators.lookup import Lookup, never_broadcast
 from pricepanel.operators.ranking import first_in_place, first_per_group
 from pricepanel.sources.fetch_log import attempt_counts, first_successes, succeeded
 
@@ -19,14 +19,26 @@ def latest_readable(workbook_grids: DataFrame) -> DataFrame:
 
 
 def page_payloads(manifest: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every expected page with its number of attempts and its first success, if there was one."""
+    """Every expected page with its number of attempts and its first success, if there was one.
+
+    Bodies stay where they are read if the expected pages are few enough to be sent to them, or if
+    ``pages`` is stored in buckets by link. Only otherwise are the chosen ones shuffled.
+    """
     log = pages.selectExpr("link AS locator", "fetch_id", "attempt", "status", "body")
-    return (
+    expected = Lookup.of(
         manifest.where("file_type = 'html'")
         .join(attempt_counts(log, ["locator"]), "locator", "left")
-        .join(never_broadcast(first_successes(log, ["locator"], "fetch_id")), "locator", "left")
-        .selectExpr("locator", "ifnull(n_attempts, 0) AS n_attempts", "fetch_id", "body")
+        .selectExpr("locator", "ifnull(n_attempts, 0) AS n_attempts")
     )
+    result = ["locator", "n_attempts", "fetch_id", "body"]
+    if not expected.fits_broadcast:
+        chosen = never_broadcast(first_successes(log, ["locator"], "fetch_id"))
+        return expected.table.join(chosen, "locator", "left").select(result)
+    successes = log.where(succeeded())
+    chosen = first_in_place(successes, ["locator"], ["attempt", "fetch_id"], "fetch_id")
+    unanswered = expected.table.join(successes.select("locator").distinct(), "locator", "left_anti")
+    answered = expected.join(chosen, ["locator"], "inner").select(result)
+    return answered.unionByName(unanswered, allowMissingColumns=True)
 
 
 def empty_sources(

@@ -55,15 +55,23 @@ def misread_units(responses: DataFrame) -> DataFrame:
     )
 
 
-def run_distance_job(panel: DataFrame, responses: DataFrame, outputs: Outputs) -> DataFrame:
-    """Write the ``distances`` stage, a row per pair of cities that share an area, and return it.
+def answered_pairs(panel: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each pair of cities that share an area, with its first successful response.
 
-    A pair's first successful response decides, and is kept in the ``routes`` snapshot. Its
-    distance is null if there is none or it gives no number.
+    Its ``road_distance`` is null if there is none or it gives no number. Responses that are stored
+    in buckets by pair aren't shuffled.
     """
     chosen = first_successes(responses, PAIR, "response_id")
     answered = pairs_within(panel, "area").join(never_broadcast(chosen), list(PAIR), "left")
-    routes = route_fields(answered).select(*answered.columns, "road_distance")
+    return route_fields(answered).select(*answered.columns, "road_distance")
+
+
+def run_distance_job(panel: DataFrame, responses: DataFrame, outputs: Outputs) -> DataFrame:
+    """Write the ``distances`` stage of the ``answered_pairs``, and return it.
+
+    The responses that decided are kept in the ``routes`` snapshot.
+    """
+    routes = answered_pairs(panel, responses)
     distances = outputs.snapshot("routes").replace(routes).select(*PAIR, "road_distance")
     outputs.stage("distances").replace(distances)
     return distances

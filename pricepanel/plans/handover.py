@@ -62,16 +62,25 @@ def republish(stages: Mapping[str, DataFrame], outputs: Outputs) -> DataFrame:
 
 
 def archive(tables: Mapping[str, DataFrame], outputs: Outputs) -> DataFrame:
-    """Store ``ARCHIVED`` tables whole, a folder per year, and measure the stored copies."""
+    """Store ``ARCHIVED`` tables whole, a folder per year, and measure the stored copies.
+
+    Only years that differ from the stored ones are written. A year's ``outcome`` says whether it
+    was ``added``, ``rewritten`` or ``kept``; one that the table no longer has gets no row.
+    """
 
     def store_and_measure(name: str) -> DataFrame:
-        stored, content = outputs.snapshot(name, "yr").replace(tables[name]), ARCHIVED[name]
+        snapshot, content = outputs.snapshot(name, "yr"), ARCHIVED[name]
+        outcome = F.when(F.lit(False), "")
+        for year, own in snapshot.refresh(tables[name]).items():
+            outcome = outcome.when(F.col("yr").eqNullSafe(year), own)
+        stored = snapshot.read()
         has_bytes = dict(stored.dtypes)[content] in ("string", "binary")
         n_bytes = F.ifnull(F.octet_length(content), F.lit(0)) if has_bytes else F.lit(0)
         return stored.groupBy(F.lit(name).alias("table_name"), "yr").agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.isnull(content)).alias("n_null"),
             F.sum(n_bytes).alias("n_bytes"),
+            outcome.alias("outcome"),
         )
 
     measured = run_together(outputs.spark, *[partial(store_and_measure, name) for name in tables])

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.runtime import local_table
-from pricepanel.sources.catalog import SCHEMAS, load, table_path
-from pricepanel.sources.csv_reports import read_csv_folder
-from pricepanel.sources.json_files import read_json_folder
+from pricepanel.runtime import local_table, task_count
+from pricepanel.sources.buckets import BucketedLog
+from pricepanel.sources.catalog import REQUESTS, SCHEMAS, bucketed_log, load, table_path
+from pricepanel.sources.listing import with_bodies, with_payloads
+from pricepanel.sources.payloads import landed_files
 from pricepanel.sources.storage import Location
-from pricepanel.sources.workbooks import read_workbook_folder
+from pricepanel.sources.workbooks import list_workbooks
 
 # What a whole run reads.
 LANDED_TABLES = (
@@ -23,10 +26,26 @@ LANDED_TABLES = (
 )
 
 
-def land(rows: DataFrame, inputs: str, name: str) -> None:
+def start_tables(spark: SparkSession, inputs: str, n_buckets: int | None = None) -> None:
+    """Make each landed table that is absent, without rows.
+
+    The two logs of fetches get ``n_buckets`` by request; by default as many as a shuffle has tasks.
+    """
+    for name in LANDED_TABLES:
+        path, schema = table_path(inputs, name), SCHEMAS[name]
+        if name not in REQUESTS:
+            local_table(spark, [], schema).write.mode("ignore").parquet(path)
+        elif not Location(spark, path).exists():
+            BucketedLog(spark, path, schema, REQUESTS[name], n_buckets or task_count(spark)).start()
+
+
+def land(
+    rows: DataFrame, inputs: str, name: str, read: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
     """Append to an input table the rows whose id, the first column, it doesn't have yet.
 
-    Landing the same rows again, or after a stop, adds only what is missing.
+    Landing the same rows again, or after a stop, adds only what is missing. Rows that only list
+    files are completed by ``read``, so a file that has been landed is never opened again.
     """
     spark, path = rows.sparkSession, table_path(inputs, name)
     if not Location(spark, path).is_folder():
@@ -35,8 +54,22 @@ def land(rows: DataFrame, inputs: str, name: str) -> None:
     row_id = stored.columns[0]
     missing = rows.join(stored.select(row_id), row_id, "left_anti")
     # Even an empty append changes the table's files, and would make a run redo its stages.
-    if not missing.isEmpty():
-        missing.select(*stored.columns).write.mode("append").parquet(path)
+    if missing.isEmpty():
+        return
+    missing = (read(missing) if read else missing).select(*stored.columns)
+    if log := bucketed_log(spark, inputs, name):
+        log.append(missing)
+    else:
+        missing.write.mode("append").parquet(path)
+
+
+def land_tables(
+    spark: SparkSession, source: str, inputs: str, n_buckets: int | None = None
+) -> None:
+    """Land all landed tables of the folder ``source``, as a way to get them into (more) buckets."""
+    start_tables(spark, inputs, n_buckets)
+    for name in LANDED_TABLES:
+        land(load(spark, source, name), inputs, name)
 
 
 def land_files(
@@ -47,6 +80,7 @@ def land_files(
     gazetteer: str | None = None,
     regions: str | None = None,
     area: str | None = None,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Land the files under the given folders, after starting any landed table that is absent.
 
@@ -56,26 +90,26 @@ def land_files(
     subfolder belong to ``area``. Returns the ``file_name`` and ``problem`` of the workbooks that
     were left out because their names don't say where their prices belong.
     """
-    for name in LANDED_TABLES:
-        local_table(spark, [], SCHEMAS[name]).write.mode("ignore").parquet(table_path(inputs, name))
+    start_tables(spark, inputs, n_buckets)
     left_out = local_table(spark, [], "file_name string, problem string")
     if workbooks:
-        files = read_workbook_folder(spark, workbooks, area)
-        land(files.where("problem IS NULL"), inputs, "price_workbooks")
+        files = list_workbooks(spark, workbooks, area)
+        land(files.where("problem IS NULL"), inputs, "price_workbooks", with_payloads)
         left_out = files.where("problem IS NOT NULL").select(*left_out.columns)
     if taxes:
-        named_year = F.regexp_substr("file_name", F.lit(r"[0-9]{4}(?=\.csv$)")).cast("int")
-        reports = read_csv_folder(spark, taxes).withColumns(
+        named_year = F.regexp_substr("file_name", F.lit(r"(?i)[0-9]{4}(?=\.csv$)")).cast("int")
+        reports = landed_files(spark, taxes, ".csv").withColumns(
             {
                 "report_id": F.col("file_id"),
                 "file_type": F.lit("csv"),
                 "edition": F.coalesce(named_year, F.year("landed_at")),
             }
         )
-        land(reports, inputs, "tax_reports")
+        land(reports, inputs, "tax_reports", with_bodies)
     if gazetteer:
-        area = F.regexp_replace("file_name", r"/.*|\.json$", "")
-        land(read_json_folder(spark, gazetteer).withColumn("area", area), inputs, "gazetteer_files")
+        area = F.regexp_replace("file_name", r"(?i)/.*|\.json$", "")
+        places = landed_files(spark, gazetteer, ".json").withColumn("area", area)
+        land(places, inputs, "gazetteer_files", with_bodies)
     if regions:
-        land(read_json_folder(spark, regions), inputs, "region_files")
+        land(landed_files(spark, regions, ".json"), inputs, "region_files", with_bodies)
     return left_out

@@ -46,6 +46,11 @@ class Outputs:
         """A table that one job hands to the next, with its declared schema."""
         return Published(self.spark, f"{self.folder}/{name}", STAGE_SCHEMAS[name], csv=True)
 
+    def completed_distances(self) -> Published:
+        """The ``distances`` stage with estimates where it has none, in the same form."""
+        path = f"{self.folder}/completed_distances"
+        return Published(self.spark, path, STAGE_SCHEMAS["distances"], csv=True)
+
     def combined(self) -> Published:
         """The final panel, a subfolder per year."""
         return Published(self.spark, f"{self.folder}/combined", COMBINED_SCHEMA, "yr")

@@ -15,7 +15,7 @@ from pricepanel.plans.outputs import Outputs
 from pricepanel.runtime import checkpoint, run_together, spread
 from pricepanel.sources.fetch_log import first_successes, succeeded
 from pricepanel.sources.manifest import expected_reports, known_areas, market_code
-from pricepanel.sources.pages import page_grids
+from pricepanel.sources.pages import page_grids, page_runs
 from pricepanel.sources.workbooks import unreadable_workbooks, workbook_grids
 
 
@@ -43,7 +43,7 @@ def chosen_pages(pages: DataFrame) -> DataFrame:
 
 def tidy_pages(chosen: DataFrame) -> DataFrame:
     """Long prices from ``chosen_pages``."""
-    return page_prices(page_grids(spread(chosen)))
+    return page_prices(page_runs(spread(chosen)))
 
 
 def tidy_workbooks(grids: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def run_weekly_job(
     """Clean the weekly reports, resolve their names, write the ``prices`` stage and return it.
 
     Nothing is deduplicated. Payloads are parsed once, into the ``long_prices`` snapshot, which
-    all later steps read.
+    all later steps read. Of the raw payloads, a rerun stores only the years that have changed.
     """
     spark = outputs.spark
     manifest = expected_reports(known_areas(pages, workbooks), years).where("frequency = 'WEEKLY'")
@@ -85,8 +85,8 @@ def run_weekly_job(
     grids, *_ = run_together(
         spark,
         tidy,
-        lambda: outputs.snapshot("weekly_pages", "yr").replace(weekly_pages),
-        lambda: outputs.snapshot("workbooks", "yr").replace(workbooks),
+        lambda: outputs.snapshot("weekly_pages", "yr").refresh(weekly_pages),
+        lambda: outputs.snapshot("workbooks", "yr").refresh(workbooks),
     )
     prices = long_prices.read()
     (matches, states), *_ = run_together(

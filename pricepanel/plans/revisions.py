@@ -10,7 +10,7 @@ from pricepanel.operators.lookup import Lookup
 from pricepanel.operators.ranking import number_rows
 from pricepanel.runtime import checkpoint, run_together, spread
 from pricepanel.sources.fetch_log import succeeded
-from pricepanel.sources.pages import page_grids
+from pricepanel.sources.pages import page_runs
 from pricepanel.sources.workbooks import workbook_grids
 
 
@@ -33,7 +33,7 @@ def _page_revisions(pages: DataFrame) -> DataFrame:
     steps = _steps(versions)
     # Most pages have one version, and aren't parsed at all.
     compared = steps.join(versions.select("id", "body"), ["id"], "left_semi", even=True)
-    return _differences(page_prices(page_grids(spread(compared))), steps, "html")
+    return _differences(page_prices(page_runs(spread(compared))), steps, "html")
 
 
 def _workbook_revisions(workbooks: DataFrame) -> DataFrame:

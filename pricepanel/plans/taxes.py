@@ -15,7 +15,7 @@ from pricepanel.plans.outputs import Outputs
 from pricepanel.runtime import checkpoint, run_together, spread
 from pricepanel.sources.csv_reports import csv_grids
 from pricepanel.sources.json_files import dictionary_entries
-from pricepanel.sources.pages import page_grids
+from pricepanel.sources.pages import page_runs
 
 # Of two reports, the greater by these columns is the newer.
 RECENCY = ("edition", "landed_at", "report_id")
@@ -30,9 +30,10 @@ def code_headings(rates: DataFrame, region_files: DataFrame) -> DataFrame:
 
 def report_rates(reports: DataFrame, region_files: DataFrame) -> DataFrame:
     """Replace each HTML or CSV report's ``body`` by the dated gasoline rates that it states."""
-    pages = page_grids(spread(reports.where("file_type = 'html'")))
+    pages = page_runs(spread(reports.where("file_type = 'html'")))
     files = csv_grids(spread(reports.where("file_type = 'csv'")))
-    rates = code_headings(levy_rates(pages.unionByName(files)), region_files)
+    grids = pages.unionByName(files, allowMissingColumns=True)
+    rates = code_headings(levy_rates(grids), region_files)
     return rates.select(*reports.drop("body").columns, "state", "state_name", "tax_date", "tax")
 
 

@@ -10,8 +10,8 @@ from pricepanel.operators.grids import workbook_prices
 from pricepanel.plans.outputs import Outputs
 from pricepanel.plans.prices import report_columns
 from pricepanel.runtime import checkpoint, local_table
+from pricepanel.sources.listing import list_files, with_payloads
 from pricepanel.sources.manifest import expected_reports
-from pricepanel.sources.payloads import read_flat_folders
 from pricepanel.sources.workbooks import workbook_grids
 
 _FILE = ["area", "base_name"]
@@ -31,14 +31,14 @@ def run_folder_job(folders: DataFrame, outputs: Outputs, years: Years = Years())
         .where("file_type = 'xlsx'")
         .selectExpr("substring_index(locator, '/', -1) AS base_name", "yr", "grade", "market")
     )
-    files = read_flat_folders(folders.select("area", "folder")).join(expected, "base_name", "left")
-    if_expected = F.expr("nvl2(yr, payload, NULL)")
-    grids = checkpoint(workbook_grids(files.withColumn("payload", if_expected)))
+    listed = list_files(folders.select("area", "folder"), recursive=False)
+    files = listed.withColumnRenamed("file_name", "base_name").join(expected, "base_name", "left")
+    grids = checkpoint(workbook_grids(with_payloads(files.where("yr IS NOT NULL"))))
     prices = outputs.snapshot("workbook_prices", "yr").replace(
         workbook_prices(grids.select("base_name", *report_columns(), "grid"))
     )
-    present = grids.selectExpr(
-        *_FILE, "nvl2(yr, nvl2(grid, 'loaded', 'unreadable'), 'unexpected') AS outcome"
+    present = grids.selectExpr(*_FILE, "nvl2(grid, 'loaded', 'unreadable') AS outcome").union(
+        files.where("yr IS NULL").selectExpr(*_FILE, "'unexpected'")
     )
     names = F.explode(F.lit([row.base_name for row in expected.collect()]).cast("array<string>"))
     summaries = prices.groupBy(*_FILE).agg(

@@ -71,4 +71,4 @@ def json_pairs_scan(spark: SparkSession, folder: str, output: str | None = None)
 def stage_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Archive pages, workbooks and long prices; return the stored rows and bytes per year."""
     tables = {name: load(spark, folder, name) for name in handover.ARCHIVED}
-    return handover.archive(tables, Outputs.at(spark, output))
+    return handover.archive(tables, Outputs.at(spark, output)).drop("outcome")

@@ -10,7 +10,7 @@ from pricepanel.operators.neighbours import (
     nearest_cities,
     pairs_within,
 )
-from pricepanel.plans import distances, network
+from pricepanel.plans import completion, distances, network
 from pricepanel.plans.outputs import Outputs
 from pricepanel.runtime import spread
 from pricepanel.sources.catalog import load, load_all
@@ -39,6 +39,12 @@ def distance_job(spark: SparkSession, folder: str, output: str | None = None) ->
     return distances.run_distance_job(panel, responses, Outputs.at(spark, output))
 
 
+def distance_completion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Estimate each failed or unasked pair from the known roads, and write the whole table."""
+    tables = load_all(spark, folder, "panel_prices", "city_distances")
+    return completion.run_completion_job(*tables, Outputs.at(spark, output))
+
+
 def pending_route_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of cities that the distance service still has to be asked about, with the URLs."""
     panel, responses = load_all(spark, folder, "panel_prices", "route_responses")

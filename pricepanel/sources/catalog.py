@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricepanel.conventions import PAIR
+from pricepanel.sources.buckets import BucketedLog
 from pricepanel.sources.storage import Location
 
 _PAIR = (
@@ -47,14 +49,26 @@ SCHEMAS = {
     "city_distances": f"{_PAIR}, road_distance double",
 }
 
+# The logs of fetches, and the columns that say what was asked for.
+REQUESTS = {"price_pages": ("link",), "route_responses": PAIR}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in ``folder``."""
     return f"{folder}/{name}.parquet"
 
 
+def bucketed_log(spark: SparkSession, folder: str, name: str) -> BucketedLog | None:
+    """An input table, if it is a log that was started with buckets."""
+    if name not in REQUESTS:
+        return None
+    return BucketedLog.find(spark, table_path(folder, name), SCHEMAS[name])
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
+    """Read an input table with its declared schema, and with its buckets if it has any."""
+    if log := bucketed_log(spark, folder, name):
+        return log.read()
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 

@@ -10,14 +10,15 @@ import io
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.sources.payloads import Grid, pad_rows, parse_grids, read_text_files
+from pricepanel.sources.listing import with_bodies
+from pricepanel.sources.payloads import Grid, landed_files, pad_rows, parse_grids
 
 _BLANKS = ("", "NA")
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``.csv`` file under a folder with its ``body``, for ``csv_grids``."""
-    return read_text_files(spark, folder, "*.csv")
+    return with_bodies(landed_files(spark, folder, ".csv"))
 
 
 def csv_grids(reports: DataFrame) -> DataFrame:

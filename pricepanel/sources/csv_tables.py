@@ -1,15 +1,23 @@
 """The CSV dialect in which stages hand tables on: UTF-8, a header, ISO dates, ``NA`` for null.
 
 Every value survives, except that text which is empty or exactly ``NA`` comes back null.
+
+Several tasks can share a file only if each line is a record, that is, if no value holds a line
+break. The writer notes that as it writes. A large file of someone else's is first checked for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricepanel.functions.text import blank_to_null
-from pricepanel.runtime import n_input_files
-from pricepanel.sources.storage import Location
+from pricepanel.runtime import measured, n_input_files
+from pricepanel.sources.switch import Switch
 
 _DIALECT = {
     "header": True,
@@ -20,26 +28,58 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values may hold line breaks cannot be split among readers, so files are kept small.
+# A file that turns out to hold line breaks cannot be split among readers, so files are kept small.
 _ROWS_PER_FILE = 1_000_000
 
+# Files of this average size are worth a pass to learn whether they can be split.
+LARGE_FILE_BYTES = 128 << 20
+
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 
-def write_csv(writer: DataFrameWriter, path: str) -> None:
-    """Write a DataFrame, given as its ``write``, to a new folder."""
-    writer.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+def write_csv(rows: DataFrame, path: str, options: Mapping[str, str]) -> dict[str, Any]:
+    """Write rows to a new folder. Returns ``n_rows``, and whether any value has ``line_breaks``."""
+    texts = [f"`{name}`" for name, kind in rows.dtypes if kind == "string"]
+    breaks = " OR ".join(rf"contains({text}, '\n')" for text in texts) or "false"
 
+    def write(observed: DataFrame) -> None:
+        observed.write.options(**_DIALECT, **options, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    line_breaks = F.expr(f"count_if({breaks}) > 0")
+    return measured(write, rows, n_rows=F.count("*"), line_breaks=line_breaks)[1]
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: str, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
     """Read a CSV file or folder with a declared schema.
 
-    A header or a value that doesn't fit is an error, and so is a path without a CSV file: even an
-    empty table has one, with its header.
+    A header or a value that doesn't fit is an error. So is a published table whose edition is being
+    switched, and a path without a CSV file: even an empty table has one, with its header.
     """
-    named = "*.{csv,CSV}*" if Location(spark, path).is_folder() else None
-    rows = spark.read.options(**_DIALECT).csv(
-        path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", pathGlobFilter=named
+    switch = Switch(spark, path)
+    mark = switch.mark()
+    if not mark and switch.is_open():
+        raise FileNotFoundError(f"no finished table at {path}")
+    named = {"pathGlobFilter": "*.{csv,CSV}*"} if switch.folder.is_folder() else {}
+    if "line_breaks" in mark:
+        by_line = not mark["line_breaks"]
+    else:
+        n_files, n_bytes = switch.folder.extent()
+        by_line = n_bytes > n_files * large_file_bytes and _lines_are_records(spark, path, named)
+    # Read by line, a lone column would lose the values that are all white space.
+    by_line = by_line and len(StructType.fromDDL(schema)) > 1
+    rows = spark.read.options(**_DIALECT, **named).csv(
+        path, schema, multiLine=not by_line, enforceSchema=False, mode="FAILFAST"
     )
     if not n_input_files(rows):
         raise FileNotFoundError(f"{path} holds no CSV file")
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     return rows.withColumns({name: blank_to_null(name) for name in texts})
+
+
+def _lines_are_records(spark: SparkSession, path: str, options: Mapping[str, str]) -> bool:
+    """A value with a line break leaves its first line with an open quote."""
+    lines = spark.read.options(**options).text(path, lineSep="\n")
+    return lines.where(lines.value.contains('"') & ~lines.value.rlike(_WHOLE_RECORD)).isEmpty()

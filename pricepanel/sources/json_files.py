@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.json_text import string_lists, string_map
-from pricepanel.sources.payloads import read_text_files
+from pricepanel.sources.listing import with_bodies
+from pricepanel.sources.payloads import landed_files
 
 
 def read_json_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``.json`` file under a folder with its ``body``, for the readers below."""
-    return read_text_files(spark, folder, "*.json")
+    return with_bodies(landed_files(spark, folder, ".json"))
 
 
 def gazetteer_entries(files: DataFrame) -> DataFrame:

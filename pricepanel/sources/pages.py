@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from html import unescape
+from itertools import accumulate, chain, pairwise, repeat
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.markup import ATTRIBUTES, HIDDEN, TAG_NAME, paragraphs
-from pricepanel.sources.payloads import Grid, pad_rows, parse_grids
+from pricepanel.sources.payloads import GRID, Grid, pad_rows, parse_grids, parse_payloads
 
 # A cell's end tag says nothing if the next cell starts right after it, so it is passed over.
 _NEEDLESS_END = r"(?:/t[dh]><(?=t[dh][\s>]))?"
@@ -26,6 +30,16 @@ def page_grids(pages: DataFrame) -> DataFrame:
     return parse_grids(pages, "body", first_table)
 
 
+def page_runs(pages: DataFrame) -> DataFrame:
+    """Like ``page_grids``, but each column of ``grid`` stands for as many as ``spans`` says.
+
+    A banner that claims two billion columns then takes one cell. Cleaning repeats only the cells
+    that it keeps.
+    """
+    parts = {"grid": GRID, "spans": pa.list_(pa.int32())}
+    return parse_payloads(pages, "body", first_table_runs, parts)
+
+
 def page_paragraphs(pages: DataFrame) -> DataFrame:
     """Replace each page's ``body`` by one row per ``paragraph``, numbered by ``paragraph_idx``."""
     carried = pages.drop("body").columns
@@ -34,14 +48,40 @@ def page_paragraphs(pages: DataFrame) -> DataFrame:
 
 
 def first_table(page: str) -> Grid:
-    """The trimmed texts of a page's first table, a cell repeated for each column that it spans.
+    """The trimmed texts of a page's first table, a cell repeated for each column that it spans."""
+    rows, spans = first_table_runs(page)
+    if sum(spans) == len(spans):
+        return rows
+    return [list(chain.from_iterable(map(repeat, row, spans))) for row in rows]
+
+
+def first_table_runs(page: str) -> tuple[Grid, list[int]]:
+    """``first_table`` with one column for each run in which no cell ends, and the runs' lengths.
+
+    The first column, which holds the labels, is always a run by itself.
+    """
+    rows, spanning = _cells(page)
+    ends = {
+        at: list(accumulate(spans.get(nth, 1) for nth in range(len(rows[at]))))
+        for at, spans in spanning.items()
+    }
+    n_single = max((1 if at in ends else len(row) for at, row in enumerate(rows)), default=0)
+    cuts = sorted({*range(1, n_single + 1), *chain.from_iterable(ends.values())})
+    for at, own in ends.items():
+        rows[at] = [rows[at][bisect_left(own, cut)] for cut in cuts if cut <= own[-1]]
+    return pad_rows(rows, ""), [end - start for start, end in pairwise([0, *cuts])]
+
+
+def _cells(page: str) -> tuple[Grid, dict[int, dict[int, int]]]:
+    """Each cell of the first table once and, by row and position, the spans other than 1.
 
     Closing tags are optional, so a page that was cut off keeps what it has. A table inside a
     cell is part of that cell's text.
     """
     rows: Grid = []
+    spanning: dict[int, dict[int, int]] = defaultdict(dict)
     row = cell = None
-    depth = span = 0
+    depth = 0
     parts = _TAG.split(page)
     for name, attributes, text in zip(parts[1::3], parts[2::3], parts[3::3]):
         tag = name and name.lower()
@@ -51,11 +91,13 @@ def first_table(page: str) -> Grid:
                 cell += text
             continue
         if cell is not None:
-            row += [unescape(cell).strip()] * span
+            row.append(unescape(cell).strip())
             cell = None
         if tag in ("td", "th"):
             if row is not None:
-                cell, span = text, _column_span(attributes) if attributes else 1
+                cell = text
+                if attributes and (span := _column_span(attributes)) > 1:
+                    spanning[len(rows) - 1][len(row)] = span
         elif tag == "tr":
             rows.append(row := [])
         elif tag == "/tr":
@@ -63,8 +105,8 @@ def first_table(page: str) -> Grid:
         elif tag in ("table", "/table"):
             break
     if cell is not None:
-        row += [unescape(cell).strip()] * span
-    return pad_rows(rows, "")
+        row.append(unescape(cell).strip())
+    return rows, spanning
 
 
 def _column_span(attributes: str) -> int:

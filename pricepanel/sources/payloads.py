@@ -2,82 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
-from pricepanel.runtime import in_slices, local_table, task_count
-from pricepanel.sources.storage import Location, task_file_system
+from pricepanel.runtime import in_slices
+from pricepanel.sources.listing import files_under
 
 Grid = list[list[str | None]]
 
-_GRID_FIELD = StructField("grid", ArrayType(ArrayType(StringType())))
+GRID = pa.list_(pa.list_(pa.string()))
 
 # Parsed cells are many times larger than their payload, so few are held at once.
 _PAYLOADS_AT_ONCE = 64
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``file_id``, ``file_name``, ``landed_at`` and ``payload`` of files that match ``pattern``.
-
-    The name is relative to ``folder``, and a file that is replaced gets a new id. A file of no
-    bytes has an empty payload.
-    """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    relative = F.substr("path", F.lit(len(Location(spark, folder).uri()) + 2))
-    return files.unionByName(_empty_files(files), allowMissingColumns=True).select(
-        F.shiftrightunsigned(F.xxhash64(relative, "modificationTime"), 1).alias("file_id"),
-        relative.alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("content").alias("payload"),
+def landed_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """``file_id``, ``file_name`` and ``landed_at`` of ``files_under`` a folder, still unread."""
+    return files_under(spark, folder, suffix).selectExpr(
+        "file_id", "file_name", "CAST(changed_at AS timestamp_ntz) AS landed_at", "uri", "n_bytes"
     )
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files of no bytes, but makes no rows of them."""
-    spark = files.sparkSession
-    listed = local_table(spark, zip(map(unquote, files.inputFiles())), "uri string")
-    paths = listed.select(F.regexp_replace("uri", "^([^:]+):///", "$1:/").alias("path"))
-    passed_over = paths.join(files.select("path"), "path", "left_anti").collect()
-    rows = [(path, Location(spark, path).changed_at(), b"") for (path,) in passed_over]
-    return local_table(spark, rows, "path string, modificationTime timestamp, content binary")
-
-
-def read_flat_folders(folders: DataFrame) -> DataFrame:
-    """Replace each row's ``folder`` by the ``base_name`` and ``payload`` of every file right in it.
-
-    Tasks do the listing, so there may be any number of folders. They are absolute paths or URIs,
-    and one that doesn't exist has no files.
-    """
-    carried = folders.drop("folder").schema
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in in_slices(batches, 1):
-            system, folder = task_file_system(row["folder"][0].as_py())
-            for file in system.get_file_info(FileSelector(folder, allow_not_found=True)):
-                if file.is_file:
-                    with system.open_input_file(file.path) as stream:
-                        found = [[file.base_name], [stream.read()]]
-                    columns = [*row.drop_columns("folder").columns, *found]
-                    yield pa.record_batch(columns, [*carried.names, "base_name", "payload"])
-
-    added = StructType.fromDDL("base_name string, payload binary")
-    dealt = folders.repartition(task_count(folders.sparkSession), "folder")
-    return dealt.mapInArrow(read, StructType([*carried, *added]))
-
-
-def read_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Like ``read_files``, with each file's UTF-8 text as ``body`` in place of its payload."""
-    text = F.make_valid_utf8(F.col("payload").cast("string"))
-    return read_files(spark, folder, pattern).withColumn("body", text).drop("payload")
-
-
 def pad_rows(rows: Grid, filler: str | None) -> Grid:
     """Make all rows as long as the longest, or the blank prices at their ends would vanish."""
     width = max(map(len, rows), default=0)
@@ -89,13 +39,20 @@ def parse_grids(files: DataFrame, payload: str, parser: Callable[[Any], Grid | N
 
     Spark pushes neither filters nor column pruning through this step: narrow ``files`` first.
     """
-    carried = files.drop(payload).schema
+    return parse_payloads(files, payload, lambda content: [parser(content)], {"grid": GRID})
+
+
+def parse_payloads(
+    files: DataFrame, payload: str, parser: Callable[[Any], Sequence], parts: dict[str, pa.DataType]
+) -> DataFrame:
+    """Like ``parse_grids``, for a parser that gives a value for each of the columns ``parts``."""
+    carried, absent = files.drop(payload).schema, [None] * len(parts)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, _PAYLOADS_AT_ONCE):
             contents = batch[payload].to_pylist()
-            grids = [None if content is None else parser(content) for content in contents]
-            column = pa.array(grids, pa.list_(pa.list_(pa.string())))
-            yield batch.drop_columns(payload).append_column("grid", column)
+            parsed = zip(*(absent if content is None else parser(content) for content in contents))
+            columns = [*batch.drop_columns(payload).columns, *map(pa.array, parsed, parts.values())]
+            yield pa.record_batch(columns, [*carried.names, *parts])
 
-    return files.mapInArrow(parse, StructType([*carried, _GRID_FIELD]))
+    return files.mapInArrow(parse, StructType([*carried, *from_arrow_type(pa.struct(parts))]))

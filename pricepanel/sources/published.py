@@ -1,24 +1,32 @@
 """Results as plain folders of CSV or Parquet files, which any tool can read from their path.
 
-A new edition is written beside the folder and moved into its place when it is complete, so the
-path never holds a half-written table or two copies. Nothing is deleted: the edition before goes to
-``_superseded`` in the parent folder, from where it can be restored or expired.
+A new edition is written beside the folder and takes its place by a `switch`, which sets the
+finished mark last. Nothing is deleted: what an edition replaces goes to ``_superseded`` in the
+parent folder, from where it can be read or expired.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricepanel.sources.csv_tables import read_csv, write_csv
-from pricepanel.sources.storage import Location
+from pricepanel.sources.fingerprints import partition_fingerprints
+from pricepanel.sources.switch import Switch
 
-# Marks a folder as written here. Readers pass over names that start with an underscore.
-_MARK = "_edition.json"
+# A draft gets no mark of Spark's, which could reach the table's path before the data.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+# What Spark names the subfolder for nulls.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -38,40 +46,109 @@ class Published:
 
     def edition(self) -> str | None:
         """The name of the current edition, which starts with when it was written; None if none."""
-        return self._mark().get("edition")
+        return self._switch.mark().get("edition")
 
     def read(self) -> DataFrame:
-        """The current rows. It is an error if there is no edition."""
-        if not (mark := self._mark()):
-            raise FileNotFoundError(f"no finished table at {self.path}")
+        """The current rows. It is an error if there is no edition, or it is being switched."""
+        if not (mark := self._switch.mark()):
+            advice = "; if its writer was stopped, recover it" if self._switch.is_open() else ""
+            raise FileNotFoundError(f"no finished table at {self.path}{advice}")
         return self._read(self.schema or mark["schema"])
 
+    def recover(self) -> None:
+        """Finish the switch of a writer that was stopped. Every write starts with this."""
+        self._switch.finish()
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may come from this very table, its content; return them as stored.
 
         A folder that holds anything but an earlier edition is never moved, and is an error.
         """
-        folder, earlier = Location(self.spark, self.path), self.edition()
-        if earlier is None and folder.names():
+        self._own_mark()
+        rows, schema = self._declared(rows)
+        self._publish(rows, schema)
+        return self._read(schema)
+
+    def refresh(self, rows: DataFrame) -> dict[int | None, str]:
+        """Like ``replace``, but write only the partitions whose rows differ from the stored ones.
+
+        Returns whether each value of ``partition`` was ``added``, ``rewritten``, ``kept`` or
+        ``dropped``. The files of a kept one stay as they are; one that has lost a file is written
+        again. ``rows`` are read once to be compared and the changed ones once more to be written,
+        so they should come from a stored table.
+        """
+        mark = self._own_mark()
+        rows, schema = self._declared(rows)
+        stored = self._stored_values()
+        kept, wanted = set(), None
+        if stored and mark["schema"] == schema:
+            wanted = partition_fingerprints(rows, self.partition)
+            known = self._stored_fingerprints(mark)
+            kept = {value for value in wanted if known.get(value) == wanted[value]}
+            if "parts" in mark and kept == stored == wanted.keys():
+                return dict.fromkeys(kept, "kept")
+            changed, column = wanted.keys() - kept, F.col(self.partition)
+            is_changed = column.isin(list(changed - {None}))
+            rows = rows.where(is_changed | column.isNull() if None in changed else is_changed)
+        self._publish(rows, schema, kept, wanted)
+        outcomes = dict.fromkeys(stored, "dropped")
+        for value in self._stored_values():
+            outcomes[value] = "rewritten" if value in stored else "added"
+        return outcomes | dict.fromkeys(kept, "kept")
+
+    @cached_property
+    def _switch(self) -> Switch:
+        return Switch(self.spark, self.path)
+
+    def _own_mark(self) -> dict[str, Any]:
+        self.recover()
+        if not (mark := self._switch.mark()) and self._switch.folder.names():
             raise FileExistsError(f"{self.path} holds files that weren't written as this table")
-        schema = self.schema or rows.schema.toNullable().toDDL()
+        return mark
+
+    def _declared(self, rows: DataFrame) -> tuple[DataFrame, str]:
         if self.schema:
-            rows = rows.select(*StructType.fromDDL(schema).names)
+            return rows.select(*StructType.fromDDL(self.schema).names), self.schema
+        return rows, rows.schema.toNullable().toDDL()
+
+    def _publish(
+        self,
+        rows: DataFrame,
+        schema: str,
+        kept: Collection[int | None] = (),
+        fingerprints: dict[int | None, str] | None = None,
+    ) -> None:
         edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        draft = folder.parent() / "_drafts" / f"{folder.name()}-{edition}"
+        draft, notes = self._switch.draft(edition), {"schema": schema}
         if self.csv:
-            write_csv(rows.write, draft.uri())
+            notes |= write_csv(rows, draft.uri(), _UNMARKED)
         else:
-            rows.write.parquet(draft.uri(), partitionBy=self.partition)
-        draft.add_json(_MARK, {"edition": edition, "schema": schema})
-        if folder.exists():
-            folder.move_to(folder.parent() / "_superseded" / f"{folder.name()}-until-{edition}")
-        draft.move_to(folder)
-        return self._read(schema)
-
-    def _mark(self) -> dict[str, str]:
-        mark = Location(self.spark, self.path) / _MARK
-        return mark.read_json() if mark.exists() else {}
+            rows.write.options(**_UNMARKED).parquet(draft.uri(), partitionBy=self.partition)
+        if fingerprints is not None:
+            notes["parts"] = []
+            for value, fingerprint in fingerprints.items():
+                files = (self._switch.folder if value in kept else draft) / self._subfolder(value)
+                notes["parts"].append([value, fingerprint, files.extent()])
+        self._switch.commit(edition, list(map(self._subfolder, kept)), **notes)
+
+    def _stored_fingerprints(self, mark: dict[str, Any]) -> dict[int | None, str]:
+        """A first edition is spared the pass that notes them, so they are taken from its files."""
+        if "parts" not in mark:
+            is_whole = self._switch.is_whole()
+            return partition_fingerprints(self.read(), self.partition) if is_whole else {}
+        return {
+            value: fingerprint
+            for value, fingerprint, extent in mark["parts"]
+            if (self._switch.folder / self._subfolder(value)).extent() == extent
+        }
+
+    def _subfolder(self, value: int | None) -> str:
+        return f"{self.partition}={_NULL_PARTITION if value is None else value}"
+
+    def _stored_values(self) -> set[int | None]:
+        named = (name.partition("=") for name in self._switch.folder.names())
+        values = (value for column, _, value in named if column == self.partition)
+        return {None if value == _NULL_PARTITION else int(value) for value in values}
 
     def _read(self, schema: str) -> DataFrame:
         if self.csv:

@@ -7,9 +7,8 @@ import re
 import uuid
 from contextlib import closing
 from copy import copy
-from datetime import UTC, datetime
+from functools import cache
 from typing import Any, NamedTuple
-from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
@@ -50,10 +49,12 @@ class Location:
     def parent(self) -> Location:
         return Location(self._spark, self._system.makeQualified(self._path).getParent().toString())
 
-    def changed_at(self) -> datetime:
-        return datetime.fromtimestamp(
-            self._system.getFileStatus(self._path).getModificationTime() / 1000, UTC
-        )
+    def extent(self) -> list[int]:
+        """The number of files at or under this path, and their bytes."""
+        if not self.exists():
+            return [0, 0]
+        summary = self._system.getContentSummary(self._path)
+        return [summary.getFileCount(), summary.getLength()]
 
     def fingerprint(self) -> str:
         """A text that changes with the path, size or time of any file here. None is opened."""
@@ -71,6 +72,10 @@ class Location:
         """Only for a scratch folder that this run has made."""
         self._system.deleteOnExit(self._path)
 
+    def touch(self) -> None:
+        """Make an empty file here."""
+        self._system.create(self._path, False).close()
+
     def read_json(self) -> Any:
         with closing(self._system.open(self._path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
@@ -88,8 +93,14 @@ class Location:
 
 def task_file_system(uri: str) -> tuple[FileSystem, str]:
     """How a task, which has no Hadoop client, reaches a ``Location.uri()`` or an absolute path."""
-    uri = re.sub("^s3[an]:", "s3:", f"file:{uri}" if uri.startswith("/") else uri)
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
+    scheme, authority, path = re.fullmatch(r"(?s)(?:([^:/]+):)?(?://([^/]*))?(.*)", uri).groups()
+    system, root = _connect(re.sub("^s3[an]$", "s3", scheme or "file"), authority or "")
+    return system, root.rstrip("/") + path
+
+
+@cache
+def _connect(scheme: str, authority: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(f"{scheme}://{authority}/")
 
 
 class Entry(NamedTuple):

@@ -15,7 +15,8 @@ from zipfile import BadZipFile, ZipFile
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.sources.payloads import Grid, parse_grids, read_files
+from pricepanel.sources.listing import with_payloads
+from pricepanel.sources.payloads import Grid, landed_files, parse_grids
 
 _FILE_NAME = r"^(?:(.+)/)?([^/_]+)_([^/_]+)_WEEKLY_([0-9]{4})\.xlsx$"
 
@@ -37,7 +38,12 @@ _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 
 
 def read_workbook_folder(spark: SparkSession, folder: str, area: str | None = None) -> DataFrame:
-    """Every ``.xlsx`` file under a folder, as a row of ``price_workbooks`` with a ``problem``.
+    """Every ``.xlsx`` file under a folder, as a row of ``price_workbooks`` with a ``problem``."""
+    return with_payloads(list_workbooks(spark, folder, area))
+
+
+def list_workbooks(spark: SparkSession, folder: str, area: str | None = None) -> DataFrame:
+    """Every ``.xlsx`` file under a folder, still unread, with what its name says.
 
     Area, grade, market and year come from a path like ``north/Premium_Wholesale_WEEKLY_2017.xlsx``;
     files right in the folder belong to ``area``. If a file's prices can't be placed, ``problem``
@@ -48,7 +54,7 @@ def read_workbook_folder(spark: SparkSession, folder: str, area: str | None = No
         return F.nullif(F.regexp_extract("file_name", _FILE_NAME, nth), F.lit(""))
 
     problem = "CASE WHEN yr IS NULL THEN 'misnamed' WHEN area IS NULL THEN 'no_area' END"
-    files = read_files(spark, folder, "*.xlsx").select(
+    files = landed_files(spark, folder, ".xlsx").select(
         "file_id",
         F.ifnull(part(1), F.lit(area)).alias("area"),
         part(4).cast("int").alias("yr"),
@@ -56,7 +62,8 @@ def read_workbook_folder(spark: SparkSession, folder: str, area: str | None = No
         part(3).alias("market"),
         "file_name",
         "landed_at",
-        "payload",
+        "uri",
+        "n_bytes",
     )
     return files.withColumn("problem", F.expr(problem))
 

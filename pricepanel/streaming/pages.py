@@ -10,7 +10,7 @@ from pricepanel.operators.grids import page_prices
 from pricepanel.plans.prices import is_panel_page, report_columns
 from pricepanel.runtime import spread
 from pricepanel.sources.fetch_log import succeeded
-from pricepanel.sources.pages import page_grids
+from pricepanel.sources.pages import page_runs
 from pricepanel.streaming.trigger import run
 
 
@@ -30,7 +30,7 @@ def ingest_pages(
     )
     outcome = "if(succeeded, if(city IS NULL, 'no_rows', 'price'), 'failed')"
     rows = (
-        page_prices(page_grids(spread(pages)), keep_empty=True)
+        page_prices(page_runs(spread(pages)), keep_empty=True)
         .withColumn("outcome", F.expr(outcome))
         .drop("succeeded")
     )

@@ -510,27 +510,49 @@ def neighbour_components(db):
         yield *city, *min(group), len(group), len(group & markets)
 
 
-def market_distances(db):
-    """For each panel city, the length of the shortest way to every market that it can reach."""
-    markets = _cities(db, "market = 'wholesale' AND price IS NOT NULL")
-    roads = _grouped(
+def _road_map(db):
+    return _grouped(
         (row[at : at + 2], (row[2 - at : 4 - at], row[4]))
         for row in db.sql("FROM city_distances WHERE road_distance >= 0").fetchall()
         for at in (0, 2)
     )
+
+
+def _distances_from(start, roads):
+    reached, queue = {}, [(0.0, start)]
+    while queue:
+        distance, city = heapq.heappop(queue)
+        if city not in reached:
+            reached[city] = distance
+            for other, length in roads[city]:
+                heapq.heappush(queue, (distance + length, other))
+    return reached
+
+
+def market_distances(db):
+    """For each panel city, the length of the shortest way to every market that it can reach."""
+    markets, roads = _cities(db, "market = 'wholesale' AND price IS NOT NULL"), _road_map(db)
     result = {}
     for start in _cities(db):
-        reached, queue = {}, [(0.0, start)]
-        while queue:
-            distance, city = heapq.heappop(queue)
-            if city not in reached:
-                reached[city] = distance
-                for other, length in roads[city]:
-                    heapq.heappush(queue, (distance + length, other))
+        reached = _distances_from(start, roads)
         result[start] = {city: distance for city, distance in reached.items() if city in markets}
     return result
 
 
+def distance_completion(db):
+    members = db.sql("SELECT DISTINCT area, city_name, state FROM panel_prices").fetchall()
+    groups = list(_grouped((row[0], row[1:]) for row in members).values())
+    groups += [{row[:2], row[2:4]} for row in db.sql("FROM city_distances").fetchall()]
+    pairs = {pair for group in groups for pair in combinations(sorted(group), 2)}
+    roads = _road_map(db)
+    for origin, destinations in _grouped(pairs).items():
+        reached = _distances_from(origin, roads)
+        for city in destinations:
+            direct = [length for other, length in roads[origin] if other == city]
+            outcome = "measured" if direct else "estimated" if city in reached else "unreachable"
+            yield *origin, *city, min(direct, default=reached.get(city)), outcome
+
+
 def dummy_slope(units, dates, x, y):
     """Least squares with one indicator column per unit and per date."""
     codes = [np.unique(list(map(str, keys)), return_inverse=True)[1] for keys in (units, dates)]

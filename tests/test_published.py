@@ -7,7 +7,7 @@ import pytest
 
 from pricepanel.sources.csv_tables import read_csv
 from pricepanel.sources.published import Published
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, partition_sizes, rows_of
 
 pytestmark = pytest.mark.together
 
@@ -64,9 +64,11 @@ def test_a_path_without_csv_files_is_an_error_but_an_empty_table_is_not(spark, t
         Published(spark, f"{tmp_path}/other", SCHEMA).read()
 
 
-def test_csv_keeps_every_value_but_empty_and_na_text(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_csv_keeps_every_value_but_empty_and_na_text(spark, tmp_path, line_breaks):
     schema = "text string, day date, price double"
     texts = ['a,"b"', " a ", "a\nb", "a\r\nb", "a\r", "\\", '\\"', "#", "É", " ", "\t", '"', " NA"]
+    texts = [text for text in [*texts, "text"] if line_breaks or "\n" not in text]
     rows = [(text, date(1, 1, 1), 0.1 + 0.2) for text in texts] + [(None, None, 5e-324)]
     table = Published(spark, f"{tmp_path}/values", schema, csv=True)
     table.replace(frame(spark, schema, [*rows, ("", None, None), ("NA", None, None)]).coalesce(1))
@@ -76,8 +78,33 @@ def test_csv_keeps_every_value_but_empty_and_na_text(spark, tmp_path):
     assert "\nNA,NA,4.9E-324\n" in file.read_text()
 
 
+def splitting(spark):
+    """A session for which a file of some hundred kilobytes is large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    return session
+
+
+@pytest.mark.parametrize("odd_key", ['a,"b"', 'a\n2016,"b",1'])
+def test_one_large_csv_is_split_among_tasks_unless_a_value_spans_lines(spark, tmp_path, odd_key):
+    session = splitting(spark)
+    rows = [(2016, odd_key if at % 1000 == 7 else "key", float(at)) for at in range(10_000)]
+    table = Published(session, f"{tmp_path}/values", SCHEMA, csv=True)
+    table.replace(frame(session, SCHEMA, rows).coalesce(1))
+    (file,) = Path(table.path).glob("*.csv")
+    for found in (table.read(), read_csv(session, str(file), SCHEMA, large_file_bytes=20_000)):
+        assert (len(partition_sizes(found)) > 5) == ("\n" not in odd_key)
+        assert_same_rows(rows_of(found), rows)
+
+
+def test_a_lone_column_keeps_its_blank_values(spark, tmp_path):
+    table, rows = Published(spark, f"{tmp_path}/values", csv=True), [(" ",), ("a",), (None,)]
+    assert_same_rows(rows_of(table.replace(frame(spark, "key string", rows))), rows)
+
+
+@pytest.mark.parametrize("large_file_bytes", [1, 1000])
 @pytest.mark.parametrize("text", ["yr,value,key\n2016,1,1\n", "yr,key,value\nsoon,a,1\n"])
-def test_csv_that_does_not_fit_the_schema_is_rejected(spark, tmp_path, text):
+def test_csv_that_does_not_fit_the_schema_is_rejected(spark, tmp_path, text, large_file_bytes):
     (tmp_path / "values.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), SCHEMA).collect()
+        read_csv(spark, str(tmp_path), SCHEMA, large_file_bytes).collect()

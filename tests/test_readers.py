@@ -7,10 +7,11 @@ import pytest
 from pricepanel.functions.markup import has_table
 from pricepanel.operators.grids import grid_rows
 from pricepanel.plans.names import state_names
-from pricepanel.plans.prices import tidy_workbooks
+from pricepanel.plans.prices import tidy_pages, tidy_workbooks
+from pricepanel.plans.taxes import report_rates
 from pricepanel.sources.csv_reports import csv_grids, csv_records, read_csv_folder
 from pricepanel.sources.json_files import gazetteer_entries, malformed_gazetteers, read_json_folder
-from pricepanel.sources.pages import first_table
+from pricepanel.sources.pages import first_table, first_table_runs
 from pricepanel.sources.workbooks import (
     first_sheet,
     read_workbook_folder,
@@ -18,6 +19,7 @@ from pricepanel.sources.workbooks import (
     workbook_grids,
 )
 from tests import awkward
+from tests.plain import formats
 from tests.support import evaluate, frame, rows_of
 
 
@@ -40,6 +42,32 @@ def test_first_table(page, grid):
     assert first_table(page) == grid
 
 
+def test_runs_unfold_to_the_grid_of_a_plain_parser():
+    rng = random.Random(6)
+    for _ in range(500):
+        cells = [f"<td colspan={rng.choice([1, 1, 2, 3, 9])}>{at}" for at in range(9)]
+        page = "<table><tr>" + "".join(rng.sample([*cells, *["<tr>"] * 4], rng.randint(0, 13)))
+        assert first_table(page) == formats.html_grid(page)
+        assert len(first_table_runs(page)[1]) <= page.count("<td") + 1
+
+
+def test_a_cell_of_billions_of_columns_is_repeated_only_where_it_is_kept(spark):
+    vast = "<td colspan=2000000000>"
+    titles = f"<table><tr>{vast}Title<tr>{vast}Unit{vast}More"
+    page = f"{titles}<tr><td>2016 DATE<td colspan=2>1/5<td>1/12{vast}Notes<tr>{vast}West"
+    page += f"<tr><td>ORM<td>60.4{vast}61.5"
+    prices = tidy_pages(frame(spark, "body string", [(page,)]))
+    expected = [(5, "ORM", 60.4), (5, "ORM", 61.5), (12, "ORM", 61.5)]
+    assert sorted(rows_of(prices.selectExpr("day(price_date)", "city", "price"))) == expected
+
+    report = f"{titles}<tr><tr><td><td colspan=3>2016-01-01<tr><td><tr>{vast}Veskara"
+    reports = [("html", f"{report}<tr><td>Gasoline{vast}13")]
+    rates = report_rates(
+        frame(spark, "file_type string, body string", reports), frame(spark, "region_files", [])
+    )
+    assert rows_of(rates.select("state_name", "tax")) == [("Veskara", 13.0)] * 3
+
+
 def test_the_quick_table_check_agrees_with_the_parser(spark):
     rng = random.Random(1)
     pieces = ["<table>", "</TABLE>", "<tr>", "<tr", "<td>", "<!--", "-->", "<script>", "</script>"]
