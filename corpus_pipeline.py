@@ -7,6 +7,8 @@ are judged whole, null and empty ones pass every filter, and an empty table stay
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from pricepanel.llm.repeated_spans import remove_repeats
 from pricepanel.llm.shingles import Resemblance
 from pricepanel.llm.tables import load
 from pricepanel.llm.toxicity import drop_toxic, train_toxicity
+from pricepanel.sources.catalog import table_path
+from pricepanel.sources.published import Published
+from pricepanel.sources.storage import Location
 
 # Over fifty words always make a passage. Stock phrases and boilerplate lines are shorter, and stay.
 PASSAGE_BYTES = 400
@@ -82,9 +87,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each one's result is written as Parquet and read again.
+
+    The results last as long as the application, unless they go to an ``output`` folder. A run on
+    the same input files into the same folder takes up after the last stage that was finished.
+    """
     docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir))
+    folder = output and f"{output}/{_input_mark(spark, sf_dir)}"
+    for name, stage in STAGES:
+        if not folder:
+            docs = keep(stage(spark, docs, sf_dir))
+            continue
+        result = Published(spark, f"{folder}/{name}")
+        docs = result.read() if result.edition() else result.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def _input_mark(spark: SparkSession, sf_dir: str) -> str:
+    paths = (table_path(sf_dir, name) for name in ("documents", "labels", "benchmark"))
+    files = " ".join(Location(spark, path).fingerprint() for path in paths)
+    return hashlib.sha256(files.encode()).hexdigest()[:16]
