@@ -35,7 +35,7 @@ from pricepanel.operators.graph import connected_components
 from pricepanel.operators.name_trie import Work, search_tries
 from pricepanel.operators.tile_search import link_tiles, search_tiles
 from pricepanel.operators.tiles import cogroup_tiles
-from pricepanel.runtime import checkpoint, measured
+from pricepanel.runtime import checkpoint, measured, task_count
 
 NEAR = 0.95
 CLOSE = 0.9
@@ -46,6 +46,9 @@ TILE_ROWS = 8192
 # A trie is the better the more names it has, so its tile holds this many times more than labels.
 _TRIE_WIDTH = 8
 
+# Labels are shared out among all tasks, but fewer than this aren't worth building a trie for.
+_FEWEST_LABELS = 512
+
 # From labels with their ``floor``, and their number, to the pairs found for them.
 _Step = Callable[[DataFrame, int], DataFrame]
 
@@ -199,8 +202,9 @@ class _Search:
 
     def _in_tries(self, depth: int, probes: DataFrame, n_labels: int) -> DataFrame:
         index = self.places.withColumn("key", F.expr(branch_of("city_name", depth)))
-        keys, most_rows = [*self.within, "key"], max(n_labels, self.n_places // _TRIE_WIDTH)
-        tiles = cogroup_tiles(probes, index, keys, self.tile_rows, most_rows, _TRIE_WIDTH)
+        even = max(n_labels // task_count(probes.sparkSession) + 1, _FEWEST_LABELS)
+        tile = min(even, self.tile_rows), _TRIE_WIDTH * self.tile_rows
+        tiles = cogroup_tiles(probes, index, [*self.within, "key"], tile, (n_labels, self.n_places))
         return search_tries(tiles, "city", "city_name", self.k, self.work)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,14 +13,16 @@ from pricepanel.runtime import task_count
 
 TILE_ROWS = 2048
 
+# A number of rows for both sides, or one for the left and one for the right.
+PerSide = float | tuple[int, int]
+
 
 def cogroup_tiles(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    tile_rows: int,
-    most_rows: int | None = None,
-    width: int = 1,
+    tile_rows: PerSide,
+    most_rows: PerSide = math.inf,
 ) -> DataFrame:
     """One row per tile, with the arrays ``lefts`` and ``rights`` of both sides' other columns.
 
@@ -28,8 +31,7 @@ def cogroup_tiles(
     of the other side's, so a busy key becomes many small units of work.
 
     The rows of a side must be distinct. ``most_rows`` is a known limit on a key's rows on either
-    side; if a tile can hold that many, the keys needn't be counted. For the right side, both
-    numbers count ``width`` times.
+    side; if a tile can hold that many, the keys needn't be counted.
     """
 
     def tagged(side: DataFrame, name: str) -> DataFrame:
@@ -38,9 +40,9 @@ def cogroup_tiles(
 
     both = tagged(left, "l").unionByName(tagged(right, "r"), allowMissingColumns=True)
     tile = list(keys)
-    if most_rows is None or most_rows > tile_rows:
+    if any(most > size for most, size in zip(_per_side(most_rows), _per_side(tile_rows))):
         tile += ["l_slice", "r_slice"]
-        both = _slice(both, keys, tile_rows, width)
+        both = _slice(both, keys, *_per_side(tile_rows))
         both = both.repartition(task_count(left.sparkSession), *tile)
     return (
         both.groupBy(*tile)
@@ -50,13 +52,17 @@ def cogroup_tiles(
     )
 
 
-def _slice(both: DataFrame, keys: Sequence[str], tile_rows: int, width: int) -> DataFrame:
+def _per_side(n_rows: PerSide) -> tuple[float, float]:
+    return n_rows if isinstance(n_rows, tuple) else (n_rows, n_rows)
+
+
+def _slice(both: DataFrame, keys: Sequence[str], left_rows: int, right_rows: int) -> DataFrame:
     """Put each row in one slice of its own side, with a copy for every slice of the other."""
     busy = (
         both.groupBy(*keys)
         .agg(
-            F.ceil(F.count("l") / tile_rows).alias("l_slices"),
-            F.ceil(F.count("r") / (width * tile_rows)).alias("r_slices"),
+            F.ceil(F.count("l") / left_rows).alias("l_slices"),
+            F.ceil(F.count("r") / right_rows).alias("r_slices"),
         )
         .where("l_slices > 1 OR r_slices > 1")
     )
