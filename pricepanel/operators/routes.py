@@ -76,30 +76,21 @@ def _search(roads: DataFrame, degrees: DataFrame, targets: DataFrame) -> DataFra
     """From each ``a`` of ``targets``, the ``distance`` to them and to all nodes that are nearer.
 
     ``targets`` have the distance that is known so far. Each pass follows only the roads of nodes
-    that have just come closer.
+    that have just come closer, and leaves the searches that have ended behind.
     """
     starts = targets.selectExpr("a", "a AS b", "0D AS distance", "false AS is_target").distinct()
-    reached = starts.withColumn("closer", F.lit(True)).union(
+    found = reached = starts.withColumn("closer", F.lit(True)).union(
         targets.selectExpr("a", "b", "distance", "true", "false")
     )
-    while True:
-        radii = reached.where("is_target").groupBy("a").agg(F.max("distance").alias("radius"))
-        frontier = Lookup.of(
-            reached.where("closer")
-            .join(radii, "a")
-            .where("distance < radius")
-            .selectExpr("a AS start", "b AS a", "distance", "radius"),
-            store,
-        )
-        if not frontier.measures["n_bytes"]:
-            return reached.drop("closer")
+    while (frontier := _frontier(reached)).measures["n_rows"]:
         arrivals = (
             frontier.join(roads, ["a"], "inner", counts=degrees)
             .where("distance + length < radius")
             .selectExpr("start AS a", "b", "distance + length AS offered")
         )
         reached = store(
-            reached.unionByName(arrivals, allowMissingColumns=True)
+            reached.join(frontier.table.selectExpr("start AS a").distinct(), "a", "left_semi")
+            .unionByName(arrivals, allowMissingColumns=True)
             .groupBy("a", "b")
             .agg(
                 F.expr("least(min(distance), min(offered)) AS distance"),
@@ -107,3 +98,15 @@ def _search(roads: DataFrame, degrees: DataFrame, targets: DataFrame) -> DataFra
                 F.expr("min(offered) < ifnull(min(distance), double('inf')) AS closer"),
             )
         )
+        found = found.union(reached.where("closer"))
+    return found.groupBy("a", "b").agg(
+        F.min("distance").alias("distance"), F.max("is_target").alias("is_target")
+    )
+
+
+def _frontier(reached: DataFrame) -> Lookup:
+    """The nodes to go on from, with the ``radius`` within which their search's targets lie."""
+    radii = reached.where("is_target").groupBy("a").agg(F.max("distance").alias("radius"))
+    within = reached.where("closer").join(radii, "a").where("distance < radius")
+    frontier = within.selectExpr("a AS start", "b AS a", "distance", "radius")
+    return Lookup.of(frontier, store, n_rows=F.count("*"))
