@@ -40,12 +40,13 @@ def start_tables(spark: SparkSession, inputs: str, n_buckets: int | None = None)
 
 
 def land(
-    rows: DataFrame, inputs: str, name: str, read: Callable[[DataFrame], DataFrame] | None = None
+    rows: DataFrame, inputs: str, name: str, read: Callable[..., DataFrame] | None = None
 ) -> None:
     """Append to an input table the rows whose id, the first column, it doesn't have yet.
 
     Landing the same rows again, or after a stop, adds only what is missing. Rows that only list
     files are completed by ``read``, so a file that has been landed is never opened again.
+    If one can't be opened, nothing is landed.
     """
     spark, path = rows.sparkSession, table_path(inputs, name)
     if not Location(spark, path).is_folder():
@@ -56,7 +57,7 @@ def land(
     # Even an empty append changes the table's files, and would make a run redo its stages.
     if missing.isEmpty():
         return
-    missing = (read(missing) if read else missing).select(*stored.columns)
+    missing = (read(missing, strict=True) if read else missing).select(*stored.columns)
     if log := bucketed_log(spark, inputs, name):
         log.append(missing)
     else:

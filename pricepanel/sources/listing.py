@@ -26,7 +26,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from pricepanel.runtime import checkpoint, local_table, measured, task_count
 from pricepanel.sources.storage import Location, task_file_system
 
-BYTES_PER_TASK = 128 << 20
+_BYTES_PER_TASK = 128 << 20
 
 # Opening a file takes about as long as reading this much of one.
 _OPEN_COST = 256 << 10
@@ -85,20 +85,32 @@ def list_files(
     return reduce(DataFrame.union, files).select(*level.columns, "n_bytes", changed_at)
 
 
-def with_payloads(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+def with_payloads(files: DataFrame, strict: bool = False) -> DataFrame:
     """Replace the ``uri`` and ``n_bytes`` of listed files by their ``payload``.
 
-    A task holds only a few megabytes of them at a time, or one file if that is larger.
+    A task holds only a few megabytes of them at a time, or one file if that is larger. A file that
+    has gone since it was listed, or may not be opened, has a null payload; with ``strict`` it is
+    an error. Any other failure is always one, so that the task is tried again.
     """
     n_files, cost = files.agg(F.count("*"), F.sum(F.col("n_bytes") + _OPEN_COST)).first()
-    n_tasks = max(math.ceil((cost or 0) / bytes_per_task), task_count(files.sparkSession))
+    n_tasks = max(math.ceil((cost or 0) / _BYTES_PER_TASK), task_count(files.sparkSession))
+
+    def content(uri: str) -> bytes | None:
+        system, path = task_file_system(uri)
+        try:
+            with system.open_input_file(path) as file:
+                return file.read()
+        except (FileNotFoundError, PermissionError):
+            if strict:
+                raise
+            return None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(_READS_AT_ONCE) as pool:
             for batch in batches:
                 lots = np.cumsum(batch["n_bytes"].to_numpy()) // _BYTES_AT_ONCE
                 for lot in (batch.filter(pa.array(lots == nth)) for nth in np.unique(lots)):
-                    payloads = pa.array(pool.map(_read, lot["uri"].to_pylist()), pa.binary())
+                    payloads = pa.array(pool.map(content, lot["uri"].to_pylist()), pa.binary())
                     yield lot.drop_columns(["uri", "n_bytes"]).append_column("payload", payloads)
 
     fields = [*files.drop("uri", "n_bytes").schema, StructField("payload", BinaryType())]
@@ -106,10 +118,10 @@ def with_payloads(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> Dat
     return dealt.mapInArrow(read, StructType(fields))
 
 
-def with_bodies(files: DataFrame) -> DataFrame:
+def with_bodies(files: DataFrame, strict: bool = False) -> DataFrame:
     """Like ``with_payloads``, with each file's UTF-8 text as ``body`` in place of its payload."""
     text = F.make_valid_utf8(F.col("payload").cast("string"))
-    return with_payloads(files).withColumn("body", text).drop("payload")
+    return with_payloads(files, strict).withColumn("body", text).drop("payload")
 
 
 def _entries(folders: DataFrame) -> DataFrame:
@@ -148,9 +160,3 @@ def _list(uri: str, file_name: str) -> Iterator[tuple]:
                 entry.size,
                 (entry.mtime_ns or 0) // 10**6,
             )
-
-
-def _read(uri: str) -> bytes:
-    system, path = task_file_system(uri)
-    with system.open_input_file(path) as file:
-        return file.read()

@@ -78,6 +78,19 @@ def test_many_folders_keep_their_columns_and_may_be_missing(spark, tmp_path):
         files_under(spark, f"{tmp_path}/c")
 
 
+@pytest.mark.together
+def test_a_file_that_goes_after_it_was_listed_is_reported_but_never_landed(spark, tmp_path):
+    folder = fill(tmp_path / "files", {"stays.json": b"[]", "goes.json": b"[]"})
+    listed = landed_files(spark, folder, ".json")
+    (tmp_path / "files" / "goes.json").unlink()
+    (unread,) = malformed_gazetteers(with_bodies(listed)).collect()
+    assert unread.file_name == "goes.json"
+    intake.start_tables(spark, f"{tmp_path}/inputs")
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        intake.land(listed, f"{tmp_path}/inputs", "region_files", with_bodies)
+    assert load(spark, f"{tmp_path}/inputs", "region_files").isEmpty()
+
+
 @pytest.mark.parametrize("uri", ["/a b/%20:#?", "file:/a b/%20:#?", "file:///a b/%20:#?"])
 def test_a_path_is_taken_as_it_is_written(uri):
     assert task_file_system(uri)[1] == "/a b/%20:#?"
@@ -87,9 +100,9 @@ def test_a_path_is_taken_as_it_is_written(uri):
 def test_landing_opens_only_the_files_that_are_new(spark, tmp_path):
     inputs, opened = f"{tmp_path}/inputs", []
 
-    def read(files):
+    def read(files, strict):
         opened.append(sorted(row.file_name for row in files.collect()))
-        return with_bodies(files)
+        return with_bodies(files, strict)
 
     intake.start_tables(spark, inputs)
     for arrived in (["a.json", "_b.json"], [], ["c.json"]):
