@@ -4,10 +4,14 @@ import random
 from collections import Counter
 from itertools import combinations, combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricepanel.operators.blocking import index_keys, probe_keys
 from pricepanel.operators.matching import best_matches, name_families, similar_names
+from pricepanel.operators.name_trie import NameTrie
+from pricepanel.operators.tile_search import Side
 from tests.plain.formats import jaro_winkler, ranked_places
 from tests.plain.queries import groups_of
 from tests.support import assert_same_rows, frame, rows_of
@@ -51,6 +55,33 @@ def test_best_matches_are_those_of_scoring_every_pair(spark, k, tile_rows):
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize("k", [1, 2, 7])
+def test_the_tries_of_many_tiles_give_what_scoring_every_pair_does(k):
+    rng = random.Random(k)
+
+    def texts(most):
+        # "A", "Á" and "ā" share a bit of the masks.
+        letters = rng.choice(["AB", "AÁā🙂", LETTERS])
+        return sorted({"".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(most)})
+
+    tiles = [(["", *texts(8)], texts(rng.choice([1, 5, 150]))) for _ in range(40)]
+    labels, names = (
+        Side(pa.array([[{"text": text} for text in own] for own in side]), "text")
+        for side in zip(*tiles)
+    )
+    floors = rng.choices([0, 0, 0.5, 0.85], k=len(labels.tile))
+    left, right, scores = NameTrie(names).best(labels, np.array(floors, float), k)
+    found = zip(left.tolist(), names.rows.field(0).take(right).to_pylist(), scores.tolist())
+    asking = ((label, [(name, "") for name in own]) for texts, own in tiles for label in texts)
+    expected = [
+        (at, name, jw)
+        for at, (label, places) in enumerate(asking)
+        for name, _, jw in ranked_places(label, places)[:k]
+        if round(jw, 9) >= floors[at]
+    ]
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("threshold", [0.98, 0.95, 0.9, 0.6])
 def test_no_similar_pair_is_missed(spark, threshold):
     names = families(5, n_stems=25, n_each=10)
