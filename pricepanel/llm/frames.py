@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import threading
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.runtime import measured, spare_name, store, task_count
@@ -13,21 +16,42 @@ from pricepanel.runtime import measured, spare_name, store, task_count
 # An id alone may be null or repeated. Rows that agree in both of these get the same results.
 IDENTITY = ["doc_id", "text_hash"]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # There is about a salt per task, up to this many. A group notes those of its rows in a bit set.
 _MOST_SALTS = 1024
 
+_lock = threading.Lock()
+_n_storing: Counter[SparkSession] = Counter()
+
 
 def keep(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, after which their shuffle files aren't needed.
+    """Write ``rows`` to the shared folder and free the shuffle files that led to them."""
+    with _releasing_shuffles(rows.sparkSession):
+        return store(rows)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on while any step is being stored, unless the session has its own value.
 
-    Unless the session has its own choice, it is told once to free such files when a query ends.
+    Spark has no such switch for one query. Left on, it would take their files from results that
+    are read later or twice, as by ``toLocalIterator``.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_RELEASE_SHUFFLES, None) is None:
-        settings.set(_RELEASE_SHUFFLES, "true")
-    return store(rows)
+    with _lock:
+        is_ours = spark in _n_storing or spark.conf.get(RELEASE_SHUFFLES, None) is None
+        if is_ours:
+            spark.conf.set(RELEASE_SHUFFLES, "true")
+            _n_storing[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            if is_ours:
+                _n_storing[spark] -= 1
+                if not _n_storing[spark]:
+                    del _n_storing[spark]
+                    spark.conf.unset(RELEASE_SHUFFLES)
 
 
 def keep_counted(rows: DataFrame, counted: str = "*") -> tuple[DataFrame, int]:

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pricepanel.llm.frames import join_busy, sample, with_totals
+from pricepanel.llm.frames import RELEASE_SHUFFLES, join_busy, keep, sample, with_totals
+from pricepanel.runtime import run_together
 from tests.support import assert_same_rows, partition_sizes, rows_of
 
 pytestmark = pytest.mark.together
@@ -34,6 +35,17 @@ def test_a_busy_join_gives_the_rows_of_a_plain_one(spark):
     assert max(partition_sizes(joined)) < 2000
 
 
+@pytest.mark.parametrize("choice", [None, "true", "false"])
+def test_storing_steps_leaves_the_settings_of_a_session_as_they_were(spark, choice):
+    session = spark.newSession()
+    session.conf.unset(RELEASE_SHUFFLES)
+    if choice:
+        session.conf.set(RELEASE_SHUFFLES, choice)
+    kept = run_together(session, *[lambda: keep(session.range(100).distinct())] * 3)
+    assert session.conf.get(RELEASE_SHUFFLES, None) == choice
+    assert [rows.count() for rows in kept] == [100] * 3
+
+
 def test_a_sample_is_the_same_however_rows_are_partitioned(spark):
     few, many = (rows_of(sample(spark.range(0, 50_000, 1, n), 100, "id")) for n in (1, 7))
     assert few == many and len(few) == 100
