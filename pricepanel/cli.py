@@ -220,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
         loose.add_argument(f"--{kind}", metavar="FOLDER", help=meaning)
     loose.add_argument("--area", help="the area of workbooks that lie in no subfolder")
     loose.add_argument("--tables", metavar="FOLDER", help="other input tables, to copy from")
-    loose.add_argument("--buckets", type=int, help="buckets of the two fetch logs, if they are new")
+    loose.add_argument("--buckets", type=int, help="buckets of new fetch logs; 0 for none")
     pages = add("fetch-pages", _fetch_pages, ["inputs", "log"], years, fetching)
     pages.add_argument("--url", default=REPORT_SITE, help="where the reports are published")
     pages.add_argument("--area", action="append", default=[], help="an area not fetched before")

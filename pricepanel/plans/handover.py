@@ -21,7 +21,7 @@ def hand_over(stages: Mapping[str, DataFrame], outputs: Outputs) -> dict[str, Da
     def write_and_check(name: str) -> DataFrame:
         table = outputs.stage(name)
         stored = table.replace(stages[name])
-        n_given, n_stored = stages[name].count(), stored.count()
+        n_given, n_stored = table.n_rows_written(), stored.count()
         if n_stored != n_given:
             raise OSError(f"{table.path} holds {n_stored} rows instead of {n_given}")
         return stored

@@ -30,10 +30,11 @@ def start_tables(spark: SparkSession, inputs: str, n_buckets: int | None = None)
     """Make each landed table that is absent, without rows.
 
     The two logs of fetches get ``n_buckets`` by request; by default as many as a shuffle has tasks.
+    With 0 they get none, which suits a log in which one request has much of all attempts.
     """
     for name in LANDED_TABLES:
         path, schema = table_path(inputs, name), SCHEMAS[name]
-        if name not in REQUESTS:
+        if name not in REQUESTS or n_buckets == 0:
             local_table(spark, [], schema).write.mode("ignore").parquet(path)
         elif not Location(spark, path).exists():
             BucketedLog(spark, path, schema, REQUESTS[name], n_buckets or task_count(spark)).start()

@@ -48,6 +48,10 @@ class Published:
         """The name of the current edition, which starts with when it was written; None if none."""
         return self._switch.mark().get("edition")
 
+    def n_rows_written(self) -> int | None:
+        """How many rows the writer of a CSV table's current edition was given."""
+        return self._switch.mark().get("n_rows")
+
     def read(self) -> DataFrame:
         """The current rows. It is an error if there is no edition, or it is being switched."""
         if not (mark := self._switch.mark()):

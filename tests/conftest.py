@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Tests run side by side, and some read a result twice.
+            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         },

@@ -63,6 +63,12 @@ def test_a_stream_reads_a_log_in_buckets(spark, awkward_folder, tmp_path):
     check("stream_page_ingest", streamed.toArrow(), awkward_folder)
 
 
+def test_buckets_can_be_declined(spark, tmp_path):
+    intake.start_tables(spark, str(tmp_path), n_buckets=0)
+    assert bucketed_log(spark, str(tmp_path), "price_pages") is None
+    assert load(spark, str(tmp_path), "price_pages").isEmpty()
+
+
 def test_a_folder_with_other_files_gets_no_buckets(spark, inputs):
     path = table_path(inputs, "tax_reports")
     with pytest.raises(FileExistsError):
