@@ -17,14 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pricepanel.llm.arrays import concatenated, mix, text_lots
-from pricepanel.llm.frames import keep
+from pricepanel.llm.frames import keep_counted
 from pricepanel.llm.set_sketch import SetSketcher
 from pricepanel.llm.shingles import Resemblance
 from pricepanel.operators.tiles import cogroup_tiles
-from pricepanel.runtime import in_slices
+from pricepanel.runtime import in_slices, task_count
 
 N_REGISTERS = 2048
+
+# A tile has this many sets a side, or fewer if the cluster would else have idle tasks.
 TILE_ROWS = 4096
+_FEWEST_TILE_ROWS = 64
 
 # The chance that the bands miss a pair right on the threshold.
 MISS = 1e-6
@@ -74,9 +77,10 @@ def close_pairs(sets: DataFrame, resemblance: Resemblance, shape: tuple[int, int
             yield pa.record_batch(columns, [*described, "bits", "keys"])
 
     schema = f"{sets.select(*described).schema.toNullable().toDDL()}, bits binary, keys array<long>"
-    banded = keep(sets.mapInArrow(sketch, schema))
+    banded, n_sets = keep_counted(sets.mapInArrow(sketch, schema))
     banded = banded.selectExpr(*described, "bits", "explode(keys) AS key")
-    tiles = cogroup_tiles(banded.where("is_apart"), banded, ["key"], TILE_ROWS)
+    even = max(n_sets // math.isqrt(task_count(sets.sparkSession)), _FEWEST_TILE_ROWS)
+    tiles = cogroup_tiles(banded.where("is_apart"), banded, ["key"], min(even, TILE_ROWS))
     return tiles.mapInArrow(partial(_compare_bits, resemblance.threshold), "a long, b long")
 
 
