@@ -29,11 +29,16 @@ class StepSchedule:
             steps.withColumn("_until", next_step).withColumn("_period", F.explode(periods))
         )
 
-    def attach(self, rows: DataFrame, date: str) -> DataFrame:
-        """Every row once, with the columns of its step; null before the first or without a date."""
+    def attach(self, rows: DataFrame, date: str, like: DataFrame | None = None) -> DataFrame:
+        """Every row once, with the columns of its step; null before the first or without a date.
+
+        Stored rows that are spread ``like`` these spare a shuffled join its search for busy keys.
+        """
         in_force = F.expr(f"`{self._date}` <= `{date}` AND (_until IS NULL OR `{date}` < _until)")
-        placed = rows.withColumn("_period", _period(F.least(date, self._horizon)))
-        joined = self._spans.join(placed, [*self._keys, "_period"], where=in_force)
+        period = _period(F.least(date, self._horizon))
+        counts = None if like is None else like.withColumns({"_period": period, "n_rows": F.lit(1)})
+        placed = rows.withColumn("_period", period)
+        joined = self._spans.join(placed, [*self._keys, "_period"], where=in_force, counts=counts)
         return joined.drop("_period", "_until")
 
 

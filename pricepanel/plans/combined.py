@@ -22,8 +22,12 @@ def combine(
     schedule: TaxSchedule,
     unpriced: DataFrame | None = None,
 ) -> DataFrame:
-    """One combined row per panel row. Prices after the schedule's last date get no tax."""
-    return schedule.attach(imputed.attach(panel, unpriced), expires=True).select(*COLUMNS)
+    """One combined row per panel row. Prices after the schedule's last date get no tax.
+
+    Given a stored copy of its ``unpriced`` rows, the panel is read once even if the joins shuffle.
+    """
+    filled = imputed.attach(panel, unpriced)
+    return schedule.attach(filled, expires=True, like=unpriced).select(*COLUMNS)
 
 
 def run_merge_job(

@@ -93,12 +93,15 @@ class TaxSchedule:
         """Whether ``price_date`` lies after the last date that any rate mentions. Never null."""
         return (F.col("price_date") > self._last_date).eqNullSafe(True)
 
-    def attach(self, prices: DataFrame, expires: bool = False) -> DataFrame:
+    def attach(
+        self, prices: DataFrame, expires: bool = False, like: DataFrame | None = None
+    ) -> DataFrame:
         """Add the ``tax`` in force in each row's state on its ``price_date``, and its ``tax_date``.
 
         A state's last rate runs on forever, unless the schedule ``expires`` after its last date.
+        ``like`` is as for ``StepSchedule.attach``.
         """
-        taxed = self._steps.attach(prices, "price_date")
+        taxed = self._steps.attach(prices, "price_date", like)
         if not expires:
             return taxed
         is_covered = ~self.is_outrun()

@@ -93,7 +93,9 @@ def watched(rows):
     return rows.mapInArrow(counted, rows.schema), lambda: n_read.value / rows.count()
 
 
-def test_the_merge_job_reads_the_panel_three_times(spark, sample_folder, tmp_path):
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_the_merge_job_reads_the_panel_three_times(request, session, sample_folder, tmp_path):
+    spark = request.getfixturevalue(session)
     panel, *others = load_all(spark, sample_folder, "panel_prices", "city_distances", "tax_rates")
     panel, n_passes = watched(panel)
     run_merge_job(panel, *others, Outputs(spark, str(tmp_path))).toArrow()
