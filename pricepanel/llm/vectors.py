@@ -30,5 +30,15 @@ def matrix(vectors: pa.ListArray, width: int, kind: type = float) -> np.ndarray:
     """A row for each vector of at most ``width`` components, padded with zeros."""
     rows = np.zeros((len(vectors), width), kind)
     lengths = vectors.value_lengths().fill_null(0).to_numpy()
-    rows[unfold(lengths)] = vectors.flatten().to_numpy()
+    rows[unfold(lengths)] = np.asarray(vectors.flatten())
     return rows
+
+
+def finite_matrix(vectors: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``matrix`` of any vectors, cut to ``width``, and which are finite. The others are 0."""
+    usable, values = np.array(vectors.is_valid()), np.asarray(vectors.flatten(), float)
+    owner, place = unfold(vectors.value_lengths().fill_null(0).to_numpy())
+    usable[owner[~np.isfinite(values)]] = False
+    rows, taken = np.zeros((len(vectors), width)), usable[owner] & (place < width)
+    rows[owner[taken], place[taken]] = values[taken]
+    return rows, usable

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.bidiagonal import EPSILON, Bidiagonal
 from pricepanel.llm.frames import keep, keep_counted
-from pricepanel.llm.vectors import is_finite, matrix
+from pricepanel.llm.vectors import finite_matrix, is_finite, matrix
 from pricepanel.runtime import in_slices
 
 # A triangle of this width takes 128 MB.
@@ -93,10 +93,10 @@ def whiten(rows: DataFrame, model: Whitening) -> DataFrame:
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
         mean, weights = shared.value
-        return _listed((matrix(vectors, width) - mean) @ weights, vectors.is_null())
+        given, is_usable = finite_matrix(vectors, width)
+        return _listed((given - mean) @ weights, pa.array(~is_usable))
 
-    usable = F.when(is_finite(F.col("vector")), F.slice("vector", 1, width))
-    return rows.withColumn("whitened", project(usable))
+    return rows.withColumn("whitened", project("vector"))
 
 
 def identity_error(rows: DataFrame, model: Whitening) -> float:
@@ -116,21 +116,25 @@ def exact_deviation(fitted: DataFrame, n: int) -> Column:
 
     For vectors of whole numbers that is a whole number. It is null where a long can't hold it.
     """
-    exact = F.col("col").try_cast("long").cast("decimal(28)")
-    total = F.when(F.count(exact) == F.count("*"), F.sum(exact))
+    component = F.col("col").try_cast("long").cast("decimal(28)")
+    total = F.when(F.count(component) == F.count("*"), F.sum(component))
     sums = sorted(fitted.select(F.posexplode("vector")).groupBy("pos").agg(total).collect())
     if any(own is None for _, own in sums):
         return F.lit(None).cast("long")
     # With a sum as n * whole + rest, no step overflows unless the result does.
-    parts = ", ".join("struct({}L, {}L)".format(*divmod(int(own), n)) for _, own in sums)
-    means = F.expr(f"array({parts})").cast("array<struct<whole: long, rest: long>>")
-
-    def squared(component: Column, mean: Column) -> Column:
-        offset = F.try_subtract(F.ifnull(component, F.lit(0)).try_cast("long"), mean.whole)
-        scaled = F.try_subtract(F.try_multiply(offset, F.lit(n)), mean.rest)
-        return F.try_multiply(scaled, scaled)
-
-    return F.aggregate(F.zip_with("vector", means, squared), F.lit(0).cast("long"), F.try_add)
+    whole, rest = np.array([divmod(int(own), n) for _, own in sums], np.int64).reshape(-1, 2).T
+
+    @F.arrow_udf("long")
+    def deviation(vectors: pa.Array) -> pa.Array:
+        rows, fits = finite_matrix(vectors, len(sums))
+        rough = np.square(n * (rows - whole) - rest).sum(1)
+        fits &= (rough < 1.5 * 2**63) & (np.abs(rows) < 2**63).all(1)
+        scaled = n * ((rows * fits[:, None]).astype(np.int64) - whole) - rest
+        # What the rough sum lets through wraps at most into the negative numbers.
+        exact = np.square(scaled).sum(1)
+        return pa.array(exact, mask=~fits | (exact < 0))
+
+    return deviation("vector")
 
 
 def _finite(rows: DataFrame) -> DataFrame:
