@@ -7,12 +7,14 @@ import re
 import uuid
 from contextlib import closing
 from copy import copy
-from functools import cache
 from typing import Any, NamedTuple
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Not `functools.cache`, whose wrapper can't travel to an executor that lacks this package.
+_connections: dict[str, tuple[FileSystem, str]] = {}
+
 
 class Location:
     """A path, resolved through Hadoop so that any scheme Spark can read will do."""
@@ -94,15 +96,13 @@ class Location:
 def task_file_system(uri: str) -> tuple[FileSystem, str]:
     """How a task, which has no Hadoop client, reaches a ``Location.uri()`` or an absolute path."""
     scheme, authority, path = re.fullmatch(r"(?s)(?:([^:/]+):)?(?://([^/]*))?(.*)", uri).groups()
-    system, root = _connect(re.sub("^s3[an]$", "s3", scheme or "file"), authority or "")
+    store = f"{re.sub('^s3[an]$', 's3', scheme or 'file')}://{authority or ''}/"
+    if store not in _connections:
+        _connections[store] = FileSystem.from_uri(store)
+    system, root = _connections[store]
     return system, root.rstrip("/") + path
 
 
-@cache
-def _connect(scheme: str, authority: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(f"{scheme}://{authority}/")
-
-
 class Entry(NamedTuple):
     number: int
     content: dict[str, Any]

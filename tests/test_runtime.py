@@ -1,10 +1,13 @@
 """Where intermediate results go, and the shape of the plans."""
 
+import subprocess
+import sys
 import time
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from pricepanel import queries
@@ -14,6 +17,7 @@ from pricepanel.plans.combined import run_merge_job
 from pricepanel.plans.outputs import Outputs
 from pricepanel.runtime import CHECKPOINT_SETTING, checkpoint, run_together, shared_folder, store
 from pricepanel.sources.catalog import load_all
+from pricepanel.sources.storage import task_file_system
 from tests.support import assert_same_rows, partition_sizes, rows_of
 
 
@@ -42,6 +46,13 @@ def test_intermediate_rows_go_to_the_shared_folder(spark, keep):
     assert kept.count() == 5
 
 
+def test_a_task_reaches_files_where_the_package_is_not_installed():
+    task = "import pickle, sys; sys.modules['pricepanel'] = None\n"
+    task += "pickle.load(sys.stdin.buffer)('/')"
+    sent = cloudpickle.dumps(task_file_system)
+    subprocess.run([sys.executable, "-c", task], input=sent, check=True)
+
+
 def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
     ended = []
 
