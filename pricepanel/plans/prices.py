@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel import __version__
 from pricepanel.conventions import Years
 from pricepanel.operators.grids import page_prices, workbook_prices
 from pricepanel.operators.lookup import never_broadcast
@@ -48,7 +49,18 @@ def tidy_pages(chosen: DataFrame) -> DataFrame:
 
 def tidy_workbooks(grids: DataFrame) -> DataFrame:
     """Long prices from the last readable workbook of each name, given their ``workbook_grids``."""
-    return workbook_prices(latest_readable(grids).select(*report_columns(), "grid"))
+    return workbook_prices(_chosen_workbooks(grids))
+
+
+def _chosen_workbooks(grids: DataFrame) -> DataFrame:
+    return latest_readable(grids).select(*report_columns(), "grid")
+
+
+def _tidy_reports(chosen: DataFrame) -> DataFrame:
+    """Long prices from one table of chosen pages and workbooks."""
+    pages = chosen.where("body IS NOT NULL").drop("grid", "version")
+    workbooks = chosen.where("grid IS NOT NULL").drop("body", "version")
+    return tidy_pages(pages).unionByName(workbook_prices(workbooks))
 
 
 def run_weekly_job(
@@ -58,11 +70,13 @@ def run_weekly_job(
     region_files: DataFrame,
     outputs: Outputs,
     years: Years = Years(),
+    reuse: bool = True,
 ) -> DataFrame:
     """Clean the weekly reports, resolve their names, write the ``prices`` stage and return it.
 
     Nothing is deduplicated. Payloads are parsed once, into the ``long_prices`` snapshot, which
-    all later steps read. Of the raw payloads, a rerun stores only the years that have changed.
+    all later steps read. A rerun stores payloads, and cleans them, only for the years that have
+    changed. Without ``reuse``, or with a new version of the library, it cleans all again.
     """
     spark = outputs.spark
     manifest = expected_reports(known_areas(pages, workbooks), years).where("frequency = 'WEEKLY'")
@@ -71,15 +85,14 @@ def run_weekly_job(
 
     def parse_workbooks() -> tuple[DataFrame, DataFrame]:
         grids = checkpoint(workbook_grids(spread(workbooks)))
-        return grids, tidy_workbooks(grids.where(is_panel_year(years)))
+        return grids, _chosen_workbooks(grids.where(is_panel_year(years)))
 
     def tidy() -> DataFrame:
-        (grids, from_workbooks), from_pages = run_together(
-            spark,
-            parse_workbooks,
-            lambda: tidy_pages(chosen_pages(pages.where(is_panel_page(years)))),
+        (grids, of_workbooks), of_pages = run_together(
+            spark, parse_workbooks, lambda: chosen_pages(pages.where(is_panel_page(years)))
         )
-        long_prices.replace(from_pages.unionByName(from_workbooks))
+        chosen = of_pages.unionByName(of_workbooks, allowMissingColumns=True)
+        long_prices.derive(chosen.withColumn("version", F.lit(__version__)), _tidy_reports, reuse)
         return grids
 
     grids, *_ = run_together(

@@ -78,9 +78,10 @@ class Run:
 
     def _clean_prices(self, pages: DataFrame, workbooks: DataFrame, *lookups: DataFrame) -> None:
         daily = prices.daily_manifest(pages, workbooks, self.years)
+        inputs = pages, workbooks, *lookups
         run_together(
             self.outputs.spark,
-            lambda: prices.run_weekly_job(pages, workbooks, *lookups, self.outputs, self.years),
+            lambda: prices.run_weekly_job(*inputs, self.outputs, self.years, reuse=self.resume),
             self.outputs.reporting("empty_daily_sources", empty_sources, daily, pages),
         )
 

@@ -8,7 +8,7 @@ parent folder, from where it can be read or expired.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
@@ -28,6 +28,9 @@ _UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # What Spark names the subfolder for nulls.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+ByPartition = dict[int | None, str]
+Recipe = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Published:
@@ -73,7 +76,7 @@ class Published:
         self._publish(rows, schema)
         return self._read(schema)
 
-    def refresh(self, rows: DataFrame) -> dict[int | None, str]:
+    def refresh(self, rows: DataFrame) -> ByPartition:
         """Like ``replace``, but write only the partitions whose rows differ from the stored ones.
 
         Returns whether each value of ``partition`` was ``added``, ``rewritten``, ``kept`` or
@@ -83,22 +86,23 @@ class Published:
         """
         mark = self._own_mark()
         rows, schema = self._declared(rows)
-        stored = self._stored_values()
-        kept, wanted = set(), None
-        if stored and mark["schema"] == schema:
-            wanted = partition_fingerprints(rows, self.partition)
-            known = self._stored_fingerprints(mark)
-            kept = {value for value in wanted if known.get(value) == wanted[value]}
-            if "parts" in mark and kept == stored == wanted.keys():
-                return dict.fromkeys(kept, "kept")
-            changed, column = wanted.keys() - kept, F.col(self.partition)
-            is_changed = column.isin(list(changed - {None}))
-            rows = rows.where(is_changed | column.isNull() if None in changed else is_changed)
-        self._publish(rows, schema, kept, wanted)
-        outcomes = dict.fromkeys(stored, "dropped")
-        for value in self._stored_values():
-            outcomes[value] = "rewritten" if value in stored else "added"
-        return outcomes | dict.fromkeys(kept, "kept")
+        # A first edition is spared the pass for its fingerprints. They are read from it if needed.
+        if not mark:
+            self._publish(rows, schema)
+            return dict.fromkeys(self._stored_values(), "added")
+        known = self._noted_fingerprints(mark)
+        if "parts" not in mark and mark["schema"] == schema and self._switch.is_whole():
+            known = partition_fingerprints(self.read(), self.partition)
+        return self._update(mark, rows, lambda changed: changed, known)
+
+    def derive(self, sources: DataFrame, make: Recipe, reuse: bool = True) -> ByPartition:
+        """Like ``refresh`` with ``make(sources)``, but make only partitions whose sources changed.
+
+        A row must follow from the sources of its own partition alone. Whatever else ``make``
+        depends on, such as a version, belongs in a column of ``sources``.
+        """
+        mark = self._own_mark()
+        return self._update(mark, sources, make, self._noted_fingerprints(mark) if reuse else {})
 
     @cached_property
     def _switch(self) -> Switch:
@@ -120,7 +124,7 @@ class Published:
         rows: DataFrame,
         schema: str,
         kept: Collection[int | None] = (),
-        fingerprints: dict[int | None, str] | None = None,
+        fingerprints: ByPartition | None = None,
     ) -> None:
         edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         draft, notes = self._switch.draft(edition), {"schema": schema}
@@ -135,14 +139,33 @@ class Published:
                 notes["parts"].append([value, fingerprint, files.extent()])
         self._switch.commit(edition, list(map(self._subfolder, kept)), **notes)
 
-    def _stored_fingerprints(self, mark: dict[str, Any]) -> dict[int | None, str]:
-        """A first edition is spared the pass that notes them, so they are taken from its files."""
-        if "parts" not in mark:
-            is_whole = self._switch.is_whole()
-            return partition_fingerprints(self.read(), self.partition) if is_whole else {}
+    def _update(
+        self, mark: dict[str, Any], sources: DataFrame, make: Recipe, known: ByPartition
+    ) -> ByPartition:
+        wanted, before = partition_fingerprints(sources, self.partition), self._stored_values()
+        kept = {value for value in wanted if known.get(value) == wanted[value]}
+        changed, column = wanted.keys() - kept, F.col(self.partition)
+        is_changed = column.isin(list(changed - {None})) | column.isNull() & (None in changed)
+        rows, schema = self._declared(make(sources.where(is_changed) if kept else sources))
+        is_alike = schema == mark.get("schema")
+        if kept and not is_alike:
+            return self._update(mark, sources, make, {})
+        if changed or before - kept or not is_alike or "parts" not in mark:
+            self._publish(rows, schema, kept, wanted)
+        after = self._stored_values()
+        outcomes = {
+            "added": after - before,
+            "rewritten": (after & before) - kept,
+            "kept": after & kept,
+            "dropped": before - after,
+        }
+        return {value: outcome for outcome, values in outcomes.items() for value in values}
+
+    def _noted_fingerprints(self, mark: dict[str, Any]) -> ByPartition:
+        """Those of the partitions that still have as many files and bytes as were written."""
         return {
             value: fingerprint
-            for value, fingerprint, extent in mark["parts"]
+            for value, fingerprint, extent in mark.get("parts", [])
             if (self._switch.folder / self._subfolder(value)).extent() == extent
         }
 

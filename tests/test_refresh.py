@@ -67,16 +67,34 @@ def test_a_fingerprint_notices_a_value_that_changes_places_with_a_null(spark):
         partition_fingerprints(frame(spark, SCHEMA, ROWS), "key")
 
 
+def test_a_derived_table_makes_only_the_years_whose_sources_changed(spark, tmp_path):
+    table, asked = Published(spark, f"{tmp_path}/values", partition="yr"), []
+
+    def make(sources):
+        asked.append({row.yr for row in sources.collect()})
+        return sources.where("key != 'e'").selectExpr("yr", "upper(key) AS key")
+
+    for rows, reuse in [(ROWS, True), (ROWS, True), (ROWS[1:], True), (ROWS[1:], False)]:
+        table.derive(frame(spark, SCHEMA, rows), make, reuse)
+        assert_same_rows(rows_of(table.read()), [(yr, key.upper()) for yr, key, _ in rows[:-1]])
+    every_year = {row[0] for row in ROWS}
+    assert asked == [every_year, set(), {2016}, every_year]
+
+
 @pytest.mark.parametrize(
-    ("query", "snapshot"),
-    [(landing.stage_snapshot, "price_pages"), (prices.weekly_price_job, "weekly_pages")],
+    ("query", "snapshots"),
+    [
+        (landing.stage_snapshot, ["price_pages"]),
+        (prices.weekly_price_job, ["weekly_pages", "long_prices"]),
+    ],
 )
-def test_a_rerun_with_one_more_page_stores_only_its_year(spark, tmp_path, query, snapshot):
+def test_a_rerun_with_one_more_page_writes_only_its_year(spark, tmp_path, query, snapshots):
     tables, output = awkward.tables(), tmp_path / "output"
-    late = (10**6, "north", "WEEKLY", 2016, "Premium", "Wholesale", "late", 1, 500, None, "Busy")
+    body = "<table><tr><tr><tr><td>2016 DATE<td>1/5<tr><td>ORM<td>60.4"
+    late = (10**6, "north", "WEEKLY", 2016, "Premium", "Wholesale", "late", 1, 200, None, body)
     for pages in (tables["price_pages"], [*tables["price_pages"], late]):
         awkward.write(tmp_path, tables | {"price_pages": pages})
         before = files_by_year(output / "snapshots")
         check(query.__name__, query(spark, str(tmp_path), str(output)).toArrow(), tmp_path)
-    written = written_since(before, output / "snapshots")
-    assert {year for year in written if "long_prices" not in year} == {f"{snapshot}/yr=2016"}
+    assert len(before) > 5
+    assert written_since(before, output / "snapshots") == {f"{name}/yr=2016" for name in snapshots}
