@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import math
-import threading
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.runtime import measured, spare_name, store, task_count
@@ -21,37 +18,22 @@ RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # There is about a salt per task, up to this many. A group notes those of its rows in a bit set.
 _MOST_SALTS = 1024
 
-_lock = threading.Lock()
-_n_storing: Counter[SparkSession] = Counter()
-
 
 def keep(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and free the shuffle files that led to them."""
-    with _releasing_shuffles(rows.sparkSession):
-        return store(rows)
-
+    """Write ``rows`` to the shared folder and free the shuffle files that led to them.
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Turn the setting on while any step is being stored, unless the session has its own value.
-
-    Spark has no such switch for one query. Left on, it would take their files from results that
-    are read later or twice, as by ``toLocalIterator``.
+    Spark frees them only by a setting of the whole session. If the session has its own value, that
+    holds. Otherwise it is on just for this write: left on, it would take their files from results
+    that are read later or twice, as by ``toLocalIterator``.
     """
-    with _lock:
-        is_ours = spark in _n_storing or spark.conf.get(RELEASE_SHUFFLES, None) is None
-        if is_ours:
-            spark.conf.set(RELEASE_SHUFFLES, "true")
-            _n_storing[spark] += 1
+    settings = rows.sparkSession.conf
+    if settings.get(RELEASE_SHUFFLES, None) is not None:
+        return store(rows)
+    settings.set(RELEASE_SHUFFLES, "true")
     try:
-        yield
+        return store(rows)
     finally:
-        with _lock:
-            if is_ours:
-                _n_storing[spark] -= 1
-                if not _n_storing[spark]:
-                    del _n_storing[spark]
-                    spark.conf.unset(RELEASE_SHUFFLES)
+        settings.unset(RELEASE_SHUFFLES)
 
 
 def keep_counted(rows: DataFrame, counted: str = "*") -> tuple[DataFrame, int]:
