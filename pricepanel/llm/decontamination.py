@@ -12,6 +12,7 @@ shingles lie for any item to be verified are passed over, which changes no resul
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -87,7 +88,7 @@ def find_leaks(
     def indexed(block: int) -> Broadcast:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
         index = ItemIndex(chosen.toArrow(), shingle_words, min_similarity, radius)
-        return docs.sparkSession.sparkContext.broadcast(index)
+        return docs.sparkSession.sparkContext.broadcast(_WithCode(index))
 
     def leaks_in(index: Broadcast) -> Column:
         leaks = per_text(lambda texts: index.value.leaks(texts), from_arrow_type(_LEAKS))
@@ -110,6 +111,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
     return find_leaks(packed, benchmark, **settings).where("size(leaks) = 0").select("row.*")
 
 
+@dataclass(frozen=True)
+class _WithCode:
+    """Arrives as ``value``. A broadcast alone would leave the code of its class behind."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def _words(texts: pa.Array) -> Words:
     spaced = pc.replace_substring_regex(lower_cased(texts), _UNSPACED, r" \1 ")
     return Words.split(spaced, symbols=False)
