@@ -39,6 +39,9 @@ _FOUND = pa.schema(
 )
 _EXCESS_BYTES = 264
 
+# While over one pair in this many is left, a matrix product is cheaper than picking them out.
+_MANY = 16
+
 _QUERIES_AT_ONCE = 256
 _MOST_CANDIDATES_AT_ONCE = 1024
 _NO_SCORE = np.iinfo(np.int64).min
@@ -175,10 +178,13 @@ def _search(
     score = partial(_score, queries, candidates, by_distance)
     for some in _growing_slices(len(candidates.ids), k):
         query, candidate = survivors(queries, candidates, some, scores[:, -1], by_distance)
-        products = np.einsum("ij,ij->i", queries.vectors[query], candidates.vectors[candidate])
-        owners = np.append(np.repeat(np.arange(n_queries), k), query)
-        all_scores = np.append(scores, score(query, candidate, products))
-        all_ids = np.append(ids, candidates.ids[candidate])
+        products = _exact_products(queries, candidates, some, query, candidate)
+        found = score(query, candidate, products)
+        # Candidates come in the order of their ids, so one that only ties has lost.
+        better = np.flatnonzero(found > scores[query, -1])
+        owners = np.append(np.repeat(np.arange(n_queries), k), query[better])
+        all_scores = np.append(scores, found[better])
+        all_ids = np.append(ids, candidates.ids[candidate[better]])
         order = np.lexsort((all_ids, ~all_scores, owners))
         best = order[np.searchsorted(owners[order], np.arange(n_queries))[:, None] + np.arange(k)]
         scores, ids = all_scores[best], all_ids[best]
@@ -198,23 +204,33 @@ def survivors(
     queries: Block, candidates: Block, some: slice, to_beat: np.ndarray, by_distance: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the queries and of ``some`` candidates that no level rules out."""
-    query, candidate = np.nonzero(queries.ids[:, None] != candidates.ids[some])
+    alive = queries.ids[:, None] != candidates.ids[some]
     # Covers the rounding of the ceilings many times over.
     slack = 1e-9 * (queries.squared_norms + float(candidates.squared_norms[some].max()))
     to_beat = to_beat - slack
     for ours, theirs in zip(queries.levels, candidates.levels):
-        theirs = theirs[some]
-        # While many pairs are left, one matrix product is cheaper than picking them out.
-        if 16 * len(query) > len(ours) * len(theirs):
-            products = (ours @ theirs.T)[query, candidate]
+        if _MANY * np.count_nonzero(alive) > alive.size:
+            query, candidate = np.indices(alive.shape, sparse=True)
+            tested, products = ..., ours @ theirs[some].T
         else:
-            products = np.einsum("ij,ij->i", ours[query], theirs[candidate])
+            query, candidate = tested = np.nonzero(alive)
+            products = np.einsum("ij,ij->i", ours[query], theirs[some][candidate])
         ceiling = _score(queries, candidates, by_distance, query, candidate + some.start, products)
-        alive = np.flatnonzero(ceiling >= to_beat[query])
-        query, candidate = query[alive], candidate[alive]
+        alive[tested] &= ceiling >= to_beat[query]
+    query, candidate = np.nonzero(alive)
     return query, candidate + some.start
 
 
+def _exact_products(
+    queries: Block, candidates: Block, some: slice, query: np.ndarray, candidate: np.ndarray
+) -> np.ndarray:
+    ours, theirs = queries.vectors, candidates.vectors[some]
+    fit_doubles = max(queries.squared_norms.max(), candidates.squared_norms[some].max()) < 2**53
+    if fit_doubles and _MANY * len(query) > len(ours) * len(theirs):
+        return (ours.astype(float) @ theirs.T)[query, candidate - some.start].astype(np.int64)
+    return np.einsum("ij,ij->i", ours[query], candidates.vectors[candidate])
+
+
 def _score(
     queries: Block,
     candidates: Block,
