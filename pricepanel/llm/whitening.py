@@ -65,7 +65,8 @@ def fit_whitening(
     with zeros, and repeated rows count as often as they occur. A direction without variance can't
     be whitened, so there are fewer components if the rows span fewer dimensions, and none for one
     row or an empty table. Components of equal variance are some orthonormal choice among them.
-    ``block_rows`` bounds a task's memory, and changes the result only by rounding.
+    ``block_rows`` bounds a task's memory, and changes the result only by rounding. A vector of more
+    than ``MAX_DIMENSIONS`` is an error.
     """
     n, mean, triangle = _centred_triangle(_finite(rows), block_rows)
     scale = np.abs(triangle).max(initial=0) or 1.0
