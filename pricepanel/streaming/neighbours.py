@@ -66,7 +66,7 @@ def keep_fills(
     neighbourhood = Neighbourhood(distances)
 
     def refill(batch: DataFrame, _: int) -> None:
-        arrived = known = checkpoint(wholesale_cells(batch))
+        arrived = known = checkpoint(wholesale_cells(batch).drop("n_gaps"))
         if cells.exists():
             due = checkpoint(neighbourhood.with_borrowers(arrived))
             known = (
