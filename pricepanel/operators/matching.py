@@ -43,7 +43,7 @@ CLOSE = 0.9
 # Names are short and a pair is cheap, so tiles can be large, which keeps the copies of a row few.
 TILE_ROWS = 8192
 
-# A trie is the better the more names it has, so its tile holds this many times more than labels.
+# A trie is the better the more names it has, so its tiles are this many times larger still.
 _TRIE_WIDTH = 8
 
 # Labels are shared out among all tasks, but fewer than this aren't worth building a trie for.
@@ -148,6 +148,10 @@ class _Search:
     tile_rows: int
     work: Work | None
 
+    @property
+    def trie_rows(self) -> int:
+        return _TRIE_WIDTH * self.tile_rows
+
     def floor(self) -> Column:
         """The score that a place needs to get among a label's best."""
         return F.expr(f"greatest(label._at_least, -get(best, {self.k - 1}).order, 0)")
@@ -157,12 +161,12 @@ class _Search:
         near = partial(self._by_keys, NEAR), NEAR
         if not exhaustive:
             return [near, (partial(self._by_keys, CLOSE), CLOSE)]
-        n_places, per_trie = self.n_places, _TRIE_WIDTH * self.tile_rows
-        if self.within and n_places > per_trie:
+        n_places = self.n_places
+        if self.within and n_places > self.trie_rows:
             (n_places,) = self.places.groupBy(*self.within).count().agg(F.max("count")).first()
-        if n_places <= per_trie:
+        if n_places <= self.trie_rows:
             return [(partial(self._in_own_branch, 0), 0.0)]
-        depth = math.ceil(math.log2(n_places / per_trie))
+        depth = math.ceil(math.log2(n_places / self.trie_rows))
         own, others = partial(self._in_own_branch, depth), partial(self._in_other_branches, depth)
         return [near, (own, NEAR), (others, 0.0)]
 
@@ -203,7 +207,7 @@ class _Search:
     def _in_tries(self, depth: int, probes: DataFrame, n_labels: int) -> DataFrame:
         index = self.places.withColumn("key", F.expr(branch_of("city_name", depth)))
         even = max(n_labels // task_count(probes.sparkSession) + 1, _FEWEST_LABELS)
-        tile = min(even, self.tile_rows), _TRIE_WIDTH * self.tile_rows
+        tile = min(even, self.trie_rows), self.trie_rows
         tiles = cogroup_tiles(probes, index, [*self.within, "key"], tile, (n_labels, self.n_places))
         return search_tries(tiles, "city", "city_name", self.k, self.work)
 
