@@ -6,7 +6,9 @@ from contextlib import contextmanager
 from inspect import signature
 
 import pytest
+from pyspark import cloudpickle
 
+import tests
 from pricepanel.session import build_session
 from pricepanel.sources.storage import Location
 from tests import awkward
@@ -16,6 +18,8 @@ _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseP
 
 _STARTED = pytest.StashKey[Future]()
 
+cloudpickle.register_pickle_by_value(tests)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,6 +29,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # As on a cluster, tasks can't import the package from the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Tests run side by side, and some read a result twice.
             "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false",
             "spark.driver.memory": "6g",

@@ -96,5 +96,5 @@ def test_a_rerun_with_one_more_page_writes_only_its_year(spark, tmp_path, query,
         awkward.write(tmp_path, tables | {"price_pages": pages})
         before = files_by_year(output / "snapshots")
         check(query.__name__, query(spark, str(tmp_path), str(output)).toArrow(), tmp_path)
-    assert len(before) > 5
+    assert f"{snapshots[0]}/yr=2009" in before
     assert written_since(before, output / "snapshots") == {f"{name}/yr=2016" for name in snapshots}
