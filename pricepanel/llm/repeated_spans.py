@@ -94,9 +94,11 @@ def remove_repeats(
     def cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         return _cut_out(texts, repeats, word_bytes)
 
+    # Spark would else copy it into each filter on the result, with a Python worker for each copy.
+    cut_once = cut_out.asNondeterministic()
     return (
         attach(docs, spans)
-        .withColumn("removed_spans", cut_out(F.when(cut.isNotNull(), raw), cut))
+        .withColumn("removed_spans", cut_once(F.when(cut.isNotNull(), raw), cut))
         .withColumns(
             {
                 "removed_spans": F.ifnull(cut["spans"], F.array()),
