@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm.decontamination import drop_contaminated
+from pricepanel.llm.decontamination import drop_contaminated, find_leaks
 from pricepanel.llm.frames import keep
 from pricepanel.llm.mixing import repetition_rates, replicate, source_sizes, tempered_weights
 from pricepanel.llm.near_duplicates import drop_near_duplicates
@@ -52,15 +52,15 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     since the next stage might not know what is left of the item. Repeated rows repeat each other.
     """
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    cut = remove_repeats(packed, PASSAGE_BYTES, word_bytes=WORD_BYTES)
+    judged = find_leaks(packed, load(spark, sf_dir, "benchmark"))
+    cut = remove_repeats(judged, PASSAGE_BYTES, word_bytes=WORD_BYTES)
     is_cut = F.size("removed_spans") > 0
     rest = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         rest = rest.withField("n_chars", F.when(is_cut, n_chars).otherwise(F.col("row.n_chars")))
-    kept = cut.where(~is_cut | F.col("kept_text").rlike(r"\S"))
-    uncut = kept.select("doc_id", F.when(is_cut, F.col("text")).alias("text"), rest.alias("row"))
-    return drop_contaminated(uncut, load(spark, sf_dir, "benchmark")).select("row.*")
+    may_stay = F.col("kept_text").rlike(r"\S") & (F.size("leaks") == 0)
+    return cut.where(~is_cut | may_stay).select(rest.alias("row")).select("row.*")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
