@@ -2,8 +2,9 @@
 
 Every value survives, except that text which is empty or exactly ``NA`` comes back null.
 
-Several tasks can share a file only if each line is a record, that is, if no value holds a line
-break. The writer notes that as it writes. A large file of someone else's is first checked for it.
+Spark lets several tasks share a file only if each line is a record, that is, if no value holds a
+line break. The writer notes that as it writes, and a large file of someone else's is checked for
+it. A large file that does hold line breaks is shared too, once `csv_records` has found its records.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from pricepanel.functions.text import blank_to_null
 from pricepanel.runtime import measured, n_input_files
+from pricepanel.sources.csv_records import find_records, is_misquoted
+from pricepanel.sources.storage import Location
 from pricepanel.sources.switch import Switch
 
 _DIALECT = {
@@ -28,15 +31,18 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file that turns out to hold line breaks cannot be split among readers, so files are kept small.
+# Spark's own formats stop at milliseconds.
+_TIME_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+# A file that turns out to hold line breaks is costly to split, so files are kept small.
 _ROWS_PER_FILE = 1_000_000
 
-# Files of this average size are worth a pass to learn whether they can be split.
+# A file of this size is worth a pass to learn where it can be split.
 LARGE_FILE_BYTES = 128 << 20
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
 
 def write_csv(rows: DataFrame, path: str, options: Mapping[str, str]) -> dict[str, Any]:
     """Write rows to a new folder. Returns ``n_rows``, and whether any value has ``line_breaks``."""
@@ -44,7 +50,8 @@ def write_csv(rows: DataFrame, path: str, options: Mapping[str, str]) -> dict[st
     breaks = " OR ".join(rf"contains({text}, '\n')" for text in texts) or "false"
 
     def write(observed: DataFrame) -> None:
-        observed.write.options(**_DIALECT, **options, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+        writer = observed.write.options(**_DIALECT, **_TIME_FORMATS, **options)
+        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path)
 
     line_breaks = F.expr(f"count_if({breaks}) > 0")
     return measured(write, rows, n_rows=F.count("*"), line_breaks=line_breaks)[1]
@@ -63,23 +70,33 @@ def read_csv(
     if not mark and switch.is_open():
         raise FileNotFoundError(f"no finished table at {path}")
     named = {"pathGlobFilter": "*.{csv,CSV}*"} if switch.folder.is_folder() else {}
-    if "line_breaks" in mark:
-        by_line = not mark["line_breaks"]
-    else:
-        n_files, n_bytes = switch.folder.extent()
-        by_line = n_bytes > n_files * large_file_bytes and _lines_are_records(spark, path, named)
+    names = StructType.fromDDL(schema).names
     # Read by line, a lone column would lose the values that are all white space.
-    by_line = by_line and len(StructType.fromDDL(schema)) > 1
+    may_split = len(names) > 1
+    by_line, records = may_split and mark.get("line_breaks") is False, None
+    if may_split and not by_line and _has_file_over(large_file_bytes, spark, path, named):
+        text = spark.read.options(**named).text(path, lineSep="\n")
+        # A value with a line break leaves its first line with an open quote.
+        by_line = text.where(is_misquoted(text.value)).isEmpty()
+        records = None if by_line else find_records(text, names)
     rows = spark.read.options(**_DIALECT, **named).csv(
         path, schema, multiLine=not by_line, enforceSchema=False, mode="FAILFAST"
     )
     if not n_input_files(rows):
         raise FileNotFoundError(f"{path} holds no CSV file")
+    if records is not None:
+        rows = _parsed(records, schema)
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     return rows.withColumns({name: blank_to_null(name) for name in texts})
 
 
-def _lines_are_records(spark: SparkSession, path: str, options: Mapping[str, str]) -> bool:
-    """A value with a line break leaves its first line with an open quote."""
-    lines = spark.read.options(**options).text(path, lineSep="\n")
-    return lines.where(lines.value.contains('"') & ~lines.value.rlike(_WHOLE_RECORD)).isEmpty()
+def _has_file_over(n_bytes: int, spark: SparkSession, path: str, named: Mapping[str, str]) -> bool:
+    """No file is opened, and none is even listed unless all of them together are that large."""
+    if Location(spark, path).extent()[1] <= n_bytes:
+        return False
+    return not spark.read.load(path, "binaryFile", **named).where(f"length > {n_bytes}").isEmpty()
+
+
+def _parsed(records: DataFrame, schema: str) -> DataFrame:
+    options = {name: str(value) for name, value in _DIALECT.items()} | {"mode": "FAILFAST"}
+    return records.select(F.from_csv("record", schema, options).alias("row")).select("row.*")

@@ -86,14 +86,16 @@ def splitting(spark):
 
 
 @pytest.mark.parametrize("odd_key", ['a,"b"', 'a\n2016,"b",1'])
-def test_one_large_csv_is_split_among_tasks_unless_a_value_spans_lines(spark, tmp_path, odd_key):
+def test_one_large_csv_is_split_among_tasks(spark, tmp_path, odd_key):
     session = splitting(spark)
     rows = [(2016, odd_key if at % 1000 == 7 else "key", float(at)) for at in range(10_000)]
     table = Published(session, f"{tmp_path}/values", SCHEMA, csv=True)
     table.replace(frame(session, SCHEMA, rows).coalesce(1))
     (file,) = Path(table.path).glob("*.csv")
-    for found in (table.read(), read_csv(session, str(file), SCHEMA, large_file_bytes=20_000)):
-        assert (len(partition_sizes(found)) > 5) == ("\n" not in odd_key)
+    as_small, as_large = table.read(), read_csv(session, str(file), SCHEMA, large_file_bytes=20_000)
+    assert (len(partition_sizes(as_small)) > 5) == ("\n" not in odd_key)
+    assert len(partition_sizes(as_large)) > 5
+    for found in (as_small, as_large):
         assert_same_rows(rows_of(found), rows)
 
 
