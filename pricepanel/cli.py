@@ -90,7 +90,7 @@ def _merge(args: argparse.Namespace) -> None:
     """Run the merge job on three stage tables given as CSV."""
     outputs = Outputs(build_session(), args.output)
     stages = [_csv(outputs.spark, args, name) for name in ("prices", "distances", "tax_rates")]
-    outputs.combined().replace(combined.run_merge_job(*stages, outputs))
+    outputs.combined().refresh(combined.run_merge_job(*stages, outputs))
 
 
 def _inventory(args: argparse.Namespace) -> None:

@@ -14,6 +14,7 @@ from pricepanel.operators.neighbours import pairs_within
 from pricepanel.plans.outputs import Outputs
 from pricepanel.sources.fetch_log import attempt_counts, first_successes
 from pricepanel.sources.manifest import route_link
+from pricepanel.sources.published import ByPartition, Published
 
 _DISTANCE = "rows[0].elements[0].distance"
 _METRES_PER_MILE = 1609.344
@@ -66,13 +67,29 @@ def answered_pairs(panel: DataFrame, responses: DataFrame) -> DataFrame:
     return route_fields(answered).select(*answered.columns, "road_distance")
 
 
+def archived_routes(outputs: Outputs) -> Published:
+    """The ``answered_pairs`` by their response's ``landed_month``, such as 201902; null if none."""
+    return outputs.snapshot("routes", "landed_month")
+
+
+def archive_routes(panel: DataFrame, responses: DataFrame, outputs: Outputs) -> ByPartition:
+    """Bring the ``archived_routes`` up to date, and say what became of each month.
+
+    New answers touch only their own month and the pairs without one. An earlier month is written
+    again only if it gains or loses a pair, as when a lower attempt is logged late.
+    """
+    month = 100 * F.year("landed_at") + F.month("landed_at")
+    routes = answered_pairs(panel, responses).withColumn("landed_month", month)
+    return archived_routes(outputs).refresh(routes)
+
+
 def run_distance_job(panel: DataFrame, responses: DataFrame, outputs: Outputs) -> DataFrame:
     """Write the ``distances`` stage of the ``answered_pairs``, and return it.
 
-    The responses that decided are kept in the ``routes`` snapshot.
+    The responses that decided are kept in the ``routes`` snapshot, by ``archive_routes``.
     """
-    routes = answered_pairs(panel, responses)
-    distances = outputs.snapshot("routes").replace(routes).select(*PAIR, "road_distance")
+    archive_routes(panel, responses, outputs)
+    distances = archived_routes(outputs).read().select(*PAIR, "road_distance")
     outputs.stage("distances").replace(distances)
     return distances
 

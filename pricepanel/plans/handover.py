@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.plans.distances import archive_routes, archived_routes
 from pricepanel.plans.outputs import Outputs
 from pricepanel.runtime import checkpoint, local_table, run_together
+from pricepanel.sources.published import ByPartition
 
 # The archived tables and the column in which each has its content.
 ARCHIVED = {"price_pages": "body", "price_workbooks": "payload", "raw_prices": "price"}
@@ -70,9 +72,7 @@ def archive(tables: Mapping[str, DataFrame], outputs: Outputs) -> DataFrame:
 
     def store_and_measure(name: str) -> DataFrame:
         snapshot, content = outputs.snapshot(name, "yr"), ARCHIVED[name]
-        outcome = F.when(F.lit(False), "")
-        for year, own in snapshot.refresh(tables[name]).items():
-            outcome = outcome.when(F.col("yr").eqNullSafe(year), own)
+        outcome = _outcome("yr", snapshot.refresh(tables[name]))
         stored = snapshot.read()
         has_bytes = dict(stored.dtypes)[content] in ("string", "binary")
         n_bytes = F.ifnull(F.octet_length(content), F.lit(0)) if has_bytes else F.lit(0)
@@ -80,8 +80,30 @@ def archive(tables: Mapping[str, DataFrame], outputs: Outputs) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.count_if(F.isnull(content)).alias("n_null"),
             F.sum(n_bytes).alias("n_bytes"),
-            outcome.alias("outcome"),
+            outcome,
         )
 
     measured = run_together(outputs.spark, *[partial(store_and_measure, name) for name in tables])
     return reduce(DataFrame.unionByName, measured)
+
+
+def archive_responses(panel: DataFrame, responses: DataFrame, outputs: Outputs) -> DataFrame:
+    """Store the response that decides each pair of cities, and measure each month as stored.
+
+    A ``landed_month`` has its ``n_pairs``, the ``n_bytes`` of their bodies and an ``outcome`` as in
+    ``archive``. The pairs without an answer count as a null month.
+    """
+    outcome = _outcome("landed_month", archive_routes(panel, responses, outputs))
+    stored = archived_routes(outputs).read()
+    return stored.groupBy("landed_month").agg(
+        F.count("*").alias("n_pairs"),
+        F.sum(F.ifnull(F.octet_length("body"), F.lit(0))).alias("n_bytes"),
+        outcome,
+    )
+
+
+def _outcome(partition: str, outcomes: ByPartition) -> Column:
+    outcome = F.when(F.lit(False), "")
+    for value, own in outcomes.items():
+        outcome = outcome.when(F.col(partition).eqNullSafe(value), own)
+    return outcome.alias("outcome")

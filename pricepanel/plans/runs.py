@@ -32,7 +32,8 @@ class Run:
     """The stages in order. Each leaves a record of what it was made from, once it has finished.
 
     A stage is skipped while its record still fits: the same input files, the same years and the
-    same results of the stages before it. ``resume=False`` redoes everything.
+    same results of the stages before it. Of the combined panel, only the years that have changed
+    are written again. ``resume=False`` redoes everything.
     """
 
     inputs: str
@@ -94,7 +95,9 @@ class Run:
     def _merge(self, reports: DataFrame) -> None:
         rates = taxes.newest_report_rates(self.outputs.stage("tax_csv").read(), reports)
         self.outputs.stage("tax_rates").replace(rates)
-        self.outputs.combined().replace(combined.merge_stage_tables(self.outputs))
+        table = self.outputs.combined()
+        publish = table.refresh if self.resume else table.replace
+        publish(combined.merge_stage_tables(self.outputs))
 
     def _stage(
         self, name: str, job: Callable[..., None], tables: Sequence[str], after: Sequence[str] = ()

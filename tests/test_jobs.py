@@ -10,6 +10,7 @@ import pytest
 
 from pricepanel import cli
 from pricepanel.conventions import Years
+from pricepanel.plans.distances import archived_routes
 from pricepanel.plans.outputs import STAGE_SCHEMAS, Outputs
 from pricepanel.plans.runs import Run
 from pricepanel.plans.workbook_folders import run_folder_job
@@ -52,7 +53,7 @@ def test_a_run_keeps_the_raw_payloads(finished, awkward_folder):
     assert_same_rows(rows_of(finished.snapshot("weekly_pages", "yr").read()), weekly)
     assert_same_rows(rows_of(finished.snapshot("workbooks", "yr").read()), workbooks)
     check("union_sources", finished.snapshot("long_prices", "yr").read().toArrow(), awkward_folder)
-    routes = rows_of(finished.snapshot("routes").read().select("response_id", "body").dropna())
+    routes = rows_of(archived_routes(finished).read().select("response_id", "body").dropna())
     assert routes
     assert set(routes) < set(db.sql("SELECT response_id, body FROM route_responses").fetchall())
 

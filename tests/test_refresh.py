@@ -1,9 +1,13 @@
 """Refreshing a snapshot writes the years that changed, and only those."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from pricepanel.plans.distances import archive_routes, archived_routes
+from pricepanel.plans.outputs import Outputs
+from pricepanel.plans.runs import Run
 from pricepanel.queries import landing, prices
 from pricepanel.sources.fingerprints import partition_fingerprints
 from pricepanel.sources.published import Published
@@ -16,6 +20,9 @@ pytestmark = pytest.mark.together
 SCHEMA = "yr int, key string, value string"
 ROWS = [(2016, "a", "1"), (2016, "b", None), (2017, "c", "3"), (None, "d", "4"), (-5, "e", "5")]
 
+_BODY = "<table><tr><tr><tr><td>2016 DATE<td>1/5<tr><td>ORM<td>60.4"
+LATE_PAGE = (10**6, "north", "WEEKLY", 2016, "Premium", "Wholesale", "late", 1, 200, None, _BODY)
+
 
 def files_by_year(folder):
     """Each write names its files afresh."""
@@ -90,11 +97,43 @@ def test_a_derived_table_makes_only_the_years_whose_sources_changed(spark, tmp_p
 )
 def test_a_rerun_with_one_more_page_writes_only_its_year(spark, tmp_path, query, snapshots):
     tables, output = awkward.tables(), tmp_path / "output"
-    body = "<table><tr><tr><tr><td>2016 DATE<td>1/5<tr><td>ORM<td>60.4"
-    late = (10**6, "north", "WEEKLY", 2016, "Premium", "Wholesale", "late", 1, 200, None, body)
-    for pages in (tables["price_pages"], [*tables["price_pages"], late]):
+    for pages in (tables["price_pages"], [*tables["price_pages"], LATE_PAGE]):
         awkward.write(tmp_path, tables | {"price_pages": pages})
         before = files_by_year(output / "snapshots")
         check(query.__name__, query(spark, str(tmp_path), str(output)).toArrow(), tmp_path)
     assert f"{snapshots[0]}/yr=2009" in before
     assert written_since(before, output / "snapshots") == {f"{name}/yr=2016" for name in snapshots}
+
+
+def test_a_whole_run_writes_only_the_changed_year_of_the_combined_panel(spark, tmp_path):
+    tables, output = awkward.tables(), tmp_path / "output"
+    for pages in (tables["price_pages"], [*tables["price_pages"], LATE_PAGE]):
+        awkward.write(tmp_path, tables | {"price_pages": pages})
+        before = files_by_year(output)
+        panel = Run(str(tmp_path), Outputs(spark, str(output))).build()
+    check("raw_to_combined", panel.toArrow(), tmp_path)
+    assert len(before) > 1 and written_since(before, output) == {"combined/yr=2016"}
+
+
+def test_a_route_response_touches_only_the_months_that_it_changes(spark, tmp_path):
+    def response(response_id, origin, destination, attempt, month):
+        body = f'{{"rows": [{{"elements": [{{"distance": {{"text": "{response_id} mi"}}}}]}}]}}'
+        ends = (origin, "VK", destination, "VK")
+        return (response_id, *ends, "link", attempt, 200, datetime(2019, month, 1), body)
+
+    cities = [("north", name, "VK") for name in "ABC"]
+    panel = frame(spark, "area string, city_name string, state string", cities)
+    steps = [
+        ((1, "A", "B", 2, 1), {201901: "added", None: "added"}, {1, None}),
+        ((2, "A", "C", 1, 2), {201902: "added", None: "rewritten"}, {1, 2, None}),
+        ((3, "A", "C", 2, 3), {}, {1, 2, None}),
+        ((4, "A", "B", 1, 3), {201901: "dropped", 201903: "added"}, {2, 4, None}),
+        ((5, "B", "C", 1, 3), {201903: "rewritten", None: "dropped"}, {2, 4, 5}),
+    ]
+    outputs, log = Outputs(spark, str(tmp_path)), []
+    for landed, changes, miles in steps:
+        log.append(response(*landed))
+        outcomes = archive_routes(panel, frame(spark, "route_responses", log), outputs)
+        assert {month: own for month, own in outcomes.items() if own != "kept"} == changes
+        stored = archived_routes(outputs).read().collect()
+        assert len(stored) == 3 and {row.road_distance for row in stored} == miles
