@@ -134,23 +134,27 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each finite vector, in steps of 1/256, on the four leading axes of the distinct ones."""
+    """Each finite vector, in steps of 1/256, on the four leading axes of the distinct ones.
+
+    ``deviation`` is null where a long can't hold it, and ``wide_deviation`` has it there too.
+    """
     vectors = _quantised_embeddings(spark, folder)
     fitted = distinct_vectors(vectors)
     model = fit_whitening(fitted, n_components=4)
     explained = F.lit(model.explained.tolist()).cast("array<double>")
     return (
         whiten(vectors, model)
-        .select("vec_id", exact_deviation(fitted, model.n).alias("deviation"), "whitened")
-        .select("vec_id", "deviation", F.posexplode("whitened"))
+        .select("vec_id", exact_deviation(fitted, model.n).alias("wide_deviation"), "whitened")
+        .select("vec_id", "wide_deviation", F.posexplode("whitened"))
         .select(
             "vec_id",
             (F.col("pos") + 1).alias("component"),
             F.lit(model.n).cast("long").alias("n"),
-            "deviation",
+            F.col("wide_deviation").try_cast("long").alias("deviation"),
             F.col("col").alias("whitened"),
             F.get(explained, "pos").alias("explained"),
             F.lit(identity_error(fitted, model)).alias("identity_error"),
+            "wide_deviation",
         )
     )
 

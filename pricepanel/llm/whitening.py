@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.llm.bidiagonal import EPSILON, Bidiagonal
@@ -30,6 +30,9 @@ BLOCK_ROWS = 4096
 # The number of triangles that one task merges.
 FAN_IN = 32
 
+# Spark's widest decimal.
+_DIGITS = 38
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -115,25 +118,33 @@ def identity_error(rows: DataFrame, model: Whitening) -> float:
 def exact_deviation(fitted: DataFrame, n: int) -> Column:
     """The squared distance of ``vector`` from the mean of ``n`` ``fitted`` ones, times ``n**2``.
 
-    For vectors of whole numbers that is a whole number. It is null where a long can't hold it.
+    For vectors of whole numbers that is a whole number. It outgrows a long at some ten million
+    rows, so it is a decimal of 38 digits. It is null beyond those, for a vector that isn't finite,
+    and if a fitted vector holds a number that a long can't.
     """
     component = F.col("col").try_cast("long").cast("decimal(28)")
     total = F.when(F.count(component) == F.count("*"), F.sum(component))
-    sums = sorted(fitted.select(F.posexplode("vector")).groupBy("pos").agg(total).collect())
-    if any(own is None for _, own in sums):
-        return F.lit(None).cast("long")
-    # With a sum as n * whole + rest, no step overflows unless the result does.
-    whole, rest = np.array([divmod(int(own), n) for _, own in sums], np.int64).reshape(-1, 2).T
-
-    @F.arrow_udf("long")
+    totals = sorted(fitted.select(F.posexplode("vector")).groupBy("pos").agg(total).collect())
+    if any(own is None for _, own in totals):
+        return F.lit(None).cast(f"decimal({_DIGITS})")
+    sums = [int(own) for _, own in totals]
+    # With a sum as n * whole + rest, the large factor n stays out of the sums over dimensions.
+    whole, rest = np.array([divmod(own, n) for own in sums], np.int64).reshape(-1, 2).T
+    rest_squared = sum(own**2 for own in rest.tolist())
+
+    @F.arrow_udf(f"decimal({_DIGITS})")
     def deviation(vectors: pa.Array) -> pa.Array:
-        rows, fits = finite_matrix(vectors, len(sums))
-        rough = np.square(n * (rows - whole) - rest).sum(1)
-        fits &= (rough < 1.5 * 2**63) & (np.abs(rows) < 2**63).all(1)
-        scaled = n * ((rows * fits[:, None]).astype(np.int64) - whole) - rest
-        # What the rough sum lets through wraps at most into the negative numbers.
-        exact = np.square(scaled).sum(1)
-        return pa.array(exact, mask=~fits | (exact < 0))
+        rows, is_usable = finite_matrix(vectors, len(sums))
+        reach = np.minimum(np.abs(rows) + np.abs(whole.astype(float)), 2.0**62).sum(1)
+        fits_longs = reach * np.maximum(reach, n) < 2.0**62
+        apart = (rows[fits_longs].astype(np.int64) - whole).T
+        squares, products = np.square(apart).sum(0).astype(object), (rest @ apart).astype(object)
+        exact = np.zeros(len(rows), object)
+        exact[fits_longs] = n * n * squares - 2 * n * products + rest_squared
+        for at in np.flatnonzero(~fits_longs):
+            exact[at] = sum((n * int(x) - own) ** 2 for x, own in zip(rows[at], sums))
+        exact[~is_usable | (exact >= 10**_DIGITS)] = None
+        return pa.array(exact.tolist(), pa.decimal128(_DIGITS))
 
     return deviation("vector")
 

@@ -76,11 +76,12 @@ def assert_whitened(result, embeddings):
     assert [row[:3] for row in rows] == [
         (at, nth, n) for at in sorted(whole) for nth in range(1, n_components + 1)
     ]
-    for at, _, _, deviation, *_ in rows:
+    for at, _, _, deviation, *_, wide_deviation in rows:
         exact = sum((n * x - total) ** 2 for x, total in zip(whole[at], sums))
         assert deviation == (exact if exact < 2**63 else None)
+        assert wide_deviation == (exact if exact < 10**38 else None)
     for nth in range(n_components):
-        found, explained, error = np.array([row[4:] for row in rows[nth::n_components]]).T
+        found, explained, error = np.array([row[4:7] for row in rows[nth::n_components]]).T
         expected = [centred(whole[at]) for at in sorted(whole)] @ directions[nth]
         expected *= np.sign(expected @ found) * math.sqrt(n) / values[nth]
         assert found == pytest.approx(expected, abs=1e-9)
@@ -103,8 +104,10 @@ def test_the_sample_embeddings(spark, sample_folder):
         [[1.0, 2.0, 0.5]] * 40 + [[-0.0, 1.0, 3.0], [0.0, 1.0, 3.0], [2.0], [], [0.25, 9.0, 1.0]],
         [[2.0**40, x, 3 * x, y] for x, y in [(1.0, 0.0), (2.0, 7.0), (4.0, 1.0), (5.0, 1.5)]],
         [[2.0**100, 1.0], [-(2.0**99), 2.0], [0.0, 2.0**98]],
+        [[3e4 * at + 0.5, 1e5 * (at % 7)] for at in range(-40, 41)],
+        [[2.0**45, 1.0], [-(2.0**44), 2.0], [0.0, 2.0**43], [0.5, 0.25]],
     ],
-    ids=["copies and ragged", "flat and far out", "beyond longs"],
+    ids=["copies and ragged", "flat and far out", "beyond longs", "wide by count", "wide by size"],
 )
 def test_odd_embeddings(spark, tmp_path, vectors):
     unusable = [None, [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
