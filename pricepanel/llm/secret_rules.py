@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import string
@@ -15,6 +16,20 @@ _BASE58 = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
 _BECH32 = "qpzry9x8gf2tvdw0s3jn54khce6mua7l"
 _BECH32_GENERATOR = (0x3B6A57B2, 0x26508E6D, 0x1EA119FA, 0x3D4233DD, 0x2A1462B3)
 
+# The start value and generator of OpenPGP's CRC-24 (RFC 4880).
+_CRC24_START, _CRC24_GENERATOR = 0xB704CE, 0x1864CFB
+
+# What a DER sequence and an OpenSSH key start with.
+_DER_SEQUENCE, _OPENSSH_MAGIC = 0x30, b"openssh-key-v1\0"
+
+# The inside of a key block: a few header lines, then base 64. In JSON or source code, its line
+# breaks are spelled out as backslash and n.
+_BREAK = r"(?:\s|\\[rn])"
+_ARMOURED = (
+    rf"(?P<headers>(?:{_BREAK}++[A-Za-z-]++: [^\r\n\\]{{0,1000}}+){{0,16}}+)"
+    rf"(?P<data>(?:[A-Za-z0-9+/=]++|{_BREAK})++)"
+)
+
 
 def folding(characters: str, into: str) -> bytes:
     """A table by which all of ``characters`` read as one, so that a keyword can be a shape."""
@@ -75,6 +90,47 @@ def passes_bech32(key: str) -> bool:
     return remainder == 1
 
 
+def passes_armour_crc24(data: str) -> bool:
+    """Whether the data of an OpenPGP block is followed by its CRC-24.
+
+    Newer tools leave the checksum out. Such a block must start with a secret key packet.
+    """
+    packed = re.fullmatch(r"(.*?)(?:=([^=]{4}))?", re.sub(_BREAK, "", data))
+    raw, remainder = _from_base64(packed[1]), _CRC24_START
+    if packed[2] is None:
+        return len(raw) > 32 and (raw[0] == 0xC5 or raw[0] & 0xFC == 0x94)
+    for byte in raw:
+        remainder ^= byte << 16
+        for _ in range(8):
+            remainder = remainder << 1 ^ _CRC24_GENERATOR * (remainder >> 23)
+    return remainder.to_bytes(3) == _from_base64(packed[2])
+
+
+def is_whole_pem_key(headers: str, data: str) -> bool:
+    """Whether the data of a PEM block is as long as its first bytes say.
+
+    Two kinds don't say: an OpenSSH key is known by its start, and one that a header calls
+    encrypted by being whole cipher blocks.
+    """
+    raw = _from_base64(re.sub(_BREAK, "", data))
+    if len(raw) < 32:
+        return False
+    if "ENCRYPTED" in headers:
+        return len(raw) % 8 == 0
+    n_length_bytes = max(raw[1] - 128, 0)
+    length = int.from_bytes(raw[2 : 2 + n_length_bytes]) if n_length_bytes else raw[1]
+    is_sequence = raw[0] == _DER_SEQUENCE and len(raw) == 2 + n_length_bytes + length
+    return is_sequence or raw.startswith(_OPENSSH_MAGIC)
+
+
+def _from_base64(text: str) -> bytes:
+    """Nothing if ``text`` isn't base 64."""
+    try:
+        return base64.b64decode(text, validate=True)
+    except ValueError:
+        return b""
+
+
 def _number(text: str, digits: str) -> int:
     return sum(digits.index(digit) * len(digits) ** at for at, digit in enumerate(reversed(text)))
 
@@ -92,7 +148,8 @@ PLAIN_RULES = (
 )
 
 # Secrets with a checksum, which tells a real one from a placeholder or a chance string: access
-# tokens of code and package hosts, keys of the age encryption tool, wallet keys and payment cards.
+# tokens of code and package hosts, keys of the age encryption tool, wallet keys, payment cards and
+# private keys in OpenPGP and PEM blocks.
 CHECKED_RULES = (
     Rule(
         "host_token",
@@ -120,6 +177,18 @@ CHECKED_RULES = (
         lambda match: passes_luhn(match[0]),
         DIGITS,
     ),
+    Rule(
+        "pgp_key",
+        ("-----BEGIN PGP PRIVATE",),
+        rf"-----BEGIN (PGP PRIVATE KEY BLOCK)-----{_ARMOURED}-----END \1-----",
+        lambda match: passes_armour_crc24(match["data"]),
+    ),
+    Rule(
+        "pem_key",
+        ("-----BEGIN ",),
+        rf"-----BEGIN ((?:[A-Z]+ )?PRIVATE KEY)-----{_ARMOURED}-----END \1-----",
+        lambda match: is_whole_pem_key(match["headers"], match["data"]),
+    ),
 )
 
 RULES = (*PLAIN_RULES, *CHECKED_RULES)

@@ -24,6 +24,7 @@ from tests.llm.samples import (
     with_clashing_columns,
     write_tables,
 )
+from tests.llm.test_key_blocks import KEYS
 from tests.support import assert_same_rows, rows_of
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
@@ -75,7 +76,8 @@ def jumbled(n_texts):
 
 def test_the_prefilter_loses_no_match_of_any_rule():
     scanner, kinds = Scanner(RULES), set()
-    for text in jumbled(20_000):
+    around_keys = [f"{text}{key}{text}" for text in jumbled(300) for _, key in KEYS]
+    for text in jumbled(20_000) + around_keys:
         everywhere = [
             (match.start(), nth, rule.kind, match.end())
             for nth, rule in enumerate(RULES)
