@@ -20,6 +20,9 @@ _SALTED_KEYS = 1000
 # Salts are hashed to tasks, which only comes out even if there are several for each.
 _SALTS_PER_TASK = 8
 
+# A key with no more rows than this burdens no task.
+_FEW_ROWS = 1000
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -33,6 +36,7 @@ class Lookup:
     table: DataFrame
     fits_broadcast: bool
     measures: dict[str, Any]
+    counts: DataFrame | None = None
 
     @classmethod
     def of(
@@ -49,6 +53,19 @@ class Lookup:
         fits_broadcast = found["n_bytes"] <= BROADCAST_BYTES and not setting.startswith("-")
         return cls(table, fits_broadcast, found)
 
+    @classmethod
+    def per_group(
+        cls, rows: DataFrame, keys: Sequence[str], *totals: Column, having: str = "true"
+    ) -> Lookup:
+        """The ``totals`` of the groups of ``rows`` that are ``having``, to be joined on ``keys``.
+
+        The same pass counts each key's rows, so the join needn't look for the busy ones.
+        """
+        groups = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *totals)
+        # A busy key has to be spread even if it finds nothing in the table.
+        found = cls.of(groups.where(f"({having}) OR n_rows > {_FEW_ROWS}"))
+        return replace(found, table=found.table.where(having).drop("n_rows"), counts=found.table)
+
     def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> Lookup:
         """The lookup after a filter or projection that cannot make it larger."""
         return replace(self, table=change(self.table))
@@ -68,13 +85,14 @@ class Lookup:
 
         Finding the busy keys would take a second pass over ``rows``. A caller that has been over
         them before passes the ``counts`` that it took then: the ``on`` columns and ``n_rows``. They
-        only balance the tasks, so rough ones will do. ``even`` says that no key can be busy.
+        only balance the tasks, so rough ones will do. A lookup made ``per_group`` has its own.
+        ``even`` says that no key can be busy.
         """
         if self.fits_broadcast:
             return _join(rows, F.broadcast(self.table), on, how, where, nulls_match)
         if even:
             return _join(rows, never_broadcast(self.table), on, how, where, nulls_match)
-        salt = spare_name(rows, "_salt")
+        salt, counts = spare_name(rows, "_salt"), self.counts if counts is None else counts
         weighed = rows.select(*on, F.lit(1)) if counts is None else counts.select(*on, "n_rows")
         rows, table = _salt_busy_keys(rows, self.table, weighed, salt)
         return _join(rows, table, [*on, salt], how, where, nulls_match).drop(salt)

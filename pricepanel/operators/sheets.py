@@ -42,13 +42,11 @@ def unpivot(rows: DataFrame, header_row: Column | int) -> DataFrame:
 
     Short rows are filled out with null cells to the width of their sheet.
     """
-    sheets = rows.groupBy(*SHEET).agg(
-        F.max(F.size("cells")).alias("_width"),
-        F.max(F.when(F.col("row_idx") == header_row, F.col("cells"))).alias("_header"),
-    )
+    width = F.max(F.size("cells")).alias("_width")
+    header = F.max(F.when(F.col("row_idx") == header_row, F.col("cells"))).alias("_header")
     body = labelled(rows.where(F.col("row_idx") > header_row))
     return (
-        Lookup.of(sheets.where("_width > 1"))
+        Lookup.per_group(rows, SHEET, width, header, having="_width > 1")
         .join(body, SHEET, "inner")
         .withColumn("col_idx", F.expr("explode(sequence(2, _width))"))
         .selectExpr(
@@ -156,14 +154,11 @@ def head_blocks(blocks: DataFrame, position: int = 2) -> DataFrame:
 
 def mark_repeats(rows: DataFrame) -> DataFrame:
     """Add ``first_row_idx`` to rows whose ``row_label`` occurs more than once below the titles."""
-    firsts = (
-        rows.where((F.col("row_idx") > TITLE_ROWS) & (F.col("row_label") != ""))
-        .groupBy(*SHEET, "row_label")
-        .agg(F.min("row_idx").alias("first_row_idx"), F.count("*").alias("_n_rows"))
-        .where("_n_rows > 1")
-        .drop("_n_rows")
-    )
-    return Lookup.of(firsts).join(rows, [*SHEET, "row_label"])
+    label = [*SHEET, "row_label"]
+    place = F.expr(f"if(row_idx > {TITLE_ROWS} AND row_label != '', row_idx, NULL)")
+    first = F.when(F.count(place) > 1, F.min(place)).alias("first_row_idx")
+    firsts = Lookup.per_group(rows, label, first, having="first_row_idx IS NOT NULL")
+    return firsts.join(rows, label)
 
 
 def differing_repeats(rows: DataFrame) -> DataFrame:

@@ -63,11 +63,9 @@ def _with_usual_price(panel: DataFrame) -> DataFrame:
     """Logarithms are rounded, so an exact median has only a bounded number of values to count."""
     peers = ["month", "grade", "market"]
     panel = panel.withColumn("month", F.trunc("price_date", "month"))
-    usual = panel.groupBy(*peers).agg(
-        F.expr("pow(10, median(floor(1000 * log10(price) + 0.5)) / 1000) AS usual_price")
-    )
+    usual = F.expr("pow(10, median(floor(1000 * log10(price) + 0.5)) / 1000) AS usual_price")
     places = F.expr("int(rint(log10(price) - log10(usual_price)))")
-    return Lookup.of(usual).join(panel, peers).withColumn("places", places)
+    return Lookup.per_group(panel, peers, usual).join(panel, peers).withColumn("places", places)
 
 
 def rows_per_city(panel: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricepanel import queries
 from pricepanel.operators.imputation import Neighbourhood, wholesale_cells
+from pricepanel.operators.lookup import Lookup
 from pricepanel.plans import names
 from pricepanel.plans.combined import run_merge_job
 from pricepanel.plans.outputs import Outputs
@@ -136,3 +137,17 @@ def test_a_shuffled_join_of_imputed_prices_computes_the_panel_once(shuffling_spa
 
 def test_neighbours_are_cut_to_ten_before_a_city_is_gathered(plan_of):
     assert "row_number(), 10, Partial" in plan_of("nearest_neighbours")
+
+
+@pytest.mark.together
+@pytest.mark.parametrize("having", ["true", "key > 0"])
+def test_totals_are_joined_back_evenly_without_a_search_for_busy_keys(shuffling_spark, having):
+    numbers = shuffling_spark.range(6000, numPartitions=24)
+    rows, n_passes = watched(numbers.selectExpr("id", "if(id % 10 = 0, id, 0) AS key"))
+    totals = Lookup.per_group(rows, ["key"], F.max("id").alias("last"), having=having)
+    joined = checkpoint(totals.join(rows, ["key"]))
+    sizes = partition_sizes(joined)
+    assert n_passes() == 1 + 1 and max(sizes) < 0.6 * sum(sizes)
+    of_busy = 5999 if having == "true" else None
+    expected = [(n, n, n) if n and n % 10 == 0 else (n, 0, of_busy) for n in range(6000)]
+    assert sorted(rows_of(joined)) == expected
