@@ -9,7 +9,7 @@ last one, of dimensions squared numbers however many rows there are, goes to `bi
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,7 +56,7 @@ class Whitening:
 
 def distinct_vectors(rows: DataFrame) -> DataFrame:
     """Each finite ``vector`` once, stored. Fitted to these, a much-copied one has no extra say."""
-    return keep(_finite(rows).distinct())
+    return keep(_as_doubles(rows).where(is_finite(F.col("vector"))).distinct())
 
 
 def fit_whitening(
@@ -71,7 +71,7 @@ def fit_whitening(
     ``block_rows`` bounds a task's memory, and changes the result only by rounding. A vector of more
     than ``MAX_DIMENSIONS`` is an error.
     """
-    n, mean, triangle = _centred_triangle(_finite(rows), block_rows)
+    n, mean, triangle = _centred_triangle(_as_doubles(rows), block_rows)
     scale = np.abs(triangle).max(initial=0) or 1.0
     reduced = Bidiagonal.of(triangle / scale)
     squares = reduced.squared_values()
@@ -109,7 +109,7 @@ def identity_error(rows: DataFrame, model: Whitening) -> float:
     On the fitted rows that checks the fit, and on new ones it shows drift. It is 0 for a model
     without components, and 1 if no row has a finite vector.
     """
-    whitened = whiten(_finite(rows), model).select(F.col("whitened").alias("vector"))
+    whitened = whiten(_as_doubles(rows), model).select(F.col("whitened").alias("vector"))
     n, _, triangle = _centred_triangle(whitened, BLOCK_ROWS)
     covariance = triangle.T @ triangle / n if n else 0
     return float(np.abs(covariance - np.eye(len(model.variances))).max(initial=0))
@@ -122,12 +122,10 @@ def exact_deviation(fitted: DataFrame, n: int) -> Column:
     rows, so it is a decimal of 38 digits. It is null beyond those, for a vector that isn't finite,
     and if a fitted vector holds a number that a long can't.
     """
-    component = F.col("col").try_cast("long").cast("decimal(28)")
-    total = F.when(F.count(component) == F.count("*"), F.sum(component))
-    totals = sorted(fitted.select(F.posexplode("vector")).groupBy("pos").agg(total).collect())
-    if any(own is None for _, own in totals):
+    totals = _added_up(_as_doubles(fitted), _whole_sums, "decimal(28)", BLOCK_ROWS)
+    if None in totals:
         return F.lit(None).cast(f"decimal({_DIGITS})")
-    sums = [int(own) for _, own in totals]
+    sums = list(map(int, totals))
     # With a sum as n * whole + rest, the large factor n stays out of the sums over dimensions.
     whole, rest = np.array([divmod(own, n) for own in sums], np.int64).reshape(-1, 2).T
     rest_squared = sum(own**2 for own in rest.tolist())
@@ -149,8 +147,46 @@ def exact_deviation(fitted: DataFrame, n: int) -> Column:
     return deviation("vector")
 
 
-def _finite(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("vector").cast("array<double>")).where(is_finite(F.col("vector")))
+def _as_doubles(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("vector").cast("array<double>"))
+
+
+def _finite_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.ListArray]:
+    """A task's finite vectors. Spark would check their components one at a time."""
+    for block in in_slices(batches, block_rows):
+        _, is_usable = finite_matrix(block["vector"], 0)
+        yield block["vector"].filter(is_usable)
+
+
+def _added_up(
+    vectors: DataFrame, sums: Callable[[np.ndarray], pa.Array], kind: str, block_rows: int
+) -> list:
+    """The totals, place by place, of the ``sums`` of each block of finite vectors.
+
+    A total is None if a block's sum is. A vector that is too wide shows as one place too many.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _finite_blocks(batches, block_rows):
+            width = min(block.value_lengths().to_numpy().max(initial=0), MAX_DIMENSIONS + 1)
+            own = sums(finite_matrix(block, width)[0])
+            yield pa.record_batch([np.arange(len(own)), own], ["place", "own"])
+
+    total = F.when(F.count("own") == F.count("*"), F.sum("own"))
+    totals = vectors.mapInArrow(add_up, f"place long, own {kind}").groupBy("place").agg(total)
+    return [own for _, own in sorted(totals.collect())]
+
+
+def _count_and_sums(rows: np.ndarray) -> pa.Array:
+    return pa.array(np.insert(rows.sum(0), 0, len(rows)))
+
+
+def _whole_sums(rows: np.ndarray) -> pa.Array:
+    """Each half of a long is summed by itself, so nothing overflows."""
+    if np.abs(rows).max(initial=0) >= 2.0**63:
+        return pa.nulls(rows.shape[1], pa.decimal128(28))
+    high, low = (half.sum(0).astype(object) for half in np.divmod(rows.astype(np.int64), 2**32))
+    return pa.array((high * 2**32 + low).tolist(), pa.decimal128(28))
 
 
 def _centred_triangle(vectors: DataFrame, block_rows: int) -> tuple[int, np.ndarray, np.ndarray]:
@@ -159,22 +195,15 @@ def _centred_triangle(vectors: DataFrame, block_rows: int) -> tuple[int, np.ndar
     Rows are reduced behind a column of ones. Its row of the triangle takes up what rounding left
     of the mean, which would otherwise pass for variance where the vectors are far from the origin.
     """
-    sums = (
-        vectors.select(F.posexplode(F.array_prepend("vector", 1.0)))
-        .groupBy("pos")
-        .agg(F.sum("col"))
-        .orderBy("pos")
-        .take(MAX_DIMENSIONS + 2)
-    )
-    if not sums:
+    n, *totals = _added_up(vectors, _count_and_sums, "double", block_rows) or [0]
+    if not n:
         return 0, np.zeros(0), np.zeros((0, 0))
-    n, *totals = (total for _, total in sums)
     width, rough_mean = len(totals), np.array(totals) / n
     if width > MAX_DIMENSIONS:
         raise ValueError(f"a vector has more than {MAX_DIMENSIONS} dimensions")
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (matrix(block["vector"], width) for block in in_slices(batches, block_rows))
+        blocks = (matrix(block, width) for block in _finite_blocks(batches, block_rows))
         yield _triangle_rows((np.insert(own - rough_mean, 0, 1, 1) for own in blocks), width + 1)
 
     triangle = _merge(vectors.mapInArrow(reduce_rows, "row array<double>"), width + 1, block_rows)

@@ -144,3 +144,16 @@ def test_new_rows_of_any_shape_are_whitened_in_place(spark):
     expected = [(1, [2, 3]), (1, [2, 3]), (None, [1, -10]), (2, [0, 0]), (3, None)]
     assert_same_rows(rows_of(found), expected)
     assert_clashing_columns_survive(rows)
+
+
+@pytest.mark.together
+def test_a_fit_leaves_out_unusable_vectors_and_refuses_too_wide_ones(spark):
+    def fit(*vectors):
+        return fit_whitening(frame(spark, VECTORS, enumerate(vectors)), block_rows=2)
+
+    unusable = [None, [1.0, None, 3.0], [math.inf] * 5]
+    model = fit([1.0], *unusable, [3.0])
+    assert (model.n, *model.mean, *model.variances) == pytest.approx((2, 2, 1))
+    assert fit(*unusable).n == 0
+    with pytest.raises(ValueError, match="dimensions"):
+        fit([1.0], [0.5] * 5000)
