@@ -19,15 +19,6 @@ HEADER = ["note", "n", "label"]
 PLAIN = "".join(f"note {n},{n},label\n" for n in range(300))
 
 
-@pytest.fixture(scope="session")
-def splitting_spark(spark):
-    """A session that cuts files into splits of two kilobytes."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2048")
-    session.conf.set("spark.sql.files.openCostInBytes", "1")
-    return session
-
-
 def write(path, rows, **dialect):
     with open(path, "w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator="\n", **dialect).writerows([HEADER, *rows])
