@@ -47,9 +47,12 @@ class StoredPanel:
         outcome = F.lit("kept" if is_first else "inserted")
         rows = combine(panel, imputed, self._schedule).withColumn("outcome", outcome)
         if not is_first:
+            # The rows of a new day share their group with no stored row.
+            stored_days = Lookup.of(stored.select(*_DAY).distinct())
+            late = stored_days.join(panel, _DAY, "left_semi", nulls_match=True)
             stored = imputed.attach(stored.withColumnRenamed("price_imputed", "before"))
             is_revised = F.expr("NOT price_imputed <=> before")
-            changed = stored.where(is_revised).select(*_GROUP).union(panel.select(*_GROUP))
+            changed = stored.where(is_revised).select(*_GROUP).union(late.select(*_GROUP))
             groups = Lookup.of(changed.distinct())
             again = groups.join(stored, _GROUP, "left_semi", nulls_match=True)
             outcome = F.when(is_revised, "updated").otherwise(F.col("outcome"))

@@ -40,7 +40,8 @@ class Table:
         key: columns by which a load's rows replace earlier ones. Without any, all rows stay.
         order: whole numbers, such as ``by_day`` and ``by_hash``, by which a load is sorted and cut
             into files. Each file thus covers a narrow range however large the table grows, and
-            ``matching`` opens only the files whose range it touches.
+            ``matching`` opens only the files whose range it touches. They must follow from the
+            ``key``, if there is one.
     """
 
     spark: SparkSession
@@ -132,13 +133,32 @@ class Table:
     def _current(self, loads: list[list[str]]) -> DataFrame:
         """The first load, usually by far the largest, hides nothing and isn't aggregated."""
         rows = self._scan(*loads)
-        if self.key and len(loads) > 1:
-            latest = self._scan(*loads[1:]).groupBy(*self.key).agg(F.max("_load").alias("_latest"))
-            rows = Lookup.of(latest).join(
-                rows, self.key, "left_anti", where=F.expr("_load < _latest"), nulls_match=True
-            )
+        if not self.key or len(loads) < 2:
+            return rows.drop("_load")
+        later = self._scan(*loads[1:])
+        latest = Lookup.of(later.groupBy(*self.key).agg(F.max("_load").alias("_latest")))
+        if latest.fits_broadcast or not self.order:
+            return self._unhidden(rows, latest)
+        return self._unhidden_where_loads_meet(rows, latest)
+
+    def _unhidden(self, rows: DataFrame, latest: Lookup) -> DataFrame:
+        is_hidden = F.expr("_load < _latest")
+        rows = latest.join(rows, self.key, "left_anti", where=is_hidden, nulls_match=True)
         return rows.drop("_load")
 
+    def _unhidden_where_loads_meet(self, rows: DataFrame, latest: Lookup) -> DataFrame:
+        """Join only on the days, or other first values of ``order``, that several loads have.
+
+        Elsewhere no row hides another, so neither old history nor new days are shuffled.
+        """
+        first = F.expr(self.order[0])
+        met = rows.groupBy(first.alias("_shared")).agg(F.expr("min(_load) < max(_load) AS met"))
+        shared = F.broadcast(checkpoint(met.where("met").select("_shared")))
+        is_shared = first.eqNullSafe(F.col("_shared"))
+        latest = Lookup.of(latest.table.join(shared, is_shared, "left_semi"))
+        alone = rows.join(shared, is_shared, "left_anti").drop("_load")
+        return alone.unionByName(self._unhidden(rows.join(shared, is_shared, "left_semi"), latest))
+
     def _write(self, rows: DataFrame, load_id: str | None, is_whole: bool) -> DataFrame:
         number, earlier = self._journal.latest()
         layout = [self.schema, list(self.key), list(self.order)]

@@ -27,6 +27,22 @@ def partition_sizes(rows):
     return [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
 
 
+def n_shuffled(rows):
+    """Compute ``rows``, and count the records that their plan sent through shuffles."""
+
+    def count(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(count(children.apply(at)) for at in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 def database(folder):
     """A DuckDB connection with a view for each input table in ``folder``."""
     connection = duckdb.connect(config={"threads": 2})
