@@ -8,14 +8,18 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.operators.editions import count_changes
 from pricepanel.plans.distances import archive_routes, archived_routes
 from pricepanel.plans.outputs import Outputs
-from pricepanel.runtime import checkpoint, local_table, run_together
+from pricepanel.runtime import local_table, run_together, store
 from pricepanel.sources.published import ByPartition
 
 # The archived tables and the column in which each has its content.
 ARCHIVED = {"price_pages": "body", "price_workbooks": "payload", "raw_prices": "price"}
 
+# The stage columns in which the rows of one place and year differ.
+_VARYING = ("price_date", "grade", "market", "price", "tax_date", "tax", "road_distance")
+
 
 def hand_over(stages: Mapping[str, DataFrame], outputs: Outputs) -> dict[str, DataFrame]:
     """Write stage tables as CSV and return them as read back; a lost row is an error."""
@@ -39,28 +43,25 @@ def republish(stages: Mapping[str, DataFrame], outputs: Outputs) -> DataFrame:
     the earlier edition lacked. A state that no longer occurs has no row.
     """
 
-    def earlier(name: str) -> DataFrame:
+    def earlier(name: str) -> tuple[DataFrame, int]:
         table = outputs.stage(name)
         if table.edition() is None:
-            return local_table(outputs.spark, [], table.schema)
-        return checkpoint(table.read())
+            return local_table(outputs.spark, [], table.schema), 0
+        return store(table.read()), table.n_rows_written()
 
-    def changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-        state = F.col("state" if "state" in after.columns else "state_origin")
-        counts = [F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after")]
+    def changes(name: str, before: DataFrame, n_before: int) -> DataFrame:
+        after, n_after = afters[name], outputs.stage(name).n_rows_written()
+        state = "state" if "state" in after.columns else "state_origin"
         return (
-            before.selectExpr("*", "1 AS n_before", "0 AS n_after")
-            .union(after.selectExpr("*", "0", "1"))
-            .groupBy(*after.columns)
-            .agg(*counts)
-            .groupBy(F.lit(name).alias("table_name"), state.alias("state"))
-            .agg(*counts, F.count_if(F.col("n_before") == 0).alias("n_new"))
+            count_changes(before, after, state, after.drop(*_VARYING).columns, n_before + n_after)
+            .withColumnRenamed(state, "state")
+            .select(F.lit(name).alias("table_name"), "*")
             .where("n_after > 0")
         )
 
     befores = run_together(outputs.spark, *[partial(earlier, name) for name in stages])
-    afters = hand_over(stages, outputs).values()
-    return reduce(DataFrame.union, map(changes, stages, befores, afters))
+    afters = hand_over(stages, outputs)
+    return reduce(DataFrame.union, [changes(name, *had) for name, had in zip(stages, befores)])
 
 
 def archive(tables: Mapping[str, DataFrame], outputs: Outputs) -> DataFrame:
