@@ -56,13 +56,32 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of what is left."""
-    return remove_repeats(load(spark, folder, "documents"), min_bytes=400).selectExpr(
+    """How much of each document lies in repeats of 400 bytes, and a digest of what is left.
+
+    A passage of short words can be long and still lack 400 bytes. ``n_passage_bytes`` and
+    ``has_repeated_passage`` therefore count a word as at least 7 bytes when they look for repeats,
+    which finds every one of over 50 words. They have no effect on what is removed.
+    """
+    docs = load(spark, folder, "documents")
+    # An id may be null or repeated. Inside a struct, a null joins like any other value.
+    document = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
+    n_bytes = F.expr("bigint(ifnull(octet_length(text), 0))")
+    n_cut = n_bytes - F.length("kept_bytes")
+    by_words = remove_repeats(docs, min_bytes=400, word_bytes=7)
+    # Kept first, so that the shuffle files of the two searches aren't on disk together.
+    passages = keep(by_words.select(document, n_cut.alias("n_passage_bytes")).distinct())
+    digests = remove_repeats(docs, min_bytes=400).select(
+        document,
         "doc_id",
-        "bigint(ifnull(octet_length(text), 0)) AS n_bytes",
-        "bigint(ifnull(octet_length(text), 0) - length(kept_bytes)) AS n_removed",
-        "bigint(size(removed_spans)) AS n_spans",
-        "sha2(kept_bytes, 256) AS kept_sha256",
+        n_bytes.alias("n_bytes"),
+        n_cut.alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+    return (
+        digests.join(passages, "document")
+        .drop("document")
+        .withColumn("has_repeated_passage", F.col("n_passage_bytes") > 0)
     )
 
 

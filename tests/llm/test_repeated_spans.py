@@ -22,6 +22,7 @@ from tests.llm.samples import (
     documents,
     prose,
     with_clashing_columns,
+    write_tables,
 )
 from tests.support import assert_same_rows, rows_of
 
@@ -43,6 +44,16 @@ def plain_removal(rows, min_bytes):
         yield doc_id, [run[0] for run in runs], [run[-1] + 1 for run in runs], kept
 
 
+def plain_passage_bytes(rows):
+    """How many bytes of each row lie in repeats of 400 once every word is filled up to 7."""
+    marks = r"!-/:-@\[-`{-\xbf\u2000-\u203f\u3000-\u303f"
+    word = re.compile(rf"[^\0- {marks}]+|(?<![^\0- ])[{marks}]+(?![^\0- ])")
+    texts = [text or "" for _, text in rows]
+    padded = [word.sub(lambda w: w[0] + "\0" * (7 - len(w[0].encode())), text) for text in texts]
+    for text, (*_, kept) in zip(texts, plain_removal(list(enumerate(padded)), 400)):
+        yield len(text.encode()) - len(kept.replace(b"\0", b""))
+
+
 def assert_as_plain(spark, texts, min_bytes, **options):
     docs = documents(spark, texts)
     cut = remove_repeats(docs, min_bytes, **options)
@@ -71,9 +82,38 @@ def test_the_sample_documents(spark, small_folder):
         for (doc_id, starts, _, kept), (_, text) in zip(plain_removal(docs, 400), docs)
         for size in [len((text or "").encode())]
     ]
+    expected = [(*row, n, n > 0) for row, n in zip(expected, plain_passage_bytes(docs))]
     assert_same_rows(rows_of(repeated_span_removal(spark, small_folder)), expected)
 
 
+@pytest.mark.together
+def test_a_repeat_of_51_short_words_is_reported_though_not_removed(shuffling_spark, tmp_path):
+    def numbered(stem, n_words):
+        return " ".join(f"{stem}{n}" for n in range(n_words))
+
+    short, long, phrase = numbered("a", 51), numbered("longer", 51), numbered("b", 49)
+    copied = numbered("c", 60)
+    assert len(short) < len(copied) < 400 < len(long)
+    cases = [
+        (1, f"<{short}>", 0, len(short)),
+        (None, f"({short})", 0, len(short)),
+        (2, f"<{long}>", len(long), len(long)),
+        (3, f"({long})", len(long), len(long)),
+        (1, f"<{phrase}>", 0, 0),
+        (None, f"({phrase})", 0, 0),
+        *[(4, copied, 0, len(copied))] * 2,
+        (5, numbered("d", 500), 0, 0),
+        (6, "", 0, 0),
+        (None, None, 0, 0),
+    ]
+    folder = write_tables(tmp_path, documents=[(*case[:2], None, None, None) for case in cases])
+    found = repeated_span_removal(shuffling_spark, folder)
+    assert_same_rows(
+        rows_of(found.select("doc_id", "n_removed", "n_passage_bytes", "has_repeated_passage")),
+        [(doc_id, n_removed, n, n > 0) for doc_id, _, n_removed, n in cases],
+    )
+
+
 @pytest.mark.together
 def test_repeats_just_under_and_at_the_length_and_none_across_documents(spark):
     rng = random.Random(1)
